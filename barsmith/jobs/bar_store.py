@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import epoch_day
@@ -37,20 +37,24 @@ def upsert_downloads(store: Table, downloads: DataFrame) -> None:
     """Fold downloaded rows into the store, writing only the bars that change.
 
     The greater version wins, and the new row on a tie, so the order of merges does not matter and
-    repeating one changes nothing. ``first_downloaded_at`` is when a bar was first downloaded.
+    repeating one changes nothing. ``first_downloaded_at`` dates the first version that was stored.
     """
+
+    def stored(*names: str) -> Column:
+        return F.struct(*(f"stored.{name}" for name in names))
+
     first_seen = "first_downloaded_at"
-    newest = latest_versions(downloads, also=[F.min("downloaded_at").alias(first_seen)])
-    if not store.version:
-        store.replace(newest)
-        return
-
-    stored = F.col("stored")
-    outdated = F.struct(*VERSION_ORDER) < F.struct(*(f"stored.{name}" for name in VERSION_ORDER))
-    winner = F.when(stored.isNotNull() & outdated, stored).otherwise(F.struct(*newest.columns))
-    merged = winner.withField(first_seen, F.least(first_seen, stored[first_seen]))
-    matched = store.match(newest, zones_from=downloads).withColumn("merged", merged)
-    store.upsert(matched.where("NOT merged <=> stored").select("merged.*"))
+    newest = latest_versions(downloads).selectExpr(
+        *BAR_KEY, "exchange", *OHLCV, *VERSION_ORDER, f"downloaded_at AS {first_seen}"
+    )
+    at_least_as_new = F.struct(*VERSION_ORDER) >= stored(*VERSION_ORDER)
+    differs = F.struct(*VERSION_ORDER, *OHLCV) != stored(*VERSION_ORDER, *OHLCV)
+    store.upsert(
+        store.match(newest, zones_from=downloads)
+        .where(F.col("stored").isNull() | (at_least_as_new & differs))
+        .withColumn(first_seen, F.coalesce(f"stored.{first_seen}", first_seen))
+        .drop("stored")
+    )
 
 
 def merge_downloads(market: Market, out: str) -> DataFrame:

@@ -29,7 +29,7 @@ def answer_from_store(market: Market, out: str) -> DataFrame:
 
 
 def answer_from_best_source(market: Market, out: str) -> DataFrame:
-    """Answer all requests from the cheapest source, into ``<out>/bars`` and ``<out>/unanswered``."""
+    """Answer all requests at the least cost, into ``<out>/bars`` and ``<out>/unanswered``."""
     return _deliver(market, history_best_source(market, market.requests), out)
 
 

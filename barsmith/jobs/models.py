@@ -31,7 +31,7 @@ def forecast_ranges(market: Market, out: str, cutoff: dt.datetime | str) -> Data
 
 
 def score_trades(market: Market, out: str) -> DataFrame:
-    """Learn what is usual per symbol into ``<out>/model``; score all trades into ``<out>/scores``."""
+    """Learn what is usual into ``<out>/model`` and score all trades into ``<out>/scores``."""
     features = materialize(tick_features(market.ticks, market.sessions, market.splits), "features")
     model = publish(fit_tick_model(features), f"{out}/model")
     return publish(score_ticks(features, model), f"{out}/scores")

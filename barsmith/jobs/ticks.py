@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import as_utc, epoch_day, moment
-from barsmith.operators.bars import absorb_stored, bar_aggregates, trades_as_bars
+from barsmith.operators.bars import absorb_stored, trade_aggregates
 from barsmith.operators.estimates import daily_symbol_sketches
 from barsmith.operators.quality import classify_ticks
 from barsmith.operators.ticks import session_prices, session_trades
@@ -32,7 +32,9 @@ def load_ticks(market: Market, out: str) -> DataFrame:
     )
 
 
-def refresh_daily_bars(market: Market, out: str, until: dt.datetime | str | None = None) -> DataFrame:
+def refresh_daily_bars(
+    market: Market, out: str, until: dt.datetime | str | None = None
+) -> DataFrame:
     """Bring ``<out>/bars`` up to date with the trades that arrived before ``until``, or with all.
 
     The table remembers how far in ``recv_ts`` the feed was read, in the same commit as the bars.
@@ -46,10 +48,10 @@ def refresh_daily_bars(market: Market, out: str, until: dt.datetime | str | None
     arrived = arrived.where(F.col("recv_ts") < moment(end))
 
     parts = (
-        trades_as_bars(session_trades(arrived, market.sessions))
+        session_trades(arrived, market.sessions)
         .groupBy("trade_date", "symbol")
         .agg(
-            *bar_aggregates(),
+            *trade_aggregates(),
             F.min("recv_ts").alias("first_recv_ts"),
             F.max("recv_ts").alias("last_recv_ts"),
         )
@@ -58,7 +60,7 @@ def refresh_daily_bars(market: Market, out: str, until: dt.datetime | str | None
     first_arrival = F.least("first_recv_ts", "stored.first_recv_ts")
     bars = absorb_stored(matched).withColumn("first_recv_ts", first_arrival).drop("stored")
     table.upsert(bars, progress={"read_until": end.isoformat()})
-    return table.read()
+    return table.read().withColumnRenamed("part_count", "tick_count")
 
 
 def store_symbol_sketches(market: Market, out: str) -> DataFrame:

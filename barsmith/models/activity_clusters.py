@@ -42,14 +42,15 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.008)
     """
     profiles = materialize(profiles, "profiles")
     centres = _seed_centres(profiles, k)
-    if not len(centres):
+    k = len(centres)
+    if not k:
         return profiles.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
 
     while True:
         assigned = profiles.withColumn("nearest", _nearest(centres))
         groups = _group_means(assigned)
         means = np.array([group.mean for group in groups])
-        if len(groups) < len(centres):
+        if len(groups) < k:
             centres = np.vstack([means, _farthest_profile(profiles, means)])
             continue
         found_as = [group.centre for group in groups]

@@ -24,6 +24,8 @@ MAX_SCORE = 99.0
 _NEIGHBOURS = 2
 # Price differences are noise up to about this many seconds apart, and diffuse beyond it.
 _NOISE_SECONDS = 60
+# A neighbour from long ago gets at most this many times the leeway of the second nearest in time.
+_MAX_LEEWAY = 5
 # Floors for symbols that never move or always trade one size.
 _LEAST_MOVE = 1e-4
 _LEAST_SIZE_SPREAD = 1.0
@@ -87,7 +89,9 @@ def fit_tick_model(features: DataFrame) -> DataFrame:
             ),
             F.expr("percentile(rint(10 * log_size) + 0D, array(0.5, 0.9)) AS sizes"),
         )
-        .selectExpr("*", "sizes[0] / 10 AS size_centre", "(sizes[1] - sizes[0]) / 10 AS size_spread")
+        .selectExpr(
+            "*", "sizes[0] / 10 AS size_centre", "(sizes[1] - sizes[0]) / 10 AS size_spread"
+        )
     )
     figures = ("log_move", "size_centre", "size_spread")
     usual = own.groupBy("exchange").agg(
@@ -98,7 +102,9 @@ def fit_tick_model(features: DataFrame) -> DataFrame:
         f" usual_{name}) AS {name}"
         for name in figures
     )
-    return own.join(broadcast_if_small(usual), "exchange").selectExpr(*_MODEL_KEY, "trades", *blends)
+    return own.join(broadcast_if_small(usual), "exchange").selectExpr(
+        *_MODEL_KEY, "trades", *blends
+    )
 
 
 def score_ticks(features: DataFrame, model: DataFrame) -> DataFrame:
@@ -133,9 +139,18 @@ def score_ticks(features: DataFrame, model: DataFrame) -> DataFrame:
 def _neighbour_moves(order: WindowSpec) -> dict[str, Column]:
     """``moves``: the scaled distances to the neighbours, ascending; infinite for a missing one."""
 
-    def move(offset: int) -> Column:
-        price, second = (F.abs(F.col(c) - F.lag(c, offset).over(order)) for c in ("log_price", "second"))
-        return F.coalesce(price / F.sqrt(1 + second / _NOISE_SECONDS), F.lit(float("inf")))
-
-    offsets = (offset for offset in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if offset)
-    return {"moves": F.sort_array(F.array(*map(move, offsets)))}
+    def apart(name: str, offset: int) -> Column:
+        return F.abs(F.col(name) - F.lag(name, offset).over(order))
+
+    infinity = F.lit(float("inf"))
+    offsets = [offset for offset in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if offset]
+    scales = [
+        F.coalesce(F.sqrt(1 + apart("second", offset) / _NOISE_SECONDS), infinity)
+        for offset in offsets
+    ]
+    widest = _MAX_LEEWAY * F.sort_array(F.array(*scales))[1]
+    moves = (
+        F.coalesce(apart("log_price", offset) / F.least(scale, widest), infinity)
+        for offset, scale in zip(offsets, scales, strict=True)
+    )
+    return {"moves": F.sort_array(F.array(*moves))}

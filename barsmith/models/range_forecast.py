@@ -80,12 +80,14 @@ def range_features(bars: DataFrame) -> DataFrame:
 
     daily = at_interval(bars, Interval.daily)
     ranges = (
-        latest_versions(daily, ["high", "low"])
+        latest_versions(daily)
         .where(all_finite("high", "low") & F.expr("high >= low AND low > 0"))
         .selectExpr("symbol", "datetime", "ln(high / low) AS actual")
     )
     series = OrderedGroups.of(ranges, ["symbol"], ["datetime"], sized_by=daily)
-    return series.with_nearby(earlier, before=max(HORIZONS)).rows().where("seasoned").drop("seasoned")
+    return series.with_nearby(
+        earlier, before=max(HORIZONS)
+    ).rows().where("seasoned").drop("seasoned")
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Building bars from trades, and coarser bars from finer ones.
 
-A trade is treated as the smallest possible bar, so one aggregation serves both. Until a result is
-presented, a bar carries what is needed to combine it further: ``trade_date``, the session opening
-``anchor``, the order keys ``opened`` and ``closed`` of its first and last part, and
-``part_count``, the number of trades or saved bars in it.
+Until a result is presented, a bar carries what is needed to combine it further: ``trade_date``,
+the session opening ``anchor``, the time and trade number of its open and close (``open_ts``,
+``open_seq``, ``close_ts``, ``close_seq``), and ``part_count``, its number of trades or saved bars.
 """
 
 from __future__ import annotations
@@ -24,36 +23,34 @@ BAR_COLUMNS = ("symbol", "datetime", *OHLCV)
 Intervals = Interval | str | Iterable[Interval | str]
 
 
-def trades_as_bars(trades: DataFrame) -> DataFrame:
-    """Each trade as a bar of its own. A trade without a size adds no volume."""
-    order = F.struct("ts", "seq")
-    return trades.withColumns(
-        {
-            "datetime": F.col("ts"),
-            **dict.fromkeys(PRICES, F.col("price")),
-            "volume": F.coalesce("size", F.lit(0.0)),
-            "part_count": F.lit(1),
-            "opened": order,
-            "closed": order,
-        }
+def trade_aggregates() -> list[Column]:
+    """The aggregates that turn a group of trades into a bar. A missing size adds no volume."""
+    return _aggregates(
+        first="struct(ts, seq, price)",
+        last="struct(ts, seq, price)",
+        high="price",
+        low="price",
+        volume="coalesce(size, 0)",
+        parts="1",
     )
 
 
 def bar_aggregates() -> list[Column]:
-    """The aggregates that turn a group of bars into one. All combine before the shuffle."""
-    return [
-        F.expr(aggregate)
-        for aggregate in (
-            "min_by(open, opened) AS open",
-            "max(high) AS high",
-            "min(low) AS low",
-            "max_by(close, closed) AS close",
-            "sum(volume) AS volume",
-            "sum(part_count) AS part_count",
-            "min(opened) AS opened",
-            "max(closed) AS closed",
-        )
-    ]
+    """The aggregates that turn a group of bars into one."""
+    return _aggregates(
+        first="struct(open_ts AS ts, open_seq AS seq, open AS price)",
+        last="struct(close_ts AS ts, close_seq AS seq, close AS price)",
+        high="high",
+        low="low",
+        volume="volume",
+        parts="part_count",
+    )
+
+
+def bar_start(interval: Interval) -> Column:
+    """The start of a session trade's bucket, or its session's opening for a calendar interval."""
+    anchor = F.col("anchor")
+    return bucket_start(F.col("ts"), anchor, interval.minutes) if interval.minutes else anchor
 
 
 def regroup(
@@ -73,28 +70,26 @@ def regroup(
     partitioning by ``trade_date``. ``also`` are further aggregates.
     """
     code = F.col("interval_code")
-    bucket = bucket_start(F.col("datetime"), F.col("anchor"), interval_minutes(code))
+    width = interval_minutes(code)
+    bucket = bucket_start(F.col("datetime"), F.col("anchor"), width)
     if not within_sessions:
         bars = bars.withColumn("trade_date", period_start(F.col("trade_date"), code))
     return (
-        bars.withColumn("bucket", bucket)
-        .withColumn("period", F.expr("coalesce(bucket, cast(trade_date AS timestamp_ntz))"))
+        bars.withColumn("period", F.coalesce(bucket, F.col("trade_date").cast("timestamp_ntz")))
         .groupBy("period", *by, "interval_code", "trade_date")
-        .agg(
-            F.expr("min(anchor) AS anchor"),
-            F.expr("min(coalesce(bucket, anchor)) AS datetime"),
-            *bar_aggregates(),
-            *also,
-        )
+        .agg(F.min("anchor").alias("anchor"), *bar_aggregates(), *also)
+        .withColumn("datetime", F.nvl2(width, "period", "anchor"))
     )
 
 
-def session_bars(trades: DataFrame, interval: Interval, by: Sequence[str] = ("symbol",)) -> DataFrame:
+def session_bars(
+    trades: DataFrame, interval: Interval, by: Sequence[str] = ("symbol",)
+) -> DataFrame:
     """Bars of one intraday or the daily interval. Empty buckets give no bar."""
     if not interval.nests_in(Interval.daily):
         raise ValueError(f"{interval.value} bars span sessions; roll them up from daily bars")
-    parts = trades_as_bars(trades).withColumn("interval_code", F.lit(interval.value))
-    return regroup(parts, by, within_sessions=True)
+    start = bar_start(interval).alias("datetime")
+    return trades.groupBy(start, *by, "trade_date", "anchor").agg(*trade_aggregates())
 
 
 def rollup_bars(
@@ -124,7 +119,7 @@ def intraday_bars(trades: DataFrame, intervals: Intervals) -> DataFrame:
     if not all(interval.minutes for interval in intervals):
         raise ValueError("daily, weekly and monthly bars are built by calendar_bars")
     if len(intervals) == 1:
-        return session_bars(trades, intervals[0])
+        return _labelled(session_bars(trades, intervals[0]), intervals[0])
     return rollup_bars(session_bars(trades, Interval.min_1), Interval.min_1, intervals)
 
 
@@ -136,7 +131,9 @@ def calendar_bars(
     days = session_bars(trades, Interval.daily)
     if splits is not None:
         days = adjust_splits(days, splits)
-    return days if intervals == [Interval.daily] else rollup_bars(days, Interval.daily, intervals)
+    if intervals == [Interval.daily]:
+        return _labelled(days, Interval.daily)
+    return rollup_bars(days, Interval.daily, intervals)
 
 
 def last_n_bars(bars: DataFrame, n_bars: int = 10, by: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -147,15 +144,18 @@ def last_n_bars(bars: DataFrame, n_bars: int = 10, by: Sequence[str] = ("symbol"
 
 def absorb_stored(matched: DataFrame) -> DataFrame:
     """Combine each bar with the other part of the same bar, held in the struct ``stored``."""
+    earlier = "struct(stored.open_ts, stored.open_seq) < struct(open_ts, open_seq)"
+    later = "struct(stored.close_ts, stored.close_seq) > struct(close_ts, close_seq)"
     combined = {
-        "open": "if(stored.opened < opened, stored.open, open)",
+        f"{end}{suffix}": f"if(stored IS NOT NULL AND {wins}, stored.{end}{suffix}, {end}{suffix})"
+        for end, wins in (("open", earlier), ("close", later))
+        for suffix in ("", "_ts", "_seq")
+    }
+    combined |= {
         "high": "greatest(high, stored.high)",
         "low": "least(low, stored.low)",
-        "close": "if(stored.closed > closed, stored.close, close)",
         "volume": "volume + coalesce(stored.volume, 0)",
         "part_count": "part_count + coalesce(stored.part_count, 0)",
-        "opened": "least(opened, stored.opened)",
-        "closed": "greatest(closed, stored.closed)",
     }
     return matched.withColumns({name: F.expr(rule) for name, rule in combined.items()})
 
@@ -166,6 +166,29 @@ def check_bar_count(n_bars: int) -> None:
         raise ValueError(f"the bar count must be an integer of at least 1, not {n_bars!r}")
 
 
+def _aggregates(
+    first: str, last: str, high: str, low: str, volume: str, parts: str
+) -> list[Column]:
+    """A bar from SQL expressions on its parts. Spark computes the repeated extremes only once."""
+    aggregates = (
+        f"min({first}).price AS open",
+        f"max({high}) AS high",
+        f"min({low}) AS low",
+        f"max({last}).price AS close",
+        f"sum({volume}) AS volume",
+        f"sum({parts}) AS part_count",
+        f"min({first}).ts AS open_ts",
+        f"min({first}).seq AS open_seq",
+        f"max({last}).ts AS close_ts",
+        f"max({last}).seq AS close_seq",
+    )
+    return [F.expr(aggregate) for aggregate in aggregates]
+
+
+def _labelled(bars: DataFrame, interval: Interval) -> DataFrame:
+    return bars.withColumn("interval_code", F.lit(interval.value))
+
+
 def _as_intervals(intervals: Intervals) -> list[Interval]:
     if isinstance(intervals, Interval | str):
         intervals = [intervals]

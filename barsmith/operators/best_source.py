@@ -25,11 +25,11 @@ from barsmith.functions.times import (
     minutes,
     period_start,
 )
-from barsmith.intervals import Interval
+from barsmith.intervals import CALENDAR, Interval
 from barsmith.operators.bars import OHLCV, regroup
 from barsmith.operators.futures import is_held
-from barsmith.operators.history import series_bars, series_feeds
 from barsmith.operators.quality import outside_range
+from barsmith.operators.requested_series import series_bars, series_feeds, wanted_series
 from barsmith.operators.requests import SERIES_KEY, servable_requests, serve_latest
 from barsmith.operators.saved import as_parts, latest_versions
 from barsmith.operators.sessions import with_session
@@ -42,13 +42,13 @@ from barsmith.sources.scratch import materialize
 
 SOURCES = ("saved", "rollup", "trades", "partial")
 
-_DAILY = Interval.daily.value
-_LONG_CODES = [Interval.weekly.value, Interval.monthly.value]
+_DAILY, _WEEKLY, _MONTHLY = (interval.value for interval in CALENDAR)
+_LONG_CODES = [_WEEKLY, _MONTHLY]
 _UNIT_COLUMNS = (
     *SERIES_KEY,
     *("period", "trade_date", "anchor", "datetime"),
     *OHLCV,
-    *("part_count", "opened", "closed", "source"),
+    *("part_count", "open_ts", "open_seq", "close_ts", "close_seq", "source"),
 )
 
 
@@ -58,7 +58,10 @@ def history_best_source(market: Market, requests: DataFrame) -> DataFrame:
     code = F.col("interval_code")
     unit = F.when(code.isin(_LONG_CODES), _DAILY).otherwise(code)
     series = wanted.select(*SERIES_KEY).distinct()
-    units = wanted.withColumn("interval_code", unit).select(*SERIES_KEY).distinct()
+    units_per_bar = F.when(code == _WEEKLY, 7).when(code == _MONTHLY, 31).otherwise(1)
+    units = wanted_series(
+        wanted.withColumns({"interval_code": unit, "n_bars": F.col("n_bars") * units_per_bar})
+    )
 
     saved = _sound_saved_bars(market, series.where("NOT extended_session"))
     stored = materialize(_stored_units(saved.where(~code.isin(_LONG_CODES)), units), "units")
@@ -70,7 +73,9 @@ def history_best_source(market: Market, requests: DataFrame) -> DataFrame:
     one_source = F.expr("if(min(source) = max(source), min(source), 'mixed')")
     built = regroup(
         best.join(broadcast_if_small(targets), list(SERIES_KEY))
-        .withColumn("source", F.expr("if(source = 'saved' AND target <> interval_code, 'rollup', source)"))
+        .withColumn(
+            "source", F.expr("if(source = 'saved' AND target <> interval_code, 'rollup', source)")
+        )
         .withColumn("interval_code", F.col("target")),
         ["symbol", "extended_session"],
         also=[one_source.alias("source")],
@@ -117,7 +122,9 @@ def _stored_units(saved: DataFrame, units: DataFrame) -> DataFrame:
     start, code = F.col("datetime"), F.col("interval_code")
     end = _end(start, code)
     parts = (
-        saved.withColumn("covered", F.when(F.col("downloaded_at") >= end, micros_between(start, end)))
+        saved.withColumn(
+            "covered", F.when(F.col("downloaded_at") >= end, micros_between(start, end))
+        )
         .withColumnRenamed("interval_code", "saved_code")
         .join(broadcast_if_small(units), ["symbol", "extended_session"])
         .where(F.concat_ws(">", "saved_code", code).isin(nesting))
@@ -168,6 +175,8 @@ def _finished_periods(saved: DataFrame, sessions: DataFrame) -> DataFrame:
         saved.withColumn("trade_date", first_date)
         .join(broadcast_if_small(ends), period)
         .where("downloaded_at >= period_end")
-        .withColumns({"period": F.col("trade_date").cast("timestamp_ntz"), "source": F.lit("saved")})
+        .withColumns(
+            {"period": F.col("trade_date").cast("timestamp_ntz"), "source": F.lit("saved")}
+        )
     )
     return top_per_group(finished, ["period", *SERIES_KEY], ["datetime"], 1, "choice")

@@ -57,12 +57,11 @@ def roll_schedule(contracts: DataFrame, ranks: Iterable[int] = ALL_RANKS) -> Dat
     )
 
 
-def is_held() -> Column:
-    """Whether a row's ``trade_date`` lies within the dates of the schedule row joined to it."""
-    return F.expr(
-        "(held_after IS NULL OR trade_date > held_after)"
-        " AND (held_through IS NULL OR trade_date <= held_through)"
-    )
+def is_held(date: Column | None = None) -> Column:
+    """Whether a schedule row holds on ``date``, by default the ``trade_date`` joined to it."""
+    date = F.col("trade_date") if date is None else date
+    after, through = F.col("held_after"), F.col("held_through")
+    return (after.isNull() | (date > after)) & (through.isNull() | (date <= through))
 
 
 def continuous_futures(

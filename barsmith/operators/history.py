@@ -8,19 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.symbols import qualify_symbol
-from barsmith.functions.times import bucket_start, moment
+from barsmith.functions.times import moment, period_start
 from barsmith.intervals import Interval
 from barsmith.operators.bars import (
     BAR_COLUMNS,
-    bar_aggregates,
+    bar_start,
     check_bar_count,
     last_n_bars,
-    regroup,
     rollup_bars,
     session_bars,
-    trades_as_bars,
 )
-from barsmith.operators.futures import is_held, roll_schedule
+from barsmith.operators.futures import is_held
+from barsmith.operators.requested_series import series_bars, series_feeds, wanted_series
 from barsmith.operators.requests import (
     DEFAULT_BARS,
     DEFAULT_EXCHANGE,
@@ -29,15 +28,8 @@ from barsmith.operators.requests import (
     servable_requests,
     serve_latest,
 )
-from barsmith.operators.sessions import in_regular_hours, with_session
 from barsmith.operators.splits import adjust_splits
-from barsmith.operators.ticks import (
-    distinct_ticks,
-    is_usable,
-    of_symbols,
-    session_prices,
-    session_trades,
-)
+from barsmith.operators.ticks import distinct_ticks, of_symbols, session_prices, session_trades
 from barsmith.plans.joins import lookup_join
 from barsmith.sources.market import Market
 
@@ -107,55 +99,8 @@ def market_history(
 def history_batch(market: Market, requests: DataFrame) -> DataFrame:
     """Answer a table of requests from trades. Each distinct series is built once."""
     wanted = servable_requests(requests)
-    feeds = series_feeds(wanted.select(*SERIES_KEY).distinct(), market.contracts)
-    bars = series_bars(market, of_symbols(market.ticks, feeds), feeds)
-    return serve_latest(wanted, bars, SERIES_KEY)
-
-
-def series_feeds(series: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Which traded ``symbol`` feeds each wanted series, and on which dates (see ``is_held``).
-
-    The wanted name moves from ``symbol`` to ``series``. A continuous name is fed by its contracts
-    in turn, any other name by its own trades.
-    """
-    schedule = roll_schedule(contracts).select("series", "symbol", "held_after", "held_through")
-    return (
-        series.withColumnRenamed("symbol", "series")
-        .join(schedule, "series", "left")
-        .withColumn("symbol", F.coalesce("symbol", "series"))
-    )
-
-
-def series_bars(
-    market: Market, ticks: DataFrame, feeds: DataFrame, has_copies: bool = True
-) -> DataFrame:
-    """Split-adjusted bars of every series in ``feeds``, at its own interval and hours.
-
-    Trades are first reduced to cells that lie within one minute of both the regular and the
-    extended grid. Every interval is made of whole cells, so only cells are copied per series.
-    """
-    usable = ticks.where(is_usable())
-    trades = with_session(distinct_ticks(usable) if has_copies else usable, market.sessions, True)
-    time = F.col("ts")
-    regular = in_regular_hours(time)
-    cell = F.greatest(
-        bucket_start(time, F.col("ext_open"), 1),
-        F.when(regular, bucket_start(time, F.col("reg_open"), 1)),
-    )
-    cells = (
-        trades_as_bars(trades)
-        .withColumns({"datetime": cell, "regular": regular})
-        .groupBy("datetime", "symbol", "regular", "trade_date", "ext_open", "reg_open")
-        .agg(*bar_aggregates())
-    )
-    adjusted = adjust_splits(cells, market.splits)
-    parts = (
-        lookup_join(adjusted, feeds, ["symbol"], sized_by=ticks)
-        .where(is_held() & F.expr("extended_session OR regular"))
-        .withColumn("symbol", F.col("series"))
-        .withColumn("anchor", F.expr("if(extended_session, ext_open, reg_open)"))
-    )
-    return regroup(parts, ["symbol", "extended_session"])
+    feeds = series_feeds(wanted_series(wanted), market.contracts)
+    return serve_latest(wanted, series_bars(market, market.ticks, feeds), SERIES_KEY)
 
 
 def _adjusted_bars(
@@ -169,7 +114,11 @@ def _adjusted_bars(
 
 def _start_of_latest(prices: DataFrame, interval: Interval, n_bars: int) -> Column | None:
     """Where the oldest of one series' latest ``n_bars`` bars starts; None without any bar."""
-    parts = trades_as_bars(prices).withColumn("interval_code", F.lit(interval.value))
-    latest = regroup(parts, by=()).select("datetime").orderBy(F.desc("datetime")).limit(n_bars)
-    (start,) = latest.agg(F.min("datetime").cast("string")).first()
+    starts = prices.select("trade_date", bar_start(interval).alias("datetime"))
+    bar = "datetime" if interval.minutes else period_start(
+        F.col("trade_date"), F.lit(interval.value)
+    )
+    bars = starts.groupBy(bar).agg(F.min("datetime").alias("start"))
+    latest = bars.orderBy(F.desc("start")).limit(n_bars)
+    (start,) = latest.agg(F.min("start").cast("string")).first()
     return None if start is None else moment(start)

@@ -27,7 +27,7 @@ def classify_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     ``bad_price``, ``unknown_symbol`` and ``accepted``. Copies travel through the shuffle as a
     count, so a tick that is replayed without end does not pile up in one task.
     """
-    counted = ticks.groupBy(*ticks.columns).agg(F.expr("count(*) - 1 AS repeats"))
+    counted = ticks.groupBy(*ticks.columns).agg(F.count("*").alias("copies"))
     listed = instruments.select("symbol", F.lit(True).alias("listed"))
     outcome = (
         F.when(F.col("ts").isNull(), "no_time")
@@ -35,12 +35,13 @@ def classify_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
         .when(F.col("listed").isNull(), "unknown_symbol")
         .otherwise("accepted")
     )
-    firsts = lookup_join(counted, listed, ["symbol"], "left", sized_by=ticks)
+    # Both branches read the count, so that Spark feeds them from one shuffle.
+    firsts = lookup_join(counted.where("copies > 0"), listed, ["symbol"], "left", sized_by=ticks)
     repeats = (
-        counted.where("repeats > 0")
-        .withColumn("run", F.expr(f"explode(sequence(1, repeats, {_COPIES_PER_RUN}))"))
+        counted.where("copies > 1")
+        .withColumn("run", F.expr(f"explode(sequence(2, copies, {_COPIES_PER_RUN}))"))
         .repartition(shuffle_partitions(ticks.sparkSession), "symbol", "seq", "run")
-        .withColumn("last", F.expr(f"least(repeats, run + {_COPIES_PER_RUN} - 1)"))
+        .withColumn("last", F.expr(f"least(copies, run + {_COPIES_PER_RUN} - 1)"))
         .withColumn("copy", F.expr("explode(sequence(run, last))"))
     )
     return firsts.select(*ticks.columns, outcome.alias("outcome")).unionByName(
@@ -107,7 +108,7 @@ def reconcile_daily_closes(
 
     Covers the symbols that have closes of both kinds, on whatever dates.
     """
-    daily = latest_versions(at_interval(bars, Interval.daily), ["close"]).where(is_finite("close"))
+    daily = latest_versions(at_interval(bars, Interval.daily)).where(is_finite("close"))
     day = ("symbol", "trade_date")
     saved = at_session_open(daily, sessions).selectExpr(
         *day, "close", "date(downloaded_at) AS priced_on", "true AS is_saved"

@@ -51,7 +51,9 @@ def quote_snapshot(
     """
     known = ticks.where(F.col("ts") <= moment(as_of))
     last_sessions = (
-        session_prices(known, sessions).groupBy("symbol").agg(F.max("trade_date").alias("trade_date"))
+        session_prices(known, sessions).groupBy("symbol").agg(
+            F.max("trade_date").alias("trade_date")
+        )
     )
     day = ["symbol", "trade_date"]
     last_trades = lookup_join(session_prices(known, sessions), last_sessions, day, "left_semi")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.intervals import Interval
-from barsmith.operators.bars import OHLCV, bar_aggregates, trades_as_bars
+from barsmith.operators.bars import OHLCV, trade_aggregates
 from barsmith.operators.requests import ANSWER_COLUMNS, named_requests
 from barsmith.operators.splits import apply_factor, split_factor, with_split_history
 from barsmith.operators.ticks import of_symbols, session_prices, session_trades, trade
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
+from barsmith.plans.sizing import has_small_input
 from barsmith.sources.market import Market
 from barsmith.sources.scratch import materialize
 
@@ -43,15 +44,11 @@ def history_as_of(market: Market, requests: DataFrame) -> DataFrame:
 def _daily_lists(market: Market, wanted: DataFrame) -> DataFrame:
     """Per symbol, its splits and its daily bars, newest first: at most one per trading day."""
     trades = session_trades(of_symbols(market.ticks, wanted), market.sessions)
-    days = (
-        trades_as_bars(trades)
-        .groupBy("trade_date", "symbol")
-        .agg(
-            F.expr("min(anchor) AS datetime"),
-            F.expr(f"min({_KNOWN_AT}) AS first_known"),
-            F.expr(f"max({_KNOWN_AT}) AS last_known"),
-            *bar_aggregates(),
-        )
+    days = trades.groupBy("trade_date", "symbol").agg(
+        F.expr("min(anchor) AS datetime"),
+        F.expr(f"min({_KNOWN_AT}) AS first_known"),
+        F.expr(f"max({_KNOWN_AT}) AS last_known"),
+        *trade_aggregates(),
     )
     day = F.struct("trade_date", "datetime", "first_known", "last_known", *OHLCV)
     lists = days.groupBy("symbol").agg(F.sort_array(F.collect_list(day), asc=False).alias("days"))
@@ -94,6 +91,9 @@ def _running_bars(market: Market, open_days: DataFrame) -> DataFrame:
         ),
         allowMissingColumns=True,
     )
+    if not has_small_input(events):
+        # Few of the trades are left, and sizing up their days should not read them all again.
+        events = materialize(events, "events")
     running = OrderedGroups.of(events, _DAY, ["at", "is_request", "id"], drop_copies=True)
     return (
         running.with_running(

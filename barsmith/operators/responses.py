@@ -18,7 +18,9 @@ from barsmith.functions.variants import array_at, parse_strict, string_at
 from barsmith.operators.bars import BAR_COLUMNS, OHLCV
 from barsmith.operators.requests import SERIES_KEY, servable_requests
 from barsmith.operators.splits import PRICES
+from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
+from barsmith.plans.ranking import top_per_group
 
 # How long a client waits for the next message of a response.
 IDLE_SECONDS = 5
@@ -31,17 +33,18 @@ def assemble_responses(messages: DataFrame, idle_seconds: float = IDLE_SECONDS)
 
     This is the one result that holds a whole response in a row. Decoding does not need it.
     """
-    flagged = messages.withColumn("completes", payloads.completes(F.col("payload")))
-    in_order = F.sort_array(F.collect_list(F.struct("msg_seq", "payload")))
+    extents = response_extents(digest_messages(messages), idle_seconds)
+    last_kept = extents.select("request_id", "last_seq", "message_count", "completed")
+    in_order = F.sort_array(F.collect_set(F.struct("msg_seq", "payload")))
     return (
-        _response_messages(flagged, idle_seconds)
-        .groupBy("request_id")
+        lookup_join(messages, last_kept, ["request_id"])
+        .where("msg_seq <= last_seq")
+        .groupBy("request_id", "message_count", "completed")
         .agg(
             F.min_by("symbol", "msg_seq").alias("symbol"),
             F.concat(F.array_join(in_order["payload"], "\n"), F.lit("\n")).alias("raw"),
-            F.count("*").alias("message_count"),
-            F.max("completes").alias("completed"),
         )
+        .select("request_id", "symbol", "raw", "message_count", "completed")
     )
 
 
@@ -52,24 +55,45 @@ def digest_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumns(digest).drop("payload")
 
 
-def summarize_responses(digests: DataFrame, idle_seconds: float = IDLE_SECONDS) -> DataFrame:
-    """One row per response: its first ``block`` with that message's ``symbol``, and how it went."""
-    holds_block = F.expr("if(block IS NULL, NULL, msg_seq)")
+def response_extents(digests: DataFrame, idle_seconds: float = IDLE_SECONDS) -> DataFrame:
+    """Per request, where its response ends and whether it ``completed``. No text is shuffled."""
+
+    def stops_here(order: WindowSpec) -> dict[str, Column]:
+        silence = F.col("recv_ts") - F.lag("recv_ts").over(order)
+        stop = F.lag("completes").over(order) | (silence > seconds(idle_seconds))
+        return {"stopped": F.coalesce(stop, F.lit(False))}
+
+    marks = digests.select("request_id", "msg_seq", "recv_ts", "completes")
     return (
-        _response_messages(digests, idle_seconds)
+        OrderedGroups.of(marks, ["request_id"], ["msg_seq"], drop_copies=True)
+        .with_nearby(stops_here, before=1)
+        .with_running(stopped=(F.max, F.col("stopped")))
+        .rows()
+        .where("NOT stopped")
         .groupBy("request_id")
         .agg(
-            F.coalesce(F.min_by("symbol", holds_block), F.min_by("symbol", "msg_seq")).alias(
-                "symbol"
-            ),
-            F.min_by("block", holds_block).alias("block"),
-            F.count("*").alias("message_count"),
-            F.max("completes").alias("completed"),
-            F.max_by("recv_ts", "msg_seq").alias("last_recv_ts"),
+            F.expr("max(msg_seq) AS last_seq"),
+            F.expr("max_by(recv_ts, msg_seq) AS last_recv_ts"),
+            F.expr("count(*) AS message_count"),
+            F.expr("max(completes) AS completed"),
         )
     )
 
 
+def summarize_responses(digests: DataFrame, idle_seconds: float = IDLE_SECONDS) -> DataFrame:
+    """``response_extents`` with the response's first ``block`` and that message's ``symbol``.
+
+    Each map task sends on at most one block per request, however many copies and updates it has.
+    """
+    block_first = [F.col("block").isNull(), "msg_seq"]
+    blocks = top_per_group(digests, ["request_id"], block_first, 1, "place")
+    extents = response_extents(digests, idle_seconds)
+    # Both sides are already partitioned by request, and blocks are too bulky to broadcast.
+    return extents.join(blocks.hint("merge"), "request_id").selectExpr(
+        *extents.columns, "symbol", "if(msg_seq <= last_seq, block, NULL) AS block"
+    )
+
+
 def read_responses(messages: DataFrame, idle_seconds: float = IDLE_SECONDS) -> DataFrame:
     """``summarize_responses`` straight from the message log."""
     return summarize_responses(digest_messages(messages), idle_seconds)
@@ -108,7 +132,9 @@ def fill_missing_values(decoded: DataFrame, missing: Missing = "compat") -> Data
         raise ValueError(f"missing must be 'compat' or 'null', not {missing!r}")
     if missing == "compat":
         filled = {name: F.coalesce(name, F.lit(0.0)) for name in PRICES}
-        decoded = decoded.withColumns({**filled, "volume": F.expr("if(pos >= first_gap, 0, volume)")})
+        decoded = decoded.withColumns(
+            {**filled, "volume": F.expr("if(pos >= first_gap, 0, volume)")}
+        )
     return decoded.drop("first_gap")
 
 
@@ -173,8 +199,7 @@ def audit_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def unfinished_calls(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """The fewest calls that repeat every servable request whose response never completed."""
-    flagged = digest_messages(messages).drop("block", "symbol")
-    completed = _response_messages(flagged, IDLE_SECONDS).where("completes")
+    completed = response_extents(digest_messages(messages)).where("completed")
     return (
         servable_requests(requests)
         .join(completed, "request_id", "left_anti")
@@ -232,23 +257,6 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _response_messages(flagged: DataFrame, idle_seconds: float) -> DataFrame:
-    """The messages that belong to their request's response, given which ones ``completes``."""
-
-    def stops_here(order: WindowSpec) -> dict[str, Column]:
-        silence = F.col("recv_ts") - F.lag("recv_ts").over(order)
-        stop = F.lag("completes").over(order) | (silence > seconds(idle_seconds))
-        return {"stopped": F.coalesce(stop, F.lit(False))}
-
-    return (
-        OrderedGroups.of(flagged, ["request_id"], ["msg_seq"], drop_copies=True)
-        .with_nearby(stops_here, before=1)
-        .with_running(stopped=(F.max, F.col("stopped")))
-        .where("NOT stopped")
-        .rows()
-    )
-
-
 def _entry_rows(responses: DataFrame) -> DataFrame:
     entries = F.posexplode(payloads.entry_texts(F.col("block")))
     return responses.select("request_id", entries.alias("pos", "entry"))

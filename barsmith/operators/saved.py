@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,23 +13,19 @@ from barsmith.operators.sessions import filter_session
 from barsmith.operators.splits import PRICES
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
+from barsmith.plans.ranking import top_per_group
 
 SAVED_SERIES = ("symbol", "interval_code")
 BAR_KEY = (*SAVED_SERIES, "datetime")
 VERSION_ORDER = ("downloaded_at", "download_id", "pos")
+# The key with the time in front, where it settles most comparisons of a sort.
+_BAR_GROUP = ("datetime", *SAVED_SERIES)
 
 
-def latest_versions(
-    bars: DataFrame, values: Sequence[str] = OHLCV, also: Sequence[Column] = ()
-) -> DataFrame:
-    """The newest version of every bar, with ``values`` as stored. Versions are never mixed.
-
-    Each map task sends on one candidate per bar, however many versions it holds. ``also`` are
-    further aggregates over a bar's versions.
-    """
-    keys = ("datetime", *SAVED_SERIES, "exchange")
-    newest = F.max(F.struct(*VERSION_ORDER, *values))
-    return bars.groupBy(*keys).agg(newest.alias("newest"), *also).select("*", "newest.*").drop("newest")
+def latest_versions(bars: DataFrame) -> DataFrame:
+    """The newest version of every bar, as stored. Values of different versions are never mixed."""
+    newest_first = [F.desc(name) for name in VERSION_ORDER]
+    return top_per_group(bars, _BAR_GROUP, newest_first, 1, "age").drop("age")
 
 
 def at_interval(bars: DataFrame, interval: Interval | str) -> DataFrame:
@@ -41,13 +35,12 @@ def at_interval(bars: DataFrame, interval: Interval | str) -> DataFrame:
 
 def as_parts(saved: DataFrame) -> DataFrame:
     """Saved bars with finite prices, ready to be combined. Other volumes than finite count 0."""
-    order = F.expr("named_struct('ts', datetime, 'seq', 0L)")
     return saved.where(all_finite(*PRICES)).withColumns(
         {
             "volume": F.when(is_finite("volume"), F.col("volume")).otherwise(0.0),
             "part_count": F.lit(1),
-            "opened": order,
-            "closed": order,
+            **dict.fromkeys(("open_ts", "close_ts"), F.col("datetime")),
+            **dict.fromkeys(("open_seq", "close_seq"), F.lit(0)),
         }
     )
 
@@ -69,7 +62,9 @@ def rollup_saved(
 def history_from_store(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Answer regular-hours requests from saved bars of exactly their symbol and interval."""
     wanted = named_requests(requests).where("NOT extended_session")
-    asked_for = lookup_join(bars, wanted.select(*SAVED_SERIES).distinct(), SAVED_SERIES, "left_semi")
+    asked_for = lookup_join(
+        bars, wanted.select(*SAVED_SERIES).distinct(), SAVED_SERIES, "left_semi"
+    )
     return serve_latest(wanted, latest_versions(asked_for), SAVED_SERIES)
 
 
@@ -83,9 +78,8 @@ def bar_revisions(bars: DataFrame) -> DataFrame:
     def superseded(order: WindowSpec) -> dict[str, Column]:
         return {"valid_to": F.lead("downloaded_at").over(order)}
 
-    keys = ("datetime", *SAVED_SERIES)
     return (
-        OrderedGroups.of(bars.drop("exchange"), keys, VERSION_ORDER, drop_copies=True)
+        OrderedGroups.of(bars.drop("exchange"), _BAR_GROUP, VERSION_ORDER, drop_copies=True)
         .with_nearby(changed, before=1)
         .where("changed")
         .with_number("version")

@@ -63,7 +63,9 @@ def search_symbols_batch(searches: DataFrame, instruments: DataFrame, limit: int
         .where("match_rank IS NOT NULL")
     )
     best = top_per_group(matches, question, ["match_rank", "symbol"], limit, "position")
-    return lookup_join(asked, best, question).select("search_id", "position", "symbol", "match_rank")
+    return lookup_join(asked, best, question).select(
+        "search_id", "position", "symbol", "match_rank"
+    )
 
 
 def suggest_symbols(requests: DataFrame, instruments: DataFrame, limit: int = 3) -> DataFrame:

@@ -24,7 +24,7 @@ _LOG_OF_LEAST_DOUBLE = math.log(math.ulp(0.0))
 
 def positive_closes(bars: DataFrame) -> DataFrame:
     """The newest version of each daily bar, if its close is finite and above zero."""
-    daily = latest_versions(at_interval(bars, Interval.daily), ["close"])
+    daily = latest_versions(at_interval(bars, Interval.daily))
     return daily.where(is_finite("close") & (F.col("close") > 0))
 
 
@@ -58,7 +58,7 @@ def close_series(bars: DataFrame, n_bars: int = LONG_DAILY_BARS) -> DataFrame:
 
 def close_plot_envelope(bars: DataFrame, columns: int = 100) -> DataFrame:
     """Each saved series reduced to at most ``columns`` plot columns that keep its extremes."""
-    closes = latest_versions(bars, ["close"]).where(is_finite("close"))
+    closes = latest_versions(bars).where(is_finite("close"))
     closes = closes.select(*SAVED_SERIES, "datetime", "close")
     series = OrderedGroups.of(closes, SAVED_SERIES, ["datetime"], sized_by=bars)
     return (
@@ -112,7 +112,9 @@ def rolling_close_stats(bars: DataFrame, splits: DataFrame, length: int = 20) ->
     return series.with_nearby(rolling, before=max(length - 1, 1)).rows().drop("exchange")
 
 
-def smoothed_close(bars: DataFrame, splits: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
+def smoothed_close(
+    bars: DataFrame, splits: DataFrame, spans: Sequence[int] = (12, 26)
+) -> DataFrame:
     """Exponential moving averages ``ema_<span>`` over the whole of every adjusted daily series.
 
     The recurrence is linear, so it is solved in blocks of bars. A weighted running sum gives what

@@ -50,4 +50,6 @@ def adjust_splits(bars: DataFrame, splits: DataFrame, priced_on: str = "trade_da
     ``downloaded_at``. Adjust before rolling days up, or one week may mix two price scales.
     """
     factor = split_factor(F.col(priced_on).cast("date"))
-    return apply_factor(with_split_history(bars, splits).withColumn("factor", factor)).drop("splits")
+    return apply_factor(
+        with_split_history(bars, splits).withColumn("factor", factor)
+    ).drop("splits")

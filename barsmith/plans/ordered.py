@@ -85,14 +85,10 @@ class OrderedGroups:
 
         pieces = self._stored_pieces()
         padded = pieces.withColumn(_LENT, F.lit(False))
-        for reach, direction, sort in ((before, 1, F.desc), (after, -1, F.asc)):
-            if reach:
-                order = [sort(name) for name in self.order]
-                edge = top_per_group(pieces, [*self.keys, _PIECE], order, reach, _LENT)
-                # A piece may hold a single row, so an edge can be needed ``reach`` pieces away.
-                takers = F.sequence(F.col(_PIECE) + direction, F.col(_PIECE) + direction * reach)
-                lent = edge.withColumn(_PIECE, F.explode(takers)).withColumn(_LENT, F.lit(True))
-                padded = padded.unionByName(lent)
+        if before:
+            padded = padded.unionByName(self._lend_edge(pieces, before, F.desc))
+        if after:
+            padded = padded.unionByName(self._lend_edge(pieces, after, F.asc))
         return self._after_window(whole, padded.withColumns(dict(columns(self._window(_PIECE)))))
 
     def with_running(self, **totals: tuple[Aggregate, Column]) -> OrderedGroups:
@@ -141,6 +137,23 @@ class OrderedGroups:
     def _window(self, *extra_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *extra_keys).orderBy(*self.order)
 
+    def _lend_edge(
+        self, pieces: DataFrame, reach: int, inward: Callable[[str], Column]
+    ) -> DataFrame:
+        """The ``reach`` rows at one end of every piece, copied to the pieces beyond that end.
+
+        Those are the pieces of the next ``reach`` edge rows, since a piece may be short or empty.
+        """
+        order = [inward(name) for name in self.order]
+        beyond = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(-reach, -1)
+        takers = F.array_except(F.collect_set(_PIECE).over(beyond), F.array(_PIECE))
+        return (
+            top_per_group(pieces, [*self.keys, _PIECE], order, reach, "_depth")
+            .withColumn("_takers", takers)
+            .withColumn(_PIECE, F.explode("_takers"))
+            .select(*pieces.columns, F.lit(True).alias(_LENT))
+        )
+
     def _stored_pieces(self) -> DataFrame:
         return materialize(self.pieces, "pieces") if self.windowed else self.pieces
 

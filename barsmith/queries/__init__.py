@@ -3,3 +3,32 @@
 Those that run a job write its tables to a new scratch folder, which lasts as long as the
 application. To keep the tables, call the job itself with a folder of your own.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barsmith.queries import (
+    futures,
+    history,
+    quotes,
+    responses,
+    saved,
+    series,
+    streams,
+    symbols,
+    trades,
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    return {
+        name: function
+        for module in (futures, history, quotes, responses, saved, series, streams, symbols, trades)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+    }

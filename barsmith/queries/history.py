@@ -12,12 +12,16 @@ from barsmith.sources.market import Market
 from barsmith.sources.scratch import scratch_path
 
 
-def history(spark: SparkSession, folder: str, symbol: str = "TALUMO", exchange: str = "XIN") -> DataFrame:
+def history(
+    spark: SparkSession, folder: str, symbol: str = "TALUMO", exchange: str = "XIN"
+) -> DataFrame:
     """The default call: the latest 10 split-adjusted daily bars of one symbol."""
     return operators.history(Market(spark, folder), symbol, exchange)
 
 
-def daily_history(spark: SparkSession, folder: str, symbol: str = "QUVUSD", exchange: str = "XCR") -> DataFrame:
+def daily_history(
+    spark: SparkSession, folder: str, symbol: str = "QUVUSD", exchange: str = "XCR"
+) -> DataFrame:
     """The latest 1,460 split-adjusted daily bars of one symbol."""
     return operators.daily_history(Market(spark, folder), symbol, exchange)
 

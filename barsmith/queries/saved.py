@@ -32,7 +32,9 @@ def merge_bar_downloads(spark: SparkSession, folder: str, cutoff: str = "2024-12
 def validate_bars(spark: SparkSession, folder: str) -> DataFrame:
     """One row per quarantined saved row and fault."""
     quarantine = bar_store.quarantine_bars(Market(spark, folder), scratch_path(spark, "bar-checks"))
-    return quarantine.selectExpr("download_id", "pos", "explode(faults) AS fault", "symbol", "datetime")
+    return quarantine.selectExpr(
+        "download_id", "pos", "explode(faults) AS fault", "symbol", "datetime"
+    )
 
 
 def export_daily_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from barsmith.sources.scratch import scratch_path
 def close_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every symbol's latest 1,460 daily closes by bar number."""
     daily = at_interval(Market(spark, folder).bars, Interval.daily)
-    return series.close_series(latest_versions(daily, ["close"]))
+    return series.close_series(latest_versions(daily))
 
 
 def close_plot_envelope(spark: SparkSession, folder: str) -> DataFrame:

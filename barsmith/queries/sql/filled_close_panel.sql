@@ -7,7 +7,10 @@ WITH calendar AS (
     WHERE interval_code = '1D' AND isfinite(close) AND close > 0
 ), panel AS (
     SELECT symbol, trade_date, session_no
-    FROM (SELECT symbol, exchange, min(session_no) AS low, max(session_no) AS high FROM kept GROUP BY ALL)
+    FROM (
+        SELECT symbol, exchange, min(session_no) AS low, max(session_no) AS high
+        FROM kept GROUP BY ALL
+    )
     JOIN calendar USING (exchange)
     WHERE session_no BETWEEN low AND high
 )

@@ -1,7 +1,8 @@
 -- The elements of every search reply that is a JSON array, with their string members.
 SELECT search_id, searched_at, (place - 1)::INT AS pos, hit,
        if(json_type(hit, '$.symbol') = 'VARCHAR', hit ->> '$.symbol', NULL) AS ticker,
-       if(json_type(hit, '$.description') = 'VARCHAR', hit ->> '$.description', NULL) AS description,
+       if(json_type(hit, '$.description') = 'VARCHAR', hit ->> '$.description', NULL)
+           AS description,
        if(json_type(hit, '$.type') = 'VARCHAR', hit ->> '$.type', NULL) AS type,
        if(json_type(hit, '$.exchange') = 'VARCHAR', hit ->> '$.exchange', NULL) AS exchange,
        if(json_type(hit, '$.currency_code') = 'VARCHAR', hit ->> '$.currency_code', NULL)

@@ -13,7 +13,8 @@ WITH checked AS (
                   'out_of_order', NULL)
            ] AS faults
     FROM (SELECT DISTINCT * FROM bars) b
-    LEFT JOIN sessions s ON s.exchange = b.exchange AND datetime >= reg_open AND datetime < reg_close
+    LEFT JOIN sessions s
+        ON s.exchange = b.exchange AND datetime >= reg_open AND datetime < reg_close
 )
 SELECT download_id, pos, fault, symbol, datetime
 FROM checked, unnest(faults) AS f(fault)

@@ -19,7 +19,7 @@ def qualify_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request with its defaults filled in, and the problem that keeps it from being served."""
+    """Every request with its defaults filled in, and what keeps it from being served."""
     return requests.validate_requests(Market(spark, folder).requests).drop("requested_at")
 
 
@@ -40,7 +40,9 @@ def symbol_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.symbol_lineage(Market(spark, folder).instruments)
 
 
-def search_symbols(spark: SparkSession, folder: str, text: str = "METAL", exchange: str = "XCM") -> DataFrame:
+def search_symbols(
+    spark: SparkSession, folder: str, text: str = "METAL", exchange: str = "XCM"
+) -> DataFrame:
     """The instruments on one exchange that match a text, best matches first."""
     return search.search_symbols(Market(spark, folder).instruments, text, exchange)
 
@@ -73,7 +75,9 @@ def search_then_history(spark: SparkSession, folder: str) -> DataFrame:
     return search_replies.first_hit_history(market.search_responses, market.bars)
 
 
-def symbol_catalog_upsert(spark: SparkSession, folder: str, cutoff: str = "2024-12-01") -> DataFrame:
+def symbol_catalog_upsert(
+    spark: SparkSession, folder: str, cutoff: str = "2024-12-01"
+) -> DataFrame:
     """A catalog made of the searches before ``cutoff``, after the later ones were upserted."""
     searches, out = Market(spark, folder).search_responses, scratch_path(spark, "catalog")
     earlier = F.col("searched_at") < moment(cutoff)

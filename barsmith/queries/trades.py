@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.functions.times import change_since
 from barsmith.intervals import CALENDAR, INTRADAY
@@ -48,7 +47,9 @@ def calendar_bars(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def refresh_daily_bars(spark: SparkSession, folder: str, first_until: str = "2024-12-18 15:00") -> DataFrame:
+def refresh_daily_bars(
+    spark: SparkSession, folder: str, first_until: str = "2024-12-18 15:00"
+) -> DataFrame:
     """Daily bars built from the feed up to ``first_until``, then refreshed with the rest."""
     market, out = Market(spark, folder), scratch_path(spark, "daily-bars")
     jobs.refresh_daily_bars(market, out, first_until)
@@ -56,7 +57,7 @@ def refresh_daily_bars(spark: SparkSession, folder: str, first_until: str = "202
         "symbol",
         "trade_date",
         *OHLCV,
-        F.col("part_count").alias("tick_count"),
+        "tick_count",
         change_since(first_until, "first_recv_ts", "last_recv_ts"),
     )
 

@@ -19,7 +19,7 @@ class Knob:
 
 
 # Largest estimated size of a table that is sent to every executor.
-BROADCAST_BYTES = Knob("spark.barsmith.broadcastBytes", 16 << 20)
+BROADCAST_BYTES = Knob("spark.barsmith.broadcastBytes", 10 << 20)
 # Inputs up to this size fit one task whatever their skew, so they are not examined for it.
 SMALL_INPUT_BYTES = Knob("spark.barsmith.smallInputBytes", 8 << 20)
 # A group is spread over tasks when it exceeds both this and its fair share of a shuffle.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,7 @@ class Folder:
     """A folder addressed through Spark's Hadoop file system client."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._child = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._child(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -39,11 +41,20 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name} was written by another job")
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_for_this_run(self) -> Callable[[], None]:
+        """Create the folder, which must be new, to be removed when the application ends.
+
+        Returns a function that removes it earlier. This is the only way to remove anything.
+        """
         if self._fs.exists(self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._fs.delete(self._path, True)
+            self._fs.cancelDeleteOnExit(self._path)
+
+        return remove

@@ -36,7 +36,7 @@ class Market:
         if unknown := tables.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
         self.spark = prepare(spark)
-        self._folder = folder
+        self.folder = folder
         self._tables = tables
 
     def table(self, name: str) -> DataFrame:
@@ -54,6 +54,6 @@ class Market:
         return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", self._path(name)))
 
     def _path(self, name: str) -> str:
-        if self._folder is None:
+        if self.folder is None:
             raise ValueError(f"table {name} was not given, and there is no folder to read it from")
-        return f"{str(self._folder).rstrip('/')}/{name}.parquet"
+        return f"{str(self.folder).rstrip('/')}/{name}.parquet"

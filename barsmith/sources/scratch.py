@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.sources.files import Folder
 
 _run_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,13 +29,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _run_folders:
-        folder = f"{shared_folder(spark).rstrip('/')}/barsmith-{uuid.uuid4().hex}"
-        Folder(spark, folder).create_for_this_run()
-        _run_folders[application] = folder
-    return f"{_run_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new path that lasts until the application, or the enclosing ``scratch_scope``, ends."""
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of a block at its end, so a stream does not pile them up."""
+    folder = scratch_path(spark, "scope")
+    remove = Folder(spark, folder).create_for_this_run()
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        remove()
 
 
 def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
@@ -42,3 +54,12 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _run_folders:
+        folder = f"{shared_folder(spark).rstrip('/')}/barsmith-{uuid.uuid4().hex}"
+        Folder(spark, folder).create_for_this_run()
+        _run_folders[application] = folder
+    return _run_folders[application]

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsmith.plans.joins import lookup_join
+from barsmith.plans.joins import broadcast_if_small
 from barsmith.plans.sizing import has_small_input
 from barsmith.sources.files import Folder
 
@@ -214,15 +214,21 @@ class Table:
         return rows if condition is None else rows.where(condition)
 
     def _newest(self, segments: list[_Segment], condition: Column | None = None) -> DataFrame:
-        rows = self._scan(segments, condition)
+        """The rows of ``segments`` that no later one among them hides."""
         overriding = [segment for segment in segments[1:] if segment.overrides]
         if not overriding:
-            return rows
-        newest = self._scan(overriding, condition).groupBy(*self.key).agg(
-            F.max(_VERSION).alias("_newest")
+            return self._scan(segments, condition)
+        changed = self._scan(overriding, condition).groupBy(*self.key)
+        changes = changed.agg(F.max(_VERSION).alias("_newest"))
+        # Whatever the last folder holds is the newest, so it need not be compared.
+        older, last = self._scan(segments[:-1], condition), self._scan(segments[-1:], condition)
+        hides = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
+        kept = older.alias("old").join(
+            broadcast_if_small(changes).alias("new"),
+            [*hides, F.col("_newest") > F.col(_VERSION)],
+            "left_anti",
         )
-        kept = lookup_join(rows, newest, self.key, "left")
-        return kept.where(f"_newest IS NULL OR {_VERSION} >= _newest").select(*rows.columns)
+        return kept.unionByName(last)
 
     def _visible(self, segments: list[_Segment], condition: Column | None = None) -> DataFrame:
         rows = self._newest(segments, condition)

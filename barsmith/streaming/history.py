@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators.bars import last_n_bars, regroup
-from barsmith.operators.history import series_bars, series_feeds
+from barsmith.operators.requested_series import series_bars, series_feeds, wanted_series
 from barsmith.operators.requests import (
     ANSWER_COLUMNS,
     MAX_BARS,
@@ -29,25 +29,22 @@ def stream_history(market: Market, out: str, pace: Pace = Pace()) -> DataFrame:
     looks. A batch writes only the bars that it changed and removes those that it pushed out.
     """
     wanted = servable_requests(market.requests)
-    depths = wanted.groupBy(*SERIES_KEY).agg(F.max("n_bars").alias("depth"))
-    feeds = materialize(series_feeds(depths.drop("depth"), market.contracts), "feeds")
+    depths = wanted_series(wanted)
+    feeds = materialize(series_feeds(depths, market.contracts), "feeds")
     series = Table(market.spark, f"{out}/series", [*SERIES_KEY, "period"])
     answers = Table(market.spark, f"{out}/bars", ["request_id", "period"])
 
     def update(ticks: DataFrame, progress: dict) -> None:
         parts = series_bars(market, ticks, feeds, has_copies=False)
         placed = _merge_and_place(parts, series).join(broadcast_if_small(depths), list(SERIES_KEY))
-        bars = placed.where("recency <= depth OR former_recency IS NOT NULL").persist()
-        try:
-            changed = hand_out(wanted, bars.where("changed"), SERIES_KEY)
-            pushed_back = bars.where("recency > former_recency")
-            held = hand_out(wanted, pushed_back, SERIES_KEY, place="former_recency")
-            # Written first, because repeating this write after a stop is harmless.
-            answers.upsert(changed.select(*ANSWER_COLUMNS, "period"), held.where("recency > n_bars"))
-            kept = bars.where("changed AND recency <= depth").select(*parts.columns)
-            series.upsert(kept, bars.where("recency > depth"), progress)
-        finally:
-            bars.unpersist()
+        bars = materialize(placed.where("recency <= depth OR former_recency IS NOT NULL"), "bars")
+        changed = hand_out(wanted, bars.where("changed"), SERIES_KEY)
+        pushed_back = bars.where("recency > former_recency")
+        held = hand_out(wanted, pushed_back, SERIES_KEY, place="former_recency")
+        # Written first, because repeating this write after a stop is harmless.
+        answers.upsert(changed.select(*ANSWER_COLUMNS, "period"), held.where("recency > n_bars"))
+        kept = bars.where("changed AND recency <= depth").select(*parts.columns)
+        series.upsert(kept, bars.where("recency > depth"), progress)
 
     follow_trades(market, out, pace, series, update, feeds)
     return answers.read().drop("period")

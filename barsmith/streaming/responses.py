@@ -23,6 +23,7 @@ from barsmith.operators.responses import (
 from barsmith.plans.joins import lookup_join
 from barsmith.sources.ledgers import Ledger
 from barsmith.sources.market import Market
+from barsmith.sources.scratch import materialize
 from barsmith.sources.tables import Table
 from barsmith.streaming.runner import Pace, run_stream
 
@@ -131,12 +132,9 @@ def _follow_calls(
         if waiting.version:
             due = due.union(waiting.read())
         logged = lookup_join(ledger.near(due), due.distinct(), ["request_id"], "left_semi")
-        calls = judge(logged).withColumn("is_open", F.coalesce(is_open, F.lit(False))).persist()
-        try:
-            deliver(calls)
-            waiting.replace(calls.where("is_open").select("request_id"), ledger.mark | progress)
-        finally:
-            calls.unpersist()
+        calls = materialize(judge(logged), "calls").withColumn("is_open", is_open.eqNullSafe(True))
+        deliver(calls)
+        waiting.replace(calls.where("is_open").select("request_id"), ledger.mark | progress)
 
     def take_batch(batch: DataFrame, _: int) -> None:
         ledger.admit(batch)

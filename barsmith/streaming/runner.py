@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from barsmith.sources.files import Folder
+from barsmith.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,13 @@ def run_stream(
 
     After a stop Spark delivers the unfinished batch again, so ``take_batch`` must be idempotent.
     """
+
+    def take_scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            take_batch(batch, batch_id)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(take_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(take_scoped).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{out}/checkpoint").start()
     try:
         query.awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.times import epoch_day, hour_start, micros_between
 from barsmith.intervals import Interval
-from barsmith.operators.bars import BAR_COLUMNS, absorb_stored, intraday_bars
+from barsmith.operators.bars import BAR_COLUMNS, absorb_stored, bar_start, session_bars
 from barsmith.operators.quotes import day_quotes
 from barsmith.operators.sessions import filter_session
 from barsmith.operators.ticks import is_usable, of_symbols
@@ -51,8 +51,9 @@ def stream_minute_bars(market: Market, out: str, pace: Pace = Pace()) -> DataFra
 
     def update(ticks: DataFrame, progress: dict) -> None:
         trades = filter_session(ticks, market.sessions, extended=True)
-        parts = intraday_bars(trades, Interval.min_1)
-        matched = table.match(parts.select(*BAR_COLUMNS, "part_count", "opened", "closed"))
+        parts = session_bars(trades, Interval.min_1).drop("trade_date", "anchor")
+        minutes = trades.select(bar_start(Interval.min_1).alias("datetime"))
+        matched = table.match(parts, zones_from=minutes)
         table.upsert(absorb_stored(matched).drop("stored"), progress=progress)
 
     follow_trades(market, out, pace, table, update)
@@ -72,11 +73,13 @@ def stream_quotes(
 
     def update(ticks: DataFrame, progress: dict) -> None:
         trades = filter_session(ticks, market.sessions)
-        last = "greatest(struct(lp_time, lp_seq, lp), struct(stored.lp_time, stored.lp_seq, stored.lp))"
+        stored = F.struct("stored.lp_time", "stored.lp_seq", "stored.lp")
         quotes = (
             table.match(day_quotes(trades), zones_from=trades)
-            .withColumn("last", F.expr(last))
-            .selectExpr("symbol", "trade_date", "last.*", "volume + coalesce(stored.volume, 0) volume")
+            .withColumn("last", F.greatest(F.struct("lp_time", "lp_seq", "lp"), stored))
+            .selectExpr(
+                "symbol", "trade_date", "last.*", "volume + coalesce(stored.volume, 0) volume"
+            )
         )
         table.upsert(quotes, progress=progress)
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import inspect
+import io
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,27 +15,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.queries import (
-    futures,
-    history,
-    quotes,
-    responses,
-    saved,
-    series,
-    streams,
-    symbols,
-    trades,
-)
 from barsmith.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS, SMALL_INPUT_BYTES
 from barsmith.sources.schemas import SCHEMAS
 
-QUERIES = {
-    name: function
-    for module in (futures, history, quotes, responses, saved, series, streams, symbols, trades)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
-
 # Makes small test tables take the plans meant for large, skewed ones.
 AS_IF_LARGE = {
     BROADCAST_BYTES.key: -1,
@@ -58,6 +40,38 @@ at = dt.datetime.fromisoformat
 day = dt.date.fromisoformat
 
 
+def session(exchange: str, date: str, *times: str) -> tuple:
+    """A sessions row from its four times of day; a time may name a date of its own."""
+    times = times or ("08:00", "09:15", "15:30", "17:00")
+    return (exchange, day(date), *(at(time if " " in time else f"{date} {time}") for time in times))
+
+
+def tick(
+    symbol: str, ts: str, seq: int, price: float | None, size: float | None = 1.0, recv: str = ""
+) -> tuple:
+    return (symbol, symbol.partition(":")[0], at(ts), seq, price, size, at(recv or ts))
+
+
+def download(
+    symbol: str, code: str, bars: list[tuple], when: str = "2030-01-01", number: int = 1
+) -> list[tuple]:
+    """Saved rows from (datetime, close) or (datetime, open, high, low, close, volume)."""
+    exchange = symbol.partition(":")[0]
+    return [
+        (
+            symbol,
+            exchange,
+            code,
+            time,
+            *(values if values[1:] else [*values * 4, 1.0]),
+            number,
+            pos,
+            at(when),
+        )
+        for pos, (time, *values) in enumerate(bars)
+    ]
+
+
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     """Rows of the named input table; values left off the end of a row are null."""
     fields = [field.split() for field in SCHEMAS[name].split(",")]
@@ -73,7 +87,9 @@ def land(folder: Path, name: str, rows: list[tuple]) -> None:
     """Add one more file to the named table of a market folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir())):03}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(arrow_table(name, rows), table / ".landing")
+    (table / ".landing").rename(table / f"{len(list(table.iterdir())):03}.parquet")
 
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
@@ -111,6 +127,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.to_pylist() == wanted.to_pylist(), field.name
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints, with nothing cut short."""
+    in_full = {
+        "spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 999
+    }
+    with settings(rows.sparkSession, in_full), redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict) -> Iterator[None]:
     """Change session settings for the length of a block."""
