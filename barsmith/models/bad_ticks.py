@@ -17,6 +17,7 @@ from barsmith.operators.splits import split_factor, split_history
 from barsmith.operators.ticks import distinct_ticks, is_usable
 from barsmith.plans.joins import broadcast_if_small, lookup_join
 from barsmith.plans.ordered import OrderedGroups
+from barsmith.sources.scratch import materialize
 
 REVIEW_SCORE = 5.0
 MAX_SCORE = 99.0
@@ -78,7 +79,7 @@ def fit_tick_model(features: DataFrame) -> DataFrame:
     so their state is a short histogram that merges exactly. Thinly traded symbols lean on the
     average of their exchange.
     """
-    own = (
+    own = materialize(
         features.where("NOT broken")
         .groupBy("exchange", *_MODEL_KEY)
         .agg(

@@ -19,32 +19,50 @@ from barsmith.plans.ranking import top_per_group
 
 OHLCV = (*PRICES, "volume")
 BAR_COLUMNS = ("symbol", "datetime", *OHLCV)
+COMBINABLE = (*OHLCV, "part_count", "open_ts", "open_seq", "close_ts", "close_seq")
 
 Intervals = Interval | str | Iterable[Interval | str]
 
 
 def trade_aggregates() -> list[Column]:
     """The aggregates that turn a group of trades into a bar. A missing size adds no volume."""
-    return _aggregates(
-        first="struct(ts, seq, price)",
-        last="struct(ts, seq, price)",
-        high="price",
-        low="price",
-        volume="coalesce(size, 0)",
-        parts="1",
+    first, last = "min(struct(ts, seq, price))", "max(struct(ts, seq, price))"
+    aggregates = (
+        f"{first}.price AS open",
+        "max(price) AS high",
+        "min(price) AS low",
+        f"{last}.price AS close",
+        "sum(coalesce(size, 0)) AS volume",
+        "count(*) AS part_count",
+        f"{first}.ts AS open_ts",
+        f"{first}.seq AS open_seq",
+        f"{last}.ts AS close_ts",
+        f"{last}.seq AS close_seq",
     )
+    return [F.expr(aggregate) for aggregate in aggregates]
+
 
+def bar_aggregates(overlapping: bool = False) -> list[Column]:
+    """The aggregates that turn a group of bars into one.
 
-def bar_aggregates() -> list[Column]:
-    """The aggregates that turn a group of bars into one."""
-    return _aggregates(
-        first="struct(open_ts AS ts, open_seq AS seq, open AS price)",
-        last="struct(close_ts AS ts, close_seq AS seq, close AS price)",
-        high="high",
-        low="low",
-        volume="volume",
-        parts="part_count",
+    Unless the bars are ``overlapping`` parts of one another, time alone puts them in order. That
+    keeps every aggregate fixed in width, so that Spark hashes instead of sorting.
+    """
+    opened = "struct(open_ts, open_seq)" if overlapping else "open_ts"
+    closed = "struct(close_ts, close_seq)" if overlapping else "close_ts"
+    aggregates = (
+        f"min_by(open, {opened}) AS open",
+        "max(high) AS high",
+        "min(low) AS low",
+        f"max_by(close, {closed}) AS close",
+        "sum(volume) AS volume",
+        "sum(part_count) AS part_count",
+        "min(open_ts) AS open_ts",
+        f"min_by(open_seq, {opened}) AS open_seq",
+        "max(close_ts) AS close_ts",
+        f"max_by(close_seq, {closed}) AS close_seq",
     )
+    return [F.expr(aggregate) for aggregate in aggregates]
 
 
 def bar_start(interval: Interval) -> Column:
@@ -57,6 +75,7 @@ def regroup(
     bars: DataFrame,
     by: Sequence[str] = ("symbol",),
     within_sessions: bool = False,
+    overlapping: bool = False,
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """Combine bars into those of the interval that each row names in ``interval_code``.
@@ -77,7 +96,7 @@ def regroup(
     return (
         bars.withColumn("period", F.coalesce(bucket, F.col("trade_date").cast("timestamp_ntz")))
         .groupBy("period", *by, "interval_code", "trade_date")
-        .agg(F.min("anchor").alias("anchor"), *bar_aggregates(), *also)
+        .agg(F.min("anchor").alias("anchor"), *bar_aggregates(overlapping), *also)
         .withColumn("datetime", F.nvl2(width, "period", "anchor"))
     )
 
@@ -166,25 +185,6 @@ def check_bar_count(n_bars: int) -> None:
         raise ValueError(f"the bar count must be an integer of at least 1, not {n_bars!r}")
 
 
-def _aggregates(
-    first: str, last: str, high: str, low: str, volume: str, parts: str
-) -> list[Column]:
-    """A bar from SQL expressions on its parts. Spark computes the repeated extremes only once."""
-    aggregates = (
-        f"min({first}).price AS open",
-        f"max({high}) AS high",
-        f"min({low}) AS low",
-        f"max({last}).price AS close",
-        f"sum({volume}) AS volume",
-        f"sum({parts}) AS part_count",
-        f"min({first}).ts AS open_ts",
-        f"min({first}).seq AS open_seq",
-        f"max({last}).ts AS close_ts",
-        f"max({last}).seq AS close_seq",
-    )
-    return [F.expr(aggregate) for aggregate in aggregates]
-
-
 def _labelled(bars: DataFrame, interval: Interval) -> DataFrame:
     return bars.withColumn("interval_code", F.lit(interval.value))
 

@@ -18,21 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import (
-    bucket_start,
-    interval_minutes,
-    micros_between,
-    minutes,
-    period_start,
-)
+from barsmith.functions.times import interval_minutes, micros_between, minutes, period_start
 from barsmith.intervals import CALENDAR, Interval
-from barsmith.operators.bars import OHLCV, regroup
+from barsmith.operators.bars import COMBINABLE, regroup
 from barsmith.operators.futures import is_held
 from barsmith.operators.quality import outside_range
-from barsmith.operators.requested_series import series_bars, series_feeds, wanted_series
-from barsmith.operators.requests import SERIES_KEY, servable_requests, serve_latest
+from barsmith.operators.requested_series import series_bars, series_feeds
+from barsmith.operators.requests import SERIES_KEY, servable_requests, serve_latest, wanted_series
 from barsmith.operators.saved import as_parts, latest_versions
-from barsmith.operators.sessions import with_session
+from barsmith.operators.sessions import on_bar_grid, with_session
 from barsmith.operators.splits import adjust_splits
 from barsmith.operators.ticks import of_symbols, session_prices
 from barsmith.plans.joins import broadcast_if_small, lookup_join
@@ -40,54 +34,55 @@ from barsmith.plans.ranking import top_per_group
 from barsmith.sources.market import Market
 from barsmith.sources.scratch import materialize
 
-SOURCES = ("saved", "rollup", "trades", "partial")
+SOURCES = ("saved", "rollup", "trades", "mixed", "partial")
 
 _DAILY, _WEEKLY, _MONTHLY = (interval.value for interval in CALENDAR)
 _LONG_CODES = [_WEEKLY, _MONTHLY]
-_UNIT_COLUMNS = (
-    *SERIES_KEY,
-    *("period", "trade_date", "anchor", "datetime"),
-    *OHLCV,
-    *("part_count", "open_ts", "open_seq", "close_ts", "close_seq", "source"),
-)
+_UNIT_COLUMNS = (*SERIES_KEY, "period", "trade_date", "anchor", "datetime", *COMBINABLE, "source")
 
 
 def history_best_source(market: Market, requests: DataFrame) -> DataFrame:
     """The latest bars for every request, each with the ``source`` that it came from."""
     wanted = servable_requests(requests)
     code = F.col("interval_code")
-    unit = F.when(code.isin(_LONG_CODES), _DAILY).otherwise(code)
-    series = wanted.select(*SERIES_KEY).distinct()
-    units_per_bar = F.when(code == _WEEKLY, 7).when(code == _MONTHLY, 31).otherwise(1)
-    units = wanted_series(
-        wanted.withColumns({"interval_code": unit, "n_bars": F.col("n_bars") * units_per_bar})
-    )
+    most_units = F.col("n_bars") * F.when(code == _WEEKLY, 7).when(
+        code == _MONTHLY, 31
+    ).otherwise(1)
+    units = wanted_series(wanted.withColumns({"interval_code": _unit(code), "n_bars": most_units}))
 
-    saved = _sound_saved_bars(market, series.where("NOT extended_session"))
+    saved = _sound_saved_bars(market, wanted.where("NOT extended_session"))
     stored = materialize(_stored_units(saved.where(~code.isin(_LONG_CODES)), units), "units")
     feeds = materialize(series_feeds(units, market.contracts), "feeds")
     traded = series_bars(market, _ticks_still_needed(market, feeds, stored), feeds)
-    best = _first_choice(stored, traded.withColumn("source", F.lit("trades")))
-
-    targets = series.withColumns({"target": code, "interval_code": unit})
-    one_source = F.expr("if(min(source) = max(source), min(source), 'mixed')")
-    built = regroup(
-        best.join(broadcast_if_small(targets), list(SERIES_KEY))
-        .withColumn(
-            "source", F.expr("if(source = 'saved' AND target <> interval_code, 'rollup', source)")
-        )
-        .withColumn("interval_code", F.col("target")),
-        ["symbol", "extended_session"],
-        also=[one_source.alias("source")],
-    )
+    best_units = _first_choice(stored, traded.withColumn("source", F.lit("trades")))
+
     long_bars = _finished_periods(saved.where(code.isin(_LONG_CODES)), market.sessions)
-    return serve_latest(wanted, _first_choice(long_bars, built), SERIES_KEY, also=["source"])
+    bars = _first_choice(long_bars, _bars_from_units(best_units, wanted))
+    return serve_latest(wanted, bars, SERIES_KEY, also=["source"])
+
+
+def _unit(code: Column) -> Column:
+    """The interval of the units that a series is put together from."""
+    return F.when(code.isin(_LONG_CODES), _DAILY).otherwise(code)
+
+
+def _bars_from_units(units: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bars of the wanted series, each with the source that its units have in common."""
+    code = F.col("interval_code")
+    series = wanted.select(*SERIES_KEY).distinct()
+    targets = series.withColumns({"target": code, "interval_code": _unit(code)})
+    source = F.expr("if(source = 'saved' AND target <> interval_code, 'rollup', source)")
+    parts = units.join(broadcast_if_small(targets), list(SERIES_KEY)).withColumns(
+        {"source": source, "interval_code": F.col("target")}
+    )
+    common_source = F.expr("if(min(source) = max(source), min(source), 'mixed') AS source")
+    return regroup(parts, ["symbol", "extended_session"], also=[common_source])
 
 
 def _first_choice(some: DataFrame, others: DataFrame) -> DataFrame:
     """Of the bars in both tables, the one from the best source for each series and period."""
     both = some.select(*_UNIT_COLUMNS).unionByName(others.select(*_UNIT_COLUMNS))
-    preference = F.array_position(F.lit([*SOURCES, "mixed"]), F.col("source"))
+    preference = F.array_position(F.lit(list(SOURCES)), F.col("source"))
     return top_per_group(both, ["period", *SERIES_KEY], [preference], 1, "choice").drop("choice")
 
 
@@ -96,16 +91,14 @@ def _end(start: Column, code: Column) -> Column:
     return F.least(start + minutes(interval_minutes(code)), F.col("reg_close"))
 
 
-def _sound_saved_bars(market: Market, series: DataFrame) -> DataFrame:
+def _sound_saved_bars(market: Market, wanted: DataFrame) -> DataFrame:
     """The newest saved bars of the wanted symbols that are plausible and on their grid."""
-    latest = as_parts(latest_versions(of_symbols(market.bars, series)))
+    latest = as_parts(latest_versions(of_symbols(market.bars, wanted)))
     # A value that could not be read during a download was saved as zero.
     sound = latest.where(~outside_range() & F.expr("0 NOT IN (open, high, low, close)"))
-    width = interval_minutes(F.col("interval_code"))
-    on_grid = F.coalesce(bucket_start(F.col("datetime"), F.col("reg_open"), width), "reg_open")
     placed = (
         with_session(sound, market.sessions, time="datetime")
-        .where(F.col("datetime") == on_grid)
+        .where(on_bar_grid())
         .withColumns({"anchor": F.col("reg_open"), "extended_session": F.lit(False)})
     )
     return adjust_splits(placed, market.splits, priced_on="downloaded_at")
@@ -156,8 +149,8 @@ def _ticks_still_needed(market: Market, feeds: DataFrame, stored: DataFrame) ->
         .join(feeds.groupBy("symbol").count(), ["symbol", "count"], "left_semi")
         .drop("count")
     )
-    prices = session_prices(of_symbols(market.ticks, feeds), market.sessions, extended=True)
-    needed = lookup_join(prices, covered, ["symbol", "trade_date"], "left_anti")
+    prices = session_prices(market.ticks, market.sessions, extended=True)
+    needed = lookup_join(prices, materialize(covered), ["symbol", "trade_date"], "left_anti")
     return needed.drop("trade_date", "anchor")
 
 

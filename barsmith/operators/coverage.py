@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import epoch_micros, from_epoch_micros, interval_minutes
+from barsmith.functions.times import epoch_micros, from_epoch_micros, interval_minutes, minutes
 from barsmith.intervals import INTRADAY, Interval
 from barsmith.operators.requests import MAX_BARS
 from barsmith.operators.saved import SAVED_SERIES, at_interval
 from barsmith.operators.series import positive_closes
-from barsmith.operators.sessions import at_session_open, calendar_order, with_session
-from barsmith.plans.joins import broadcast_if_small
+from barsmith.operators.sessions import at_session_open, calendar_order, on_bar_grid, with_session
+from barsmith.plans.joins import broadcast_if_small, lookup_join
 from barsmith.plans.ordered import OrderedGroups
+from barsmith.plans.sizing import spread
 
 _GRID_CODES = [interval.value for interval in (*INTRADAY, Interval.daily)]
+# Every offset from UTC that a time zone may have, in minutes.
+_UTC_OFFSETS = range(-12 * 60, 14 * 60 + 1, 15)
 
 
 def bar_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -95,6 +98,42 @@ def filled_close_panel(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def shifted_downloads(bars: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Downloads that were saved in the downloading host's time zone instead of UTC.
+
+    ``shift_minutes`` is the UTC offset whose removal puts most of a download's bars on the
+    calendar's grid; of equally good ones, the smallest. Offsets are tried only on the downloads
+    that have a bar off the grid.
+    """
+
+    def checked(rows: DataFrame) -> DataFrame:
+        placed = with_session(rows, sessions, time="datetime", how="left")
+        return placed.withColumn("on_grid", on_bar_grid())
+
+    rows = bars.where(F.col("interval_code").isin(_GRID_CODES)).select(
+        "download_id", "pos", "exchange", "interval_code", "datetime"
+    )
+    suspects = checked(rows).where("NOT on_grid").select("download_id").distinct()
+    doubtful = lookup_join(rows, suspects, ["download_id"], "left_semi").distinct()
+    tried = (
+        spread(doubtful, len(_UTC_OFFSETS))
+        .withColumn("shift", F.explode(F.lit(list(_UTC_OFFSETS))))
+        .withColumn("datetime", F.col("datetime") - minutes(F.col("shift")))
+    )
+    return (
+        checked(tried)
+        .groupBy("download_id", "shift")
+        .agg(F.expr("count(*) AS bar_count"), F.expr("count_if(on_grid) AS on_grid"))
+        .groupBy("download_id", "bar_count")
+        .agg(
+            F.expr("max_by(shift, struct(on_grid, -abs(shift), shift)) AS shift_minutes"),
+            F.expr("max(on_grid) FILTER (WHERE shift = 0) AS on_grid_as_saved"),
+            F.expr("max(on_grid) AS on_grid_unshifted"),
+        )
+        .where("shift_minutes <> 0")
+    )
+
+
 def _slot_width(code: Column, length: Column) -> Column:
     """Microseconds per bar in a session of ``length``; a daily bar takes the whole session."""
     return F.coalesce(interval_minutes(code).cast("long") * 60_000_000, length)

@@ -19,7 +19,7 @@ from barsmith.operators.bars import (
     session_bars,
 )
 from barsmith.operators.futures import is_held
-from barsmith.operators.requested_series import series_bars, series_feeds, wanted_series
+from barsmith.operators.requested_series import series_bars, series_feeds
 from barsmith.operators.requests import (
     DEFAULT_BARS,
     DEFAULT_EXCHANGE,
@@ -27,6 +27,7 @@ from barsmith.operators.requests import (
     SERIES_KEY,
     servable_requests,
     serve_latest,
+    wanted_series,
 )
 from barsmith.operators.splits import adjust_splits
 from barsmith.operators.ticks import distinct_ticks, of_symbols, session_prices, session_trades
@@ -115,9 +116,8 @@ def _adjusted_bars(
 def _start_of_latest(prices: DataFrame, interval: Interval, n_bars: int) -> Column | None:
     """Where the oldest of one series' latest ``n_bars`` bars starts; None without any bar."""
     starts = prices.select("trade_date", bar_start(interval).alias("datetime"))
-    bar = "datetime" if interval.minutes else period_start(
-        F.col("trade_date"), F.lit(interval.value)
-    )
+    period = period_start(F.col("trade_date"), F.lit(interval.value))
+    bar = F.col("datetime") if interval.minutes else period
     bars = starts.groupBy(bar).agg(F.min("datetime").alias("start"))
     latest = bars.orderBy(F.desc("start")).limit(n_bars)
     (start,) = latest.agg(F.min("start").cast("string")).first()

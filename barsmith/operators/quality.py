@@ -14,7 +14,6 @@ from barsmith.operators.splits import PRICES, adjust_splits
 from barsmith.operators.ticks import daily_closes, is_usable
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
-from barsmith.plans.sizing import shuffle_partitions
 
 # The copies of one tick are written out again in runs of at most this many rows.
 _COPIES_PER_RUN = 10_000
@@ -40,7 +39,7 @@ def classify_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     repeats = (
         counted.where("copies > 1")
         .withColumn("run", F.expr(f"explode(sequence(2, copies, {_COPIES_PER_RUN}))"))
-        .repartition(shuffle_partitions(ticks.sparkSession), "symbol", "seq", "run")
+        .repartition(ticks.sparkSession.sparkContext.defaultParallelism, "symbol", "seq", "run")
         .withColumn("last", F.expr(f"least(copies, run + {_COPIES_PER_RUN} - 1)"))
         .withColumn("copy", F.expr("explode(sequence(run, last))"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.intervals import Interval
 from barsmith.operators.bars import OHLCV, trade_aggregates
-from barsmith.operators.requests import ANSWER_COLUMNS, named_requests
+from barsmith.operators.requests import ANSWER_COLUMNS, TYPICAL_BARS, named_requests
 from barsmith.operators.splits import apply_factor, split_factor, with_split_history
 from barsmith.operators.ticks import of_symbols, session_prices, session_trades, trade
 from barsmith.plans.joins import lookup_join
@@ -59,7 +59,7 @@ def _visible_days(wanted: DataFrame, lists: DataFrame) -> DataFrame:
     """Each request's latest days with a known trade, and the factor of the splits known then."""
     factor = split_factor(F.col("trade_date"), F.col("requested_at").cast("date"))
     return (
-        lookup_join(wanted, lists, ["symbol"])
+        lookup_join(wanted, lists, ["symbol"], fan_out=TYPICAL_BARS)
         .selectExpr(
             "request_id",
             "symbol",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barsmith.functions.times import bucket_start, interval_minutes, period_start
 from barsmith.operators.bars import regroup, trade_aggregates
 from barsmith.operators.futures import is_held, roll_schedule
-from barsmith.operators.requests import SERIES_KEY
 from barsmith.operators.sessions import in_regular_hours, with_session
 from barsmith.operators.splits import adjust_splits
 from barsmith.operators.ticks import distinct_ticks, is_usable
@@ -17,11 +16,6 @@ from barsmith.sources.market import Market
 from barsmith.sources.scratch import materialize
 
 
-def wanted_series(requests: DataFrame) -> DataFrame:
-    """The distinct series of validated requests, with the most bars asked of each as ``depth``."""
-    return requests.groupBy(*SERIES_KEY).agg(F.max("n_bars").alias("depth"))
-
-
 def series_feeds(series: DataFrame, contracts: DataFrame) -> DataFrame:
     """Which traded ``symbol`` feeds each wanted series, and on which dates (see ``is_held``).
 

@@ -11,13 +11,15 @@ from barsmith.functions.symbols import continuous_symbol, qualify_symbol
 from barsmith.intervals import CODES, Interval
 from barsmith.operators.bars import BAR_COLUMNS, last_n_bars
 from barsmith.operators.futures import ALL_RANKS
-from barsmith.plans.joins import lookup_join
+from barsmith.plans.joins import broadcast_if_small, lookup_join
 
 # What a request means by an argument it leaves out, and the most bars that one is given.
 DEFAULT_EXCHANGE = "NSE"
 DEFAULT_INTERVAL = Interval.daily
 DEFAULT_BARS = 10
 MAX_BARS = 5000
+# About how many bars a request gets on average; only used to size tasks.
+TYPICAL_BARS = 100
 
 SERIES_KEY = ("symbol", "interval_code", "extended_session")
 ANSWER_COLUMNS = ("request_id", *BAR_COLUMNS)
@@ -54,6 +56,11 @@ def servable_requests(requests: DataFrame) -> DataFrame:
     return named_requests(requests).where(F.col("interval_code").isin(*CODES))
 
 
+def wanted_series(requests: DataFrame, series: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """The distinct series of validated requests, with the most bars asked of each as ``depth``."""
+    return requests.groupBy(*series).agg(F.max("n_bars").alias("depth"))
+
+
 def resolve_symbols(requests: DataFrame, instruments: DataFrame, contracts: DataFrame) -> DataFrame:
     """Bind each request to an ``instrument`` or ``continuous`` series, or call it ``unknown``."""
     listed = instruments.select("symbol", F.col("exchange").alias("listed_on"), "description")
@@ -93,7 +100,8 @@ def hand_out(
     wanted = requests.select("request_id", "n_bars", *series).withColumn(
         "page", F.explode(F.sequence(F.lit(0), page("n_bars")))
     )
-    paired = lookup_join(wanted, bars.withColumn("page", page(place)), [*series, "page"])
+    paged = bars.withColumn("page", page(place))
+    paired = lookup_join(wanted, paged, [*series, "page"], fan_out=TYPICAL_BARS)
     return paired.where(f"{place} <= n_bars").drop("page")
 
 
@@ -103,7 +111,9 @@ def serve_latest(
     """Answer validated requests with the latest ``n_bars`` of their series."""
     needed = dict.fromkeys([*series, *BAR_COLUMNS, *also])
     latest = last_n_bars(bars.select(*needed), MAX_BARS, series)
-    return hand_out(requests, latest, series).select(*ANSWER_COLUMNS, *also)
+    depths = broadcast_if_small(wanted_series(requests, series))
+    asked_for = latest.join(depths, list(series)).where("recency <= depth").drop("depth")
+    return hand_out(requests, asked_for, series).select(*ANSWER_COLUMNS, *also)
 
 
 def unanswered(requests: DataFrame, answered: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions import payloads
-from barsmith.functions.numbers import lenient_double
+from barsmith.functions.numbers import is_finite, lenient_double
 from barsmith.functions.times import epoch_to_timestamp, seconds
 from barsmith.functions.variants import array_at, parse_strict, string_at
 from barsmith.operators.bars import BAR_COLUMNS, OHLCV
@@ -143,6 +143,17 @@ def decode_bars(responses: DataFrame, missing: Missing = "compat") -> DataFrame:
     return fill_missing_values(decode_entries(responses), missing).where("datetime IS NOT NULL")
 
 
+def discarded_volumes(responses: DataFrame) -> DataFrame:
+    """The responses in which zero-filling throws away good volumes, and how much of them."""
+    return (
+        decode_entries(responses)
+        .where(is_finite("volume") & F.expr("volume <> 0 AND pos >= first_gap"))
+        .where("datetime IS NOT NULL")
+        .groupBy("request_id", "symbol")
+        .agg(F.count("*").alias("bar_count"), F.sum("volume").alias("volume"))
+    )
+
+
 def sent_values(responses: DataFrame) -> DataFrame:
     """Each price and volume as ``text`` and as ``value``, to trace where a zero came from."""
     tokens = F.posexplode(payloads.entry_tokens(F.col("entry"))).alias("place", "text")

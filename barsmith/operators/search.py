@@ -12,10 +12,14 @@ from barsmith.operators.requests import validate_requests
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
 from barsmith.plans.ranking import top_per_group
+from barsmith.plans.sizing import spread
+from barsmith.sources.scratch import materialize
 
 _MATCH_RANKS = range(4)
 # Substrings up to this length are indexed. Longer texts are found by their rarest such piece.
 _GRAM_LENGTH = 8
+# About how many index rows an instrument gets; only used to size tasks.
+_INDEX_GROWTH = 500
 _ALL_EXCHANGES = ""
 
 
@@ -54,7 +58,8 @@ def search_symbols_batch(searches: DataFrame, instruments: DataFrame, limit: int
         F.coalesce("exchange", F.lit(_ALL_EXCHANGES)).alias("scope"),
     )
     index = _substring_index(instruments)
-    probes = _with_probe_gram(asked.select(*question).distinct(), instruments)
+    # Stored for its size to be known: if it is small, the index need not be shuffled.
+    probes = materialize(_with_probe_gram(asked.select(*question).distinct(), instruments))
     candidates = lookup_join(index, probes, ["gram", "scope"]).select(*question, "symbol")
     texts = instruments.select("symbol", "ticker", "description")
     matches = (
@@ -111,8 +116,9 @@ def _substring_index(instruments: DataFrame) -> DataFrame:
     lengths = range(1, _GRAM_LENGTH + 1)
     grams = F.concat(F.lit([""]), *(substrings(F.col("text"), length) for length in lengths))
     scopes = F.array_distinct(F.array("exchange", F.lit(_ALL_EXCHANGES)))
+    texts = instruments.select("symbol", scopes.alias("scopes"), _searchable_text().alias("text"))
     return (
-        instruments.select("symbol", scopes.alias("scopes"), _searchable_text().alias("text"))
+        spread(texts, _INDEX_GROWTH)
         .select("symbol", "scopes", F.explode(F.array_distinct(grams)).alias("gram"))
         .select("gram", F.explode("scopes").alias("scope"), "symbol")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import epoch_day, minutes, whole_steps
+from barsmith.functions.times import bucket_start, epoch_day, interval_minutes, minutes, whole_steps
 from barsmith.plans.joins import broadcast_if_small
 
 SESSION_BOUNDS = ("ext_open", "reg_open", "reg_close", "ext_close")
@@ -67,6 +67,13 @@ def in_regular_hours(time: Column) -> Column:
     return (time >= F.col("reg_open")) & (time < F.col("reg_close"))
 
 
+def on_bar_grid() -> Column:
+    """Whether a bar starts where one of its interval should, in the session it was joined to."""
+    start, opening = F.col("datetime"), F.col("reg_open")
+    expected = bucket_start(start, opening, interval_minutes(F.col("interval_code")))
+    return start.eqNullSafe(F.coalesce(expected, opening))
+
+
 def session_phase(time: Column) -> Column:
     """``pre``, ``regular`` or ``post`` for a time within the extended hours of its session."""
     return (

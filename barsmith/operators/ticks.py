@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import is_finite
 from barsmith.operators.sessions import filter_session
+from barsmith.plans.copies import without_copies
 from barsmith.plans.joins import lookup_join
 
 
@@ -21,13 +22,8 @@ def trade() -> Column:
 
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """Count repeated ticks once. Copies are merged in each map task before the shuffle.
-
-    Copies are exact, so every text column can be part of the key. That leaves only fixed-width
-    values to aggregate, for which Spark hashes instead of sorting.
-    """
-    texts = [name for name, kind in ticks.dtypes if kind == "string"]
-    return ticks.dropDuplicates(["seq", *texts])
+    """Count repeated ticks once. Copies are merged in each map task before the shuffle."""
+    return without_copies(ticks, ["seq", "symbol"])
 
 
 def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.plans.sizing import fits_broadcast, has_small_input, heavy_groups, shuffle_partitions
+from barsmith.plans.sizing import fits_broadcast, has_small_input, heavy_groups, spread
 from barsmith.sources.scratch import materialize
 
 
@@ -22,27 +22,29 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     sized_by: DataFrame | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends a hot key of ``rows`` to one task.
 
     The lookup is broadcast if it is small. Estimates of a derived lookup run high, so before
     paying for a shuffle of ``rows`` it is written out and measured. If it really is large, the
-    hot keys are salted over all tasks and only their lookup rows are copied.
+    hot keys are salted over many tasks and only their lookup rows are copied.
 
     ``sized_by`` is a cheaper table with the same hot keys, for when ``rows`` is costly to scan.
+    ``fan_out`` is roughly how many result rows one of ``rows`` turns into.
     """
     keys = list(keys)
-    if has_small_input(rows):
+    if has_small_input(rows, fan_out):
         return rows.join(broadcast_if_small(lookup), keys, how)
     if not fits_broadcast(lookup):
         lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return spread(rows, fan_out).join(F.broadcast(lookup), keys, how)
 
-    heavy = heavy_groups(rows if sized_by is None else sized_by, keys)
+    heavy = heavy_groups(rows if sized_by is None else sized_by, keys, fan_out)
     if heavy is None:
         return rows.join(lookup, keys, how)
-    salts = F.when(heavy, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(heavy.condition, heavy.tasks).otherwise(1)
     # The partition number spreads even exact copies, and is the same when a task is retried.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -13,8 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barsmith.plans.copies import without_copies
 from barsmith.plans.ranking import top_per_group
-from barsmith.plans.sizing import heavy_groups, shuffle_partitions
+from barsmith.plans.sizing import heavy_groups
 from barsmith.sources.scratch import materialize
 
 _PIECE = "_piece"
@@ -50,16 +51,16 @@ class OrderedGroups:
         """
         keys, order = tuple(keys), tuple(order)
         heavy = heavy_groups(rows if sized_by is None else sized_by, keys)
-        whole = rows if heavy is None else rows.where(~heavy)
+        whole = rows if heavy is None else rows.where(~heavy.condition)
         if drop_copies:
-            whole = whole.repartition(*keys).dropDuplicates([*keys, *order])
+            whole = without_copies(whole.repartition(*keys), keys + order)
         if heavy is None:
             return cls(keys, order, whole)
 
-        pieces = rows.where(heavy)
+        pieces = rows.where(heavy.condition)
         if drop_copies:
-            pieces = pieces.dropDuplicates([*keys, *order])
-        pieces = pieces.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+            pieces = without_copies(pieces, keys + order)
+        pieces = pieces.repartitionByRange(heavy.tasks, *keys, *order)
         # Range bounds come from a sample, so the cut is stored: every reader must see the same.
         stored = materialize(pieces.withColumn(_PIECE, F.spark_partition_id()), "pieces")
         return cls(keys, order, whole, stored)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,15 @@ from barsmith.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS, SMALL_INPUT_BYT
 
 # Rows that the census expects to see of the smallest heavy group.
 _SAMPLED_ROWS_PER_GROUP = 100
+_TASK_BYTES = 128 << 20
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a shuffle feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class HeavyGroups:
+    """A ``condition`` on the keys that picks the heavy groups, and the ``tasks`` they call for."""
+
+    condition: Column
+    tasks: int
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,29 +30,49 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` reads is small. One of unknown size is not."""
-    limit = SMALL_INPUT_BYTES.get(rows.sparkSession)
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(i).computeStats().sizeInBytes() for i in range(leaves.size()))
-    return all(int(str(size)) <= limit for size in sizes)
+def has_small_input(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether every table that ``rows`` reads is small, even if it grew ``growth``-fold."""
+    return _input_bytes(rows) * growth <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that picks the groups too large for one task; None without any.
+def spread(rows: DataFrame, growth: int) -> DataFrame:
+    """Repartition rows that are about to grow ``growth``-fold; Spark sizes tasks by their input."""
+    if growth == 1 or has_small_input(rows, growth):
+        return rows
+    spark = rows.sparkSession
+    tasks = min(_input_bytes(rows) * growth // _TASK_BYTES, _shuffle_partitions(spark))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism))
+
+
+def heavy_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> HeavyGroups | None:
+    """The groups that are too large for one task once grown ``growth``-fold, or None.
 
     Group sizes are estimated from a thin sample of the key columns, so ``rows`` should be cheap
     to scan. A heavy group holds more than one task's share of the rows, so the answer names
     fewer groups than there are shuffle partitions, however large the table is.
     """
-    if has_small_input(rows):
+    if has_small_input(rows, growth):
         return None
-    least = HEAVY_GROUP_ROWS.get(rows.sparkSession)
-    tasks = shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
+    least = HEAVY_GROUP_ROWS.get(spark) / growth
+    partitions = _shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / least)
     group = F.xxhash64(*keys)
     census = rows.select(*keys).sample(fraction, seed=0).select(group.alias("group"))
-    sizes = dict(census.rollup("group").count().orderBy(F.desc("count")).take(tasks + 1))
-    limit = max(least * fraction, sizes.pop(None, 0) / tasks)
-    heavy = [key for key, size in sizes.items() if size > limit]
-    return group.isin(heavy) if heavy else None
+    sizes = dict(census.rollup("group").count().orderBy(F.desc("count")).take(partitions + 1))
+    limit = max(least * fraction, sizes.pop(None, 0) / partitions)
+    heavy = {key: size for key, size in sizes.items() if size > limit}
+    if not heavy:
+        return None
+    tasks = max(math.ceil(2 * sum(heavy.values()) / limit), spark.sparkContext.defaultParallelism)
+    return HeavyGroups(group.isin(list(heavy)), tasks)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` reads; huge if one is of unknown size."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -55,6 +55,11 @@ def fill_missing_values(spark: SparkSession, folder: str) -> DataFrame:
     return responses.fill_missing_values(entries)
 
 
+def discarded_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses that lose good volumes to zero-filling, and are worth decoding with nulls."""
+    return responses.discarded_volumes(read_responses(Market(spark, folder).messages))
+
+
 def lenient_double(spark: SparkSession, folder: str) -> DataFrame:
     """Every price and volume as it was sent, beside the number it is read as."""
     return responses.sent_values(read_responses(Market(spark, folder).messages))

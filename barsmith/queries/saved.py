@@ -102,6 +102,12 @@ def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.backfill_plan(market.bars, market.sessions)
 
 
+def shifted_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The downloads that were saved in a local time zone, with the offset that explains them."""
+    market = Market(spark, folder)
+    return coverage.shifted_downloads(market.bars, market.sessions)
+
+
 def reconcile_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Downloaded daily closes beside those computed from trades."""
     market = Market(spark, folder)

@@ -48,5 +48,7 @@ def session_builder(app_name: str = "barsmith") -> SparkSession.Builder:
         .config("spark.ui.enabled", False)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+        # A micro-batch compiles more classes than the default 100, and the next one reuses them.
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
     )

@@ -17,6 +17,10 @@ class Folder:
         self._path = self._child(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._fs.isFile(self._path)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(self._path, name))
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.settings import prepare
+from barsmith.sources.files import Folder
 from barsmith.sources.schemas import SCHEMAS
 
 
@@ -47,11 +46,15 @@ class Market:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of the files that land in it, with its declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # Spark would otherwise skip a file that lands with a modification time over a week old.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", self._path(name)))
+        path = self._path(name)
+        if Folder(self.spark, path).is_file():
+            # The file source refuses the path of a single file, but takes a pattern matching it.
+            path = path.removesuffix("parquet") + "{parquet}"
+        return reader.parquet(path)
 
     def _path(self, name: str) -> str:
         if self.folder is None:

@@ -64,10 +64,17 @@ class Table:
         self._zone = zone
         self._versions = Folder(spark, f"{self.path}/_versions")
         latest = self._versions.last_match("*.json")
-        self._state: dict[str, Any] = {"version": 0, "key": list(key), "progress": {}}
+        self._state: dict[str, Any] = {
+            "version": 0,
+            "key": list(key),
+            "zoned": zone is not None,
+            "options": {"format": "parquet"},
+            "progress": {},
+            "segments": [],
+        }
         if latest:
             self._state = json.loads(self._versions.read_text(latest))
-        self._segments = [_Segment(**fields) for fields in self._state.get("segments", [])]
+        self._segments = [_Segment(**fields) for fields in self._state["segments"]]
         if key and list(key) != self.key:
             raise ValueError(f"the table at {self.path} has the key {self.key}, not {list(key)}")
 
@@ -156,6 +163,8 @@ class Table:
         self._add(changes, overrides=True, progress=progress)
 
     def _stamp(self, rows: DataFrame, removed: bool = False) -> DataFrame:
+        if self._state["zoned"] and self._zone is None:
+            raise ValueError(f"the table at {self.path} must be opened with its zone to be changed")
         zone = (F.lit(0) if self._zone is None else self._zone).cast("long")
         return rows.withColumns(
             {_VERSION: F.lit(self.version + 1), _ZONE: zone, _REMOVED: F.lit(removed)}
@@ -166,12 +175,13 @@ class Table:
             raise ValueError(f"the table at {self.path} has no key, so it can only be replaced")
         segment = self._write(rows, overrides)
         if segment.rows or not self.version:
-            earlier = [earlier for earlier in self._segments if earlier.rows]
-            self._commit(self._merge_tail([*earlier, segment]), progress)
+            filled = [earlier for earlier in self._segments if earlier.rows]
+            self._commit(self._merge_tail([*filled, segment]), progress)
         elif progress:
             self._commit(self._segments, progress)
 
     def _merge_tail(self, segments: list[_Segment]) -> list[_Segment]:
+        """``segments``, with the newest ones merged into one if they make up a full tier."""
         older, tail = segments[:-_FOLDERS_PER_TIER], segments[-_FOLDERS_PER_TIER:]
         if len(tail) < _FOLDERS_PER_TIER or tail[0].tier != tail[-1].tier:
             return segments
@@ -187,7 +197,8 @@ class Table:
             rows = rows.sortWithinPartitions(_ZONE)
         written = Observation()
         metrics = F.count("*").alias("rows"), F.min(zone).alias("first"), F.max(zone).alias("last")
-        rows.observe(written, *metrics).write.save(f"{self.path}/{folder}", **self._options())
+        writer = rows.observe(written, *metrics).write
+        writer.save(f"{self.path}/{folder}", **self._state["options"])
         self._state["schema"] = rows.schema.jsonValue()
         seen = written.get
         return _Segment(folder, version, seen["rows"], seen["first"], seen["last"], overrides, tier)
@@ -202,15 +213,12 @@ class Table:
         self._versions.publish_text(f"{state['version']:010}.json", json.dumps(state))
         self._state, self._segments = state, segments
 
-    def _options(self) -> dict[str, Any]:
-        return self._state.get("options", {"format": "parquet"})
-
     def _scan(self, segments: list[_Segment], condition: Column | None) -> DataFrame:
         if not segments:
             return self._scan(self._segments[:1], None).limit(0)
         reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]))
         paths = [f"{self.path}/{segment.folder}" for segment in segments]
-        rows = reader.load(paths, **self._options())
+        rows = reader.load(paths, **self._state["options"])
         return rows if condition is None else rows.where(condition)
 
     def _newest(self, segments: list[_Segment], condition: Column | None = None) -> DataFrame:

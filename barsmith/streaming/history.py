@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators.bars import last_n_bars, regroup
-from barsmith.operators.requested_series import series_bars, series_feeds, wanted_series
+from barsmith.operators.requested_series import series_bars, series_feeds
 from barsmith.operators.requests import (
     ANSWER_COLUMNS,
     MAX_BARS,
     SERIES_KEY,
     hand_out,
     servable_requests,
+    wanted_series,
 )
 from barsmith.plans.joins import broadcast_if_small
 from barsmith.sources.market import Market
@@ -27,6 +28,7 @@ def stream_history(market: Market, out: str, pace: Pace = Pace()) -> DataFrame:
 
     Requests for the same series share its bars, kept in ``<out>/series`` as deep as any of them
     looks. A batch writes only the bars that it changed and removes those that it pushed out.
+    The other tables must stand still: after new requests or splits, start in a new folder.
     """
     wanted = servable_requests(market.requests)
     depths = wanted_series(wanted)
@@ -70,6 +72,7 @@ def _merge_and_place(parts: DataFrame, series: Table) -> DataFrame:
     merged = regroup(
         fresh.drop("recency").unionByName(stored),
         ["symbol", "extended_session"],
+        overlapping=True,
         also=[F.max("changed").alias("changed"), F.max("former_recency").alias("former_recency")],
     )
     return merged.withColumn("recency", F.row_number().over(newest_first))

@@ -173,9 +173,9 @@ def _ticks(rng: random.Random, sessions: list[tuple], requests: list[tuple]) ->
 def _bars(rng: random.Random, sessions: list[tuple]) -> list[tuple]:
     trend = {date: rng.uniform(80, 120) for date in DAYS}
     downloads = [(HOT, "1D", [(_midnight(DAYS[9]), 100.0)]) for _ in range(500)]
-    for symbol in [HOT, HOT, HOT, *SHARES, *SHARES, "XCM:OIL1!"]:
+    for number, symbol in enumerate([HOT, HOT, HOT, *SHARES, *SHARES, "XCM:OIL1!"]):
         calendar = _calendar(sessions, symbol)
-        shift = _mostly(rng, 0, 7200) * SECOND
+        shift = (7200 if number % 8 == 2 else 0) * SECOND
         days = [(s[3] + shift, trend[s[1]] + rng.uniform(-6, 6)) for s in calendar]
         downloads.append((symbol, "1D", days[rng.randrange(8) : rng.randrange(40, 70)]))
         code, width = rng.choice([("5", 300), ("5", 300), ("1H", 3600), ("45", 2700), ("60", 3600)])

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", 8)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", False)
-        .config("spark.sql.codegen.cache.maxEntries", 5000)
         # No result may depend on the session's zone, so the tests run in one with daylight saving.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

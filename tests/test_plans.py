@@ -30,7 +30,9 @@ def largest_task_share(rows) -> float:
 
 def test_only_the_hot_key_is_heavy(spark, as_if_large):
     rows = skewed(spark, 5000)
-    assert tuples(rows.where(heavy_groups(rows, ["key"])).select("key").distinct()) == [(0,)]
+    assert tuples(
+        rows.where(heavy_groups(rows, ["key"]).condition).select("key").distinct()
+    ) == [(0,)]
     assert heavy_groups(rows, ["id"]) is None
 
 
@@ -85,6 +87,13 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark, as_if_
         assert largest_task_share(joined) < 0.3
 
 
+def test_a_small_table_that_fans_out_is_spread_first(spark):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "0L AS key")
+    lookup = spark.range(100).selectExpr("id DIV 100 AS key", "id AS found")
+    joined = lookup_join(rows, lookup, ["key"], fan_out=100)
+    assert largest_task_share(joined) < 1.1 / spark.sparkContext.defaultParallelism
+
+
 def test_history_reads_only_the_symbol_and_time_it_needs(awkward):
     plan = physical_plan(history(awkward, "TALUMO", "XIN"))
     (scan,) = (line for line in plan.splitlines() if "ticks.parquet" in line)

@@ -5,6 +5,7 @@ All payloads here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import threading
 import time
 
@@ -74,6 +75,15 @@ def test_a_stream_can_start_before_any_file_has_landed(spark, tmp_path, out, job
     assert job(Market(spark, str(tmp_path)), out).collect() == []
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path, out):
+    for seq in range(2):
+        land(tmp_path, "ticks", [tick("X:A", "2024-01-08 10:00", seq, 1.0)])
+        if seq:
+            os.utime(tmp_path / "ticks.parquet/001.parquet", (1e9, 1e9))
+        health = stream_feed_health(Market(spark, str(tmp_path)), out)
+    assert tuples(health, "tick_count") == [(2,)]
+
+
 def test_late_messages_correct_a_response_both_ways(spark, tmp_path, out):
     def message(msg_seq, second, payload):
         land(

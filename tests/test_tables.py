@@ -79,7 +79,9 @@ def test_misuse_is_refused(spark, out):
         Table(spark, out).read()
     with pytest.raises(ValueError, match="no key"):
         Table(spark, out).upsert(pairs(spark, []))
-    Table(spark, out, ["key"]).upsert(pairs(spark, []))
+    Table(spark, out, ["key"], F.col("key")).upsert(pairs(spark, []))
+    with pytest.raises(ValueError, match="with its zone"):
+        Table(spark, out).upsert(pairs(spark, []))
     with pytest.raises(ValueError, match="has the key"):
         Table(spark, out, ["value"])
     with pytest.raises(ValueError, match="unknown tables"):
