@@ -27,7 +27,8 @@ from barsmith.streaming.responses import stream_response_status, stream_response
 from barsmith.streaming.runner import Pace
 from barsmith.streaming.ticks import stream_feed_health, stream_minute_bars, stream_quotes
 
-NO_DATA = 1
+# The exit status for an empty answer; 1 is a failure and 2 a bad argument.
+NO_DATA = 3
 
 JOBS = (
     downloads.download_history,

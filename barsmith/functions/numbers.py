@@ -23,9 +23,14 @@ def all_finite(*names: str) -> Column:
     return is_finite(first) & all_finite(*others) if others else is_finite(first)
 
 
+def spoil_jvm_numbers(text: Column) -> Column:
+    """Alter the text so that a cast to double accepts no spelling peculiar to the JVM."""
+    return F.regexp_replace(text, _JVM_ONLY_NUMBER, "?")
+
+
 def lenient_double(text: Column, default: float | None = 0.0) -> Column:
     """Read text as a number, giving ``default`` where it is none. ``NaN`` is a number."""
-    number = F.when(~text.rlike(_JVM_ONLY_NUMBER), text.try_cast("double"))
+    number = spoil_jvm_numbers(text).try_cast("double")
     return number if default is None else F.coalesce(number, F.lit(float(default)))
 
 

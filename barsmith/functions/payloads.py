@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barsmith.functions.numbers import lenient_double
+from barsmith.functions.numbers import lenient_double, spoil_jvm_numbers
 
 # The wire format: a frame header with the body's length, the text that ends a response, a block
 # of bars, and one bar's list of values inside a block, with the meaning of each value.
@@ -54,7 +54,7 @@ def entry_tokens(entry: Column) -> Column:
 
 def entry_values(entry: Column) -> Column:
     """An entry's fields as numbers. Unreadable ones are null; a short entry stays short."""
-    return F.transform(entry_tokens(entry), lambda token: lenient_double(token, None))
+    return entry_tokens(spoil_jvm_numbers(entry)).try_cast("array<double>")
 
 
 def entry_seconds(entry: Column) -> Column:

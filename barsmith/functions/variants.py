@@ -1,7 +1,7 @@
 """Strict JSON reading on top of Spark's variant type.
 
 Spark's readers are forgiving: they ignore text after the first value and convert between JSON
-types. Replies have to be judged as a JSON parser would judge them, which is what these add.
+types. These functions do neither, so a cut or mistyped reply is not taken for a good one.
 """
 
 from __future__ import annotations

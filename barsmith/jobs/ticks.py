@@ -39,7 +39,8 @@ def refresh_daily_bars(
 
     The table remembers how far in ``recv_ts`` the feed was read, in the same commit as the bars.
     Only later arrivals are read, and only the days they touch are rewritten. A replayed tick keeps
-    its first arrival time, so it falls in a stretch that was already counted.
+    its first arrival time, so it falls in a stretch that was already counted. While files are
+    still landing, pass an ``until`` up to which the feed is complete.
     """
     table = Table(market.spark, f"{out}/bars", ["symbol", "trade_date"], epoch_day("trade_date"))
     start = as_utc(table.progress.get("read_until", dt.datetime.min))

@@ -84,23 +84,33 @@ def roll_calendar(
     contracts: DataFrame, sessions: DataFrame, ranks: Iterable[int] = (1, 2, 3)
 ) -> DataFrame:
     """The first and last session, and the number of sessions, in which a contract holds a rank."""
-    # One date per trading day: the list does not grow with the data.
-    calendars = sessions.groupBy("exchange").agg(F.collect_set("trade_date").alias("dates"))
-    held = "filter(dates, day -> day <= held_through AND (held_after IS NULL OR day > held_after))"
-    span = (
-        "named_struct('first_date', array_min(days), 'last_date', array_max(days),"
-        " 'session_count', bigint(size(days)))"
+    # Per exchange its trade dates, and for every calendar day how many have passed by then. Neither
+    # list grows with the data, and together they place a date without a search.
+    passed = "array_repeat(i + 1, coalesce(datediff(get(dates, i + 1), date), 1))"
+    calendars = (
+        sessions.groupBy("exchange")
+        .agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
+        .withColumn("passed", F.expr(f"flatten(transform(dates, (date, i) -> {passed}))"))
     )
+
+    def sessions_through(date: str) -> Column:
+        day = f"datediff({date}, dates[0])"
+        return F.expr(f"if({day} >= 0, get(passed, least({day}, size(passed) - 1)), 0)")
+
     return (
         roll_schedule(contracts, ranks)
         .join(broadcast_if_small(calendars), "exchange")
+        .withColumn("start", sessions_through("held_after"))
+        .withColumn("stop", sessions_through("held_through"))
+        .where("start < stop")
         .selectExpr(
             "symbol AS contract",
             "contract_rank",
             "series AS symbol",
-            f"inline(transform(array({held}), days -> {span}))",
+            "dates[start] AS first_date",
+            "dates[stop - 1] AS last_date",
+            "bigint(stop - start) AS session_count",
         )
-        .where("session_count > 0")
     )
 
 

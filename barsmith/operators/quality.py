@@ -55,14 +55,20 @@ def price_spikes(ticks: DataFrame, reach: int = 2, ratio: float = 2.0) -> DataFr
     """
 
     def surroundings(order: WindowSpec) -> dict[str, Column]:
-        prices = (F.lag("price", offset).over(order) for offset in range(-reach, reach + 1))
-        return {"around": F.sort_array(F.array(*prices))}
+        prices = [F.lag("price", offset).over(order) for offset in range(-reach, reach + 1)]
+        return {
+            "around": F.sort_array(F.array(*prices)),
+            "lowest": F.least(*prices),
+            "highest": F.greatest(*prices),
+        }
 
     trades = ticks.where(is_usable()).select("symbol", "seq", "ts", "price")
     return (
         OrderedGroups.of(trades, ["symbol"], ["ts", "seq"], sized_by=ticks, drop_copies=True)
         .with_nearby(surroundings, before=reach, after=reach)
         .rows()
+        # This cheap test spares nearly all trades the sorting.
+        .where(f"price > lowest * {ratio}D OR price < highest / {ratio}D")
         # Nulls sort first, and stand for neighbours beyond the ends of the series.
         .where("around[0] IS NOT NULL")
         .selectExpr("symbol", "seq", "ts", "price", f"around[{reach}] AS median_price")

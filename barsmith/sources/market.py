@@ -17,7 +17,7 @@ class Market:
     """The input tables, read on first use from ``<folder>/<name>.parquet``.
 
     Each may be one file or a folder of files. A DataFrame passed by name stands in for that
-    table, so tables can also come from a catalog or any other Spark source.
+    table, so tables can also come from a catalog, and streams from Kafka or any other source.
     """
 
     ticks = _table("ticks")
@@ -46,6 +46,8 @@ class Market:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of the files that land in it, with its declared schema."""
+        if name in self._tables and self._tables[name].isStreaming:
+            return self._tables[name]
         # Spark would otherwise skip a file that lands with a modification time over a week old.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if max_files_per_batch:

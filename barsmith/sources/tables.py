@@ -18,6 +18,8 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -109,19 +111,22 @@ class Table:
         return self._visible(later, F.col(_VERSION) > version)
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The current rows in the range of zones that ``rows`` touch, and perhaps more."""
+        """The current rows in the zones that ``rows`` touch, and perhaps more.
+
+        The zones are bounded per folder, so one very late row does not pull in all since then.
+        """
         everything = self.read()
         if self._zone is None or has_small_input(everything):
             return everything
-        first, last = rows.agg(F.min(self._zone), F.max(self._zone)).first()
-        if first is None:
-            return everything.limit(0)
-        touched = [
-            segment
-            for segment in self._segments
-            if segment.rows and segment.first_zone <= last and first <= segment.last_zone
-        ]
-        return self._visible(touched, F.col(_ZONE).between(first, last))
+
+        def span_within(segment: _Segment) -> Column:
+            zone = F.when(self._zone.between(segment.first_zone, segment.last_zone), self._zone)
+            return F.when(F.count(zone) > 0, F.array(F.min(zone), F.max(zone)))
+
+        spans = rows.agg(*map(span_within, self._segments)).first()
+        touched = [segment for segment, span in zip(self._segments, spans, strict=True) if span]
+        in_spans = (F.col(_ZONE).between(*span) for span in spans if span)
+        return self._visible(touched, reduce(or_, in_spans, F.lit(False)))
 
     def match(self, rows: DataFrame, zones_from: DataFrame | None = None) -> DataFrame:
         """``rows``, shaped like the table's, with the struct ``stored``: its row of the same key.

@@ -1,6 +1,6 @@
 """History calls followed through the socket log.
 
-A call is judged again from all its logged rows whenever another arrives, so their order does not
+A call is assessed anew from all its logged rows whenever another arrives, so their order does not
 matter. Silence is measured by the log's own clock, the latest time seen in it. Calls whose outcome
 still depends on that clock wait in ``<out>/waiting`` and are looked at again with every batch.
 """
@@ -37,7 +37,7 @@ def stream_responses(
     """Write each request's bars to ``<out>/bars`` when its response completes or falls silent."""
     bars = Table(market.spark, f"{out}/bars", ["request_id"], F.col("request_id"))
 
-    def judge(digests: DataFrame) -> DataFrame:
+    def assess(digests: DataFrame) -> DataFrame:
         silent_after = F.when(~F.col("completed"), F.col("last_recv_ts") + seconds(idle_seconds))
         return summarize_responses(digests, idle_seconds).withColumn("open_until", silent_after)
 
@@ -47,7 +47,7 @@ def stream_responses(
         bars.upsert(decode_bars(responses.where("NOT is_open")), taken_back)
 
     digests = digest_messages(market.stream("messages", pace.max_files_per_batch))
-    _follow_calls(digests, ["request_id", "msg_seq"], judge, deliver, out, pace)
+    _follow_calls(digests, ["request_id", "msg_seq"], assess, deliver, out, pace)
     return bars.read()
 
 
@@ -113,26 +113,26 @@ def _count_in_time(events: DataFrame, deadline: Column) -> DataFrame:
 def _follow_calls(
     events: DataFrame,
     key: list[str],
-    judge: Callable[[DataFrame], DataFrame],
+    assess: Callable[[DataFrame], DataFrame],
     deliver: Callable[[DataFrame], None],
     out: str,
     pace: Pace,
 ) -> None:
-    """Stream ``events`` and deliver a new verdict on every call that they touch.
+    """Stream ``events`` and deliver the new outcome of every call that they touch.
 
-    ``judge`` turns all events of some calls into one row per call, with the time ``open_until``
+    ``assess`` turns all events of some calls into one row per call, with the time ``open_until``
     to which it should be waited for, or null. ``deliver`` gets those rows with ``is_open`` added,
     and must be idempotent. When a finite input ends, the calls still open are closed.
     """
     ledger = Ledger(events.sparkSession, f"{out}/seen_events", key, F.col("request_id"))
     waiting = Table(events.sparkSession, f"{out}/waiting")
 
-    def review(is_open: Column, progress: dict) -> None:
+    def reassess(is_open: Column, progress: dict) -> None:
         due = ledger.unread(waiting).select("request_id")
         if waiting.version:
             due = due.union(waiting.read())
         logged = lookup_join(ledger.near(due), due.distinct(), ["request_id"], "left_semi")
-        calls = materialize(judge(logged), "calls").withColumn("is_open", is_open.eqNullSafe(True))
+        calls = materialize(assess(logged), "calls").withColumn("is_open", is_open.eqNullSafe(True))
         deliver(calls)
         waiting.replace(calls.where("is_open").select("request_id"), ledger.mark | progress)
 
@@ -142,8 +142,8 @@ def _follow_calls(
             before = moment(waiting.progress.get("clock", "0001-01-01"))
             latest = F.greatest(F.max("recv_ts"), before).cast("string")
             (clock,) = ledger.unread(waiting).agg(latest).first()
-            review(F.col("open_until") >= moment(clock), {"clock": clock})
+            reassess(F.col("open_until") >= moment(clock), {"clock": clock})
 
     run_stream(events, take_batch, out, pace)
     if pace.every is None and not waiting.read().isEmpty():
-        review(F.lit(False), {})
+        reassess(F.lit(False), {})

@@ -84,6 +84,11 @@ def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path, out)
     assert tuples(health, "tick_count") == [(2,)]
 
 
+def test_a_stream_can_come_from_any_source(spark, awkward, out):
+    market = Market(spark, ticks=awkward.stream("ticks").where("exchange = 'XIN'"))
+    assert tuples(stream_feed_health(market, out).select("exchange").distinct()) == [("XIN",)]
+
+
 def test_late_messages_correct_a_response_both_ways(spark, tmp_path, out):
     def message(msg_seq, second, payload):
         land(

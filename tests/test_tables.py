@@ -52,8 +52,9 @@ def test_a_lookup_reads_only_the_folders_near_it(spark, as_if_large, out):
     table = Table(spark, out, ["key"], F.col("key"))
     for first in (10, 20, 30):
         table.append(pairs(spark, [(first, 1), (first + 5, 1)]))
-    (file,) = table.near(pairs(spark, [(21, 0), (25, 0)])).inputFiles()
-    assert table.folders[1] in file
+    near = table.near(pairs(spark, [(15, 0), (30, 0), (99, 0)]))
+    assert tuples(near, "key") == [(15,), (30,)]
+    assert len(near.inputFiles()) == 2
 
 
 def test_a_failed_write_leaves_the_last_version(spark, out):
