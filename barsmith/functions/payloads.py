@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from barsmith.functions.numbers import lenient_double, spoil_jvm_numbers
 
 # The wire format: a frame header with the body's length, the text that ends a response, a block
-# of bars, and one bar's list of values inside a block, with the meaning of each value.
+# of bars from its opening to the next }], and one bar's list of values, with what each one means.
 FRAME_HEADER = r"~m~([0-9]+)~m~"
 COMPLETION_MARKER = "series_completed"
 BLOCK_OPENING = '"s":[{'
-BAR_BLOCK = r'(?s)"s":\[\{.*?\}\]'
+BAR_BLOCK = r'"s":\[\{(?:[^}]*+\}(?!\]))*+[^}]*+\}\]'
 BAR_ENTRY = r'"v"\s*:\s*\[([^\]]*)\]'
 ENTRY_FIELDS = ("epoch_seconds", "open", "high", "low", "close", "volume")
 

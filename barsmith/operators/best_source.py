@@ -45,9 +45,8 @@ def history_best_source(market: Market, requests: DataFrame) -> DataFrame:
     """The latest bars for every request, each with the ``source`` that it came from."""
     wanted = servable_requests(requests)
     code = F.col("interval_code")
-    most_units = F.col("n_bars") * F.when(code == _WEEKLY, 7).when(
-        code == _MONTHLY, 31
-    ).otherwise(1)
+    units_per_bar = F.when(code == _WEEKLY, 7).when(code == _MONTHLY, 31).otherwise(1)
+    most_units = F.col("n_bars") * units_per_bar
     units = wanted_series(wanted.withColumns({"interval_code": _unit(code), "n_bars": most_units}))
 
     saved = _sound_saved_bars(market, wanted.where("NOT extended_session"))

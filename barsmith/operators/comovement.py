@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import epoch_micros
+from barsmith.intervals import Interval
 from barsmith.operators import correlation_tiles
+from barsmith.operators.saved import at_interval
 from barsmith.operators.series import adjusted_closes, adjusted_series, growth
 from barsmith.operators.sessions import at_session_open
 from barsmith.plans.joins import lookup_join
@@ -74,24 +76,18 @@ def correlated_pairs(
     can rule a pair out. Instead an exchange's symbols are hashed into tiles of bounded size, and
     one task compares two tiles by matrix products. Only pairs that qualify ever become rows.
     """
-    returns = (
-        adjusted_series(bars, splits)
-        .with_nearby(growth, before=1)
-        .rows()
-        .where("growth IS NOT NULL")
-        .select("exchange", "symbol", "datetime", F.ln("growth").alias("value"))
-    )
     # Returns travel in runs of one symbol and year, which keeps the shuffled rows few and bounded.
     point = F.struct(epoch_micros(F.col("datetime")).alias("time"), "value")
     runs = materialize(
-        returns.groupBy("symbol", "exchange", F.year("datetime"))
+        _pairable_returns(bars, splits)
+        .groupBy("symbol", "exchange", F.year("datetime"))
         .agg(F.collect_list(point).alias("points"))
         .selectExpr("exchange", "symbol", "points.time AS times", "points.value AS values"),
         "returns",
     )
     needed = f"greatest(count(DISTINCT symbol) / {tile_symbols}, sum(size(times)) / {TILE_RETURNS})"
     tile_counts = runs.groupBy("exchange").agg(F.expr(f"ceil({needed}) AS tiles"))
-    compare = partial(correlation_tiles.close_pairs, min_correlation, min_pairs)
+    compare = correlation_tiles.close_pairs
     return (
         lookup_join(runs, tile_counts, ["exchange"])
         .withColumn("tile", F.expr("pmod(xxhash64(symbol), tiles)"))
@@ -100,7 +96,23 @@ def correlated_pairs(
         .drop("tiles")
         .groupBy("exchange", "low", "high")
         .applyInArrow(
-            lambda tile_pair: compare(tile_pair),
+            lambda tile_pair: compare(tile_pair, min_correlation, min_pairs),
             "symbol_a string, symbol_b string, pair_count bigint, correlation double",
         )
     )
+
+
+def _pairable_returns(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Daily log returns as ``value``, less those of a hot symbol that can pair with no other."""
+    series = adjusted_series(bars, splits).with_nearby(growth, before=1)
+    if series.pieces is not None:
+        shared_times = (
+            at_interval(bars, Interval.daily)
+            .groupBy("datetime", "exchange")
+            .agg(F.expr("min(symbol) < max(symbol) AS shared"))
+            .where("shared")
+        )
+        pairable = lookup_join(series.pieces, shared_times, ["datetime", "exchange"], "left_semi")
+        series = replace(series, pieces=pairable)
+    returns = series.rows().where("growth IS NOT NULL")
+    return returns.selectExpr("exchange", "symbol", "datetime", "ln(growth) AS value")

@@ -21,7 +21,7 @@ class _Tile(NamedTuple):
     values: np.ndarray
 
 
-def close_pairs(min_correlation: float, min_pairs: int, runs: pa.Table) -> pa.Table:
+def close_pairs(runs: pa.Table, min_correlation: float, min_pairs: int) -> pa.Table:
     """The qualifying pairs between the two tiles in ``runs``, or within it if it holds one."""
     left = _unpack(runs.filter(pc.equal(runs["tile"], runs["low"])))
     right = _unpack(runs.filter(pc.equal(runs["tile"], runs["high"])))

@@ -50,11 +50,8 @@ def quote_snapshot(
     session are shuffled, to sum their sizes.
     """
     known = ticks.where(F.col("ts") <= moment(as_of))
-    last_sessions = (
-        session_prices(known, sessions).groupBy("symbol").agg(
-            F.max("trade_date").alias("trade_date")
-        )
-    )
+    last_date = F.max("trade_date").alias("trade_date")
+    last_sessions = session_prices(known, sessions).groupBy("symbol").agg(last_date)
     day = ["symbol", "trade_date"]
     last_trades = lookup_join(session_prices(known, sessions), last_sessions, day, "left_semi")
     quotes = day_quotes(distinct_ticks(last_trades))

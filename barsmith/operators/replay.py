@@ -9,7 +9,13 @@ from barsmith.intervals import Interval
 from barsmith.operators.bars import OHLCV, trade_aggregates
 from barsmith.operators.requests import ANSWER_COLUMNS, TYPICAL_BARS, named_requests
 from barsmith.operators.splits import apply_factor, split_factor, with_split_history
-from barsmith.operators.ticks import of_symbols, session_prices, session_trades, trade
+from barsmith.operators.ticks import (
+    distinct_ticks,
+    of_symbols,
+    session_prices,
+    session_trades,
+    trade,
+)
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
 from barsmith.plans.sizing import has_small_input
@@ -73,28 +79,25 @@ def _visible_days(wanted: DataFrame, lists: DataFrame) -> DataFrame:
 
 def _running_bars(market: Market, open_days: DataFrame) -> DataFrame:
     """For each request and day, the bar made of the trades known at the request's time."""
-    probes = materialize(
-        open_days.select(*_DAY, "request_id", "requested_at", "datetime", "factor"), "probes"
+    asked = open_days.selectExpr(
+        *_DAY, "requested_at AS at", "true AS is_request", "request_id AS id", "datetime", "factor"
     )
+    probes = materialize(asked, "probes")
     prices = session_prices(market.ticks, market.sessions)
-    trades = lookup_join(prices, probes.select(*_DAY).distinct(), _DAY, "left_semi")
-    events = trades.select(
+    on_open_days = lookup_join(prices, probes.select(*_DAY).distinct(), _DAY, "left_semi")
+    trades = distinct_ticks(on_open_days).select(
         *_DAY,
         F.expr(f"{_KNOWN_AT} AS at"),
         F.lit(False).alias("is_request"),
         F.col("seq").alias("id"),
         trade().alias("trade"),
         F.expr("coalesce(size, 0) AS size"),
-    ).unionByName(
-        probes.withColumnsRenamed({"requested_at": "at", "request_id": "id"}).withColumn(
-            "is_request", F.lit(True)
-        ),
-        allowMissingColumns=True,
     )
+    events = trades.unionByName(probes, allowMissingColumns=True)
     if not has_small_input(events):
         # Few of the trades are left, and sizing up their days should not read them all again.
         events = materialize(events, "events")
-    running = OrderedGroups.of(events, _DAY, ["at", "is_request", "id"], drop_copies=True)
+    running = OrderedGroups.of(events, _DAY, ["at", "is_request", "id"])
     return (
         running.with_running(
             first=(F.min, F.col("trade")),

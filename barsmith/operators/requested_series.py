@@ -40,15 +40,14 @@ def series_bars(
     series reaches, and before that each session's regular and other hours. Only cells are copied
     once per series.
     """
-    placed = with_session(ticks.where(is_usable()), market.sessions, extended=True).withColumn(
-        "regular", in_regular_hours(F.col("ts"))
-    )
+    time, regular = F.col("ts"), F.col("regular")
+    in_session = with_session(ticks.where(is_usable()), market.sessions, extended=True)
+    placed = in_session.withColumn("regular", in_regular_hours(time))
     reaching = materialize(_with_reach(feeds, placed), "feeds")
     intraday = interval_minutes(F.col("interval_code")).isNotNull()
     reach = reaching.groupBy("symbol").agg(
         F.min("since").alias("since"), F.min(F.when(intraday, F.col("since"))).alias("fine_since")
     )
-    time, regular = F.col("ts"), F.col("regular")
     minute = F.greatest(
         bucket_start(time, F.col("ext_open"), 1),
         F.when(regular, bucket_start(time, F.col("reg_open"), 1)),

@@ -34,7 +34,7 @@ def at_interval(bars: DataFrame, interval: Interval | str) -> DataFrame:
 
 
 def as_parts(saved: DataFrame) -> DataFrame:
-    """Saved bars with finite prices, ready to be combined. Other volumes than finite count 0."""
+    """Saved bars with finite prices, ready to be combined. A non-finite volume counts as 0."""
     return saved.where(all_finite(*PRICES)).withColumns(
         {
             "volume": F.when(is_finite("volume"), F.col("volume")).otherwise(0.0),

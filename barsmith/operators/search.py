@@ -40,9 +40,8 @@ def search_symbols(instruments: DataFrame, text: str, exchange: str | None = "")
     better = F.lit(list(accumulate((counts.get(rank, 0) for rank in _MATCH_RANKS), initial=0)))
     position = (F.get(better, "match_rank") + F.col("place")).cast("int")
     numbered = OrderedGroups.of(matches, ["match_rank"], ["symbol"]).with_number("place").rows()
-    return numbered.select("symbol", position.alias("position"), "match_rank", *described).orderBy(
-        "position"
-    )
+    found = numbered.select("symbol", position.alias("position"), "match_rank", *described)
+    return found.orderBy("position")
 
 
 def search_symbols_batch(searches: DataFrame, instruments: DataFrame, limit: int = 10) -> DataFrame:
@@ -68,9 +67,8 @@ def search_symbols_batch(searches: DataFrame, instruments: DataFrame, limit: int
         .where("match_rank IS NOT NULL")
     )
     best = top_per_group(matches, question, ["match_rank", "symbol"], limit, "position")
-    return lookup_join(asked, best, question).select(
-        "search_id", "position", "symbol", "match_rank"
-    )
+    answers = lookup_join(asked, best, question)
+    return answers.select("search_id", "position", "symbol", "match_rank")
 
 
 def suggest_symbols(requests: DataFrame, instruments: DataFrame, limit: int = 3) -> DataFrame:

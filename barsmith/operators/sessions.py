@@ -41,10 +41,9 @@ def filter_session(
     ticks: DataFrame, sessions: DataFrame, extended: bool = False, time: str = "ts"
 ) -> DataFrame:
     """Keep rows in regular or extended hours; add ``trade_date`` and ``anchor``, the opening."""
+    opening = F.col("ext_open" if extended else "reg_open")
     inside = with_session(ticks, sessions, extended, time)
-    return inside.withColumn("anchor", F.col("ext_open" if extended else "reg_open")).drop(
-        *SESSION_BOUNDS
-    )
+    return inside.withColumn("anchor", opening).drop(*SESSION_BOUNDS)
 
 
 def list_by_hours(ticks: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -43,10 +43,10 @@ def lookup_join(
 
     heavy = heavy_groups(rows if sized_by is None else sized_by, keys, fan_out)
     if heavy is None:
-        return rows.join(lookup, keys, how)
+        return spread(rows, fan_out, keys).join(lookup, keys, how)
     salts = F.when(heavy.condition, heavy.tasks).otherwise(1)
     # The partition number spreads even exact copies, and is the same when a task is retried.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted = rows.withColumn("_salt", salt)
+    salted = spread(rows.withColumn("_salt", salt), fan_out, [*keys, "_salt"])
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

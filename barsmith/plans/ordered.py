@@ -32,6 +32,7 @@ class OrderedGroups:
     order: tuple[str, ...]
     whole: DataFrame
     pieces: DataFrame | None = None
+    piece_count: int = 0
     # Whether the pieces carry window results, which are stored before being read repeatedly.
     windowed: bool = False
 
@@ -60,10 +61,13 @@ class OrderedGroups:
         pieces = rows.where(heavy.condition)
         if drop_copies:
             pieces = without_copies(pieces, keys + order)
-        pieces = pieces.repartitionByRange(heavy.tasks, *keys, *order)
+        pieces = (
+            pieces.repartitionByRange(heavy.tasks, *keys, *order)
+            .withColumn(_PIECE, F.spark_partition_id())
+            .sortWithinPartitions(*keys, *order)
+        )
         # Range bounds come from a sample, so the cut is stored: every reader must see the same.
-        stored = materialize(pieces.withColumn(_PIECE, F.spark_partition_id()), "pieces")
-        return cls(keys, order, whole, stored)
+        return cls(keys, order, whole, materialize(pieces, "pieces"), heavy.tasks)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -90,7 +94,7 @@ class OrderedGroups:
             padded = padded.unionByName(self._lend_edge(pieces, before, F.desc))
         if after:
             padded = padded.unionByName(self._lend_edge(pieces, after, F.asc))
-        return self._after_window(whole, padded.withColumns(dict(columns(self._window(_PIECE)))))
+        return self._window_pieces(whole, padded, columns(self._window(_PIECE)))
 
     def with_running(self, **totals: tuple[Aggregate, Column]) -> OrderedGroups:
         """Add running aggregates from each group's start, given as ``name=(aggregate, value)``.
@@ -118,8 +122,7 @@ class OrderedGroups:
         )
         padded = pieces.unionByName(carried, allowMissingColumns=True)
         carry_first = Window.partitionBy(*self.keys, _PIECE).orderBy(F.desc(_LENT), *self.order)
-        padded = padded.withColumns(over(carry_first.rowsBetween(start, 0)))
-        return self._after_window(whole, padded)
+        return self._window_pieces(whole, padded, over(carry_first.rowsBetween(start, 0)))
 
     def with_number(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
@@ -158,6 +161,10 @@ class OrderedGroups:
     def _stored_pieces(self) -> DataFrame:
         return materialize(self.pieces, "pieces") if self.windowed else self.pieces
 
-    def _after_window(self, whole: DataFrame, padded: DataFrame) -> OrderedGroups:
-        pieces = padded.where(~F.col(_LENT)).drop(_LENT)
+    def _window_pieces(
+        self, whole: DataFrame, padded: DataFrame, columns: Mapping[str, Column]
+    ) -> OrderedGroups:
+        # One task per piece. Left to itself, Spark would merge pieces that compress well.
+        windowed = padded.repartitionById(self.piece_count, _PIECE).withColumns(dict(columns))
+        pieces = windowed.where(~F.col(_LENT)).drop(_LENT)
         return replace(self, whole=whole, pieces=pieces, windowed=True)

@@ -35,13 +35,13 @@ def has_small_input(rows: DataFrame, growth: int = 1) -> bool:
     return _input_bytes(rows) * growth <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
-def spread(rows: DataFrame, growth: int) -> DataFrame:
+def spread(rows: DataFrame, growth: int, by: Sequence[str] = ()) -> DataFrame:
     """Repartition rows that are about to grow ``growth``-fold; Spark sizes tasks by their input."""
     if growth == 1 or has_small_input(rows, growth):
         return rows
     spark = rows.sparkSession
     tasks = min(_input_bytes(rows) * growth // _TASK_BYTES, _shuffle_partitions(spark))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *by)
 
 
 def heavy_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> HeavyGroups | None:
@@ -55,16 +55,15 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> Heavy
         return None
     spark = rows.sparkSession
     least = HEAVY_GROUP_ROWS.get(spark) / growth
-    partitions = _shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / least)
     group = F.xxhash64(*keys)
-    census = rows.select(*keys).sample(fraction, seed=0).select(group.alias("group"))
-    sizes = dict(census.rollup("group").count().orderBy(F.desc("count")).take(partitions + 1))
-    limit = max(least * fraction, sizes.pop(None, 0) / partitions)
-    heavy = {key: size for key, size in sizes.items() if size > limit}
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group.alias("group")).count()
+    fair_share = sizes.agg(F.sum("count") / _shuffle_partitions(spark)).scalar()
+    load = F.col("count") / F.greatest(fair_share, F.lit(least * fraction))
+    heavy = dict(sizes.select("group", load.alias("load")).where("load > 1").collect())
     if not heavy:
         return None
-    tasks = max(math.ceil(2 * sum(heavy.values()) / limit), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(2 * sum(heavy.values())), spark.sparkContext.defaultParallelism)
     return HeavyGroups(group.isin(list(heavy)), tasks)
 
 

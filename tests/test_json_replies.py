@@ -38,7 +38,7 @@ def texts(draw, values):
     """A JSON text, followed by versions of it that are cut short or have something inserted."""
     text = json.dumps(draw(values), ensure_ascii=False, indent=draw(st.sampled_from([None, 1])))
     place = draw(st.integers(0, len(text)))
-    insertions = [*",]}[\"'0 \t-.e/﻿\x0c", "NaN", ',"type":"twice"', "/**/"]
+    insertions = [*",]}[\"'0 \t-.e/\ufeff\x0c", "NaN", ',"type":"twice"', "/**/"]
     inserted = (text[:at] + extra + text[at:] for extra in insertions for at in (place, len(text)))
     return [text, text[:place], *inserted]
 
@@ -54,6 +54,17 @@ def parsed(text, **options):
         return None
 
 
+def same_json(actual, expected) -> bool:
+    if isinstance(expected, dict):
+        return same_json(sorted(map(list, actual.items())), sorted(map(list, expected.items())))
+    if isinstance(expected, list):
+        return len(actual) == len(expected) and all(map(same_json, actual, expected))
+    if isinstance(expected, float):
+        # It may come back with all its digits and no point, or as "Infinity" if it overflows.
+        return float(actual) == expected
+    return type(actual) is type(expected) and actual == expected
+
+
 def typed_member(value, name, kind):
     member = value.get(name) if isinstance(value, dict) else None
     return member if isinstance(member, kind) else None
@@ -73,8 +84,7 @@ def test_search_hits(spark, bodies):
     actual = tuples(decode_search_results(replies.selectExpr("*", "NULL AS searched_at")))
     assert [row[:-1] for row in actual] == [row[:-1] for row in expected]
     for (*_, text), (*_, hit) in zip(actual, expected, strict=True):
-        # A number too large for a double has no JSON spelling to come back in.
-        assert json.loads(text) == hit or "Infinity" in json.dumps(hit)
+        assert same_json(json.loads(text), hit)
 
 
 @FEW_LARGE_EXAMPLES

@@ -67,10 +67,11 @@ def test_windows_over_pieces_equal_plain_windows(spark, as_if_large, count):
     assert_same_rows(actual.rows(), expected)
 
 
-def test_a_hot_group_is_windowed_by_many_tasks(spark, as_if_large):
-    with settings(spark, NO_COALESCING):
-        groups = OrderedGroups.of(skewed(spark, 20_000), ["key"], ["id"]).with_number("number")
-        assert largest_task_share(groups.rows()) < 0.25
+def test_a_hot_group_is_windowed_by_many_tasks_after_one_shuffle(spark, as_if_large):
+    groups = OrderedGroups.of(skewed(spark, 20_000), ["key"], ["id"]).with_number("number")
+    assert largest_task_share(groups.pieces) < 0.2
+    above_union = physical_plan(groups.pieces).partition("Union")[0]
+    assert above_union.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -94,6 +95,11 @@ def test_a_small_table_that_fans_out_is_spread_first(spark):
     assert largest_task_share(joined) < 1.1 / spark.sparkContext.defaultParallelism
 
 
+def test_a_hot_key_that_fans_out_over_a_large_lookup_stays_spread(spark, as_if_large):
+    lookup = spark.range(970).selectExpr("id % 97 AS key", "id AS found")
+    assert largest_task_share(lookup_join(skewed(spark, 5000), lookup, ["key"], fan_out=10)) < 0.3
+
+
 def test_history_reads_only_the_symbol_and_time_it_needs(awkward):
     plan = physical_plan(history(awkward, "TALUMO", "XIN"))
     (scan,) = (line for line in plan.splitlines() if "ticks.parquet" in line)

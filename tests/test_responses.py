@@ -60,6 +60,7 @@ CASES = {
     "short entry": (block("60,1,2"), [(60, 1, 2, 0, 0, 0)]),
     "quoted number": (block('60,"1.5",2,1,2,5'), [(60, 0, 2, 1, 2, 0)]),
     "quoted comma": (block('60,"1,500",2,3,4,5'), [(60, 0, 2, 3, 4, 0)]),
+    "nested braces": ('"s":[{"v":[60,1,2,1,2,5],"x":{}}],"v":[9]}]', [(60, 1, 2, 1, 2, 5)]),
     "type suffix": (block("60,1d,2,0x1p3,4,5"), [(60, 0, 2, 0, 4, 0)]),
     "line break": (block("60,\n1,2,1,2,5"), [(60, 1, 2, 1, 2, 5)]),
 }
