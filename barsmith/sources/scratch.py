@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that lasts until the application, or the enclosing ``scratch_scope``, ends."""
-    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -56,7 +56,8 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
+    """The folder of this application, which is removed when it ends."""
     application = spark.sparkContext.applicationId
     if application not in _run_folders:
         folder = f"{shared_folder(spark).rstrip('/')}/barsmith-{uuid.uuid4().hex}"
