@@ -17,6 +17,11 @@ class Folder:
         self._path = self._child(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, as clients other than Spark need it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether the path turns out to be a single file."""
         return self._fs.isFile(self._path)
