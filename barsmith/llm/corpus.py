@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.plans.joins import lookup_join
@@ -17,10 +17,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def text_or_empty(name: str = "text") -> Column:
+    """A text column with nulls made empty, and bytes that are not UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+
+
 def texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with null texts made empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    """Only ``doc_id`` and a ``text`` that is never null."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
