@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.corpus import read_table, texts
 from barsmith.llm.credentials import STRONG_KINDS, scan_secrets
+from barsmith.llm.decontamination import contamination
 from barsmith.llm.exact_dedup import exact_duplicates
+from barsmith.llm.jaccard import jaccard_components
 from barsmith.llm.line_dedup import dedup_lines
+from barsmith.llm.pieces import PieceModel, encode_pieces
+from barsmith.llm.pii import find_personal_data
+from barsmith.llm.pii_patterns import PATTERN_KINDS
 from barsmith.llm.sharding import assign_shards, shard_of
+from barsmith.llm.toxicity import THRESHOLD, held_out, score_toxicity, train_toxicity
+from barsmith.llm.warc import WarcArchive
+from barsmith.sources.scratch import scratch_path
 
 SHARDS = 40
 
@@ -21,6 +29,53 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_lines(read_table(spark, folder, "documents"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    return found.select("doc_id", *_span_report(matched, PATTERN_KINDS))
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, by five-word shingles and a similarity of 0.8."""
+    return jaccard_components(read_table(spark, folder, "documents"))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, fetch each through the index, and describe the record that came back."""
+    pages = read_table(spark, folder, "pages")
+    archive = WarcArchive(spark, scratch_path(spark, "warc"))
+    archive.write(pages)
+    return archive.read_pages(pages).select(
+        "page_id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is taken from benchmark items, and from which."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out ones."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    scores = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out())))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, "n_windows")
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those equal to it but for white space."""
     return exact_duplicates(read_table(spark, folder, "documents"))
@@ -34,6 +89,11 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *_span_report(strong, STRONG_KINDS), linked.alias("n_linked"))
 
 
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encode_pieces(read_table(spark, folder, "documents"), PieceModel.read(spark), verify=True)
+
+
 def sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 40 shards, and its shard once a 41st is added."""
     content = F.col("text").cast("binary")
