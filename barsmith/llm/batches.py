@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from barsmith.sources.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
+Schema = str | StructType | pa.Schema
 
 # The arrays derived from a batch of text take some thirty times its size.
 _BATCH_BYTES = 3 << 20
@@ -17,15 +21,17 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_partitions(
-    rows: DataFrame, function: Callable[[Batches], Batches], schema: object
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: Schema
 ) -> DataFrame:
     """Apply ``function`` to the batches of each task. A batch is a few megabytes, plus one row."""
     _prepare_workers(rows.sparkSession)
+    if isinstance(schema, pa.Schema):
+        schema = from_arrow_schema(schema)
     return rows.mapInArrow(function, schema)
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: object
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: Schema
 ) -> DataFrame:
     """Apply ``function`` to every batch on its own."""
     return map_partitions(rows, lambda batches: map(function, batches), schema)
@@ -40,6 +46,19 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
+    """Gather a stream of rows into batches of bounded size."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(map(sys.getsizeof, row.values()))
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     ship_library(spark)
     spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import Batches, map_partitions
+from barsmith.llm.batches import Batches, in_batches, map_partitions
 from barsmith.llm.gzip_files import MemberReader, MemberWriter
 from barsmith.sources.files import Folder
 from barsmith.sources.tables import Table
@@ -31,7 +31,10 @@ _URL = (
 )
 # Sorts after every character of a key.
 _HIGHEST = "\U0010ffff"
-_BATCH_ROWS = 10_000
+_POSITION = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+_PART = pa.schema({"first_key": pa.string(), **_POSITION})
+_BLOCK = pa.schema({"prefix": pa.string(), **_POSITION})
+_ENTRY = pa.schema(dict.fromkeys(["prefix", "key", "value"], pa.string()))
 
 
 def url_key(url: Column) -> Column:
@@ -70,8 +73,7 @@ class CaptureIndex:
         ordered = entries.repartitionByRange("key").sortWithinPartitions("key")
         lines = ordered.select(F.concat_ws("\t", "key", "value").alias("line"))
         write = partial(_write_part, uri=self._uri, block_lines=block_lines)
-        schema = "first_key string, file string, offset long, length long"
-        self._parts.replace(map_partitions(lines, write, schema))
+        self._parts.replace(map_partitions(lines, write, _PART))
 
     def blocks_for(self, prefixes: DataFrame) -> DataFrame:
         """``prefix, file, offset, length``: the blocks that can hold keys with each ``prefix``."""
@@ -80,7 +82,7 @@ class CaptureIndex:
         wanted = prefixes.select("prefix").dropna().distinct()
         ordered = wanted.repartitionByRange("prefix").sortWithinPartitions("prefix")
         search = partial(_search_directories, uri=self._uri, parts=parts)
-        return map_partitions(ordered, search, "prefix string, file string, offset long, length long")
+        return map_partitions(ordered, search, _BLOCK)
 
     def lookup(self, prefixes: DataFrame) -> DataFrame:
         """``prefix, key, value`` for every distinct ``prefix`` and every key that starts with it.
@@ -90,7 +92,7 @@ class CaptureIndex:
         blocks = self.blocks_for(prefixes).repartition("file", "offset")
         ordered = blocks.sortWithinPartitions("file", "offset")
         search = partial(_search_blocks, uri=self._uri)
-        return map_partitions(ordered, search, "prefix string, key string, value string")
+        return map_partitions(ordered, search, _ENTRY)
 
 
 def _write_part(batches: Batches, uri: str, block_lines: int) -> Batches:
@@ -104,7 +106,7 @@ def _write_part(batches: Batches, uri: str, block_lines: int) -> Batches:
         ]
         offset, length = file.append(json.dumps(directory).encode())
     part = {"first_key": directory[0][0], "file": file.name, "offset": offset, "length": length}
-    yield pa.RecordBatch.from_pylist([part])
+    yield pa.RecordBatch.from_pylist([part], _PART)
 
 
 def _search_directories(batches: Batches, uri: str, parts: list[tuple]) -> Batches:
@@ -117,7 +119,7 @@ def _search_directories(batches: Batches, uri: str, parts: list[tuple]) -> Batch
             for _, file, *position in _covering(parts, prefix)
             for _, offset, length in _covering(directory_at(file, *position), prefix)
         )
-        yield from map(pa.RecordBatch.from_pylist, _chunks(blocks, _BATCH_ROWS))
+        yield from in_batches(blocks, _BLOCK)
 
 
 def _search_blocks(batches: Batches, uri: str) -> Batches:
@@ -130,8 +132,8 @@ def _search_blocks(batches: Batches, uri: str) -> Batches:
                 key, _, value = line.partition("\t")
                 yield {"prefix": prefix, "key": key, "value": value}
 
-        found = (entry for batch in batches for row in batch.to_pylist() for entry in entries(**row))
-        yield from map(pa.RecordBatch.from_pylist, _chunks(found, _BATCH_ROWS))
+        blocks = (block for batch in batches for block in batch.to_pylist())
+        yield from in_batches((entry for block in blocks for entry in entries(**block)), _ENTRY)
 
 
 def _covering(entries: Sequence[Sequence], prefix: str) -> Sequence[Sequence]:

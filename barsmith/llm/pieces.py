@@ -25,6 +25,13 @@ _SPACE_MARK = "▁"
 _Kind = ModelProto.SentencePiece
 
 
+def default_model_path() -> str:
+    """The default model in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}, or name a model")
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+
+
 class PieceModel:
     """A unigram or BPE model, from the bytes of its ``.model`` file."""
 
@@ -65,9 +72,7 @@ class PieceModel:
     def read(cls, spark: SparkSession, path: str | None = None) -> PieceModel:
         """The model at any path that Spark reads; by default the one in ``TOKENIZER_DIR``."""
         if path is None:
-            if "TOKENIZER_DIR" not in os.environ:
-                raise ValueError("give the path of a model, or set TOKENIZER_DIR")
-            with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL), "rb") as file:
+            with open(default_model_path(), "rb") as file:
                 return cls(file.read())
         return cls(bytes(spark.read.format("binaryFile").load(str(path)).first().content))
 

@@ -28,6 +28,8 @@ from barsmith.llm.semi_markov import Segments, SemiMarkovCrf
 
 Example = tuple[str, Sequence[Span]]
 
+STEPS = 400
+
 _SPANS = "array<struct<kind:string, start:long, end:long, by_pattern:boolean>>"
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
@@ -40,7 +42,7 @@ _CHARS_AT_ONCE = 200_000
 class Tagger:
     """A fitted field and the names of its segment types."""
 
-    def __init__(self, labelled: Sequence[Example] = (), steps: int = 400, seed: int = 0):
+    def __init__(self, labelled: Sequence[Example] = (), steps: int = STEPS, seed: int = 0):
         """Fit to made-up sentences and, in equal parts, to the ``labelled`` ones."""
         own_kinds = sorted({span.kind for _, spans in labelled for span in spans})
         self.kinds = tuple(dict.fromkeys([*ENTITY_KINDS, *own_kinds]))
@@ -83,18 +85,18 @@ def default_tagger() -> Tagger:
     return Tagger()
 
 
-def train_tagger(labelled: DataFrame, sample_rows: int = 10_000, seed: int = 0) -> Tagger:
+def train_tagger(labelled: DataFrame, sample_rows: int = 10_000, steps: int = STEPS) -> Tagger:
     """Fit a tagger to sentences with a ``text`` and ``spans`` of ``(kind, start, end)``.
 
     At most ``sample_rows`` are used. A span that is no candidate, because it is too long, cuts a
     word or has no ``ANCHOR`` in or just before it, counts as unlabelled.
     """
-    rows = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text", F.lit(seed)))
+    rows = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text"))
     examples = [
         (text, [Span(span.kind, span.start, span.end) for span in spans])
         for text, spans in rows.limit(sample_rows).collect()
     ]
-    return Tagger(examples, seed=seed)
+    return Tagger(examples, steps)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:

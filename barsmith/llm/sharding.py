@@ -62,12 +62,13 @@ def assign_shards(
     No task numbers a whole shard. Each numbers a stretch of the hash range, starting from the
     count of the stretches before it.
     """
+    shard = shard_of(key, shards)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretch_bits = (16 * tasks // shards + 1).bit_length()
     place = F.xxhash64(F.lit("slot"), key, *ties)
     placed = rows.select(
         F.struct("*").alias("row"),
-        shard_of(key, shards).alias("shard"),
+        shard.alias("shard"),
         F.shiftright(place, 64 - stretch_bits).alias("stretch"),
     )
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))

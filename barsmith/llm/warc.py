@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import Batches, map_partitions
+from barsmith.llm.batches import Batches, in_batches, map_partitions
 from barsmith.llm.capture_index import BLOCK_LINES, CaptureIndex, url_key
 from barsmith.llm.corpus import identified, text_or_empty
 from barsmith.llm.gzip_files import MemberReader, MemberWriter
@@ -37,7 +37,14 @@ from barsmith.sources.scratch import materialize
 MIN_REVISIT_BYTES = 100
 
 _POSITION = "struct<file:string, offset:long, length:long>"
-_ARROW_POSITION = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
+_CAPTURE = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "refers_to": pa.int64(),
+        "record": pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}),
+    }
+)
 _RECORD = pa.schema(
     {
         "page_id": pa.int64(),
@@ -50,7 +57,6 @@ _RECORD = pa.schema(
 _BLANK_LINE = b"\r\n\r\n"
 # One task reads the wanted records of a stretch of a file this long, in order.
 _STRETCH_BYTES = 1 << 20
-_BATCH_BYTES = 4 << 20
 
 
 class WarcArchive:
@@ -92,8 +98,7 @@ class WarcArchive:
         )
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         writer = _RecordWriter(self._records_uri, uuid.uuid4().hex, date, file_bytes)
-        schema = f"page_id long, url string, refers_to long, record {_POSITION}"
-        captures = materialize(map_partitions(records, writer.write, schema), "captures")
+        captures = materialize(map_partitions(records, writer.write, _CAPTURE), "captures")
 
         originals = captures.select(F.col("page_id").alias("refers_to"), F.col("record").alias("of"))
         revisits = lookup_join(captures.where("refers_to IS NOT NULL"), originals, ["refers_to"])
@@ -119,11 +124,8 @@ class WarcArchive:
         positions = F.from_json("value", f"record {_POSITION}, of {_POSITION}").alias("positions")
         found = self.index.lookup(prefixes).select(positions).select("positions.*")
         stretches = found.repartition("record.file", F.floor(found.record.offset / _STRETCH_BYTES))
-        return map_partitions(
-            stretches.sortWithinPartitions("record"),
-            partial(_read_records, uri=self._records_uri),
-            "page_id long, url string, record_type string, refers_to long, payload binary",
-        )
+        read = partial(_read_records, uri=self._records_uri)
+        return map_partitions(stretches.sortWithinPartitions("record"), read, _RECORD)
 
 
 def _page_key() -> Column:
@@ -140,15 +142,15 @@ class _RecordWriter:
 
     def write(self, batches: Batches) -> Batches:
         """Write a task's pages to as many files as they need, and say where each one went."""
-        batches = iter(batches)
-        for first in batches:
+        pages = (page for batch in batches for page in batch.to_pylist())
+        return in_batches(self._captures(pages), _CAPTURE)
+
+    def _captures(self, pages: Iterator[dict]) -> Iterator[dict]:
+        for first in pages:
             with MemberWriter(self.uri, ".warc.gz") as file:
                 file.append(self._file_info(file.name))
-                for batch in chain([first], batches):
-                    places = (file.append(self._capture(**page)) for page in batch.to_pylist())
-                    positions = pa.array([(file.name, *at) for at in places], _ARROW_POSITION)
-                    pages = batch.select(["page_id", "url", "refers_to"])
-                    yield pages.append_column("record", positions)
+                for page in chain([first], pages):
+                    yield {**page, "record": (file.name, *file.append(self._capture(**page)))}
                     if file.size >= self.file_bytes:
                         break
 
@@ -197,18 +199,7 @@ def _read_records(batches: Batches, uri: str) -> Batches:
             for batch in batches
             for row in batch.to_pylist()
         )
-        while chunk := _take_bytes(pages):
-            yield pa.RecordBatch.from_pylist(chunk, _RECORD)
-
-
-def _take_bytes(pages: Iterator[dict]) -> list[dict]:
-    chunk, size = [], 0
-    for page in pages:
-        chunk.append(page)
-        size += len(page["payload"]) + len(page["url"])
-        if size >= _BATCH_BYTES:
-            break
-    return chunk
+        yield from in_batches(pages, _RECORD)
 
 
 def _page(record: bytes, response: bytes | None) -> dict:

@@ -10,7 +10,7 @@ highest-scoring window and fitting the network to the picked windows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -136,13 +136,15 @@ class WindowModel:
         optimiser = Adam(self._network.weights, _NETWORK_RATE)
         for number in range(_PASSES):
             judge = self._logits if number else _strongest_word
-            groups = [
-                (1, _Examples.picked(classes[1], ratios[1], judge, label=1)),
-                (2, _Examples.picked(classes[0], ratios[0], judge, label=0)),
-                (1, _Examples.picked(classes[0], ratios[0], self._by_chance, label=0)),
-            ]
+            telling = _Examples.picked(classes[1], ratios[1], judge, label=1)
+            hardest = _Examples.picked(classes[0], ratios[0], judge, label=0)
+            ordinary = _Examples.picked(classes[0], ratios[0], self._by_chance, label=0)
             for _ in range(_STEPS_PER_PASS):
-                drawn = [group.draw(n * _POSITIVES_PER_STEP, self._random) for n, group in groups]
+                drawn = (
+                    telling.draw(_POSITIVES_PER_STEP, self._random),
+                    hardest.draw(2 * _POSITIVES_PER_STEP, self._random),
+                    ordinary.draw_unfamiliar(_POSITIVES_PER_STEP, self._random),
+                )
                 self._descend(*(np.concatenate(part, axis=1) for part in zip(*drawn)), optimiser)
         bias += self._prior - drawn_odds
         return True
@@ -195,7 +197,10 @@ class _Examples:
     label: int
 
     @classmethod
-    def picked(cls, parts: list[Windows], ratios: np.ndarray, judge, label: int) -> _Examples:
+    def picked(
+        cls, parts: list[Windows], ratios: np.ndarray, judge: Callable, label: int
+    ) -> _Examples:
+        """The window of each text to which ``judge`` gives the highest value."""
         entries, masks = [], []
         for windows in parts:
             tokens, present = windows.words_of(windows.highest(judge(windows, ratios)))
@@ -208,6 +213,15 @@ class _Examples:
         entries, labels = self.entries[:, chosen], np.full((1, count), self.label, np.float32)
         return entries, self.ratios.take(entries), self.present[:, chosen], labels
 
+    def draw_unfamiliar(self, count: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+        """Windows cut short and with unseen words, so that neither is taken for evidence."""
+        entries, ratios, present, labels = self.draw(count, random)
+        unseen = random.random(present.shape) < random.random(count)
+        entries[unseen] = random.integers(1 << _TABLE_BITS, size=entries[unseen].shape)
+        ratios[unseen] = 0
+        lengths = (2 * WINDOW_WORDS) ** random.random(count) // 1
+        return entries, ratios, present & (np.arange(WINDOW_WORDS)[:, None] < lengths), labels
+
 
 def _slices(texts: pa.Array) -> Iterator[Windows]:
     """The windows of ``texts``, a few megabytes at a time."""
