@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,11 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def deal_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition small rows that stand for much work, which Spark would merge into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
     """Gather a stream of rows into batches of bounded size."""
     held, size = [], 0

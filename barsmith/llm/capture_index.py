@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import Batches, in_batches, map_partitions
+from barsmith.llm.batches import Batches, deal_out, in_batches, map_partitions
 from barsmith.llm.gzip_files import MemberReader, MemberWriter
 from barsmith.sources.files import Folder
 from barsmith.sources.tables import Table
@@ -89,7 +89,7 @@ class CaptureIndex:
 
         The blocks are dealt out anew, so a prefix that covers a huge site is read by many tasks.
         """
-        blocks = self.blocks_for(prefixes).repartition("file", "offset")
+        blocks = deal_out(self.blocks_for(prefixes), "file", "offset")
         ordered = blocks.sortWithinPartitions("file", "offset")
         search = partial(_search_blocks, uri=self._uri)
         return map_partitions(ordered, search, _ENTRY)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import Batches, in_batches, map_partitions
+from barsmith.llm.batches import Batches, deal_out, in_batches, map_partitions
 from barsmith.llm.capture_index import BLOCK_LINES, CaptureIndex, url_key
 from barsmith.llm.corpus import identified, text_or_empty
 from barsmith.llm.gzip_files import MemberReader, MemberWriter
@@ -41,7 +41,7 @@ _CAPTURE = pa.schema(
     {
         "page_id": pa.int64(),
         "url": pa.string(),
-        "refers_to": pa.int64(),
+        "original": pa.int64(),
         "record": pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}),
     }
 )
@@ -90,21 +90,20 @@ class WarcArchive:
         repeated = (
             pages.where(F.octet_length("payload") >= MIN_REVISIT_BYTES)
             .groupBy("digest")
-            .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+            .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        records = lookup_join(pages, repeated, ["digest"], "left").select(
-            *pages.columns, F.nullif("first", "page_id").alias("refers_to")
-        )
+        records = lookup_join(pages, repeated, ["digest"], "left").drop("copies")
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         writer = _RecordWriter(self._records_uri, uuid.uuid4().hex, date, file_bytes)
         captures = materialize(map_partitions(records, writer.write, _CAPTURE), "captures")
 
-        originals = captures.select(F.col("page_id").alias("refers_to"), F.col("record").alias("of"))
-        revisits = lookup_join(captures.where("refers_to IS NOT NULL"), originals, ["refers_to"])
-        entries = revisits.unionByName(captures.where("refers_to IS NULL"), allowMissingColumns=True)
-        value = F.to_json(F.struct("record", "of"))
-        self.index.write(entries.select(_page_key().alias("key"), value.alias("value")), block_lines)
+        originals = captures.where("original = page_id").selectExpr("original", "record AS of")
+        revisited = captures.withColumn("original", F.nullif("original", "page_id"))
+        entries = lookup_join(revisited, originals, ["original"], "left").select(
+            _page_key().alias("key"), F.to_json(F.struct("record", "of")).alias("value")
+        )
+        self.index.write(entries, block_lines)
 
     def read_pages(self, pages: DataFrame) -> DataFrame:
         """The records of the pages with the given ``url`` and ``page_id``; see ``read``."""
@@ -123,7 +122,8 @@ class WarcArchive:
         """
         positions = F.from_json("value", f"record {_POSITION}, of {_POSITION}").alias("positions")
         found = self.index.lookup(prefixes).select(positions).select("positions.*")
-        stretches = found.repartition("record.file", F.floor(found.record.offset / _STRETCH_BYTES))
+        stretch = F.floor(F.col("record.offset") / _STRETCH_BYTES)
+        stretches = deal_out(found, "record.file", stretch)
         read = partial(_read_records, uri=self._records_uri)
         return map_partitions(stretches.sortWithinPartitions("record"), read, _RECORD)
 
@@ -160,7 +160,7 @@ class _RecordWriter:
         return self._record("warcinfo", name, fields, block)
 
     def _capture(
-        self, page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None
+        self, page_id: int, url: str | None, payload: bytes, digest: str, original: int | None
     ) -> bytes:
         head = (
             b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -171,9 +171,9 @@ class _RecordWriter:
             "WARC-Payload-Digest": f"sha256:{digest}",
             "Content-Type": "application/http; msgtype=response",
         }
-        if refers_to is None:
+        if original in (None, page_id):
             return self._record("response", page_id, fields, head + payload)
-        fields["WARC-Refers-To"] = self._record_id(refers_to)
+        fields["WARC-Refers-To"] = self._record_id(original)
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         return self._record("revisit", page_id, fields, head)
 
