@@ -45,7 +45,7 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> Data
         raise ValueError(f"min_block_chars must be positive, not {min_block_chars}")
     docs = texts(identified(docs))
     outlines = materialize(docs.select("doc_id", _outline().alias("lines")), "outlines")
-    sources = outlines.select(F.col("doc_id").alias("source_id"), F.col("lines.hash").alias("known"))
+    sources = outlines.selectExpr("doc_id AS source_id", "lines.hash AS known")
     pairs = materialize(_overlapping_pairs(outlines, min_block_chars), "overlaps")
     sides = lookup_join(pairs, sources, ["source_id"]).join(outlines, "doc_id")
     schema = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
@@ -100,8 +100,9 @@ def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
 
 
 def _align(pairs: pa.RecordBatch, min_block_chars: int) -> pa.RecordBatch:
-    bounds = pairs["lines"].offsets.to_pylist()
-    numbers, hashes, chars = (field.to_numpy().tolist() for field in pairs["lines"].values.flatten())
+    lines = pairs["lines"]
+    bounds = lines.offsets.to_pylist()
+    numbers, hashes, chars = (field.to_numpy().tolist() for field in lines.values.flatten())
     blocks = []
     for row, pair in enumerate(pairs.drop_columns("lines").to_pylist()):
         own = hashes[bounds[row] : bounds[row + 1]]

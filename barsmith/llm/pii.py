@@ -30,10 +30,8 @@ Example = tuple[str, Sequence[Span]]
 
 STEPS = 400
 
-_SPANS = "array<struct<kind:string, start:long, end:long, by_pattern:boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+_FINDINGS = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(pa.struct(_SPAN))})
 _EXAMPLES_PER_STEP = 32
 _LEARNING_RATE = 0.5
 _CHARS_AT_ONCE = 200_000
@@ -107,7 +105,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     spans. Rows are read one by one, so null and repeated ids are returned as they are.
     """
     find = partial(_find, tagger=_shared(docs, tagger))
-    return map_batches(texts(docs), find, f"doc_id long, spans {_SPANS}")
+    return map_batches(texts(docs), find, _FINDINGS)
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
@@ -150,8 +148,8 @@ def _all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple]]:
 
 
 def _find(docs: pa.RecordBatch, tagger: Broadcast) -> pa.RecordBatch:
-    spans = pa.array(_all_spans(docs["text"], tagger.value), _ARROW_SPANS)
-    return pa.record_batch({"doc_id": docs["doc_id"], "spans": spans})
+    spans = _all_spans(docs["text"], tagger.value)
+    return pa.record_batch([docs["doc_id"], spans], schema=_FINDINGS)
 
 
 def _mask(docs: pa.RecordBatch, tagger: Broadcast) -> pa.RecordBatch:

@@ -56,7 +56,7 @@ _LOOK_ALIKES = (
 )
 ENTITY_KINDS = tuple(_ENTITIES)
 
-_COMMON_WORDS = "the a of and to in is on at for with from by or der die und de la le et el y".split()
+_SMALL_WORDS = "the a of and to in is on at for with from by or der die und de la le et".split()
 
 
 def made_up_examples(seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -92,7 +92,7 @@ def _fill(name: str | None, random: Random) -> str:
             word = "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9)))
             return word.title() if name == "Word" else word
         case "common":
-            return random.choice(_COMMON_WORDS)
+            return random.choice(_SMALL_WORDS)
         case "hex":
             return f"{random.getrandbits(16):x}"
         case "digest" | "DIGEST":

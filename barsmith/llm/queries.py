@@ -91,7 +91,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    return encode_pieces(read_table(spark, folder, "documents"), PieceModel.read(spark), verify=True)
+    docs = read_table(spark, folder, "documents")
+    return encode_pieces(docs, PieceModel.read(spark), verify=True)
 
 
 def sharding(spark: SparkSession, folder: str) -> DataFrame:

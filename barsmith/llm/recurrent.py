@@ -11,8 +11,6 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
-_DIRECTIONS = slice(None), slice(None, None, -1)
-
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
@@ -46,8 +44,9 @@ class AttentiveGru:
         ``present`` is (time, window) and marks the steps that are not padding; each window has one.
         """
         weights, gate = self.weights, present.astype(inputs.dtype)
-        runs = [self._run(side, inputs[way], gate[way]) for side, way in enumerate(_DIRECTIONS)]
-        states = np.concatenate([runs[side][0][way] for side, way in enumerate(_DIRECTIONS)], axis=1)
+        onward, undo_onward = self._run(0, inputs, gate)
+        reverse, undo_reverse = self._run(1, inputs[::-1], gate[::-1])
+        states = np.concatenate([onward, reverse[::-1]], axis=1)
         keys = np.tanh(weights["keys"] @ states)
         energy = np.where(present, weights["query"] @ keys, -np.inf)
         attention = np.exp(energy - energy.max(axis=0))
@@ -60,16 +59,16 @@ class AttentiveGru:
             d_energy = d_votes * (votes - pooled)[:, None]
             d_keys = d_energy * weights["query"][:, None] * (1 - keys**2)
             d_states = d_votes * weights["output"][:, None] + weights["keys"].T @ d_keys
-            halves = np.split(d_states, 2, axis=1)
-            sides = [runs[side][1](halves[side][way]) for side, way in enumerate(_DIRECTIONS)]
+            of_onward, d_onward = undo_onward(d_states[:, : self.hidden])
+            of_reverse, d_reverse = undo_reverse(d_states[::-1, self.hidden :])
             gradients = {
-                **{name: np.stack([side[0][name] for side in sides]) for name in sides[0][0]},
+                **{name: np.stack([of_onward[name], of_reverse[name]]) for name in of_onward},
                 "keys": _summed_outer(d_keys, states),
                 "query": (d_energy * keys).sum(axis=(0, 2)),
                 "output": (d_votes * states).sum(axis=(0, 2)),
                 "bias": d_logits.sum(keepdims=True),
             }
-            return gradients, sides[0][1] + sides[1][1][::-1]
+            return gradients, d_onward + d_reverse[::-1]
 
         return pooled + weights["bias"], backward
 

@@ -50,7 +50,7 @@ def train_toxicity(
     docs = texts(identified(docs))
     sizes = docs.select("doc_id", F.octet_length("text").alias("bytes")).join(marks, "doc_id")
     chosen = [
-        (doc_id, toxic)
+        {"doc_id": doc_id, "toxic": toxic}
         for toxic, share in ((0, 2 / 3), (1, 1 / 3))
         for doc_id in _sample_ids(
             sizes.where(F.col("toxic") == toxic),
@@ -59,9 +59,8 @@ def train_toxicity(
             seed,
         )
     ]
-    wanted = docs.sparkSession.createDataFrame(
-        pa.table(list(zip(*chosen)) or [[], []], schema=pa.schema({"doc_id": "int64", "toxic": "int32"}))
-    )
+    schema = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
+    wanted = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, schema))
     # At most ``sample_documents`` ids are broadcast, and at most ``sample_bytes`` come back.
     sample = docs.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
     kinds = (sample["text"].filter(pc.equal(sample["toxic"], toxic)) for toxic in (0, 1))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = "row rows spans score hash count bucket items n_words component_id kept first ids".split()
+CLASHING = "row spans score hash count bucket items n_words component_id kept first ids".split()
 LONG_TEXT = " ".join(f"w{number * number % 9973}x{number % 89}" for number in range(400_000))
 ODD_ROWS = [(1, None), (2, ""), (3, " \n\t"), (4, "a b"), (4, "a b"), (None, "no id"), (5, "😀\x00")]
 
@@ -22,7 +22,7 @@ def table(spark: SparkSession, rows: list[tuple], **columns: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: list) -> DataFrame:
-    """Documents from ``(doc_id, text)`` or bare texts, in several partitions, with extra columns."""
+    """Documents from ``(doc_id, text)`` or bare texts, in three partitions, with extra columns."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
     docs = table(spark, rows, doc_id="int64", text="string").repartition(3)
     return docs.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))

@@ -36,6 +36,6 @@ def test_an_id_names_one_document(spark, caplog):
     docs = documents(spark, [*ODD_ROWS, (2, "greater")])
     kept = identified(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text")[:4] == [(1, None), (2, "greater"), (3, " \n\t"), (4, "a b")]
-    assert kept.count() == 5
+    expected = [None, "greater", " \n\t", "a b", "😀\x00"]
+    assert tuples(kept, "doc_id", "text") == list(enumerate(expected, 1))
     assert "1 rows without a doc_id" in caplog.text and "2 rows repeat" in caplog.text

@@ -24,7 +24,7 @@ LINKS = {
         ("passphrase", "pwd=a!c"),
         ("endpoint", "host: db.test"),
     ],
-    "login: bob password=longenough": [("account", "login: bob"), ("assign", "password=longenough")],
+    "login: bob passwd=longenough": [("account", "login: bob"), ("assign", "passwd=longenough")],
     "pg://bob:abc@db.test": [("endpoint", "pg://bob:abc@db.test"), ("userinfo", "bob:abc")],
     f"user=bob{' ' * 300}pwd=abc": [("account", "user=bob"), ("passphrase", "pwd=abc")],
     f"user=bob{' ' * 301}pwd=abc": [],
@@ -32,8 +32,12 @@ LINKS = {
 
 
 def plain_strong_spans(text: str) -> list[tuple]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = ("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in rules

@@ -62,7 +62,8 @@ def test_spans_are_cut_and_covered_documents_dropped(spark):
 
 
 def test_a_share_of_an_item_can_be_a_leak(spark):
-    docs = documents(spark, ["so which of the following twelve words is", "twelve words is the last"])
+    texts = ["so which of the following twelve words is", "twelve words is the last"]
+    docs = documents(spark, texts)
     found = contamination(docs, benchmark(spark, [(1, QUESTION)]), Limits(item_share=0.5))
     assert tuples(found, "doc_id", "n_hit", "longest_match") == [(0, 7, 7), (1, 0, 0)]
 

@@ -20,7 +20,9 @@ CARD = "4111 1111 1111 1111"
 MASKED = {
     "😀 write to jo.doe [at] example [dot] org now": "😀 write to <EMAIL> now",
     "or ring (212) 555-0147, any time": "or ring <PHONE>, any time",
-    "Dr. Ada Quill, born on 3 May 1971, of 12 Elm Street": "Dr. <NAME>, born on <BIRTHDATE>, of <ADDRESS>",
+    "Dr. Ada Quill, born on 3 May 1971, of 12 Elm Street": (
+        "Dr. <NAME>, born on <BIRTHDATE>, of <ADDRESS>"
+    ),
     f"pay {CARD} from 10.0.0.1 as a@b.example": "pay <CARD> from <IP> as <EMAIL>",
 }
 CLEAN = [
