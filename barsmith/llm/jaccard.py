@@ -24,17 +24,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.arrays import list_array
+from barsmith.llm.arrays import list_array, mix
 from barsmith.llm.batches import map_batches, map_groups
 from barsmith.llm.components import connected_components
 from barsmith.llm.corpus import identified, texts, without_documents
 from barsmith.llm.shingles import shingle_sets, similar_sets
 from barsmith.plans.joins import lookup_join
+from barsmith.plans.sizing import heavy_groups
 from barsmith.sources.scratch import materialize
 
 _LINK_COLUMNS = ("doc_a", "doc_b", "n_shared", "n_union")
 # Shingles of the corpus for each bucket in which the unshared ones are counted.
-_BUCKET_SHINGLES = 3_000_000
+_BUCKET_SHINGLES = 2_000_000
 # A document weighs this much more than its shingles, which bounds the documents in a block.
 _DOCUMENT_WEIGHT = 500
 
@@ -151,12 +152,16 @@ class _Join:
 
     def _hopeful_ids(self, docs: DataFrame) -> DataFrame:
         """The representatives that may share enough shingles with the rest to have a link."""
-        total = self.profiles.agg(F.sum("n_shingles")).first()[0] or 0
-        deal = partial(_deal, width=self.similarity.width, buckets=total // _BUCKET_SHINGLES + 1)
+        shingles, documents = self.profiles.agg(F.sum("n_shingles"), F.count("*")).first()
+        buckets = (shingles or 0) // _BUCKET_SHINGLES + 1
+        # A document gets one count from each bucket, or from each of its shingles if that is less.
+        tallies = min(documents * buckets, shingles or 0) // _BUCKET_SHINGLES + 1
+        deal = partial(_deal, width=self.similarity.width, buckets=buckets)
         schema = "bucket long, keys array<int>, holders array<long>, repeated array<int>"
         dealt = map_batches(docs, deal, schema)
-        counted = map_groups(dealt, ["bucket"], _count_unshared, "doc_id long, unshared long")
-        unshared = counted.groupBy("doc_id").agg(F.sum("unshared").alias("unshared"))
+        schema = "tally long, holders array<long>, counts array<int>"
+        counted = map_groups(dealt, ["bucket"], partial(_count_unshared, tallies=tallies), schema)
+        unshared = map_groups(counted, ["tally"], _sum_counts, "doc_id long, unshared long")
         most_shared = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
         return (
             self.profiles.where("doc_id = set_id AND n_shingles > 0")
@@ -168,17 +173,13 @@ class _Join:
     def _areas(self) -> DataFrame:
         """``area, doc_id, weight, blocks``: every two linked sets are together in some area."""
         shingles = self.sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-        shared = (
-            shingles.groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("leader"))
-            .where("holders > 1")
-        )
         least = self.similarity.least_overlap()
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("leader"))
         # A pair meets in the band of its smaller set, which has at least ``least`` shingles.
         bands = F.sequence(F.length(F.bin(least)), F.length(F.bin("n_shingles")))
         members = (
-            lookup_join(shingles, shared, ["shingle"])
+            _with_holders(shingles)
+            .where("holders > 1")
             .groupBy("doc_id", "n_shingles", "holders", "leader")
             .count()
             .withColumn("from_here_on", F.sum("count").over(commonest_first))
@@ -226,6 +227,23 @@ class _Join:
         return F.ceil(weight / self.similarity.block_shingles)
 
 
+def _with_holders(shingles: DataFrame) -> DataFrame:
+    """Add each shingle's number of ``holders`` and the first of them, its ``leader``.
+
+    That takes one shuffle. Shingles too common for one task are aggregated and handed back.
+    """
+    totals = {"holders": F.count("*"), "leader": F.min("doc_id")}
+    windowed = {name: total.over(Window.partitionBy("shingle")) for name, total in totals.items()}
+    heavy = heavy_groups(shingles, ["shingle"])
+    if heavy is None:
+        return shingles.withColumns(windowed)
+    common = shingles.where(heavy.condition)
+    counted = common.groupBy("shingle").agg(*(total.alias(name) for name, total in totals.items()))
+    # There are fewer heavy groups than shuffle partitions.
+    handed_back = common.join(F.broadcast(counted), "shingle")
+    return shingles.where(~heavy.condition).withColumns(windowed).unionByName(handed_back)
+
+
 def _block(count: str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("doc_id", "area", F.lit(seed)), F.col(count))
 
@@ -261,23 +279,33 @@ def _deal(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     shingles, holders, repeated = shingles[single], holders[single], np.unique(shingles[~single])
     homes, repeated_homes = (shingles >> 32) % buckets, (repeated >> 32) % buckets
     used = np.union1d(homes, repeated_homes)
-
-    def by_bucket(homes: np.ndarray, *columns: np.ndarray) -> list[pa.ListArray]:
-        order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
-        cuts = np.searchsorted(homes[order], np.append(used, buckets))
-        return [list_array(cuts, column[order]) for column in columns]
-
-    singles = by_bucket(homes, shingles.astype(np.int32), holders)
-    repeats = by_bucket(repeated_homes, repeated.astype(np.int32))
+    singles = _packed(used, homes, shingles.astype(np.int32), holders)
+    repeats = _packed(used, repeated_homes, repeated.astype(np.int32))
     return pa.record_batch([used, *singles, *repeats], ["bucket", "keys", "holders", "repeated"])
 
 
-def _count_unshared(bucket: pa.Table) -> pa.Table:
+def _count_unshared(bucket: pa.Table, tallies: int) -> pa.Table:
     names = "keys", "holders", "repeated"
     keys, holders, repeated = (pc.list_flatten(bucket[name]).to_numpy() for name in names)
     unshared = _occurs_once(np.concatenate([keys, repeated]))[: len(keys)]
-    counts = pc.value_counts(holders[unshared])
-    return pa.table(counts.flatten(), ["doc_id", "unshared"])
+    holders, counts = np.unique(holders[unshared], return_counts=True)
+    homes = mix(holders.view(np.uint64)).view(np.int64) % tallies
+    used = np.unique(homes)
+    packed = _packed(used, homes, holders, counts.astype(np.int32))
+    return pa.table([used, *packed], ["tally", "holders", "counts"])
+
+
+def _sum_counts(tally: pa.Table) -> pa.Table:
+    counts = pa.table({name: pc.list_flatten(tally[name]) for name in ("holders", "counts")})
+    sums = counts.group_by("holders", use_threads=False).aggregate([("counts", "sum")])
+    return pa.table({"doc_id": sums["holders"], "unshared": sums["counts_sum"]})
+
+
+def _packed(used: np.ndarray, homes: np.ndarray, *columns: np.ndarray) -> list[pa.ListArray]:
+    """Each column as one list per home in ``used``, so that few and compact rows are shuffled."""
+    order = np.argsort(homes.astype(np.min_scalar_type(used.max(initial=0))), kind="stable")
+    bounds = np.append(np.searchsorted(homes[order], used), len(homes))
+    return [list_array(bounds, column[order]) for column in columns]
 
 
 def _occurs_once(values: np.ndarray) -> np.ndarray:
