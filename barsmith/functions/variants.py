@@ -9,20 +9,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A variant holds 128 MiB, and may be up to eight times the size of its text.
+_SURELY_FITTING_BYTES = 16 << 20
+# The parser allows these together with NaN. Escaping a letter changes nothing inside a string,
+# and is a syntax error outside one.
+_INFINITIES = {"Infinity": r"In\u0066inity", "INF": r"I\u004eF"}
+
 
 def parse_strict(text: Column, allow_nan: bool = False) -> Column:
     """The variant for text that is exactly one JSON value, else null.
 
     The text is parsed as the first element of ``[text, checksum]``. Anything trailing the value
-    either breaks that array or displaces the checksum.
+    either breaks that array or displaces the checksum. Valid JSON that is too large for a variant
+    raises an error, so that it is not mistaken for a broken reply.
     """
     checksum = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+    if allow_nan:
+        for token, escaped in _INFINITIES.items():
+            wrapped = F.replace(wrapped, F.lit(token), F.lit(escaped))
+    options = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": str(allow_nan).lower(),
+        "maxStringLen": str(2**31 - 1),
+    }
+    is_large = F.octet_length(text) > _SURELY_FITTING_BYTES
+    is_valid = F.get(F.from_json(wrapped, "array<string>", options), 1) == checksum.cast("string")
+    too_large = F.raise_error(F.lit("a JSON text is too large to read: the limit is 128 MiB"))
 
     def unwrap(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == checksum
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+        value = F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+        return value.when(is_large, F.when(is_valid, too_large))
 
     # The one-element transform names the parsed value, so that it is parsed once.
     return F.transform(F.array(F.from_json(wrapped, "variant", options)), unwrap)[0]

@@ -44,6 +44,12 @@ def test_whole_hits_survive_a_round_trip(spark):
     assert [json.loads(hit) for _, hit in tuples(decoded, "pos", "hit")] == hits
 
 
+def test_a_very_long_string_is_read(spark):
+    body = json.dumps([{"description": "x" * 21_000_000}])
+    decoded = decode_search_results(frame(spark, "search_responses", [(1, "a", "", body)]))
+    assert tuples(decoded, "length(description)") == [(21_000_000,)]
+
+
 @pytest.mark.parametrize("length", [1, 2, 4, 63, 64, 65])
 def test_rename_chains_of_any_length_beside_a_loop(spark, length):
     links = [(f"N{i + 1}", f"N{i}") for i in range(length)] + [("A", "B"), ("B", "C"), ("C", "B")]
