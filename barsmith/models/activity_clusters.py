@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import whole_steps
@@ -13,9 +13,7 @@ from barsmith.sources.scratch import materialize
 
 SLICES = 8
 
-# The starting centres are worked out from at most this many profiles.
-_SEED_PROFILES = 256
-_SEED_STEPS = 20
+_MOST_STEPS = 200
 
 
 def activity_profiles(ticks: DataFrame, sessions: DataFrame, min_ticks: int = 20) -> DataFrame:
@@ -46,17 +44,19 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.008)
     if not k:
         return profiles.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
 
-    while True:
+    for _ in range(_MOST_STEPS):
         assigned = profiles.withColumn("nearest", _nearest(centres))
         groups = _group_means(assigned)
         means = np.array([group.mean for group in groups])
         if len(groups) < k:
-            centres = np.vstack([means, _farthest_profile(profiles, means)])
+            centres = np.vstack([means, _farthest(profiles, means).profile])
             continue
         found_as = [group.centre for group in groups]
         if np.linalg.norm(means - centres[found_as], axis=1).max() <= tolerance:
             break
         centres = means
+    else:
+        raise RuntimeError(f"the clusters did not settle in {_MOST_STEPS} steps")
 
     cluster = F.array_position(F.lit(found_as), F.col("nearest.centre")).cast("int") - 1
     return (
@@ -89,29 +89,22 @@ def _group_means(assigned: DataFrame) -> list:
     return sorted(groups.collect(), key=lambda group: group.least_symbol)
 
 
-def _farthest_profile(profiles: DataFrame, centres: np.ndarray) -> list[float]:
-    return profiles.orderBy(_nearest(centres)["distance"].desc(), "symbol").first().profile
+def _farthest(profiles: DataFrame, centres: np.ndarray) -> Row:
+    return profiles.orderBy(_nearest(centres)["distance"].desc(), "symbol").first()
 
 
 def _seed_centres(profiles: DataFrame, k: int) -> np.ndarray:
-    """Up to ``k`` different starting centres, from a fixed-size sample of distinct profiles."""
-    sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile")
-    points = np.array([row.profile for row in sample.take(_SEED_PROFILES)])
-    if len(points) <= k:
-        return points
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
-
-    # Greedily add the point that lowers the total squared distance most, then let the means settle.
-    between = squared_distances(points)
-    chosen: list[int] = []
-    for _ in range(k):
-        so_far = between[:, chosen].min(axis=1, initial=np.inf)
-        chosen.append(int(np.minimum(between, so_far[:, None]).sum(axis=0).argmin()))
-    centres = points[chosen]
-    for _ in range(_SEED_STEPS):
-        nearest = squared_distances(centres).argmin(axis=1)
-        for centre in np.unique(nearest):
-            centres[centre] = points[nearest == centre].mean(axis=0)
+    """Up to ``k`` different starting centres, drawn from all profiles by the k-means++ rule.
+
+    A profile's chance grows with its squared distance from the centres so far. The draw is a race
+    of exponential waiting times, which are derived from the symbols and so never change.
+    """
+    centres = np.empty((0, SLICES))
+    for number in range(k):
+        uniform = (F.pmod(F.xxhash64("symbol", F.lit(number)), 2**32) + 1) / (2**32 + 1)
+        weight = _nearest(centres)["distance"] ** 2 if number else F.lit(1.0)
+        drawn = profiles.where(weight > 0).orderBy(-F.log(uniform) / weight, "symbol").first()
+        if drawn is None:
+            break
+        centres = np.vstack([centres, drawn.profile])
     return centres
