@@ -70,11 +70,15 @@ def quarantine_bars(market: Market, out: str) -> DataFrame:
 
 
 def export_daily_files(market: Market, out: str) -> DataFrame:
-    """Publish the saved daily bars as CSV in ``<out>/daily_csv``, one folder per exchange."""
+    """Publish the saved daily bars as CSV in ``<out>/daily_csv``, one folder per exchange.
+
+    A rerun replaces the export, and moves the earlier one to ``<out>/daily_csv.superseded``.
+    """
     columns = ("symbol", "exchange", "datetime", *OHLCV)
     daily = latest_versions(at_interval(market.bars, Interval.daily)).select(*columns)
     # Every task writes to each exchange's folder, so a large exchange is not left to one task.
     ordered = daily.sortWithinPartitions("exchange", "symbol", "datetime")
     exported = publish(ordered, f"{out}/daily_csv", partitionBy="exchange", **CSV_OPTIONS)
+    Table(market.spark, f"{out}/daily_csv").set_aside_superseded()
     # Spark reads the folder of an empty exchange name back as null.
     return exported.fillna("", "exchange").select(*columns)

@@ -29,10 +29,22 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(self._path, name))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in ascending order."""
+        found = self._fs.globStatus(self._child(self._path, pattern))
+        return [status.getPath().getName() for status in found or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern, if there is any."""
-        matches = self._fs.globStatus(self._child(self._path, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        found = self._fs.globStatus(self._child(self._path, pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def move(self, name: str, target: Folder) -> None:
+        """Move a file or folder into ``target``, where it must not exist yet."""
+        self._fs.mkdirs(target._path)
+        places = self._child(self._path, name), self._child(target._path, name)
+        if target.has(name) or not self._fs.rename(*places):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(self._path, name))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -35,6 +36,8 @@ log = logging.getLogger(__name__)
 _VERSION, _ZONE, _REMOVED = "_version", "_zone", "_removed"
 # This many folders of one tier are merged into one of the next, which keeps their number low.
 _FOLDERS_PER_TIER = 16
+# A lookup names up to this many zones one by one; beyond that it reads their span in each folder.
+_LISTED_ZONES = 1024
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,9 @@ class _Segment:
     overrides: bool
     tier: int
 
+    def spans(self, zone: int) -> bool:
+        return self.rows > 0 and self.first_zone <= zone <= self.last_zone
+
 
 class Table:
     """A table as of its opening, plus the changes made through this object. One writer at a time.
@@ -96,7 +102,7 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that make up this version. Others under the path may be expired."""
+        """The folders that make up this version. See ``set_aside_superseded`` for the others."""
         return [f"{self.path}/{segment.folder}" for segment in self._segments]
 
     def read(self) -> DataFrame:
@@ -113,11 +119,15 @@ class Table:
     def near(self, rows: DataFrame) -> DataFrame:
         """The current rows in the zones that ``rows`` touch, and perhaps more.
 
-        The zones are bounded per folder, so one very late row does not pull in all since then.
+        One very late row among new ones adds its own zone, not all the zones since then.
         """
         everything = self.read()
         if self._zone is None or has_small_input(everything):
             return everything
+        zones = [zone for (zone,) in rows.select(self._zone).distinct().take(_LISTED_ZONES + 1)]
+        if len(zones) <= _LISTED_ZONES:
+            touched = [segment for segment in self._segments if any(map(segment.spans, zones))]
+            return self._visible(touched, F.col(_ZONE).isin(zones))
 
         def span_within(segment: _Segment) -> Column:
             zone = F.when(self._zone.between(segment.first_zone, segment.last_zone), self._zone)
@@ -167,6 +177,19 @@ class Table:
             changes = changes.unionByName(marks, allowMissingColumns=True)
         self._add(changes, overrides=True, progress=progress)
 
+    def set_aside_superseded(self) -> None:
+        """Move the folders of earlier and of stopped writes to ``<path>.superseded``.
+
+        The path then holds each row once, for any tool that reads it whole. Nothing is deleted:
+        the owner, or a storage rule, can expire that one place. Call it when no reader still needs
+        an earlier version. Files and folders of any other name stay where they are.
+        """
+        home, current = Folder(self.spark, self.path), {part.folder for part in self._segments}
+        for name in home.matches("v*-*"):
+            own = re.fullmatch(r"v([0-9]+)-[0-9a-f]{8}", name)
+            if own and int(own[1]) <= self.version and name not in current:
+                home.move(name, Folder(self.spark, f"{self.path}.superseded"))
+
     def _stamp(self, rows: DataFrame, removed: bool = False) -> DataFrame:
         if self._state["zoned"] and self._zone is None:
             raise ValueError(f"the table at {self.path} must be opened with its zone to be changed")

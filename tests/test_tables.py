@@ -33,6 +33,9 @@ def test_upserts_and_removals_agree_with_a_dictionary(spark, out, monkeypatch):
         expected = {key: kept for key, kept in expected.items() if key not in removed} | rows
         assert tuples(Table(spark, out).read()) == sorted(sum(expected.values(), []))
     assert len(table.folders) == 3
+    table.set_aside_superseded()
+    assert sorted(map(str, Path(out).glob("v*"))) == sorted(table.folders)
+    assert tuples(Table(spark, out).read()) == sorted(sum(expected.values(), []))
 
 
 def test_a_ledger_hands_out_each_row_once_across_merged_folders(
