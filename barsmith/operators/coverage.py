@@ -102,14 +102,19 @@ def shifted_downloads(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """Downloads that were saved in the downloading host's time zone instead of UTC.
 
     ``shift_minutes`` is the UTC offset whose removal puts most of a download's bars on the
-    calendar's grid; of equally good ones, the smallest. Offsets are tried only on the downloads
-    that have a bar off the grid.
+    calendar's grid. If several are equally good it is the smallest, and marked ``ambiguous``: do
+    not apply it unseen. A shift that leaves every bar on the grid cannot be found at all, such as
+    whole hours for hourly bars on a market that never closes. Offsets are tried only on the
+    downloads that have a bar off the grid.
     """
 
     def checked(rows: DataFrame) -> DataFrame:
         placed = with_session(rows, sessions, time="datetime", how="left")
         return placed.withColumn("on_grid", on_bar_grid())
 
+    def best_shift(preferring: str) -> Column:
+        return F.expr(f"max_by(shift, struct(on_grid, {preferring}))")
+
     rows = bars.where(F.col("interval_code").isin(_GRID_CODES)).select(
         "download_id", "pos", "exchange", "interval_code", "datetime"
     )
@@ -126,9 +131,10 @@ def shifted_downloads(bars: DataFrame, sessions: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS bar_count"), F.expr("count_if(on_grid) AS on_grid"))
         .groupBy("download_id", "bar_count")
         .agg(
-            F.expr("max_by(shift, struct(on_grid, -abs(shift), shift)) AS shift_minutes"),
+            best_shift("-abs(shift), shift").alias("shift_minutes"),
             F.expr("max(on_grid) FILTER (WHERE shift = 0) AS on_grid_as_saved"),
             F.expr("max(on_grid) AS on_grid_unshifted"),
+            (best_shift("shift") != best_shift("-shift")).alias("ambiguous"),
         )
         .where("shift_minutes <> 0")
     )

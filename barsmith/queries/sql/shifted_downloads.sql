@@ -17,7 +17,8 @@ WITH tried AS (
 )
 SELECT download_id, bar_count,
        first(shift ORDER BY on_grid DESC, abs(shift), shift DESC) AS shift_minutes,
-       max(on_grid) FILTER (shift = 0) AS on_grid_as_saved, max(on_grid) AS on_grid_unshifted
-FROM fits
+       max(on_grid) FILTER (shift = 0) AS on_grid_as_saved, max(on_grid) AS on_grid_unshifted,
+       count(*) FILTER (on_grid = best) > 1 AS ambiguous
+FROM (SELECT *, max(on_grid) OVER (PARTITION BY download_id) AS best FROM fits)
 GROUP BY download_id, bar_count
 HAVING shift_minutes <> 0
