@@ -15,6 +15,7 @@ from barsmith.operators.saved import at_interval
 from barsmith.operators.series import adjusted_closes, adjusted_series, growth
 from barsmith.operators.sessions import at_session_open
 from barsmith.plans.joins import lookup_join
+from barsmith.plans.ordered import OrderedGroups
 from barsmith.sources.scratch import materialize
 
 # The tile arithmetic is shipped with each task, so executors need not have the package installed.
@@ -41,11 +42,9 @@ def index_beta(
         )
 
     is_index = F.col("symbol") == index
-    # For the same reason the index's returns are small enough to broadcast.
-    market = F.broadcast(returns(bars.where(is_index), "x").drop("symbol"))
+    market = returns(bars.where(is_index), "x").drop("symbol")
     return (
-        returns(bars.where(~is_index), "y")
-        .join(market, "trade_date")
+        lookup_join(returns(bars.where(~is_index), "y"), market, ["trade_date"])
         .groupBy("symbol")
         .agg(
             F.expr("count(*) AS pair_count"),
@@ -73,8 +72,9 @@ def correlated_pairs(
     """Every two symbols of one exchange whose daily log returns correlate closely.
 
     Each correlation is taken over the times that just those two share, so no per-symbol signature
-    can rule a pair out. Instead an exchange's symbols are hashed into tiles of bounded size, and
-    one task compares two tiles by matrix products. Only pairs that qualify ever become rows.
+    can rule a pair out. Instead an exchange's long enough series are cut into tiles of bounded
+    size, in the order of their time spans, and one task compares two tiles by matrix products. A
+    year of returns goes only to the tiles that overlap it, and only qualifying pairs become rows.
     """
     # Returns travel in runs of one symbol and year, which keeps the shuffled rows few and bounded.
     point = F.struct(epoch_micros(F.col("datetime")).alias("time"), "value")
@@ -82,18 +82,25 @@ def correlated_pairs(
         _pairable_returns(bars, splits)
         .groupBy("symbol", "exchange", F.year("datetime"))
         .agg(F.collect_list(point).alias("points"))
-        .selectExpr("exchange", "symbol", "points.time AS times", "points.value AS values"),
+        .selectExpr("exchange", "symbol", "points.time AS times", "points.value AS values")
+        .withColumns({"first": F.array_min("times"), "last": F.array_max("times")}),
         "returns",
     )
-    needed = f"greatest(count(DISTINCT symbol) / {tile_symbols}, sum(size(times)) / {TILE_RETURNS})"
-    tile_counts = runs.groupBy("exchange").agg(F.expr(f"ceil({needed}) AS tiles"))
+    tiles = materialize(_tiles(runs, min_pairs, tile_symbols), "tiles")
+    spans = (
+        tiles.groupBy("exchange", "tile")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .groupBy("exchange")
+        .agg(F.expr("collect_list(struct(tile, first, last)) AS spans"))
+    )
+    overlapping = "filter(spans, span -> span.first <= last AND first <= span.last)"
+    tiled = runs.join(tiles.select("symbol", "tile"), "symbol")
     compare = correlation_tiles.close_pairs
     return (
-        lookup_join(runs, tile_counts, ["exchange"])
-        .withColumn("tile", F.expr("pmod(xxhash64(symbol), tiles)"))
-        .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
+        lookup_join(tiled, spans, ["exchange"])
+        .withColumn("partner", F.expr(f"explode({overlapping}.tile)"))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .drop("tiles")
+        .drop("spans", "first", "last", "partner")
         .groupBy("exchange", "low", "high")
         .applyInArrow(
             lambda tile_pair: compare(tile_pair, min_correlation, min_pairs),
@@ -102,6 +109,22 @@ def correlated_pairs(
     )
 
 
+def _tiles(runs: DataFrame, min_pairs: int, tile_symbols: int) -> DataFrame:
+    """The ``tile`` and time span of each series with enough returns to be in a pair."""
+    least = max(TILE_RETURNS // tile_symbols, 1)
+    series = (
+        runs.groupBy("exchange", "symbol")
+        .agg(*map(F.expr, ("min(first) first", "max(last) last", "sum(size(times)) returns")))
+        .where(F.col("returns") >= min_pairs)
+    )
+    return (
+        OrderedGroups.of(series, ["exchange"], ["first", "last", "symbol"])
+        .with_running(filled=(F.sum, F.greatest("returns", F.lit(least))))
+        .rows()
+        .withColumn("tile", F.expr(f"(filled - 1) DIV {least * tile_symbols}"))
+    )
+
+
 def _pairable_returns(bars: DataFrame, splits: DataFrame) -> DataFrame:
     """Daily log returns as ``value``, less those of a hot symbol that can pair with no other."""
     series = adjusted_series(bars, splits).with_nearby(growth, before=1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,14 @@ from barsmith.operators.requests import validate_requests
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
 from barsmith.plans.ranking import top_per_group
-from barsmith.plans.sizing import spread
+from barsmith.plans.sizing import has_small_input, spread
 from barsmith.sources.scratch import materialize
 
 _MATCH_RANKS = range(4)
 # Substrings up to this length are indexed. Longer texts are found by their rarest such piece.
 _GRAM_LENGTH = 8
-# About how many index rows an instrument gets; only used to size tasks.
-_INDEX_GROWTH = 500
+# About how many index rows an instrument gets for each length; only used to size tasks.
+_GROWTH_PER_LENGTH = 60
 _ALL_EXCHANGES = ""
 
 
@@ -34,6 +35,8 @@ def search_symbols(instruments: DataFrame, text: str, exchange: str | None = "")
     matches = instruments.select(
         "symbol", _rank(F.lower(F.lit(text))).alias("match_rank"), *described
     ).where("match_rank IS NOT NULL")
+    if not has_small_input(matches):
+        matches = materialize(matches, "matches")
 
     # A short text matches most of the list, so the rows are numbered per rank, not in one task.
     counts = dict(matches.groupBy("match_rank").count().collect())
@@ -48,7 +51,9 @@ def search_symbols_batch(searches: DataFrame, instruments: DataFrame, limit: int
     """The best ``limit`` matches for every row of ``searches`` (search_id, text, exchange).
 
     Searches are never compared with all instruments. Each distinct question is equi-joined to an
-    index of the instruments' substrings, and only those candidates are ranked.
+    index of the instruments' substrings, which has only the lengths that are asked for. A short
+    text is its own index key, so its matches are ranked and trimmed in the task that finds them.
+    A long one is looked up by its rarest piece, and only those candidates meet their descriptions.
     """
     question = ["needle", "scope"]
     asked = searches.where("text IS NOT NULL").select(
@@ -56,18 +61,23 @@ def search_symbols_batch(searches: DataFrame, instruments: DataFrame, limit: int
         F.lower("text").alias("needle"),
         F.coalesce("exchange", F.lit(_ALL_EXCHANGES)).alias("scope"),
     )
-    index = _substring_index(instruments)
     # Stored for its size to be known: if it is small, the index need not be shuffled.
     probes = materialize(_with_probe_gram(asked.select(*question).distinct(), instruments))
-    candidates = lookup_join(index, probes, ["gram", "scope"]).select(*question, "symbol")
-    texts = instruments.select("symbol", "ticker", "description")
-    matches = (
-        candidates.join(texts, "symbol")
-        .select(*question, "symbol", _rank(F.col("needle")).alias("match_rank"))
-        .where("match_rank IS NOT NULL")
-    )
-    best = top_per_group(matches, question, ["match_rank", "symbol"], limit, "position")
-    answers = lookup_join(asked, best, question)
+
+    def candidates(chosen: DataFrame) -> DataFrame:
+        lengths = [length for (length,) in chosen.select(F.length("gram")).distinct().collect()]
+        return lookup_join(_substring_index(instruments, lengths), chosen, ["gram", "scope"])
+
+    def best(rows: DataFrame) -> DataFrame:
+        ranked = rows.select(*question, "symbol", _rank(F.col("needle")).alias("match_rank"))
+        matches = ranked.where("match_rank IS NOT NULL")
+        return top_per_group(matches, question, ["match_rank", "symbol"], limit, "position")
+
+    # An index key that is not in the ticker came from the description, and can stand in for it.
+    short = candidates(probes.where("gram = needle")).withColumn("description", F.col("gram"))
+    descriptions = instruments.select("symbol", "description")
+    long = candidates(probes.where("gram <> needle")).join(descriptions, "symbol")
+    answers = lookup_join(asked, best(short).unionByName(best(long)), question)
     return answers.select("search_id", "position", "symbol", "match_rank")
 
 
@@ -105,34 +115,33 @@ def _rank(needle: Column) -> Column:
     return match_rank(needle, F.col("ticker"), F.col("description"))
 
 
-def _searchable_text() -> Column:
-    return F.concat_ws(" ", F.lower("ticker"), F.lower("description"))
+def _grams(lengths: Iterable[int]) -> Column:
+    """The distinct substrings of these lengths in an instrument's ticker or description."""
+    texts = F.lower("ticker"), F.lower(F.coalesce("description", F.lit("")))
+    grams = (substrings(text, n) if n else F.lit([""]) for n in lengths for text in texts)
+    return F.array_distinct(F.concat(F.array().cast("array<string>"), *grams))
 
 
-def _substring_index(instruments: DataFrame) -> DataFrame:
-    """(gram, scope, symbol) for every short substring of an instrument's whole texts."""
-    lengths = range(1, _GRAM_LENGTH + 1)
-    grams = F.concat(F.lit([""]), *(substrings(F.col("text"), length) for length in lengths))
+def _substring_index(instruments: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """(gram, scope, symbol, ticker) for an instrument's substrings of the given lengths."""
     scopes = F.array_distinct(F.array("exchange", F.lit(_ALL_EXCHANGES)))
-    texts = instruments.select("symbol", scopes.alias("scopes"), _searchable_text().alias("text"))
+    texts = instruments.select("symbol", "ticker", "description", scopes.alias("scopes"))
     return (
-        spread(texts, _INDEX_GROWTH)
-        .select("symbol", "scopes", F.explode(F.array_distinct(grams)).alias("gram"))
-        .select("gram", F.explode("scopes").alias("scope"), "symbol")
+        spread(texts, 1 + _GROWTH_PER_LENGTH * len(lengths))
+        .select("symbol", "ticker", "scopes", F.explode(_grams(lengths)).alias("gram"))
+        .select("gram", F.explode("scopes").alias("scope"), "symbol", "ticker")
     )
 
 
 def _with_probe_gram(questions: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add the ``gram`` to look up: the needle itself if it is short, else its rarest piece."""
-
-    def pieces(text: Column) -> Column:
-        return F.explode(F.array_distinct(substrings(text, _GRAM_LENGTH))).alias("gram")
-
+    pieces = F.array_distinct(substrings(F.col("needle"), _GRAM_LENGTH))
     is_short = F.length("needle") <= _GRAM_LENGTH
-    frequency = instruments.select(pieces(_searchable_text())).groupBy("gram").count()
+    listed = instruments.select(F.explode(_grams([_GRAM_LENGTH])).alias("gram"))
+    frequency = listed.groupBy("gram").count()
     rarest = (
         questions.where(~is_short)
-        .select("*", pieces(F.col("needle")))
+        .withColumn("gram", F.explode(pieces))
         .join(frequency, "gram", "left")
         .groupBy(*questions.columns)
         .agg(F.min(F.struct(F.zeroifnull("count"), "gram"))["gram"].alias("gram"))
