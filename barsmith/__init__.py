@@ -2,6 +2,7 @@
 
 from barsmith.intervals import Interval
 from barsmith.operators.history import daily_history, history, history_batch, market_history
+from barsmith.operators.quotes import full_quote
 from barsmith.operators.search import search_symbols
 from barsmith.settings import session_builder
 from barsmith.sources.market import Market
@@ -12,10 +13,11 @@ __all__ = [
     "Market",
     "Table",
     "daily_history",
+    "full_quote",
     "history",
     "history_batch",
     "market_history",
     "search_symbols",
     "session_builder",
 ]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

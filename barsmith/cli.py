@@ -16,6 +16,7 @@ from barsmith.intervals import CODES
 from barsmith.jobs import bar_store, downloads, models, searches, ticks
 from barsmith.jobs import history as history_jobs
 from barsmith.operators.history import history
+from barsmith.operators.quotes import full_quote
 from barsmith.operators.search import search_symbols
 from barsmith.queries import all_queries
 from barsmith.settings import session_builder
@@ -73,6 +74,9 @@ _OPTIONS = {
     "n_bars": {"type": bar_count, "help": "how many of the latest bars"},
     "fut_contract": {"type": int, "help": "1 for the front contract, 2 for the next"},
     "extended_session": {"action": "store_true", "help": "include extended hours"},
+    "exchange_time": {"action": "store_true", "help": "add the time on the exchange's clock"},
+    "as_of": {"type": as_utc, "help": "the UTC time of the quote, by default now"},
+    "symbols": {"nargs": "+", "metavar": "SYMBOL", "help": "by default all instruments"},
     "missing": {"choices": ("compat", "null"), "help": "make unreadable values zero or null"},
     "until": {"type": as_utc, "help": "read the trades that arrived before this UTC time"},
     "cutoff": {"type": as_utc, "help": "fit on the bars before this UTC time"},
@@ -115,6 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("history", history, _history, prints=True).add_argument("symbol")
     add("search", search_symbols, _search, prints=True).add_argument("text")
+    add("quote", full_quote, _quote, prints=True)
     query = add("query", _query, _query, prints=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     for job in JOBS:
@@ -131,6 +136,10 @@ def _history(market: Market, out: str | None, **request: object) -> int:
     return _deliver(history(market, **request), out)
 
 
+def _quote(market: Market, out: str | None, **question: object) -> int:
+    return _deliver(full_quote(market, **question), out)
+
+
 def _search(market: Market, out: str | None, **question: str) -> int:
     return _deliver(search_symbols(market.instruments, **question), out)
 

@@ -67,6 +67,11 @@ def epoch_day(name: str) -> Column:
     return F.expr(f"unix_date(cast({name} AS date))")
 
 
+def epoch_hour(name: str) -> Column:
+    """The hour number of the named timestamp column."""
+    return whole_steps(F.col(name) - F.expr(_EPOCH), minutes(60))
+
+
 def epoch_to_timestamp(epoch_seconds: Column, tz: str = "UTC") -> Column:
     """Wall-clock time in ``tz`` for float epoch seconds, to the nearest microsecond.
 

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import as_utc, epoch_day, moment
-from barsmith.operators.bars import absorb_stored, trade_aggregates
+from barsmith.operators.bars import trade_aggregates
 from barsmith.operators.estimates import daily_symbol_sketches
 from barsmith.operators.quality import classify_ticks
-from barsmith.operators.ticks import session_prices, session_trades
+from barsmith.operators.ticks import aggregate_trades, prices_on_days, session_prices
 from barsmith.sources.market import Market
+from barsmith.sources.scratch import materialize
 from barsmith.sources.tables import Table, publish
 
+_DAY = ["symbol", "trade_date"]
+
 
 def load_ticks(market: Market, out: str) -> DataFrame:
     """Store good trades and quarantine the rest in ``<out>/ticks``, accounting for every row.
@@ -37,30 +40,43 @@ def refresh_daily_bars(
 ) -> DataFrame:
     """Bring ``<out>/bars`` up to date with the trades that arrived before ``until``, or with all.
 
-    The table remembers how far in ``recv_ts`` the feed was read, in the same commit as the bars.
-    Only later arrivals are read, and only the days they touch are rewritten. A replayed tick keeps
-    its first arrival time, so it falls in a stretch that was already counted. While files are
-    still landing, pass an ``until`` up to which the feed is complete.
+    The job remembers which files it has read, and how far in ``recv_ts``. The other files and the
+    later arrivals say which days are touched, and those days are built again from all their
+    trades. So a file may land however late, and no tick counts twice. A feed that is given as a
+    DataFrame has no files to go by and is read whole. Only bars that change are written.
     """
-    table = Table(market.spark, f"{out}/bars", ["symbol", "trade_date"], epoch_day("trade_date"))
+    table = Table(market.spark, f"{out}/bars", _DAY, epoch_day("trade_date"))
+    read_files = Table(market.spark, f"{out}/read_files")
+    # Listed before the feed is opened, so that no file is noted without having been read.
+    listing = market.files("ticks")
+    files = None if listing is None else materialize(listing, "files")
+    feed = arrived = market.read("ticks")
+
     start = as_utc(table.progress.get("read_until", dt.datetime.min))
-    arrived = market.ticks.where(F.col("recv_ts") >= moment(start))
+    is_increment = files is not None and read_files.version > 0
+    if is_increment:
+        landed = [file.path for file in files.subtract(read_files.read()).collect()]
+        late = market.read("ticks", landed).where(F.col("recv_ts") < moment(start))
+        arrived = feed.where(F.col("recv_ts") >= moment(start)).unionByName(late)
     end = max(start, _end_of_feed(arrived) if until is None else as_utc(until))
-    arrived = arrived.where(F.col("recv_ts") < moment(end))
-
-    parts = (
-        session_trades(arrived, market.sessions)
-        .groupBy("trade_date", "symbol")
-        .agg(
-            *trade_aggregates(),
-            F.min("recv_ts").alias("first_recv_ts"),
-            F.max("recv_ts").alias("last_recv_ts"),
-        )
+    in_time = F.col("recv_ts") < moment(end)
+
+    prices = touched = session_prices(arrived.where(in_time), market.sessions)
+    if is_increment:
+        touched = materialize(prices.select(*_DAY).distinct(), "touched")
+        prices = prices_on_days(feed.where(in_time), market.sessions, touched)
+    arrivals = F.min("recv_ts").alias("first_recv_ts"), F.max("recv_ts").alias("last_recv_ts")
+    bars = aggregate_trades(prices.drop("exchange"), _DAY, [*trade_aggregates(), *arrivals])
+    changed = ~F.struct(*bars.columns).eqNullSafe(F.col("stored"))
+    table.upsert(
+        table.match(bars, zones_from=touched).where(changed).drop("stored"),
+        progress={"read_until": end.isoformat()},
     )
-    matched = table.match(parts, zones_from=session_prices(arrived, market.sessions))
-    first_arrival = F.least("first_recv_ts", "stored.first_recv_ts")
-    bars = absorb_stored(matched).withColumn("first_recv_ts", first_arrival).drop("stored")
-    table.upsert(bars, progress={"read_until": end.isoformat()})
+    if files is not None:
+        read_files.replace(files)
+    elif read_files.version:
+        # The mark has moved without the files being read, so none counts as read any more.
+        read_files.replace(read_files.read().limit(0))
     return table.read().withColumnRenamed("part_count", "tick_count")
 
 

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from barsmith.functions.numbers import is_finite, percent_change
 from barsmith.operators.sessions import session_phase, with_session
 from barsmith.operators.splits import split_factor, with_split_history
-from barsmith.operators.ticks import daily_closes, distinct_ticks, is_usable
+from barsmith.operators.ticks import aggregate_trades, daily_closes, is_usable
 from barsmith.plans.ranking import top_per_group
 
 
 def session_phase_summary(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
     """Trades, volume and size-weighted price before, during and after each day's regular hours."""
     weight = F.when(is_finite("size") & (F.col("size") > 0), F.col("size"))
-    return (
-        with_session(distinct_ticks(ticks.where(is_usable())), sessions, extended=True)
-        .groupBy("symbol", "trade_date", session_phase(F.col("ts")).alias("phase"))
-        .agg(
+    placed = with_session(ticks.where(is_usable()), sessions, extended=True)
+    return aggregate_trades(
+        placed.withColumn("phase", session_phase(F.col("ts"))).drop("exchange"),
+        ["symbol", "trade_date", "phase"],
+        [
             F.count("*").alias("tick_count"),
             F.expr("sum(coalesce(size, 0)) AS volume"),
             (F.sum(F.col("price") * weight) / F.sum(weight)).alias("vwap"),
-        )
+        ],
     )
 
 

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import bucket_start, interval_minutes, period_start
 from barsmith.intervals import Interval
 from barsmith.operators.splits import PRICES, adjust_splits
+from barsmith.operators.ticks import TRADE_COLUMNS, aggregate_trades
+from barsmith.plans.joins import lookup_join
 from barsmith.plans.ranking import top_per_group
+from barsmith.plans.sizing import has_small_input
 
 OHLCV = (*PRICES, "volume")
 BAR_COLUMNS = ("symbol", "datetime", *OHLCV)
@@ -102,13 +105,37 @@ def regroup(
 
 
 def session_bars(
-    trades: DataFrame, interval: Interval, by: Sequence[str] = ("symbol",)
+    trades: DataFrame, interval: Interval, by: Sequence[str] = ("symbol",), has_copies: bool = True
 ) -> DataFrame:
     """Bars of one intraday or the daily interval. Empty buckets give no bar."""
     if not interval.nests_in(Interval.daily):
         raise ValueError(f"{interval.value} bars span sessions; roll them up from daily bars")
-    start = bar_start(interval).alias("datetime")
-    return trades.groupBy(start, *by, "trade_date", "anchor").agg(*trade_aggregates())
+    keys = [*by, "trade_date", "anchor"]
+    placed = trades.select(bar_start(interval).alias("datetime"), *keys, *TRADE_COLUMNS)
+    return aggregate_trades(placed, ["datetime", *keys], trade_aggregates(), has_copies)
+
+
+def within_reach(trades: DataFrame, interval: Interval, n_bars: int) -> DataFrame:
+    """The session trades from the first day that a symbol's latest ``n_bars`` bars can need.
+
+    That day is found without shuffling a trade: a day has at least as many bars as there are bits
+    in a 64-bit mask of its buckets. A small input is cheaper to aggregate whole.
+    """
+    check_bar_count(n_bars)
+    if has_small_input(trades):
+        return trades
+    bucket = f"(ts - anchor) DIV interval '{interval.minutes}' minute" if interval.minutes else "0"
+    period = period_start(F.col("trade_date"), F.lit(interval.value)).alias("since")
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("since"))
+    reach = (
+        trades.groupBy("symbol", period)
+        .agg(F.expr(f"bit_count(bit_or(shiftleft(1L, int({bucket} % 64)))) AS bars"))
+        .withColumn("newer_bars", F.sum("bars").over(newest_first) - F.col("bars"))
+        .where(F.col("newer_bars") < n_bars)
+        .groupBy("symbol")
+        .agg(F.min("since").alias("since"))
+    )
+    return lookup_join(trades, reach, ["symbol"]).where("trade_date >= since").drop("since")
 
 
 def rollup_bars(

@@ -8,17 +8,20 @@ sessions. A unit comes from the first of these that has it:
 ``trades``   the unit's trades;
 ``partial``  saved bars that cover only part of it, or were downloaded before it ended.
 
-Weeks and months are rolled up from their sessions, and called ``mixed`` if those differ in source,
-unless the store has the finished bar itself. The store holds regular hours only, so extended hours
-always come from trades. All prices are in current share units.
+Weeks and months are rolled up from their sessions, unless the store has the finished bar itself.
+They are ``partial`` if a session is, or if the store lacks some and no trades stand in; otherwise
+they are ``mixed`` if their sessions differ in source. The store holds regular hours only, so
+extended hours always come from trades. All prices are in current share units.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import interval_minutes, micros_between, minutes, period_start
+from barsmith.functions.numbers import is_finite
+from barsmith.functions.symbols import exchange_of
+from barsmith.functions.times import interval_minutes, micros_between, minutes, moment, period_start
 from barsmith.intervals import CALENDAR, Interval
 from barsmith.operators.bars import COMBINABLE, regroup
 from barsmith.operators.futures import is_held
@@ -28,7 +31,7 @@ from barsmith.operators.requests import SERIES_KEY, servable_requests, serve_lat
 from barsmith.operators.saved import as_parts, latest_versions
 from barsmith.operators.sessions import on_bar_grid, with_session
 from barsmith.operators.splits import adjust_splits
-from barsmith.operators.ticks import of_symbols, session_prices
+from barsmith.operators.ticks import of_symbols
 from barsmith.plans.joins import broadcast_if_small, lookup_join
 from barsmith.plans.ranking import top_per_group
 from barsmith.sources.market import Market
@@ -38,6 +41,9 @@ SOURCES = ("saved", "rollup", "trades", "mixed", "partial")
 
 _DAILY, _WEEKLY, _MONTHLY = (interval.value for interval in CALENDAR)
 _LONG_CODES = [_WEEKLY, _MONTHLY]
+_PERIOD = ["exchange", "interval_code", "trade_date"]
+# Up to this many symbols are named in the scan of the trades, so that it can skip files.
+_LISTED_SYMBOLS = 100
 _UNIT_COLUMNS = (*SERIES_KEY, "period", "trade_date", "anchor", "datetime", *COMBINABLE, "source")
 
 
@@ -51,12 +57,13 @@ def history_best_source(market: Market, requests: DataFrame) -> DataFrame:
 
     saved = _sound_saved_bars(market, wanted.where("NOT extended_session"))
     stored = materialize(_stored_units(saved.where(~code.isin(_LONG_CODES)), units), "units")
-    feeds = materialize(series_feeds(units, market.contracts), "feeds")
-    traded = series_bars(market, _ticks_still_needed(market, feeds, stored), feeds)
+    feeds = series_feeds(units, market.contracts)
+    lacking = materialize(_lacking_feeds(feeds, stored, market.sessions), "feeds")
+    traded = series_bars(market, _ticks_still_needed(market.ticks, lacking), lacking)
     best_units = _first_choice(stored, traded.withColumn("source", F.lit("trades")))
 
     long_bars = _finished_periods(saved.where(code.isin(_LONG_CODES)), market.sessions)
-    bars = _first_choice(long_bars, _bars_from_units(best_units, wanted))
+    bars = _first_choice(long_bars, _bars_from_units(best_units, wanted, market.sessions))
     return serve_latest(wanted, bars, SERIES_KEY, also=["source"])
 
 
@@ -65,7 +72,7 @@ def _unit(code: Column) -> Column:
     return F.when(code.isin(_LONG_CODES), _DAILY).otherwise(code)
 
 
-def _bars_from_units(units: DataFrame, wanted: DataFrame) -> DataFrame:
+def _bars_from_units(units: DataFrame, wanted: DataFrame, sessions: DataFrame) -> DataFrame:
     """The bars of the wanted series, each with the source that its units have in common."""
     code = F.col("interval_code")
     series = wanted.select(*SERIES_KEY).distinct()
@@ -74,8 +81,20 @@ def _bars_from_units(units: DataFrame, wanted: DataFrame) -> DataFrame:
     parts = units.join(broadcast_if_small(targets), list(SERIES_KEY)).withColumns(
         {"source": source, "interval_code": F.col("target")}
     )
-    common_source = F.expr("if(min(source) = max(source), min(source), 'mixed') AS source")
-    return regroup(parts, ["symbol", "extended_session"], also=[common_source])
+    tallies = [F.count_if(F.col("source") == name).alias(f"{name}_units") for name in SOURCES]
+    bars = regroup(parts, ["symbol", "extended_session"], also=[F.expr("count(*) units"), *tallies])
+    source = """
+        CASE WHEN partial_units > 0 OR (trades_units = 0 AND units < session_count) THEN 'partial'
+             WHEN saved_units = units THEN 'saved'
+             WHEN rollup_units = units THEN 'rollup'
+             WHEN trades_units = units THEN 'trades'
+             ELSE 'mixed' END
+    """
+    return (
+        bars.withColumn("exchange", exchange_of(F.col("symbol")))
+        .join(broadcast_if_small(_periods(sessions)), _PERIOD, "left")
+        .withColumn("source", F.expr(source))
+    )
 
 
 def _first_choice(some: DataFrame, others: DataFrame) -> DataFrame:
@@ -92,7 +111,8 @@ def _end(start: Column, code: Column) -> Column:
 
 def _sound_saved_bars(market: Market, wanted: DataFrame) -> DataFrame:
     """The newest saved bars of the wanted symbols that are plausible and on their grid."""
-    latest = as_parts(latest_versions(of_symbols(market.bars, wanted)))
+    newest = latest_versions(of_symbols(market.bars, wanted))
+    latest = as_parts(newest.where(is_finite("volume") & (F.col("volume") >= 0)))
     # A value that could not be read during a download was saved as zero.
     sound = latest.where(~outside_range() & F.expr("0 NOT IN (open, high, low, close)"))
     placed = (
@@ -134,38 +154,73 @@ def _stored_units(saved: DataFrame, units: DataFrame) -> DataFrame:
     return best.withColumn("source", source.otherwise("rollup"))
 
 
-def _ticks_still_needed(market: Market, feeds: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ticks of wanted symbols, except in sessions that the store covers for all their uses."""
-    covered = (
+def _lacking_feeds(feeds: DataFrame, stored: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The feeds with a session that matters and that the store does not cover.
+
+    No session matters that is older than the ``depth`` newest stored units. ``needed_from`` and
+    ``needed_until`` span the lacking ones. Both lists of dates here are bounded by the calendar.
+    """
+    is_whole = F.sum("covered") == micros_between(F.col("anchor"), F.col("reg_close"))
+    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("trade_date"))
+    stored_days = (
         stored.groupBy(*SERIES_KEY, "trade_date", "anchor", "reg_close")
-        .agg(F.sum("covered").alias("covered"))
-        .where(F.col("covered") == micros_between(F.col("anchor"), F.col("reg_close")))
-        .withColumnRenamed("symbol", "series")
-        .join(feeds, ["series", "interval_code", "extended_session"])
-        .where(is_held())
-        .groupBy("symbol", "trade_date")
-        .count()
-        .join(feeds.groupBy("symbol").count(), ["symbol", "count"], "left_semi")
-        .drop("count")
+        .agg(F.count("*").alias("units"), is_whole.alias("whole"))
+        .withColumn("units", F.sum("units").over(newest_first))
+        .groupBy(F.col("symbol").alias("series"), *SERIES_KEY[1:])
+        .agg(F.expr("collect_list(struct(trade_date, units, whole)) AS days"))
+    )
+    calendars = sessions.groupBy("exchange").agg(F.collect_list("trade_date").alias("dates"))
+    covered = "coalesce(filter(days, day -> day.whole).trade_date, array())"
+    lacking = F.filter(
+        F.expr(f"array_except(dates, {covered})"),
+        lambda date: is_held(date) & (F.col("oldest").isNull() | (date >= F.col("oldest"))),
+    )
+    opens = sessions.selectExpr("exchange", "trade_date AS first", "ext_open AS needed_from")
+    closes = sessions.selectExpr("exchange", "trade_date AS last", "ext_close AS needed_until")
+    return (
+        feeds.join(stored_days, ["series", *SERIES_KEY[1:]], "left")
+        .withColumn("exchange", exchange_of(F.col("symbol")))
+        .withColumn("oldest", F.expr("array_max(filter(days, d -> d.units >= depth).trade_date)"))
+        .join(broadcast_if_small(calendars), "exchange")
+        .withColumn("lacking", F.explode(F.array(lacking)))
+        .withColumns({"first": F.array_min("lacking"), "last": F.array_max("lacking")})
+        .join(broadcast_if_small(opens), ["exchange", "first"])
+        .join(broadcast_if_small(closes), ["exchange", "last"])
+        .select(*feeds.columns, "needed_from", "needed_until")
+    )
+
+
+def _ticks_still_needed(ticks: DataFrame, lacking: DataFrame) -> DataFrame:
+    """The ticks of the lacking feeds' symbols and times. If nothing lacks, nothing is read."""
+    span = F.min("needed_from").alias("needed_from"), F.max("needed_until").alias("needed_until")
+    spans = lacking.groupBy("symbol").agg(*span)
+    symbols = [row.symbol for row in spans.select("symbol").take(_LISTED_SYMBOLS + 1)]
+    if not symbols:
+        return ticks.where(F.lit(False))
+    if len(symbols) <= _LISTED_SYMBOLS:
+        ticks = ticks.where(F.col("symbol").isin(symbols))
+    first, last = lacking.agg(*(bound.cast("string") for bound in span)).first()
+    near = ticks.where(F.col("ts").between(moment(first), moment(last)))
+    needed = lookup_join(near, spans, ["symbol"]).where("needed_from <= ts AND ts < needed_until")
+    return needed.select(*ticks.columns)
+
+
+def _periods(sessions: DataFrame) -> DataFrame:
+    """Every week and month of each exchange, with its ``session_count`` and ``period_end``."""
+    return (
+        sessions.withColumn("interval_code", F.explode(F.lit(_LONG_CODES)))
+        .withColumn("trade_date", period_start(F.col("trade_date"), F.col("interval_code")))
+        .groupBy(*_PERIOD)
+        .agg(F.count("*").alias("session_count"), F.max("reg_close").alias("period_end"))
     )
-    prices = session_prices(market.ticks, market.sessions, extended=True)
-    needed = lookup_join(prices, materialize(covered), ["symbol", "trade_date"], "left_anti")
-    return needed.drop("trade_date", "anchor")
 
 
 def _finished_periods(saved: DataFrame, sessions: DataFrame) -> DataFrame:
     """Saved weekly and monthly bars that were downloaded after their period's last close."""
     first_date = period_start(F.col("trade_date"), F.col("interval_code"))
-    period = ["exchange", "interval_code", "trade_date"]
-    ends = (
-        sessions.withColumn("interval_code", F.explode(F.lit(_LONG_CODES)))
-        .withColumn("trade_date", first_date)
-        .groupBy(*period)
-        .agg(F.max("reg_close").alias("period_end"))
-    )
     finished = (
         saved.withColumn("trade_date", first_date)
-        .join(broadcast_if_small(ends), period)
+        .join(broadcast_if_small(_periods(sessions)), _PERIOD)
         .where("downloaded_at >= period_end")
         .withColumns(
             {"period": F.col("trade_date").cast("timestamp_ntz"), "source": F.lit("saved")}

@@ -7,16 +7,18 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.symbols import qualify_symbol
+from barsmith.functions.symbols import exchange_of, qualify_symbol
 from barsmith.functions.times import moment, period_start
 from barsmith.intervals import Interval
 from barsmith.operators.bars import (
     BAR_COLUMNS,
+    OHLCV,
     bar_start,
     check_bar_count,
     last_n_bars,
     rollup_bars,
     session_bars,
+    within_reach,
 )
 from barsmith.operators.futures import is_held
 from barsmith.operators.requested_series import series_bars, series_feeds
@@ -29,8 +31,9 @@ from barsmith.operators.requests import (
     serve_latest,
     wanted_series,
 )
+from barsmith.operators.sessions import to_exchange_time
 from barsmith.operators.splits import adjust_splits
-from barsmith.operators.ticks import distinct_ticks, of_symbols, session_prices, session_trades
+from barsmith.operators.ticks import of_symbols, session_prices
 from barsmith.plans.joins import lookup_join
 from barsmith.sources.market import Market
 
@@ -48,6 +51,7 @@ def history(
     n_bars: int = DEFAULT_BARS,
     fut_contract: int | None = None,
     extended_session: bool = False,
+    exchange_time: bool = False,
 ) -> DataFrame:
     """The latest ``n_bars`` split-adjusted bars of one symbol, oldest first.
 
@@ -55,6 +59,9 @@ def history(
     ``fut_contract``: 1 for the front contract, 2 for the next. A bad interval, count or contract
     raises ValueError. A symbol without trades gives no rows and a logged warning.
 
+    ``datetime`` is in UTC. ``exchange_time`` adds the ``exchange`` and the ``local_datetime`` on
+    its clock, which is null if its zone is unknown.
+
     A first pass, which shuffles no trades, finds where the wanted bars begin. Only trades from
     then on are read again, de-duplicated and aggregated.
     """
@@ -72,8 +79,8 @@ def history(
     if start is None:
         log.warning("no data for symbol %r on exchange %r", symbol, exchange)
     wanted = prices.where(F.lit(False) if start is None else F.col("ts") >= start)
-    bars = _adjusted_bars(distinct_ticks(wanted), market.splits, interval, name)
-    return bars.select(*BAR_COLUMNS).orderBy("datetime").limit(n_bars)
+    bars = _adjusted_bars(wanted, market.splits, interval, name)
+    return _presented(bars, market, exchange_time).orderBy("datetime").limit(n_bars)
 
 
 def daily_history(
@@ -89,12 +96,15 @@ def market_history(
     n_bars: int = DEFAULT_BARS,
     extended_session: bool = False,
     symbols: DataFrame | None = None,
+    exchange_time: bool = False,
 ) -> DataFrame:
     """The latest split-adjusted bars of every traded symbol, or of those in ``symbols``."""
     ticks = market.ticks if symbols is None else of_symbols(market.ticks, symbols)
-    trades = session_trades(ticks, market.sessions, extended_session)
-    bars = _adjusted_bars(trades, market.splits, Interval(interval), F.col("symbol"))
-    return last_n_bars(bars, n_bars).select(*BAR_COLUMNS)
+    interval = Interval(interval)
+    prices = session_prices(ticks, market.sessions, extended_session)
+    wanted = within_reach(prices, interval, n_bars)
+    bars = _adjusted_bars(wanted, market.splits, interval, F.col("symbol"))
+    return _presented(last_n_bars(bars, n_bars), market, exchange_time)
 
 
 def history_batch(market: Market, requests: DataFrame) -> DataFrame:
@@ -104,6 +114,14 @@ def history_batch(market: Market, requests: DataFrame) -> DataFrame:
     return serve_latest(wanted, series_bars(market, market.ticks, feeds), SERIES_KEY)
 
 
+def _presented(bars: DataFrame, market: Market, exchange_time: bool) -> DataFrame:
+    if not exchange_time:
+        return bars.select(*BAR_COLUMNS)
+    placed = bars.withColumn("exchange", exchange_of(F.col("symbol")))
+    local = to_exchange_time(placed, market.exchanges)
+    return local.select("symbol", "exchange", "datetime", "local_datetime", *OHLCV)
+
+
 def _adjusted_bars(
     trades: DataFrame, splits: DataFrame, interval: Interval, series: Column
 ) -> DataFrame:

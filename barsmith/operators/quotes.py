@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,18 @@ from barsmith.functions.variants import json_type, member, number_at, parse_stri
 from barsmith.operators.requests import validate_requests
 from barsmith.operators.responses import split_frames
 from barsmith.operators.sessions import in_regular_hours, session_phase, with_session
-from barsmith.operators.ticks import distinct_ticks, is_usable, session_prices, trade
+from barsmith.operators.ticks import (
+    aggregate_trades,
+    distinct_ticks,
+    is_usable,
+    prices_on_days,
+    session_prices,
+    trade,
+)
 from barsmith.plans.joins import broadcast_if_small, lookup_join
 from barsmith.plans.ordered import OrderedGroups
+from barsmith.sources.market import Market
+from barsmith.sources.scratch import materialize
 
 # The quote fields that describe the instrument rather than its trading.
 DESCRIPTIVE_FIELDS = (
@@ -35,6 +45,7 @@ DESCRIPTIVE_FIELDS = (
     "update_mode",
     "currency_code",
 )
+_CHANGE_FIELDS = ("ch", "chp", "rtc", "rchp", "current_session")
 # The method of a quote update, and the members read from it by JSON type.
 QUOTE_METHOD = "quote_data"
 NUMBER_FIELDS = ("lp", "lp_time", "volume", "ch", "chp", "rtc", "rchp")
@@ -81,34 +92,66 @@ def quote_change(ticks: DataFrame, sessions: DataFrame, as_of: dt.datetime | str
 
     ``ch`` and ``chp`` compare ``lp`` with the previous close; ``rchp`` compares ``rtc`` with it.
     """
-    now = moment(as_of)
-    trades = with_session(ticks.where(is_usable() & (F.col("ts") <= now)), sessions, extended=True)
+    latest = _latest_prices(ticks.where(F.col("ts") <= moment(as_of)), sessions)
+    return _with_phase(latest, sessions, as_of).select("symbol", "lp", *_CHANGE_FIELDS)
+
+
+def full_quote(
+    market: Market,
+    as_of: dt.datetime | str | None = None,
+    symbols: Iterable[str] | str | None = None,
+) -> DataFrame:
+    """All 23 quote fields of every instrument, or of those in ``symbols``, at ``as_of`` or now.
+
+    One pass over the trades, which shuffles none of them, finds the prices. A second one sums the
+    sizes of just each symbol's last session.
+    """
+    as_of = dt.datetime.now(dt.UTC) if as_of is None else as_of
+    known, instruments = market.ticks.where(F.col("ts") <= moment(as_of)), market.instruments
+    if symbols is not None:
+        is_wanted = F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols))
+        known, instruments = known.where(is_wanted), instruments.where(is_wanted)
+    latest = materialize(_latest_prices(known, market.sessions).drop("exchange"), "quotes")
+    last_trades = prices_on_days(known, market.sessions, latest.select("symbol", "trade_date"))
+    volumes = aggregate_trades(last_trades, ["symbol"], [F.expr("sum(coalesce(size, 0)) volume")])
+    quotes = instruments.join(latest, "symbol", "left").join(volumes, "symbol", "left")
+    return _with_phase(quotes, market.sessions, as_of).select(
+        "symbol", "lp", "lp_time", "volume", *_CHANGE_FIELDS, *DESCRIPTIVE_FIELDS
+    )
+
+
+def _latest_prices(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per symbol, its last regular-hours trade, and the changes before and after it."""
+    trades = with_session(ticks.where(is_usable()), sessions, extended=True)
     days = trades.groupBy("trade_date", "symbol", "exchange").agg(
         F.max(F.when(in_regular_hours(F.col("ts")), trade())).alias("regular"),
         F.max(trade()).alias("extended"),
     )
+    lp, previous = F.col("lp"), F.col("previous")
+    changes = {"ch": lp - previous, "chp": percent_change(lp, previous)}
     # From here on a symbol has at most one row per trading day.
-    latest = (
+    return (
         days.withColumn("last", F.max("regular").over(Window.partitionBy("symbol")))
         .where("last IS NOT NULL")
         .groupBy("symbol", "exchange")
         .agg(
             F.expr("max(last).price AS lp"),
+            F.expr("max(last).ts AS lp_time"),
+            F.expr("max(if(regular = last, trade_date, NULL)) AS trade_date"),
             F.expr("max(if(regular < last, regular, NULL)).price AS previous"),
             F.expr("max(if(extended > last, extended, NULL)).price AS rtc"),
         )
+        .withColumns({**changes, "rchp": percent_change(F.col("rtc"), lp)})
     )
+
+
+def _with_phase(rows: DataFrame, sessions: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Add ``current_session``, the phase of each row's exchange at ``as_of``."""
+    now = moment(as_of)
     open_now = sessions.where((F.col("ext_open") <= now) & (now < F.col("ext_close")))
-    phases = open_now.select("exchange", session_phase(now).alias("phase"))
-    return latest.join(broadcast_if_small(phases), "exchange", "left").select(
-        "symbol",
-        "lp",
-        F.expr("lp - previous AS ch"),
-        percent_change(F.col("lp"), F.col("previous")).alias("chp"),
-        "rtc",
-        percent_change(F.col("rtc"), F.col("lp")).alias("rchp"),
-        F.expr("coalesce(phase, 'closed') AS current_session"),
-    )
+    phases = open_now.select("exchange", session_phase(now).alias("current_session"))
+    joined = rows.join(broadcast_if_small(phases), "exchange", "left")
+    return joined.fillna("closed", "current_session")
 
 
 def quote_at_request(requests: DataFrame, ticks: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from barsmith.operators.bars import OHLCV, trade_aggregates
 from barsmith.operators.requests import ANSWER_COLUMNS, TYPICAL_BARS, named_requests
 from barsmith.operators.splits import apply_factor, split_factor, with_split_history
 from barsmith.operators.ticks import (
+    aggregate_trades,
     distinct_ticks,
     of_symbols,
     session_prices,
-    session_trades,
     trade,
 )
 from barsmith.plans.joins import lookup_join
@@ -25,6 +25,7 @@ from barsmith.sources.scratch import materialize
 # A trade is known once it has both happened and arrived.
 _KNOWN_AT = "greatest(ts, recv_ts)"
 _DAY = ["symbol", "trade_date"]
+_PAGE_DAYS = 32
 
 
 def history_as_of(market: Market, requests: DataFrame) -> DataFrame:
@@ -49,13 +50,14 @@ def history_as_of(market: Market, requests: DataFrame) -> DataFrame:
 
 def _daily_lists(market: Market, wanted: DataFrame) -> DataFrame:
     """Per symbol, its splits and its daily bars, newest first: at most one per trading day."""
-    trades = session_trades(of_symbols(market.ticks, wanted), market.sessions)
-    days = trades.groupBy("trade_date", "symbol").agg(
+    prices = session_prices(of_symbols(market.ticks, wanted), market.sessions)
+    aggregates = (
         F.expr("min(anchor) AS datetime"),
         F.expr(f"min({_KNOWN_AT}) AS first_known"),
         F.expr(f"max({_KNOWN_AT}) AS last_known"),
         *trade_aggregates(),
     )
+    days = aggregate_trades(prices.drop("exchange"), ["trade_date", "symbol"], aggregates)
     day = F.struct("trade_date", "datetime", "first_known", "last_known", *OHLCV)
     lists = days.groupBy("symbol").agg(F.sort_array(F.collect_list(day), asc=False).alias("days"))
     return materialize(with_split_history(lists, market.splits), "days")
@@ -64,8 +66,16 @@ def _daily_lists(market: Market, wanted: DataFrame) -> DataFrame:
 def _visible_days(wanted: DataFrame, lists: DataFrame) -> DataFrame:
     """Each request's latest days with a known trade, and the factor of the splits known then."""
     factor = split_factor(F.col("trade_date"), F.col("requested_at").cast("date"))
+    stretch = ["symbol", "stretch_start", "stretch_days"]
+    placed = _with_stretch(wanted, lists)
+    stretches = (
+        placed.select(*stretch)
+        .distinct()
+        .join(lists, "symbol")
+        .withColumn("days", F.expr("slice(days, stretch_start + 1, stretch_days)"))
+    )
     return (
-        lookup_join(wanted, lists, ["symbol"], fan_out=TYPICAL_BARS)
+        lookup_join(placed, stretches, stretch, fan_out=TYPICAL_BARS)
         .selectExpr(
             "request_id",
             "symbol",
@@ -77,6 +87,35 @@ def _visible_days(wanted: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def _with_stretch(wanted: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the stretch of its symbol's list that holds a request's days, judged by whole pages.
+
+    It runs from the first page with a known day until enough pages are wholly known. Its length
+    is rounded to a power of two and its start to half of that, so requests share few stretches.
+    """
+    known = f"slice(days, page * {_PAGE_DAYS} + 1, {_PAGE_DAYS}).first_known"
+    pages = f"sequence(0, int((size(days) - 1) DIV {_PAGE_DAYS}))"
+    summaries = lists.selectExpr(
+        "symbol",
+        f"transform({pages}, page -> array_min({known})) AS begun",
+        f"transform({pages}, page -> struct(page, array_max({known}) AS at)) AS whole",
+    )
+    first = "array_position(transform(begun, at -> at <= requested_at), true)"
+    enough = f"get(filter(whole, p -> p.at <= requested_at), int((n_bars - 1) DIV {_PAGE_DAYS}))"
+    last = f"coalesce({enough}.page + 1, size(whole))"
+    return (
+        lookup_join(wanted, summaries, ["symbol"])
+        .withColumn("first", F.expr(first))
+        .where("first > 0")
+        .withColumn("pages", F.expr(f"shiftleft(1, int(ceil(log2({last} - first + 1))))"))
+        .selectExpr(
+            *wanted.columns,
+            f"int((first - 1) DIV pages * pages * {_PAGE_DAYS}) AS stretch_start",
+            f"2 * pages * {_PAGE_DAYS} AS stretch_days",
+        )
+    )
+
+
 def _running_bars(market: Market, open_days: DataFrame) -> DataFrame:
     """For each request and day, the bar made of the trades known at the request's time."""
     asked = open_days.selectExpr(

@@ -10,7 +10,7 @@ from barsmith.operators.bars import regroup, trade_aggregates
 from barsmith.operators.futures import is_held, roll_schedule
 from barsmith.operators.sessions import in_regular_hours, with_session
 from barsmith.operators.splits import adjust_splits
-from barsmith.operators.ticks import distinct_ticks, is_usable
+from barsmith.operators.ticks import TRADE_COLUMNS, aggregate_trades, is_usable
 from barsmith.plans.joins import lookup_join
 from barsmith.sources.market import Market
 from barsmith.sources.scratch import materialize
@@ -53,12 +53,10 @@ def series_bars(
         F.when(regular, bucket_start(time, F.col("reg_open"), 1)),
     )
     trades = lookup_join(placed, reach, ["symbol"], sized_by=ticks).where("trade_date >= since")
-    cells = (
-        (distinct_ticks(trades) if has_copies else trades)
-        .withColumn("datetime", F.when(F.expr("trade_date >= fine_since"), minute))
-        .groupBy("trade_date", "symbol", "datetime", "regular", "ext_open", "reg_open")
-        .agg(*trade_aggregates())
-    )
+    cell = ["trade_date", "symbol", "datetime", "regular", "ext_open", "reg_open"]
+    timed = trades.withColumn("datetime", F.when(F.expr("trade_date >= fine_since"), minute))
+    narrow = timed.select(*cell, *TRADE_COLUMNS)
+    cells = aggregate_trades(narrow, cell, trade_aggregates(), has_copies)
     parts = (
         lookup_join(adjust_splits(cells, market.splits), reaching, ["symbol"], sized_by=ticks)
         .where(is_held() & F.expr("trade_date >= since AND (extended_session OR regular)"))

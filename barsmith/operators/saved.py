@@ -10,7 +10,7 @@ from barsmith.intervals import Interval
 from barsmith.operators.bars import OHLCV, Intervals, rollup_bars
 from barsmith.operators.requests import named_requests, serve_latest
 from barsmith.operators.sessions import filter_session
-from barsmith.operators.splits import PRICES
+from barsmith.operators.splits import PRICES, split_factor, split_history
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
 from barsmith.plans.ranking import top_per_group
@@ -89,3 +89,49 @@ def bar_revisions(bars: DataFrame) -> DataFrame:
             *BAR_KEY, "int(version) AS version", *OHLCV, "downloaded_at AS valid_from", "valid_to"
         )
     )
+
+
+def detect_restatements(bars: DataFrame, splits: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Each download that shares bars with the one just before it, and how the two differ in scale.
+
+    ``observed_ratio`` is the exact median of the earlier close over the later one, where both are
+    finite and positive, and ``restated`` says whether it is further from 1 than ``tolerance``.
+    ``listed_ratio`` is the ratio that the splits between the two dates would explain.
+    """
+    order = VERSION_ORDER[:2]
+    download = [*SAVED_SERIES, *order]
+    step = [*download, "previous_at", "previous_id"]
+
+    def predecessor(window: WindowSpec) -> dict[str, Column]:
+        return {new: F.lag(old).over(window) for new, old in zip(step[-2:], order, strict=True)}
+
+    def comparison(window: WindowSpec) -> dict[str, Column]:
+        return {**predecessor(window), "ratio": F.lag("close").over(window) / F.col("close")}
+
+    downloads = OrderedGroups.of(bars.select(*download).distinct(), SAVED_SERIES, order, bars)
+    closes = (
+        bars.groupBy(*_BAR_GROUP, *order)
+        .agg(F.max_by("close", "pos").alias("close"))
+        .where(is_finite("close") & (F.col("close") > 0))
+    )
+    ratios = OrderedGroups.of(closes, _BAR_GROUP, order, bars).with_nearby(comparison, before=1)
+    medians = (
+        OrderedGroups.of(ratios.rows().where("ratio IS NOT NULL"), step, ["ratio", "datetime"])
+        .with_size("shared_bars")
+        .with_number("place")
+        .rows()
+        .where("2 * place BETWEEN shared_bars AND shared_bars + 2")
+        .groupBy(*step, "shared_bars")
+        .agg(F.avg("ratio").alias("observed_ratio"))
+        # A bar's previous version may be from a download further back than the one just before.
+        .join(downloads.with_nearby(predecessor, before=1).rows(), step, "left_semi")
+    )
+    listed = split_factor(F.col("previous_at").cast("date"), F.col("downloaded_at").cast("date"))
+    return lookup_join(medians, split_history(splits), ["symbol"], "left", sized_by=bars).select(
+        *download,
+        "previous_at",
+        "shared_bars",
+        "observed_ratio",
+        (~F.col("observed_ratio").between(1 - tolerance, 1 + tolerance)).alias("restated"),
+        listed.alias("listed_ratio"),
+    )

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import is_finite
+from barsmith.functions.times import moment
 from barsmith.operators.sessions import filter_session
 from barsmith.plans.copies import without_copies
 from barsmith.plans.joins import lookup_join
+from barsmith.plans.sizing import heavy_groups
+
+TRADE_COLUMNS = ("ts", "seq", "price", "size")
 
 
 def is_usable() -> Column:
@@ -31,16 +39,48 @@ def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return lookup_join(rows, symbols.select("symbol").distinct(), ["symbol"], "left_semi")
 
 
-def session_trades(ticks: DataFrame, sessions: DataFrame, extended: bool = False) -> DataFrame:
-    """What bars are made of: usable ticks in trading hours, each once."""
-    return filter_session(distinct_ticks(ticks.where(is_usable())), sessions, extended)
-
-
 def session_prices(ticks: DataFrame, sessions: DataFrame, extended: bool = False) -> DataFrame:
-    """``session_trades`` with repeats left in, which saves a shuffle where nothing is summed."""
+    """What bars are made of: usable ticks in trading hours, with their repeats left in."""
     return filter_session(ticks.where(is_usable()), sessions, extended)
 
 
+def prices_on_days(ticks: DataFrame, sessions: DataFrame, days: DataFrame) -> DataFrame:
+    """The regular-hours ``session_prices`` of each ``symbol`` and ``trade_date`` in ``days``.
+
+    The times that those days span in each month reach the scan, so that it can skip files.
+    """
+    spans = (
+        sessions.join(days.select("trade_date").distinct(), "trade_date")
+        .groupBy(F.trunc("trade_date", "month"))
+        .agg(F.min("reg_open").cast("string"), F.max("reg_close").cast("string"))
+    )
+    inside = (F.col("ts").between(*map(moment, span)) for _, *span in spans.collect())
+    near = session_prices(ticks.where(reduce(or_, inside, F.lit(False))), sessions)
+    return lookup_join(near, days, ["symbol", "trade_date"], "left_semi")
+
+
+def aggregate_trades(
+    prices: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], has_copies: bool = True
+) -> DataFrame:
+    """Aggregate ticks by ``keys``, which tell the traded symbols apart, counting repeats once.
+
+    Copies are exact, so they fall in the same group, and one shuffle serves both to drop them and
+    to aggregate. Only a group too large for one task, be it a hot symbol's day or an endlessly
+    repeated tick, is de-duplicated across all tasks first.
+    """
+    if not has_copies:
+        return prices.groupBy(*keys).agg(*aggregates)
+
+    def counted_once(rows: DataFrame) -> DataFrame:
+        return without_copies(rows, [*keys, "seq"]).groupBy(*keys).agg(*aggregates)
+
+    heavy = heavy_groups(prices, keys)
+    if heavy is None:
+        return counted_once(prices.repartition(*keys))
+    ordinary = counted_once(prices.where(~heavy.condition).repartition(*keys))
+    return ordinary.unionByName(counted_once(prices.where(heavy.condition)))
+
+
 def daily_closes(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each symbol's last regular-hours price on every ``trade_date``, as ``close``."""
     return (

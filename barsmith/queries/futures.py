@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.intervals import Interval
 from barsmith.operators import futures
-from barsmith.operators.bars import BAR_COLUMNS, last_n_bars, session_bars
+from barsmith.operators.bars import BAR_COLUMNS, last_n_bars, session_bars, within_reach
 from barsmith.operators.sessions import filter_session
 from barsmith.operators.ticks import distinct_ticks, session_prices
 from barsmith.sources.market import Market
@@ -26,7 +26,8 @@ def front_future_history(spark: SparkSession, folder: str) -> DataFrame:
     """The latest 1,000 hourly bars of every root's front series, with the contract behind each."""
     market = Market(spark, folder)
     prices = session_prices(market.ticks, market.sessions)
-    trades = distinct_ticks(futures.continuous_futures(prices, market.contracts))
+    stitched = futures.continuous_futures(prices, market.contracts)
+    trades = within_reach(stitched, Interval.hour_1, 1000)
     hourly = session_bars(trades, Interval.hour_1, by=("symbol", "contract"))
     return last_n_bars(hourly, 1000).select(*BAR_COLUMNS, "contract")
 

@@ -44,6 +44,12 @@ def extended_hours_history(spark: SparkSession, folder: str) -> DataFrame:
     return operators.market_history(market, Interval.hour_1, 500, extended_session=True)
 
 
+def exchange_time_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest 1,000 split-adjusted hourly bars of every symbol, on its exchange's clock."""
+    market = Market(spark, folder)
+    return operators.market_history(market, Interval.hour_1, 1000, exchange_time=True)
+
+
 def history_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every request answered from trades: any interval, either session, splits and futures."""
     return jobs.answer_from_trades(Market(spark, folder), scratch_path(spark, "answers"))

@@ -22,6 +22,11 @@ def quote_change(spark: SparkSession, folder: str, as_of: str = _AS_OF) -> DataF
     return quotes.quote_change(market.ticks, market.sessions, as_of)
 
 
+def full_quote(spark: SparkSession, folder: str, as_of: str = _AS_OF) -> DataFrame:
+    """All 23 quote fields of every instrument at one moment."""
+    return quotes.full_quote(Market(spark, folder), as_of)
+
+
 def quote_at_request(spark: SparkSession, folder: str) -> DataFrame:
     """The last regular-hours trade of every request's symbol at the time of the call."""
     market = Market(spark, folder)

@@ -90,6 +90,12 @@ def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return saved.bar_revisions(Market(spark, folder).bars)
 
 
+def detect_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a saved series changed scale between two downloads, beside the splits on record."""
+    market = Market(spark, folder)
+    return saved.detect_restatements(market.bars, market.splits)
+
+
 def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of bars missing inside each saved series."""
     market = Market(spark, folder)

@@ -12,7 +12,7 @@ from barsmith.models.activity_clusters import activity_profiles, cluster_profile
 from barsmith.operators import activity, bars, estimates, quality
 from barsmith.operators.bars import OHLCV
 from barsmith.operators.sessions import list_by_hours
-from barsmith.operators.ticks import distinct_ticks, session_trades
+from barsmith.operators.ticks import distinct_ticks, session_prices
 from barsmith.sources.market import Market
 from barsmith.sources.scratch import scratch_path
 
@@ -33,7 +33,7 @@ def filter_session(spark: SparkSession, folder: str) -> DataFrame:
 def intraday_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Regular-hours bars of every symbol at all ten intraday intervals."""
     market = Market(spark, folder)
-    return bars.intraday_bars(session_trades(market.ticks, market.sessions), INTRADAY).selectExpr(
+    return bars.intraday_bars(session_prices(market.ticks, market.sessions), INTRADAY).selectExpr(
         "symbol", "interval_code", "datetime", *OHLCV, "part_count AS tick_count"
     )
 
@@ -41,7 +41,7 @@ def intraday_bars(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Split-adjusted daily, weekly and monthly bars of every symbol."""
     market = Market(spark, folder)
-    trades = session_trades(market.ticks, market.sessions)
+    trades = session_prices(market.ticks, market.sessions)
     return bars.calendar_bars(trades, CALENDAR, market.splits).selectExpr(
         "symbol", "interval_code", "trade_date AS period_start", "datetime", *OHLCV
     )

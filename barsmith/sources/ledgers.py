@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barsmith.plans.joins import lookup_join
 from barsmith.sources.tables import Table
 
 
@@ -23,7 +24,10 @@ class Ledger(Table):
         """Add the rows whose key has not been seen. Rows with one key must be exact copies."""
         fresh = rows.distinct()
         if self.version:
-            fresh = fresh.join(self.near(rows).select(*self.key), self.key, "left_anti")
+            # Narrowed to the batch's keys first, so that the stored rows need no shuffle.
+            keys, stored = rows.select(*self.key).distinct(), self.near(rows).select(*self.key)
+            seen = lookup_join(stored, keys, self.key, "left_semi")
+            fresh = fresh.join(seen, self.key, "left_anti")
         self.append(fresh.select(*rows.columns))
 
     def is_ahead_of(self, derived: Table) -> bool:

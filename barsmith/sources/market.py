@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.settings import prepare
@@ -37,13 +39,35 @@ class Market:
         self.spark = prepare(spark)
         self.folder = folder
         self._tables = tables
+        self._given = frozenset(tables)
 
     def table(self, name: str) -> DataFrame:
         """One table, read with its declared schema."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._tables[name] = self.read(name)
         return self._tables[name]
 
+    def files(self, name: str) -> DataFrame | None:
+        """The ``path``, ``length`` and ``modified`` time of a table's files as they are now.
+
+        None for a table that was given as a DataFrame.
+        """
+        if name in self._given:
+            return None
+        listing = self.spark.read.format("binaryFile").load(self._path(name))
+        return listing.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
+        """One table with the files that it has now, or with just those in ``files``."""
+        if name in self._given:
+            return self._tables[name]
+        reader, path = self.spark.read.schema(SCHEMAS[name]), self._path(name)
+        if files is None:
+            return reader.parquet(path)
+        if files and not Folder(self.spark, path).is_file():
+            reader = reader.option("basePath", path)
+        return reader.parquet(*files)
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of the files that land in it, with its declared schema."""
         if name in self._tables and self._tables[name].isStreaming:

@@ -19,21 +19,28 @@ from barsmith.plans.joins import broadcast_if_small
 from barsmith.sources.market import Market
 from barsmith.sources.scratch import materialize
 from barsmith.sources.tables import Table
-from barsmith.streaming.runner import Pace
+from barsmith.streaming.runner import Pace, require_unchanged
 from barsmith.streaming.ticks import follow_trades
 
+# A batch reads only the stored series whose symbols hash like those that it touches.
+_SERIES_ZONES = 1024
+
 
 def stream_history(market: Market, out: str, pace: Pace = Pace()) -> DataFrame:
     """Keep every request's latest bars current in ``<out>/bars`` as trades arrive.
 
     Requests for the same series share its bars, kept in ``<out>/series`` as deep as any of them
     looks. A batch writes only the bars that it changed and removes those that it pushed out.
-    The other tables must stand still: after new requests or splits, start in a new folder.
+    The other tables must stand still: resuming with other requests, splits or contracts raises
+    ValueError.
     """
     wanted = servable_requests(market.requests)
+    standing = {"requests": wanted, "splits": market.splits, "contracts": market.contracts}
+    require_unchanged(market.spark, out, **standing)
     depths = wanted_series(wanted)
     feeds = materialize(series_feeds(depths, market.contracts), "feeds")
-    series = Table(market.spark, f"{out}/series", [*SERIES_KEY, "period"])
+    zone = F.pmod(F.xxhash64("symbol"), _SERIES_ZONES)
+    series = Table(market.spark, f"{out}/series", [*SERIES_KEY, "period"], zone)
     answers = Table(market.spark, f"{out}/bars", ["request_id", "period"])
 
     def update(ticks: DataFrame, progress: dict) -> None:
@@ -64,8 +71,9 @@ def _merge_and_place(parts: DataFrame, series: Table) -> DataFrame:
     )
     if not series.version:
         return fresh
+    fresh = materialize(fresh, "fresh")
     stored = (
-        series.read()
+        series.near(fresh)
         .join(fresh.where("recency = 1"), list(SERIES_KEY), "left_semi")
         .withColumns({"changed": F.lit(False), "former_recency": F.row_number().over(newest_first)})
     )

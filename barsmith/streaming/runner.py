@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.sources.files import Folder
 from barsmith.sources.scratch import scratch_scope
 
+_STANDING = "standing_inputs.json"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,6 +27,24 @@ class Pace:
     max_files_per_batch: int | None = 1000
 
 
+def require_unchanged(spark: SparkSession, out: str, **standing: DataFrame) -> None:
+    """Refuse to resume the stream in ``out`` with other standing inputs than it began with.
+
+    It has already dropped or adjusted rows by them, so its tables would silently be wrong.
+    """
+    checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))
+    now = {name: rows.distinct().agg(checksum).first()[0] for name, rows in standing.items()}
+    folder = Folder(spark, out)
+    if not folder.has(_STANDING):
+        folder.publish_text(_STANDING, json.dumps(now))
+    before = json.loads(folder.read_text(_STANDING))
+    if changed := [name for name in now if now[name] != before.get(name)]:
+        raise ValueError(
+            f"the {' and '.join(changed)} changed since the stream in {out} began;"
+            " start it in a new folder"
+        )
+
+
 def run_stream(
     stream: DataFrame, take_batch: Callable[[DataFrame, int], None], out: str, pace: Pace
 ) -> None:

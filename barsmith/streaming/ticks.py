@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import epoch_day, hour_start, micros_between
+from barsmith.functions.times import epoch_day, epoch_hour, hour_start, micros_between
 from barsmith.intervals import Interval
 from barsmith.operators.bars import BAR_COLUMNS, absorb_stored, bar_start, session_bars
 from barsmith.operators.quotes import day_quotes
@@ -16,7 +16,7 @@ from barsmith.operators.ticks import is_usable, of_symbols
 from barsmith.sources.ledgers import Ledger
 from barsmith.sources.market import Market
 from barsmith.sources.tables import Table
-from barsmith.streaming.runner import Pace, run_stream
+from barsmith.streaming.runner import Pace, require_unchanged, run_stream
 
 # A trade that arrives more than this long after it happened is late.
 LATE_SECONDS = 60
@@ -47,11 +47,11 @@ def follow_trades(
 
 def stream_minute_bars(market: Market, out: str, pace: Pace = Pace()) -> DataFrame:
     """Keep extended-hours one-minute bars in ``<out>/bars``, correcting them for late trades."""
-    table = Table(market.spark, f"{out}/bars", ["symbol", "datetime"], epoch_day("datetime"))
+    table = Table(market.spark, f"{out}/bars", ["symbol", "datetime"], epoch_hour("datetime"))
 
     def update(ticks: DataFrame, progress: dict) -> None:
         trades = filter_session(ticks, market.sessions, extended=True)
-        parts = session_bars(trades, Interval.min_1).drop("trade_date", "anchor")
+        parts = session_bars(trades, Interval.min_1, has_copies=False).drop("trade_date", "anchor")
         minutes = trades.select(bar_start(Interval.min_1).alias("datetime"))
         matched = table.match(parts, zones_from=minutes)
         table.upsert(absorb_stored(matched).drop("stored"), progress=progress)
@@ -65,10 +65,12 @@ def stream_quotes(
 ) -> DataFrame:
     """Keep each day's last price, last time and volume for a watchlist in ``<out>/quotes``.
 
-    The watchlist defaults to the instruments whose ``update_mode`` is ``streaming``.
+    The watchlist defaults to the instruments whose ``update_mode`` is ``streaming``. Other symbols'
+    trades are not kept, so resuming with a different watchlist raises ValueError.
     """
     if watchlist is None:
         watchlist = market.instruments.where("update_mode = 'streaming'")
+    require_unchanged(market.spark, out, watchlist=watchlist.select("symbol"))
     table = Table(market.spark, f"{out}/quotes", ["symbol", "trade_date"], epoch_day("trade_date"))
 
     def update(ticks: DataFrame, progress: dict) -> None:
@@ -111,7 +113,7 @@ def stream_feed_health(market: Market, out: str, pace: Pace = Pace()) -> DataFra
 
 
 def _open_ledger(market: Market, out: str) -> Ledger:
-    return Ledger(market.spark, f"{out}/seen_ticks", ["symbol", "seq"], epoch_day("recv_ts"))
+    return Ledger(market.spark, f"{out}/seen_ticks", ["symbol", "seq"], epoch_hour("recv_ts"))
 
 
 def _hourly_health(delivered: DataFrame, new_ticks: DataFrame) -> DataFrame:

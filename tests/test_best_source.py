@@ -65,6 +65,28 @@ def test_weeks_in_current_share_units(market_of, saved_code, downloaded, extende
     assert answers(market) == [expected]
 
 
+@pytest.mark.parametrize("volume", [-50.0, None])
+def test_a_saved_bar_without_a_sound_volume_gives_way_to_trades(market_of, volume):
+    bars = download("X:A", "1D", [(at("2024-01-08 09:00"), 1.0, 1.0, 1.0, 1.0, volume)])
+    market = market_of(bars=bars, ticks=TICKS[:1], sessions=SESSIONS, requests=request("1D"))
+    assert answers(market) == [(8, 3.0, "trades")]
+
+
+@pytest.mark.parametrize(
+    ("saved_days", "downloaded", "ticks", "source"),
+    [
+        (6, "2024-01-14", [], "rollup"),
+        (1, "2024-01-14", [], "partial"),
+        (1, "2024-01-08 10:00", TICKS[1:], "partial"),
+    ],
+)
+def test_an_incomplete_week_says_so(market_of, saved_days, downloaded, ticks, source):
+    closes = [(at(f"{date} 09:00"), 3.0) for date in DATES[:saved_days]]
+    bars = download("X:A", "1D", closes, downloaded)
+    market = market_of(bars=bars, ticks=ticks, sessions=SESSIONS, requests=request("1W"))
+    assert answers(market) == [(8, 3.0, source)]
+
+
 def test_a_patchy_store_made_from_the_trades_changes_no_answer(spark, awkward):
     def saved(code: str):
         bars = market_history(awkward, code, 100_000).where(F.dayofmonth("datetime") % 3 > 0)

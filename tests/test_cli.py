@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 
 import pytest
 
 from barsmith import Table, cli
-from tests.support import settings
+from tests.support import at, settings
 
 
 @pytest.fixture
@@ -25,6 +26,17 @@ def test_history_prints_bars_oldest_first(run):
     assert bars == sorted(bars, key=lambda bar: bar["datetime"])
 
 
+def test_history_in_exchange_time(run):
+    _, (bar,) = run("history", "XIN:TALUMO", "--n-bars", "1", "--exchange-time")
+    assert at(bar["local_datetime"]) - at(bar["datetime"]) == dt.timedelta(minutes=330)
+
+
+def test_a_quote_has_all_its_fields(run):
+    _, (quote,) = run("quote", "--symbols", "XIN:TALUMO", "--as-of", "2024-12-18 21:30")
+    assert len(quote) == 24 and quote["symbol"] == "XIN:TALUMO"
+    assert at(quote["lp_time"]) <= at("2024-12-18 21:30")
+
+
 def test_an_unknown_symbol_has_its_own_exit_status(run):
     assert run("history", "NOPE") == (cli.NO_DATA, [])
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from barsmith import Interval, history, history_batch
 from barsmith.operators.bars import BAR_COLUMNS, calendar_bars, intraday_bars, rollup_bars
 from barsmith.operators.futures import roll_schedule
-from barsmith.operators.ticks import session_trades
+from barsmith.operators.ticks import session_prices
 from tests.support import assert_same_rows, at, frame, session, tick, tuples
 
 WEEK = [session("X", f"2024-01-{date:02}") for date in (8, 9, 10, 11, 12)]
@@ -61,6 +61,20 @@ def test_a_quiet_front_contract_keeps_its_rank_through_expiry(market_of):
     assert tuples(bars, "day(datetime)", "close") == [(8, 1.0), (10, 1.0), (11, 2.0)]
 
 
+def test_exchange_time_follows_daylight_saving(market_of):
+    market = market_of(
+        ticks=[tick("X:A", f"2024-11-03 0{hour}:30", hour, 1.0) for hour in (5, 6, 7)],
+        sessions=[session("X", "2024-11-03", "00:00", "00:00", "12:00", "12:00")],
+        exchanges=[("X", "America/New_York")],
+    )
+    bars = history(market, "A", "X", "1H", exchange_time=True)
+    assert tuples(bars, "exchange", "hour(datetime)", "hour(local_datetime)") == [
+        ("X", 5, 1),
+        ("X", 6, 1),
+        ("X", 7, 2),
+    ]
+
+
 def test_an_unknown_symbol_is_reported_as_no_data(awkward, caplog):
     bars = history(awkward, "talumo", "XIN")
     assert bars.columns == list(BAR_COLUMNS) and bars.collect() == []
@@ -109,7 +123,7 @@ def test_rollups_equal_bars_built_directly(spark, trades):
         tick("X:A", str(start + dt.timedelta(minutes=minute)), seq, float(price), float(size))
         for seq, (minute, price, size) in enumerate(trades)
     ]
-    placed = session_trades(
+    placed = session_prices(
         frame(spark, "ticks", ticks).repartition(3), frame(spark, "sessions", WEEK)
     )
     direct = intraday_bars(placed, "45").select(*BAR_COLUMNS).union(

@@ -11,7 +11,7 @@ import pytest
 from barsmith import Market, Table
 from barsmith.jobs import bar_store, downloads, history, searches, ticks
 from barsmith.queries.plain_sql import plain_sql
-from tests.support import assert_same_rows, at, download, run_sql, tuples
+from tests.support import assert_same_rows, at, download, land, run_sql, tuples
 
 
 def assert_matches_sql(rows, market, name, without=()):
@@ -88,6 +88,35 @@ def test_refreshes_count_no_tick_twice_and_write_only_touched_days(
     assert_same_rows(written.withColumnRenamed("part_count", "tick_count"), touched)
 
 
+@pytest.mark.parametrize("as_dataframe", [False, True])
+def test_a_late_file_with_old_arrival_times_is_counted(
+    spark, awkward_tables, tmp_path, out, as_dataframe
+):
+    for name in ("sessions", "splits"):
+        land(tmp_path, name, awkward_tables[name])
+    for rows in (awkward_tables["ticks"][::2], awkward_tables["ticks"][1::2]):
+        land(tmp_path, "ticks", rows)
+        market = Market(spark, str(tmp_path))
+        given = {"ticks": market.ticks} if as_dataframe else {}
+        bars = ticks.refresh_daily_bars(Market(spark, str(tmp_path), **given), out)
+    assert_matches_sql(bars, market, "refresh_daily_bars", without=["change"])
+
+
+def test_a_plain_read_of_the_export_has_each_bar_once(awkward, out, stop_before_commit):
+    bar_store.export_daily_files(awkward, out)
+    foreign = Path(out, "daily_csv/v1-notes.txt")
+    foreign.write_text("mine")
+    stop_before_commit("daily_csv")
+    with pytest.raises(InterruptedError):
+        bar_store.export_daily_files(awkward, out)
+    exported = bar_store.export_daily_files(awkward, out)
+    files = Path(out, "daily_csv").glob("**/*.csv")
+    rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines(True))]
+    assert len(rows) == exported.count() > 0
+    assert foreign.read_text() == "mine"
+    assert len(list(Path(out, "daily_csv.superseded").iterdir())) == 2
+
+
 def test_every_feed_row_is_stored_or_quarantined(spark, awkward_tables, market_of, out):
     feed = awkward_tables["ticks"] + awkward_tables["ticks"][:1] * 25_000
     market = market_of(ticks=feed, instruments=awkward_tables["instruments"])

@@ -75,6 +75,15 @@ def test_a_stream_can_start_before_any_file_has_landed(spark, tmp_path, out, job
     assert job(Market(spark, str(tmp_path)), out).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(stream_quotes, "instruments"), (stream_history, "splits")]
+)
+def test_a_stream_refuses_to_resume_with_other_standing_inputs(spark, awkward, out, job, table):
+    job(Market(spark, awkward.folder, **{table: awkward.table(table).limit(0)}), out)
+    with pytest.raises(ValueError, match="changed since the stream"):
+        job(awkward, out)
+
+
 def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path, out):
     for seq in range(2):
         land(tmp_path, "ticks", [tick("X:A", "2024-01-08 10:00", seq, 1.0)])
