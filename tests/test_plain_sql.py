@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -33,8 +34,13 @@ UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|SingleP
 
 def check(spark, folder, name):
     expected = run_sql(folder, plain_sql(SAME_RESULT_AS.get(name, name)))
-    actual = QUERIES[name](spark, str(folder))
-    assert not UNSCALABLE.search(physical_plan(actual))
+    # A job returns a mere read of its table, so the plans of all that it writes count as well.
+    frames, plans = type(spark.range(0)), []
+    writer = frames.write.fget
+    noting_plan = property(lambda rows: plans.append(physical_plan(rows)) or writer(rows))
+    with patch.object(frames, "write", noting_plan):
+        actual = QUERIES[name](spark, str(folder))
+    assert not UNSCALABLE.search("".join([*plans, physical_plan(actual)]))
     # JSON text can be spelled in several ways, so those columns are tested by parsing them.
     assert_same_rows(actual.drop("hit", "params"), expected)
     return expected.num_rows
