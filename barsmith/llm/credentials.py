@@ -7,6 +7,8 @@ or a random-looking string, are harmless alone and are reported only near a comp
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +19,18 @@ from barsmith.sources.scratch import materialize
 
 
 class Rule(NamedTuple):
-    """A kind of part: the leftmost non-overlapping matches of ``pattern`` that hold ``check``."""
+    """A kind of part: the leftmost non-overlapping matches of ``pattern`` that hold ``check``.
+
+    A text is searched only if it has one of the ``marks``, which are far cheaper to look for. Every
+    identifier and endpoint has one of the usual three, so nothing can be linked without them.
+    """
 
     kind: str
     role: str
     strong: bool
     pattern: str
     check: str = ""
+    marks: tuple[str, ...] = (":", "=", "AKIA")
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -38,7 +45,7 @@ RULES = (
         check=rf"^[A-Za-z_]+{_IS_SET_TO}{_VALUE}{{8}}",
     ),
     Rule("access", "identifier", True, r"AKIA[A-Z0-9]{12,}"),
-    Rule("hex", "secret", True, r"[0-9a-f]{32,}"),
+    Rule("hex", "secret", True, r"[0-9a-f]{32,}", marks=("",)),
     Rule(
         "account",
         "identifier",
@@ -174,4 +181,5 @@ def _matches(rule: Rule, rank: int) -> Column:
     found, gaps = F.regexp_extract_all(text, pattern, 0), F.split(text, pattern)
     pairs = F.arrays_zip(found.alias("found"), gaps.alias("gap"))
     described = F.transform(F.filter(pairs, lambda pair: pair.found.isNotNull()), describe)
-    return F.when(text.rlike(rule.pattern), described).otherwise(F.array())
+    marked = reduce(or_, map(text.contains, rule.marks))
+    return F.when(marked & text.rlike(rule.pattern), described).otherwise(F.array())
