@@ -12,6 +12,7 @@ neighbours would be left apart by the merges, so the search forbids all other tr
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,8 @@ from barsmith.llm.arrays import GOLDEN, SortedKeys, bounds_of, mix
 _UNKNOWN_PENALTY = 10.0
 # Longer words are padded to a power of two, since few of them would have the same length.
 _EXACT_LENGTHS = 16
+# Beyond this length a word has so few peers that array steps cost more than a plain loop.
+_LONGEST_BATCHED = 1024
 # Characters in one matrix, chosen so that a step's arrays stay in the processor's cache.
 _MATRIX_CHARS = 1 << 16
 _MEMO_BITS = 20
@@ -31,7 +34,7 @@ class Segmenter:
     """The search over ``pieces``, which maps each piece's text to its place in ``scores``."""
 
     def __init__(self, pieces: Mapping[str, int], scores: np.ndarray, unknown: int, merges: bool):
-        self._unknown = unknown
+        self._pieces, self._unknown = dict(pieces), unknown
         self._longest = max(map(len, pieces))
         self._keys = SortedKeys(np.array([_text_hash(text) for text in pieces], np.uint64))
         # A failed probe gives -1, which reads the entry appended to these two.
@@ -54,7 +57,10 @@ class Segmenter:
             alike, count = np.flatnonzero(padded == length), max(_MATRIX_CHARS // length, 64)
             for words in np.split(alike, range(count, len(alike), count)):
                 matrix = chars.take(starts[words] + np.arange(length)[:, None], mode="clip")
-                last = self._last_pieces(matrix.astype(np.uint64))
+                if length <= _LONGEST_BATCHED:
+                    last = self._last_pieces(matrix.astype(np.uint64))
+                else:
+                    last = np.array([self._last_pieces_alone(word) for word in matrix.T]).T
                 columns, ends = np.arange(len(words)), lengths[words]
                 while len(columns):
                     pieces = last[ends, columns]
@@ -85,6 +91,28 @@ class Segmenter:
             best[end], last[end] = totals[choice, columns], pieces[choice, columns]
         return last
 
+    def _last_pieces_alone(self, chars: np.ndarray) -> list[int]:
+        """The same backpointers for a single endless word, such as a run of one letter."""
+
+        @lru_cache(1 << 16)
+        def gain(before: int, piece: int) -> float:
+            allowed = not self._merges or self._merges.stay_apart(*np.array([[before], [piece]]))[0]
+            return float(self._scores[piece]) if allowed else -np.inf
+
+        word, best, last = "".join(map(chr, chars.tolist())), [0.0], [self._unknown]
+        for end in range(1, len(word) + 1):
+            starts = range(max(end - self._longest, 0), end)
+            pieces = [self._pieces.get(word[start:end]) for start in starts]
+            pieces[-1] = self._unknown if pieces[-1] is None else pieces[-1]
+            total, _, piece = max(
+                (best[start] + gain(last[start], piece), -start, piece)
+                for start, piece in zip(starts, pieces, strict=True)
+                if piece is not None
+            )
+            best.append(total)
+            last.append(piece)
+        return last
+
 
 class _MergeOrder:
     """Which pieces BPE leaves side by side, from the merges by which each piece comes about.

@@ -44,6 +44,7 @@ def test_ids_are_those_of_the_library(model, library):
     texts = [
         *("".join(random.choices(pieces[:reach], k=9)) for reach in [50, 500, None] * 1500),
         *(" " * blanks + "a" * letters for blanks in range(36) for letters in (0, 1, 17, 70)),
+        *("w" * 3001, "=" * 1500 + " x", "".join(random.choices("ACGT", k=2500))),
         "\x00\r\n\t😀 ▁x 123 <s> 漢字かな",
     ]
     encoded = model.encode(pa.array(texts))
@@ -56,6 +57,7 @@ def test_ids_are_those_of_the_library(model, library):
 def test_other_models_too(kind, seed):
     content, random = made_up_model(kind, seed), Random(seed)
     texts = ["".join(random.choices("aaabbb  é", k=random.randrange(30))) for _ in range(1000)]
+    texts.append("".join(random.choices("ab", k=1100)))
     expected = SentencePieceProcessor(model_proto=content).encode(texts)
     assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
 
@@ -66,7 +68,7 @@ def test_a_word_model_is_refused():
 
 
 def test_odd_rows_survive_a_round_trip(spark, model):
-    docs = documents(spark, [*ODD_ROWS, (8, LONG_TEXT), (9, "ab" * 2000)])
+    docs = documents(spark, [*ODD_ROWS, (8, LONG_TEXT), (9, "ab" * 100_000)])
     encoded = encode_pieces(docs, model, verify=True)
     assert tuples(decode_pieces(encoded, model)) == tuples(docs, "doc_id", "coalesce(text, '')")
     assert tuples(encoded.where("NOT lossless OR n_tokens = 0"), "doc_id") == [(1,), (2,)]
