@@ -34,8 +34,9 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     texts, marks = zip(*labelled_texts(1, 800))
-    marked = labels(spark, [*enumerate(marks), (0, 1), (1, None), (None, 1), (2, 7), (9999, 0)])
-    return train_toxicity(documents(spark, [*texts, *ODD_ROWS]), marked)
+    odd_marks = [(100, 1), (1, None), (None, 1), (2, 7), (3, 0), (9999, 0)]
+    marked = labels(spark, [*enumerate(marks, 100), *odd_marks])
+    return train_toxicity(documents(spark, [*enumerate(texts, 100), *ODD_ROWS]), marked)
 
 
 def test_gradients_match_finite_differences():
