@@ -22,14 +22,16 @@ _DAY = ["symbol", "trade_date"]
 def load_ticks(market: Market, out: str) -> DataFrame:
     """Store good trades and quarantine the rest in ``<out>/ticks``, accounting for every row.
 
-    The table has the folders ``area=accepted`` and ``area=quarantine``. They are committed
-    together, so no stop can lose a row between them. The counts returned are of the stored rows.
+    The table has the folders ``area=accepted`` and ``area=quarantine``, each divided by the
+    ``year`` of the trade. They are committed together, so no stop can lose a row between them.
+    The counts returned are of the stored rows.
     """
     area = F.expr("if(outcome = 'accepted', 'accepted', 'quarantine')")
-    classified = classify_ticks(market.ticks, market.instruments).withColumn("area", area)
-    ordered = classified.sortWithinPartitions("area", "symbol", "ts")
+    folders = {"area": area, "year": F.year("ts")}
+    classified = classify_ticks(market.ticks, market.instruments).withColumns(folders)
+    ordered = classified.sortWithinPartitions(*folders, "symbol", "ts")
     return (
-        publish(ordered, f"{out}/ticks", partitionBy="area")
+        publish(ordered, f"{out}/ticks", partitionBy=list(folders))
         .groupBy("exchange", F.expr("date(recv_ts) AS recv_date"), "outcome")
         .agg(F.count("*").alias("row_count"))
     )

@@ -124,7 +124,8 @@ class Table:
         everything = self.read()
         if self._zone is None or has_small_input(everything):
             return everything
-        zones = [zone for (zone,) in rows.select(self._zone).distinct().take(_LISTED_ZONES + 1)]
+        listed = rows.select(self._zone.alias(_ZONE)).dropna().distinct().take(_LISTED_ZONES + 1)
+        zones = [zone for (zone,) in listed]
         if len(zones) <= _LISTED_ZONES:
             touched = [segment for segment in self._segments if any(map(segment.spans, zones))]
             return self._visible(touched, F.col(_ZONE).isin(zones))

@@ -125,7 +125,7 @@ def test_every_feed_row_is_stored_or_quarantined(spark, awkward_tables, market_o
     accepted, quarantine = (
         spark.read.parquet(f"{folder}/area={a}") for a in ("accepted", "quarantine")
     )
-    assert_same_rows(accepted.union(quarantine).drop("outcome"), market.ticks)
+    assert_same_rows(accepted.union(quarantine).drop("outcome", "year"), market.ticks)
     assert accepted.count() == accepted.select("symbol", "seq").distinct().count()
     outcomes = {row.outcome for row in quarantine.select("outcome").distinct().collect()}
     assert outcomes == {"repeat", "no_time", "bad_price", "unknown_symbol"}
