@@ -24,18 +24,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.arrays import list_array, mix
+from barsmith.llm.arrays import list_array
 from barsmith.llm.batches import map_batches, map_groups
 from barsmith.llm.components import connected_components
 from barsmith.llm.corpus import identified, texts, without_documents
 from barsmith.llm.shingles import shingle_sets, similar_sets
+from barsmith.llm.unshared import unshared_shingles
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.sizing import heavy_groups
 from barsmith.sources.scratch import materialize
 
 _LINK_COLUMNS = ("doc_a", "doc_b", "n_shared", "n_union")
-# Shingles of the corpus for each bucket in which the unshared ones are counted.
-_BUCKET_SHINGLES = 2_000_000
 # A document weighs this much more than its shingles, which bounds the documents in a block.
 _DOCUMENT_WEIGHT = 500
 
@@ -153,15 +152,7 @@ class _Join:
     def _hopeful_ids(self, docs: DataFrame) -> DataFrame:
         """The representatives that may share enough shingles with the rest to have a link."""
         shingles, documents = self.profiles.agg(F.sum("n_shingles"), F.count("*")).first()
-        buckets = (shingles or 0) // _BUCKET_SHINGLES + 1
-        # A document gets one count from each bucket, or from each of its shingles if that is less.
-        tallies = min(documents * buckets, shingles or 0) // _BUCKET_SHINGLES + 1
-        deal = partial(_deal, width=self.similarity.width, buckets=buckets)
-        schema = "bucket long, keys array<int>, holders array<long>, repeated array<int>"
-        dealt = map_batches(docs, deal, schema)
-        schema = "tally long, holders array<long>, counts array<int>"
-        counted = map_groups(dealt, ["bucket"], partial(_count_unshared, tallies=tallies), schema)
-        unshared = map_groups(counted, ["tally"], _sum_counts, "doc_id long, unshared long")
+        unshared = unshared_shingles(docs, self.similarity.width, shingles or 0, documents)
         most_shared = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
         return (
             self.profiles.where("doc_id = set_id AND n_shingles > 0")
@@ -218,7 +209,8 @@ class _Join:
         return members.select("area", F.explode(tiles).alias("tile"), "doc_id", "component_id")
 
     def _compare(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        filled = tiles.select("area", "tile", "doc_id", "component_id").join(self.sets, "doc_id")
+        places = tiles.select("area", "tile", "doc_id", "component_id")
+        filled = lookup_join(self.sets, places, ["doc_id"])
         compare = partial(_tile_links, threshold=self.similarity.ratio, spanning=spanning)
         schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
         return map_groups(filled, ["area", "tile"], compare, schema)
@@ -266,57 +258,6 @@ def _as_sets(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": docs["doc_id"], **columns})
 
 
-def _deal(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """A batch's shingles by bucket: with their holder, or just once if the batch repeats them.
-
-    Only a lower bound of the unshared shingles is needed, so it is enough to send those in one
-    half of the hash range, cut to 32 bits. The others, and any that collide, pass for shared.
-    """
-    shingles, bounds = shingle_sets(docs["text"], width)
-    sent = shingles >= 0
-    shingles, holders = shingles[sent], np.repeat(docs["doc_id"].to_numpy(), np.diff(bounds))[sent]
-    single = _occurs_once(shingles)
-    shingles, holders, repeated = shingles[single], holders[single], np.unique(shingles[~single])
-    homes, repeated_homes = (shingles >> 32) % buckets, (repeated >> 32) % buckets
-    used = np.union1d(homes, repeated_homes)
-    singles = _packed(used, homes, shingles.astype(np.int32), holders)
-    repeats = _packed(used, repeated_homes, repeated.astype(np.int32))
-    return pa.record_batch([used, *singles, *repeats], ["bucket", "keys", "holders", "repeated"])
-
-
-def _count_unshared(bucket: pa.Table, tallies: int) -> pa.Table:
-    names = "keys", "holders", "repeated"
-    keys, holders, repeated = (pc.list_flatten(bucket[name]).to_numpy() for name in names)
-    unshared = _occurs_once(np.concatenate([keys, repeated]))[: len(keys)]
-    holders, counts = np.unique(holders[unshared], return_counts=True)
-    homes = mix(holders.view(np.uint64)).view(np.int64) % tallies
-    used = np.unique(homes)
-    packed = _packed(used, homes, holders, counts.astype(np.int32))
-    return pa.table([used, *packed], ["tally", "holders", "counts"])
-
-
-def _sum_counts(tally: pa.Table) -> pa.Table:
-    counts = pa.table({name: pc.list_flatten(tally[name]) for name in ("holders", "counts")})
-    sums = counts.group_by("holders", use_threads=False).aggregate([("counts", "sum")])
-    return pa.table({"doc_id": sums["holders"], "unshared": sums["counts_sum"]})
-
-
-def _packed(used: np.ndarray, homes: np.ndarray, *columns: np.ndarray) -> list[pa.ListArray]:
-    """Each column as one list per home in ``used``, so that few and compact rows are shuffled."""
-    order = np.argsort(homes.astype(np.min_scalar_type(used.max(initial=0))), kind="stable")
-    bounds = np.append(np.searchsorted(homes[order], used), len(homes))
-    return [list_array(bounds, column[order]) for column in columns]
-
-
-def _occurs_once(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
-    ordered = values[order]
-    repeats = np.flatnonzero(ordered[1:] == ordered[:-1])
-    once = np.ones(len(values), bool)
-    once[order[repeats]] = once[order[repeats + 1]] = False
-    return once
-
-
 def _tile_links(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     tile = tile.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")])
     ids, sizes = tile["doc_id"].to_pylist(), tile["n_shingles"].to_pylist()

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barsmith.llm import jaccard
+from barsmith.llm import unshared
 from barsmith.llm.components import connected_components
 from barsmith.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components, jaccard_links
 from barsmith.llm.shingles import bitmap
@@ -57,7 +57,7 @@ def test_bitmaps_never_overstate_a_difference(a, b):
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_shingles=2000)], ids=str)
 def test_components_are_those_of_all_pairs(spark, texts, monkeypatch, similarity):
-    monkeypatch.setattr(jaccard, "_BUCKET_SHINGLES", 5000)
+    monkeypatch.setattr(unshared, "_BUCKET_SHINGLES", 5000)
     labels = plain_components(len(texts), plain_links(texts))
     assert 20 < len(set(labels)) < len(texts) / 2
     assert tuples(jaccard_components(documents(spark, texts), similarity)) == [
