@@ -6,15 +6,15 @@ import logging
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.batches import map_batches
 from barsmith.llm.corpus import identified, text_or_empty, texts
-from barsmith.llm.window_model import WindowModel
+from barsmith.llm.window_model import WindowModel, Windows
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +59,9 @@ def train_toxicity(
             seed,
         )
     ]
-    schema = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
-    wanted = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, schema))
-    # At most ``sample_documents`` ids are broadcast, and at most ``sample_bytes`` come back.
-    sample = docs.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
-    kinds = (sample["text"].filter(pc.equal(sample["toxic"], toxic)) for toxic in (0, 1))
-    if not model.fit(*(kind.combine_chunks() for kind in kinds)):
+    negatives, positives = _fetch_windows(docs, chosen)
+    pa.default_memory_pool().release_unused()
+    if not model.fit(negatives, positives):
         log.warning("there are no labelled texts of both kinds, so all texts get the same score")
     return model
 
@@ -96,6 +93,17 @@ def _sample_ids(sizes: DataFrame, documents: int, budget: int, seed: int) -> lis
     return [row.doc_id for row, total in zip(first, spent, strict=True) if total <= budget]
 
 
+def _fetch_windows(docs: DataFrame, chosen: list[dict]) -> list[list[Windows]]:
+    """The windows of the sample's clean and toxic texts. The texts themselves are let go."""
+    schema = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
+    wanted = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, schema))
+    # At most ``sample_documents`` ids are broadcast, and at most ``sample_bytes`` come back.
+    sample = docs.join(F.broadcast(wanted), "doc_id").toArrow()
+    by_id = np.argsort(sample["doc_id"].to_numpy())
+    marks = sample["toxic"].to_numpy()[by_id]
+    return [Windows.sliced(sample["text"].take(by_id[marks == toxic])) for toxic in (0, 1)]
+
+
 def _score(docs: pa.RecordBatch, model: Broadcast) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": docs["doc_id"], **model.value.score(docs["text"])})
 

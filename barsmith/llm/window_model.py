@@ -10,7 +10,7 @@ highest-scoring window and fitting the network to the picked windows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -78,6 +78,14 @@ class Windows:
         lengths = np.repeat(words.counts - last, counts)
         return cls(entries, tokens, words.counts, starts, lengths, bounds_of(counts))
 
+    @classmethod
+    def sliced(cls, texts: pa.ChunkedArray) -> list[Windows]:
+        """The windows of many texts, in slices of a few megabytes that each have some."""
+        slice_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+        cuts = [0, *np.flatnonzero(np.diff(slice_of)) + 1, len(texts)]
+        slices = (cls.of(texts[start:end].combine_chunks()) for start, end in pairwise(cuts))
+        return [windows for windows in slices if len(windows.starts)]
+
     def words_of(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of some windows as (time, window), and which of them are not padding."""
         steps = np.arange(WINDOW_WORDS)[:, None]
@@ -120,9 +128,9 @@ class WindowModel:
         scores[counts > 0] = sigmoid(logits[windows.highest(logits)].astype(np.float64))
         return {"score": scores, "n_windows": counts}
 
-    def fit(self, negatives: pa.Array, positives: pa.Array) -> bool:
-        """Learn from texts of the two classes; returns False, unchanged, if one has no words."""
-        classes = [list(_slices(texts)) for texts in (negatives, positives)]
+    def fit(self, negatives: list[Windows], positives: list[Windows]) -> bool:
+        """Learn from the texts of the two classes; returns False, unchanged, if one has none."""
+        classes = negatives, positives
         if not all(classes):
             return False
         negative, positive = (sum(part.text_counts() for part in parts) for parts in classes)
@@ -136,19 +144,26 @@ class WindowModel:
         optimiser = Adam(self._network.weights, _NETWORK_RATE)
         for number in range(_PASSES):
             judge = self._logits if number else _strongest_word
-            telling = _Examples.picked(classes[1], ratios[1], judge, label=1)
-            hardest = _Examples.picked(classes[0], ratios[0], judge, label=0)
-            ordinary = _Examples.picked(classes[0], ratios[0], self._by_chance, label=0)
-            for _ in range(_STEPS_PER_PASS):
-                drawn = (
-                    telling.draw(_POSITIVES_PER_STEP, self._random),
-                    hardest.draw(2 * _POSITIVES_PER_STEP, self._random),
-                    ordinary.draw_unfamiliar(_POSITIVES_PER_STEP, self._random),
-                )
-                self._descend(*(np.concatenate(part, axis=1) for part in zip(*drawn)), optimiser)
+            self._fit_picked(
+                _Examples.picked(positives, ratios[1], judge, label=1),
+                _Examples.picked(negatives, ratios[0], judge, label=0),
+                _Examples.picked(negatives, ratios[0], self._by_chance, label=0),
+                optimiser,
+            )
         bias += self._prior - drawn_odds
         return True
 
+    def _fit_picked(
+        self, telling: _Examples, hardest: _Examples, ordinary: _Examples, optimiser: Adam
+    ) -> None:
+        for _ in range(_STEPS_PER_PASS):
+            drawn = (
+                telling.draw(_POSITIVES_PER_STEP, self._random),
+                hardest.draw(2 * _POSITIVES_PER_STEP, self._random),
+                ordinary.draw_unfamiliar(_POSITIVES_PER_STEP, self._random),
+            )
+            self._descend(*(np.concatenate(part, axis=1) for part in zip(*drawn)), optimiser)
+
     def _inputs(self, entries: np.ndarray, ratios: np.ndarray) -> np.ndarray:
         """Per word: the ratios of its entries, its own vector, and the mean of its affixes'."""
         vectors = [self._vectors.take(entries[..., slot], axis=0) for slot in range(_SLOTS)]
@@ -223,14 +238,6 @@ class _Examples:
         return entries, ratios, present & (np.arange(WINDOW_WORDS)[:, None] < lengths), labels
 
 
-def _slices(texts: pa.Array) -> Iterator[Windows]:
-    """The windows of ``texts``, a few megabytes at a time."""
-    slice_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
-    for start, end in pairwise([0, *np.flatnonzero(np.diff(slice_of)) + 1, len(texts)]):
-        if len((windows := Windows.of(texts[start:end])).starts):
-            yield windows
-
-
 def _strongest_word(windows: Windows, ratios: np.ndarray) -> np.ndarray:
     tokens, present = windows.words_of(slice(None))
     return np.where(present, ratios.take(windows.entries).sum(axis=1)[tokens], -np.inf).max(axis=0)
