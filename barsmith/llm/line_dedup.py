@@ -1,12 +1,13 @@
 """Deleting blocks of lines that an earlier document already has, by pairwise alignment.
 
-Lines are hashed and counted over the whole corpus. Wherever a document has a stretch of lines that
-were all seen before, the rarest of them tells best where the stretch came from, so the document is
-paired with the first one that has that line. The two are aligned with patience diff, and their
-common blocks are deleted from the later one.
-
-Rarity is judged within the stretch and not against a cut-off, so a passage is found however often
-it was copied. Its holders are each paired with the first, never with each other.
+Lines are hashed and counted over the whole corpus. Wherever a document has a stretch of shared
+lines, the rarest of them tells where the stretch came from, so the document is paired with the
+first one that has that line. The two are aligned with patience diff, and their common blocks are
+deleted from the later one.
+
+A stretch of short lines that are all common has no such line, and is traced by the hashes of its
+lines together. So a passage is found however often it, or any line of it, was copied. Its holders
+are each paired with the first, never with each other.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.batches import map_batches
 from barsmith.llm.corpus import identified, texts
-from barsmith.llm.patience import common_blocks
+from barsmith.llm.patience import copied_blocks
 from barsmith.plans.joins import lookup_join
 from barsmith.sources.scratch import materialize
 
@@ -33,8 +34,8 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> Data
 
     A block is ``(first_line, last_line, source_id)``, with lines counted from 0, and has at least
     ``min_block_chars`` characters. Earlier means a smaller id, and documents are compared as they
-    came in, so the first occurrence of a line always stays. Of two blocks of one source that
-    changed places, only one aligns.
+    came in, so the first occurrence of a line always stays. No block that an earlier document has
+    is left whole, even if it was moved or is there twice; blocks of two sources may overlap.
 
     Lines are compared by a 64-bit hash, without the white space around them. Blank lines are
     skipped in the alignment and go with the block that encloses them. A document that loses all
@@ -45,9 +46,8 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> Data
         raise ValueError(f"min_block_chars must be positive, not {min_block_chars}")
     docs = texts(identified(docs))
     outlines = materialize(docs.select("doc_id", _outline().alias("lines")), "outlines")
-    sources = outlines.selectExpr("doc_id AS source_id", "lines.hash AS known")
     pairs = materialize(_overlapping_pairs(outlines, min_block_chars), "overlaps")
-    sides = lookup_join(pairs, sources, ["source_id"]).join(outlines, "doc_id")
+    sides = _sides(pairs, outlines, margin=min_block_chars)
     schema = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
     aligned = map_batches(sides, partial(_align, min_block_chars=min_block_chars), schema)
 
@@ -68,7 +68,32 @@ def _outline() -> Column:
 
 
 def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """``doc_id, source_id``: the first holder of the rarest line in each repeated stretch."""
+    """``doc_id, source_id``, and the ``first`` and ``last`` outline places that lead to it."""
+    stretches = materialize(_shared_stretches(outlines, min_block_chars), "stretches")
+    # If an earlier document has such a stretch, the first holder of its rarest line does.
+    has_telling_line = F.expr("first = last OR holders = 2")
+    common = stretches.where(~has_telling_line).drop("source_id")
+    origins = (
+        common.groupBy("hash")
+        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
+        .where("source_id < latest")
+        .drop("latest")
+    )
+    return (
+        stretches.where(has_telling_line)
+        .unionByName(lookup_join(common, origins, ["hash"]))
+        .where("source_id < doc_id")
+        .groupBy("doc_id", "source_id")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+
+
+def _shared_stretches(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """From every line on, the fewest shared lines that are long enough for a block.
+
+    Each has its ``first`` and ``last`` place in the outline, a ``hash`` of all its lines, and the
+    number of ``holders`` of its rarest line, of which ``source_id`` is the first.
+    """
     shared = (
         outlines.select("doc_id", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("hash")
@@ -76,13 +101,13 @@ def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
         .where("holders > 1")
     )
     lines = outlines.select("doc_id", F.posexplode("lines")).select("doc_id", "pos", "col.*")
-    repeated = lookup_join(lines, shared, ["hash"]).where("source_id < doc_id")
 
     in_order = Window.partitionBy("doc_id").orderBy("pos")
     run = Window.partitionBy("doc_id", "run").orderBy("offset")
     stretch = run.rangeBetween(0, min_block_chars - 1)
     return (
-        repeated.withColumns(
+        lookup_join(lines, shared, ["hash"])
+        .withColumns(
             {
                 "run": F.col("pos") - F.row_number().over(in_order),
                 "offset": F.sum("chars").over(in_order) - F.col("chars"),
@@ -90,26 +115,40 @@ def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
         )
         .select(
             "doc_id",
+            F.col("pos").alias("first"),
+            F.max("pos").over(stretch).alias("last"),
+            F.xxhash64(F.collect_list("hash").over(stretch)).alias("hash"),
             F.sum("chars").over(stretch).alias("chars"),
             F.min(F.struct("holders", "source_id")).over(stretch).alias("rarest"),
         )
         .where(F.col("chars") >= min_block_chars)
-        .select("doc_id", "rarest.source_id")
-        .distinct()
+        .select("doc_id", "first", "last", "hash", "rarest.*")
     )
 
 
+def _sides(pairs: DataFrame, outlines: DataFrame, margin: int) -> DataFrame:
+    """Each pair with the later document's ``lines`` near the overlap, and the ``known`` hashes.
+
+    Only that excerpt is shuffled per pair. The sources are joined last, so a long one with many
+    partners is not shuffled once for each.
+    """
+    start = F.greatest(F.col("first") - margin, F.lit(0))
+    excerpt = F.slice("lines", start + 1, F.col("last") + margin - start + 1)
+    later = pairs.join(outlines, "doc_id").select("doc_id", "source_id", excerpt.alias("lines"))
+    sources = outlines.selectExpr("doc_id AS source_id", "lines.hash AS known")
+    used = sources.join(pairs.select("source_id").distinct(), "source_id", "left_semi")
+    return lookup_join(later, used, ["source_id"], sized_by=pairs)
+
+
 def _align(pairs: pa.RecordBatch, min_block_chars: int) -> pa.RecordBatch:
     lines = pairs["lines"]
     bounds = lines.offsets.to_pylist()
-    numbers, hashes, chars = (field.to_numpy().tolist() for field in lines.values.flatten())
+    fields = [field.to_numpy().tolist() for field in lines.values.flatten()]
     blocks = []
     for row, pair in enumerate(pairs.drop_columns("lines").to_pylist()):
-        own = hashes[bounds[row] : bounds[row + 1]]
-        for start, _, length in common_blocks(own, pair["known"]):
-            first, last = bounds[row] + start, bounds[row] + start + length - 1
-            if sum(chars[first : last + 1]) >= min_block_chars:
-                blocks.append({**pair, "first_line": numbers[first], "last_line": numbers[last]})
+        numbers, hashes, chars = (field[bounds[row] : bounds[row + 1]] for field in fields)
+        for start, end in copied_blocks(hashes, pair["known"], chars, min_block_chars):
+            blocks.append({**pair, "first_line": numbers[start], "last_line": numbers[end - 1]})
     schema = pa.schema((name, pa.int64()) for name in _BLOCK_COLUMNS)
     return pa.RecordBatch.from_pylist(blocks, schema)
 

@@ -4,9 +4,43 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import accumulate
 
 Match = tuple[int, int]
+Run = tuple[int, int]
+
+
+def copied_blocks(
+    a: Sequence[Hashable], b: Sequence[Hashable], weights: Sequence[int], least: int
+) -> list[Run]:
+    """The runs ``(start, end)`` of ``a`` that ``b`` has too and whose ``weights`` reach ``least``.
+
+    An alignment keeps the order of both sides and uses an item once, so it passes over runs that
+    were moved or repeated. What it leaves is therefore looked for anywhere in ``b``.
+    """
+    blocks = [(i, i + n) for i, _, n in common_blocks(a, b) if sum(weights[i : i + n]) >= least]
+    aligned, known = {i for block in blocks for i in range(*block)}, set(b)
+    if all(i in aligned or item not in known for i, item in enumerate(a)):
+        return blocks
+    left = [
+        (start, end)
+        for start, end in _shortest_runs(weights, least)
+        if not aligned.issuperset(range(start, end)) and known.issuperset(a[start:end])
+    ]
+    if not left:
+        return blocks
+
+    weight_of = dict(zip(a, weights, strict=True))
+    runs = _shortest_runs([weight_of.get(item, least) for item in b], least)
+    places, done = {tuple(b[start:end]): end for start, end in runs}, 0
+    for start, end in left:
+        if end > done and (j := places.get(tuple(a[start:end]))):
+            while end < len(a) and j < len(b) and a[end] == b[j]:
+                end, j = end + 1, j + 1
+            blocks.append((start, end))
+            done = end
+    return sorted(blocks)
 
 
 def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int, int]]:
@@ -20,6 +54,14 @@ def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[in
     return blocks
 
 
+def _shortest_runs(weights: Sequence[int], least: int) -> Iterator[Run]:
+    """From every place on, the fewest items whose weights reach ``least``."""
+    totals = [0, *accumulate(weights)]
+    for start, before in enumerate(totals):
+        if (end := bisect_left(totals, before + least, start)) < len(totals):
+            yield start, end
+
+
 def _matches(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
     """Match equal ends, then anchors, and treat the gaps between the anchors likewise."""
     matches: list[Match] = []

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barsmith.llm.line_dedup import dedup_lines
-from barsmith.llm.patience import common_blocks
+from barsmith.llm.patience import common_blocks, copied_blocks
 from tests.llm.support import LONG_TEXT, ODD_ROWS, by_id, documents, prose
 from tests.support import tuples
 
@@ -26,6 +26,41 @@ def test_unique_items_anchor_the_alignment():
     assert common_blocks("xDABCy", "zABCDw") == [(2, 1, 3)]
 
 
+@settings(deadline=None, database=None)
+@given(st.text("1234"), st.text("1234"), st.integers(1, 8))
+def test_copied_blocks_cover_every_shortest_common_run(a, b, least):
+    weights = [int(item) for item in a]
+    blocks = copied_blocks(a, b, weights, least)
+    assert all(a[start:end] in b and sum(weights[start:end]) >= least for start, end in blocks)
+    covered = {place for block in blocks for place in range(*block)}
+    for start in range(len(a)):
+        ends = [end for end in range(len(a) + 1) if sum(weights[start:end]) >= least]
+        if ends and a[start : ends[0]] in b:
+            assert covered >= set(range(start, ends[0]))
+
+
+def test_moved_and_repeated_blocks_go_too(spark):
+    one, two = "first line\nsecond line", "third line\nfourth line\nfifth"
+    texts = [f"{one}\nmiddle\n{two}", f"{two}\nown\n{one}\nown too\n{one}"]
+    found = by_id(dedup_lines(documents(spark, texts), min_block_chars=15))
+    assert [found[0].text, found[1].text] == [texts[0], "own\nown too"]
+    assert found[1].blocks == [(0, 2, 0), (4, 5, 0), (7, 8, 0)]
+
+
+def test_blocks_of_common_lines_go_as_if_all_pairs_were_compared(spark, as_if_large):
+    random = Random(2)
+    menu = [f"item {letter}" for letter in "abcdefghijklmn"]
+    outlines = [random.choices(menu, k=random.randrange(1, 30)) for _ in range(200)]
+    seen, expected = set(), []
+    for lines in outlines:
+        blocks = {at: tuple(lines[at : at + 3]) for at in range(len(lines) - 2)}
+        gone = {at + step for at, block in blocks.items() if block in seen for step in range(3)}
+        expected.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+        seen.update(blocks.values())
+    docs = documents(spark, ["\n".join(lines) for lines in outlines])
+    assert tuples(dedup_lines(docs, 3 * len(menu[0])), "doc_id", "text") == [*enumerate(expected)]
+
+
 def test_blocks_go_from_the_later_document(spark):
     texts = [
         "own\nfirst line\nsecond line\nmenu\nthird long line here",
