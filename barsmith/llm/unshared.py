@@ -3,11 +3,16 @@
 This is the one step of the similarity join that moves something for every document, so it moves
 little: 32-bit keys in packed lists, for the shingles in one half of the hash range. The other half,
 and keys that collide, pass for shared. The result is thus a lower bound, and safe to prune by.
+
+A very large corpus has more buckets than a batch can fill lists for. Its keys then travel by way of
+relays, each of which gathers those for a few buckets from many batches, so the lists stay long.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +25,29 @@ from barsmith.llm.shingles import shingle_sets
 
 # Shingles of the corpus for each bucket, which bounds the memory of a task.
 _BUCKET_SHINGLES = 2_000_000
+# With more buckets, a batch's lists are so short that a second shuffle costs less than their rows.
+_DIRECT_BUCKETS = 30_000
 
 _DEALT = (
-    "bucket long, keys array<int>, holders array<long>, repeated array<int>,"
+    "bucket long, keys array<{key}>, holders array<long>, repeated array<{key}>,"
     " senders array<long>, sent array<int>"
 )
 _COUNTED = "tally long, holders array<long>, counts array<int>"
 
 
+class _Entries(NamedTuple):
+    """The ``keys`` seen once so far with their ``holders``, and those seen ``repeated``.
+
+    What a document has ``sent`` adds up, over all places, to the keys that it still holds.
+    """
+
+    keys: np.ndarray
+    holders: np.ndarray
+    repeated: np.ndarray
+    senders: np.ndarray
+    sent: np.ndarray
+
+
 def unshared_shingles(docs: DataFrame, width: int, shingles: int, documents: int) -> DataFrame:
     """``doc_id, unshared``, for a corpus of that many ``shingles`` and ``documents``.
 
@@ -36,44 +56,72 @@ def unshared_shingles(docs: DataFrame, width: int, shingles: int, documents: int
     """
     buckets = shingles // _BUCKET_SHINGLES + 1
     tallies = min(documents * buckets, shingles) // _BUCKET_SHINGLES + 1
-    dealt = map_batches(docs, partial(_deal, width=width, buckets=buckets), _DEALT)
+    lanes = 1 if buckets <= _DIRECT_BUCKETS else math.isqrt(buckets)
+    deal = partial(_deal, width=width, buckets=buckets, lanes=lanes)
+    dealt = map_batches(docs, deal, _DEALT.format(key="int" if lanes == 1 else "long"))
+    if lanes > 1:
+        relay = partial(_relay, buckets=buckets)
+        dealt = map_groups(dealt, ["bucket"], relay, _DEALT.format(key="int"))
     counted = map_groups(dealt, ["bucket"], partial(_count, tallies=tallies), _COUNTED)
     return map_groups(counted, ["tally"], _add_up, "doc_id long, unshared long")
 
 
-def _deal(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """By bucket: the batch's single shingles, its repeated ones, and who sent how many singles."""
+def _deal(docs: pa.RecordBatch, width: int, buckets: int, lanes: int) -> pa.RecordBatch:
+    """The entries of a batch by bucket, or by relay if there are several ``lanes``."""
     shingles, bounds = shingle_sets(docs["text"], width)
     half = shingles >= 0
     shingles, rows = shingles[half], np.repeat(np.arange(len(docs)), np.diff(bounds))[half]
     single = _occurs_once(shingles)
     shingles, rows, repeated = shingles[single], rows[single], np.unique(shingles[~single])
     ids, sent = docs["doc_id"].to_numpy(), np.bincount(rows, minlength=len(docs))
+    return _addressed(_Entries(shingles, ids[rows], repeated, ids, sent), buckets, lanes)
 
-    homes = (shingles >> 32) % buckets, (repeated >> 32) % buckets, _home_of(ids, buckets)
-    used = np.unique(np.concatenate(homes))
-    lists = [
-        *_packed(used, homes[0], shingles.astype(np.int32), ids[rows]),
-        *_packed(used, homes[1], repeated.astype(np.int32)),
-        *_packed(used, homes[2], ids, sent.astype(np.int32)),
-    ]
-    names = ["bucket", "keys", "holders", "repeated", "senders", "sent"]
-    return pa.record_batch([used, *lists], names)
+
+def _relay(gathered: pa.Table, buckets: int) -> pa.Table:
+    return pa.Table.from_batches([_addressed(_merged(gathered), buckets, lanes=1)])
 
 
 def _count(bucket: pa.Table, tallies: int) -> pa.Table:
-    """Hand on what the documents sent, and take off the few shingles that turn out shared."""
-    names = "keys", "holders", "repeated", "senders", "sent"
-    keys, holders, repeated, senders, sent = (pc.list_flatten(bucket[n]).to_numpy() for n in names)
-    is_shared = ~_occurs_once(np.concatenate([keys, repeated]))[: len(keys)]
-    sharers, shared = np.unique(holders[is_shared], return_counts=True)
-    ids, counts = np.concatenate([senders, sharers]), np.concatenate([sent, -shared])
-    homes = _home_of(ids, tallies)
+    entries = _merged(bucket)
+    homes = _home_of(entries.senders, tallies)
     used = np.unique(homes)
-    lists = _packed(used, homes, ids, counts.astype(np.int32))
+    lists = _packed(used, homes, entries.senders, entries.sent.astype(np.int32))
     return pa.table([used, *lists], ["tally", "holders", "counts"])
 
 
+def _addressed(entries: _Entries, buckets: int, lanes: int) -> pa.RecordBatch:
+    """One row for every ``lanes`` buckets, addressed to the one of them that this sender uses.
+
+    The high half of a shingle names its bucket, so it is left off on the last leg.
+    """
+    keys, holders, repeated, senders, sent = entries
+    lane, key_type = _home_of(senders[:1], lanes).sum(), np.int32 if lanes == 1 else np.int64
+    final = (keys >> 32) % buckets, (repeated >> 32) % buckets, _home_of(senders, buckets)
+    homes = [bucket - bucket % lanes + lane for bucket in final]
+    used = np.unique(np.concatenate(homes))
+    lists = [
+        *_packed(used, homes[0], keys.astype(key_type), holders),
+        *_packed(used, homes[1], repeated.astype(key_type)),
+        *_packed(used, homes[2], senders, sent.astype(np.int32)),
+    ]
+    return pa.record_batch([used, *lists], ["bucket", *_Entries._fields])
+
+
+def _merged(rows: pa.Table) -> _Entries:
+    """The entries of many senders, with the keys that turn out shared taken off their holders."""
+    columns = (pc.list_flatten(rows[name]).to_numpy() for name in _Entries._fields)
+    keys, holders, repeated, senders, sent = columns
+    single = _occurs_once(np.concatenate([keys, repeated]))[: len(keys)]
+    sharers, shared = np.unique(holders[~single], return_counts=True)
+    return _Entries(
+        keys[single],
+        holders[single],
+        np.union1d(repeated, keys[~single]),
+        np.concatenate([senders, sharers]),
+        np.concatenate([sent, -shared]),
+    )
+
+
 def _add_up(tally: pa.Table) -> pa.Table:
     counts = pa.table({name: pc.list_flatten(tally[name]) for name in ("holders", "counts")})
     sums = counts.group_by("holders", use_threads=False).aggregate([("counts", "sum")])
