@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import epoch_day
-from barsmith.operators.search_replies import decode_search_results, named_hits, unreadable_replies
+from barsmith.operators.search_replies import decode_replies, named_hits
 from barsmith.sources.ledgers import Ledger
 from barsmith.sources.market import Market
 from barsmith.sources.tables import Table, publish, report
 
 
 def decode_searches(market: Market, out: str) -> DataFrame:
-    """Decode search replies into ``<out>/hits``, listing bad ones in ``<out>/unreadable``."""
-    replies = market.search_responses
-    hits = publish(decode_search_results(replies), f"{out}/hits")
-    report(unreadable_replies(replies), f"{out}/unreadable", "search replies were no JSON array")
-    return hits
+    """Decode search replies into ``<out>/replies``, list bad ones in ``<out>/unreadable``.
+
+    Each reply is parsed once. The table has the folders ``area=hits``, whose rows are returned,
+    and ``area=unreadable``, from which the list is taken.
+    """
+    area = F.expr("if(unreadable IS NULL, 'hits', 'unreadable')")
+    decoded = decode_replies(market.search_responses).withColumn("area", area)
+    stored = publish(decoded, f"{out}/replies", partitionBy="area")
+    unreadable = stored.where("area = 'unreadable'").select("unreadable.*")
+    report(unreadable, f"{out}/unreadable", "search replies were no JSON array")
+    return stored.where("area = 'hits'").drop("area", "unreadable")
 
 
 def update_symbol_catalog(market: Market, out: str) -> DataFrame:

@@ -25,23 +25,28 @@ def search_hits(search_responses: DataFrame) -> DataFrame:
 
 def decode_search_results(search_responses: DataFrame) -> DataFrame:
     """One row per hit, without highlight tags, with its usual members and its whole JSON text."""
-    members = (string_at(F.col("hit"), f"$.{name}").alias(name) for name in HIT_FIELDS)
-    hits = search_hits(search_responses)
-    return hits.select("search_id", "pos", *members, F.to_json("hit").alias("hit"))
+    return search_hits(search_responses).select(*_hit_columns())
 
 
-def unreadable_replies(search_responses: DataFrame) -> DataFrame:
-    """The searches whose reply is no JSON array, each with the ``reason``."""
-    reason = """
-        CASE WHEN coalesce(body, '') = '' THEN 'empty'
-             WHEN kind IS NULL THEN 'invalid_json'
-             ELSE 'not_an_array' END
+def decode_replies(search_responses: DataFrame) -> DataFrame:
+    """The rows of ``decode_search_results``, and from the same parse one per unreadable reply.
+
+    A reply is unreadable if it is no JSON array. Only such a row has the struct ``unreadable``,
+    which holds the search as it was stored and the ``reason``.
     """
+    reason = F.expr("""
+        CASE WHEN coalesce(body, '') = '' THEN 'empty'
+             WHEN reply IS NULL THEN 'invalid_json'
+             ELSE 'not_an_array' END AS reason
+    """)
+    unreadable = F.when(F.isnull("hits"), F.struct(*search_responses.columns, reason))
     return (
-        search_responses.withColumn("kind", json_type(_reply()))
-        .where("NOT kind <=> 'array'")
-        .withColumn("reason", F.expr(reason))
-        .drop("kind")
+        search_responses.withColumn("reply", _reply())
+        .withColumn("hits", array_at(F.col("reply")))
+        .withColumn("unreadable", unreadable)
+        .select("search_id", "unreadable", F.posexplode_outer("hits").alias("pos", "hit"))
+        .where("pos IS NOT NULL OR unreadable IS NOT NULL")
+        .select(*_hit_columns(), "unreadable")
     )
 
 
@@ -80,5 +85,10 @@ def first_hit_history(
     return found.select("search_id", *BAR_COLUMNS)
 
 
+def _hit_columns() -> list[Column | str]:
+    members = (string_at(F.col("hit"), f"$.{name}").alias(name) for name in HIT_FIELDS)
+    return ["search_id", "pos", *members, F.to_json("hit").alias("hit")]
+
+
 def _reply() -> Column:
     return parse_strict(strip_highlight(F.col("body")))
