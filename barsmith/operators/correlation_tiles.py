@@ -1,5 +1,6 @@
 """The matrix arithmetic that one task of ``correlated_pairs`` does on two tiles of symbols."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 _SLAB_TIMES = 2048
 # Below this share of its sum of squares, a variance found by subtraction is not trusted.
 _CANCELLATION = 1e-6
+_PAIRS_AT_ONCE = 512
 
 
 class _Tile(NamedTuple):
@@ -34,8 +36,10 @@ def close_pairs(runs: pa.Table, min_correlation: float, min_pairs: int) -> pa.Ta
         spread_x, spread_y = sum_xx - sum_x**2 / count, sum_yy - sum_y**2 / count
         correlation = (sum_xy - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
     doubtful = (spread_x <= _CANCELLATION * sum_xx) | (spread_y <= _CANCELLATION * sum_yy)
-    for a, b in np.argwhere(eligible & doubtful):
-        correlation[a, b] = _two_pass_correlation(left, a, right, b)
+    a, b = np.nonzero(eligible & doubtful)
+    if len(a):
+        means = np.stack([sum_x[a, b], sum_y[a, b]]) / count[a, b]
+        correlation[a, b] = _centred_correlations(left, a, right, b, means)
 
     a, b = np.nonzero(eligible & (correlation >= min_correlation))
     names = left.symbols.take(a), right.symbols.take(b)
@@ -60,16 +64,21 @@ def _unpack(runs: pa.Table) -> _Tile:
 def _moments(left: _Tile, right: _Tile) -> np.ndarray:
     """For every two symbols, the count and the sums of x, y, xx, yy and xy over shared times."""
     moments = np.zeros((6, len(left.symbols), len(right.symbols)))
-    shared = np.intersect1d(left.times, right.times)
-    for start in range(0, len(shared), _SLAB_TIMES):
-        times = shared[start : start + _SLAB_TIMES]
-        (has_x, x), (has_y, y) = _dense(left, times), _dense(right, times)
+    for (has_x, x), (has_y, y) in _slabs(left, right):
         factors = (has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)
         for moment, (first, second) in zip(moments, factors, strict=True):
             moment += first @ second.T
     return moments
 
 
+def _slabs(left: _Tile, right: _Tile) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both tiles in dense form, over a bounded number of their shared times at once."""
+    shared = np.intersect1d(left.times, right.times)
+    for start in range(0, len(shared), _SLAB_TIMES):
+        times = shared[start : start + _SLAB_TIMES]
+        yield _dense(left, times), _dense(right, times)
+
+
 def _dense(tile: _Tile, times: np.ndarray) -> np.ndarray:
     """Two matrices of symbols by ``times``: 1 where there is a return, and the return or 0."""
     columns = np.minimum(np.searchsorted(times, tile.times), len(times) - 1)
@@ -80,10 +89,21 @@ def _dense(tile: _Tile, times: np.ndarray) -> np.ndarray:
     return dense
 
 
-def _two_pass_correlation(left: _Tile, a: int, right: _Tile, b: int) -> float:
-    """The correlation of one pair from centred values; NaN if either side is constant."""
-    of_a = slice(*np.searchsorted(left.rows, [a, a + 1]))
-    of_b = slice(*np.searchsorted(right.rows, [b, b + 1]))
-    _, in_a, in_b = np.intersect1d(left.times[of_a], right.times[of_b], return_indices=True)
-    x, y = left.values[of_a][in_a], right.values[of_b][in_b]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _centred_correlations(
+    left: _Tile, a: np.ndarray, right: _Tile, b: np.ndarray, means: np.ndarray
+) -> np.ndarray:
+    """The correlations of the pairs ``a, b`` about their ``means``; NaN if a side is constant."""
+    squares, products = np.zeros_like(means), np.zeros(len(a))
+    lows, highs = np.full_like(means, np.inf), np.full_like(means, -np.inf)
+    for (has_x, x), (has_y, y) in _slabs(left, right):
+        for start in range(0, len(a), _PAIRS_AT_ONCE):
+            some = slice(start, start + _PAIRS_AT_ONCE)
+            both = has_x[a[some]] * has_y[b[some]] > 0
+            values = np.stack([x[a[some]], y[b[some]]])
+            lows[:, some] = np.minimum(lows[:, some], values.min(2, where=both, initial=np.inf))
+            highs[:, some] = np.maximum(highs[:, some], values.max(2, where=both, initial=-np.inf))
+            centred = np.where(both, values - means[:, some, None], 0.0)
+            squares[:, some] += (centred**2).sum(axis=2)
+            products[some] += (centred[0] * centred[1]).sum(axis=1)
+    varying = (lows < highs).all(axis=0)
+    return products / np.where(varying, np.sqrt(squares).prod(axis=0), np.nan)
