@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.batches import map_batches
 from barsmith.llm.corpus import texts
 from barsmith.llm.pii_examples import ENTITY_KINDS, made_up_examples
-from barsmith.llm.pii_features import ANCHOR, LONGEST_ENTITY, Tokens, anchored_stretches
+from barsmith.llm.pii_features import ANCHOR, LONGEST_ENTITY, Tokens, anchored_stretches, is_anchored
 from barsmith.llm.pii_patterns import Span, pattern_spans
 from barsmith.llm.semi_markov import Segments, SemiMarkovCrf
 
@@ -38,12 +38,15 @@ _CHARS_AT_ONCE = 200_000
 
 
 class Tagger:
-    """A fitted field and the names of its segment types."""
+    """A fitted field, the names of its segment types, and whether it searches ``everywhere``."""
 
     def __init__(self, labelled: Sequence[Example] = (), steps: int = STEPS, seed: int = 0):
         """Fit to made-up sentences and, in equal parts, to the ``labelled`` ones."""
         own_kinds = sorted({span.kind for _, spans in labelled for span in spans})
         self.kinds = tuple(dict.fromkeys([*ENTITY_KINDS, *own_kinds]))
+        self.everywhere = not all(
+            is_anchored(text, span.start, span.end) for text, spans in labelled for span in spans
+        )
         self.field = SemiMarkovCrf(len(self.kinds), LONGEST_ENTITY)
         random, made_up = Random(seed), made_up_examples(seed)
 
@@ -56,8 +59,9 @@ class Tagger:
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of each text, in order. They never overlap."""
         found: list[list[Span]] = [[] for _ in texts]
-        for stretches in _stretch_groups(texts):
-            tokens = Tokens([texts[row][start:end] for row, start, end in stretches])
+        for stretches in _stretch_groups(texts, self.everywhere):
+            parts = [texts[row][start:end] for row, start, end in stretches]
+            tokens = Tokens(parts, self.everywhere)
             for first, end, kind in self.field.best_segments(tokens.candidates()):
                 row, origin, _ = stretches[tokens.owners[first]]
                 start, stop = origin + int(tokens.starts[first]), origin + int(tokens.ends[end - 1])
@@ -65,7 +69,7 @@ class Tagger:
         return found
 
     def _batch(self, examples: list[Example]) -> tuple[Segments, np.ndarray, np.ndarray]:
-        tokens = Tokens([text for text, _ in examples])
+        tokens = Tokens([text for text, _ in examples], self.everywhere)
         candidates = tokens.candidates_from(slice(0, None))
         firsts = candidates.firsts
         starts, ends = tokens.starts[firsts], tokens.ends[firsts + candidates.lengths - 1]
@@ -86,8 +90,9 @@ def default_tagger() -> Tagger:
 def train_tagger(labelled: DataFrame, sample_rows: int = 10_000, steps: int = STEPS) -> Tagger:
     """Fit a tagger to sentences with a ``text`` and ``spans`` of ``(kind, start, end)``.
 
-    At most ``sample_rows`` are used. A span that is no candidate, because it is too long, cuts a
-    word or has no ``ANCHOR`` in or just before it, counts as unlabelled.
+    At most ``sample_rows`` are used. A span that is no candidate, because it is too long or cuts a
+    word, counts as unlabelled. If any span has no ``ANCHOR`` in or just before it, as a bare name
+    has not, the tagger weighs the segments at every word, which takes much longer.
     """
     rows = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text"))
     examples = [
@@ -121,10 +126,10 @@ def _shared(docs: DataFrame, tagger: Tagger | None) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(tagger or default_tagger())
 
 
-def _stretch_groups(texts: Sequence[str]) -> Iterator[list[tuple[int, int, int]]]:
+def _stretch_groups(texts: Sequence[str], everywhere: bool) -> Iterator[list[tuple[int, int, int]]]:
     group, chars = [], 0
     for row, text in enumerate(texts):
-        for start, end in anchored_stretches(text):
+        for start, end in [(0, len(text))] if everywhere else anchored_stretches(text):
             group.append((row, start, end))
             chars += end - start
             if chars >= _CHARS_AT_ONCE:
@@ -135,10 +140,10 @@ def _stretch_groups(texts: Sequence[str]) -> Iterator[list[tuple[int, int, int]]
 
 
 def _all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple]]:
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, ANCHOR))
-    anchored = texts.take(rows).to_pylist()
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, "." if tagger.everywhere else ANCHOR))
+    searched = texts.take(rows).to_pylist()
     found: list[list[tuple]] = [[] for _ in range(len(texts))]
-    for row, text, tagged in zip(rows.to_pylist(), anchored, tagger.tag(anchored), strict=True):
+    for row, text, tagged in zip(rows.to_pylist(), searched, tagger.tag(searched), strict=True):
         matched, covered = pattern_spans(text), np.zeros(len(text), bool)
         for span in matched:
             covered[span.start : span.end] = True

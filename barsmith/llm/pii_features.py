@@ -15,7 +15,7 @@ from barsmith.llm.semi_markov import FEATURE_BITS, Segments
 
 LONGEST_ENTITY = 16
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-# Every entity holds one of these, or closely follows one. All other tokens can only be outside.
+# Every entity of the built-in kinds holds one of these, or closely follows one.
 ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:[Nn]ame|{'|'.join(TITLES)})\b"
 
 _CONTEXT = 3
@@ -45,13 +45,21 @@ def anchored_stretches(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def is_anchored(text: str, start: int, end: int) -> bool:
+    """Whether a span of ``text`` holds an anchor or closely follows one."""
+    tokens = _TOKEN.findall(text, 0, start)[-_CONTEXT:] + _TOKEN.findall(text, start, end)
+    return any(map(_ANCHOR.search, tokens))
+
+
 class Tokens:
     """The tokens of some texts in one sequence, where text ``i`` has ``bounds[i]:bounds[i + 1]``.
 
     No entity spans a line break, so a few line breaks keep the texts and their contexts apart.
+    Candidates lie at an anchor, unless they are sought ``everywhere``.
     """
 
-    def __init__(self, texts: Sequence[str]):
+    def __init__(self, texts: Sequence[str], everywhere: bool = False):
+        self._everywhere = everywhere
         gap = "\n" * _CONTEXT
         matches = list(_TOKEN.finditer("".join(text + gap for text in texts)))
         origins = bounds_of([len(text) + len(gap) for text in texts])
@@ -87,14 +95,15 @@ class Tokens:
             yield self.candidates_from(slice(start, start + _TOKENS_AT_ONCE))
 
     def candidates_from(self, tokens: slice) -> Segments:
-        """The candidates that start at these tokens, end with a word and lie at an anchor."""
+        """The candidates that start at these tokens and end with a word in the same line."""
         of, totals = self._of, self._totals
         starts = np.flatnonzero(self._opens[tokens])[:, None] + tokens.start
         lasts = np.minimum(starts + np.arange(LONGEST_ENTITY), len(self.starts) - 1)
+        anchored = totals["anchor"][lasts + 1] > totals["anchor"][np.maximum(starts - _CONTEXT, 0)]
         allowed = (
             (of["alnum"][lasts] > 0)
             & (totals["breaks"][lasts + 1] == totals["breaks"][starts])
-            & (totals["anchor"][lasts + 1] > totals["anchor"][np.maximum(starts - _CONTEXT, 0)])
+            & (anchored | self._everywhere)
         )
 
         def spelled(attribute: str) -> np.ndarray:

@@ -114,6 +114,23 @@ def test_own_labels_teach_a_new_kind(spark):
     assert tagger.tag(["hello\nQ/555/Z there"]) == [[("badge", 6, 13)]]
 
 
+def test_own_labels_teach_names_that_no_title_announces(spark):
+    random = Random(1)
+
+    def sentence() -> tuple[str, list[tuple]]:
+        before, name, after = (" ".join(prose(random, words)) for words in (5, 2, 5))
+        start = len(before) + 1
+        return f"{before} {name.title()} {after}", [("name", start, start + len(name))]
+
+    schema = "text string, spans array<struct<kind:string, start:int, end:int>>"
+    tagger = train_tagger(spark.createDataFrame([sentence() for _ in range(300)], schema), steps=40)
+    unseen = [sentence() for _ in range(10)] + [(text, []) for text in (None, "", " ", "\n", "a b")]
+    found = find_personal_data(documents(spark, [text for text, _ in unseen]), tagger)
+    assert [[span[:3] for span in spans] for _, spans in sorted(found.collect())] == [
+        spans for _, spans in unseen
+    ]
+
+
 def test_odd_rows(spark):
     long = f"{'a' * 500_000} {'7' * 20_000} {'12 x ' * 20_000} a@b.example"
     found = find_personal_data(documents(spark, [*ODD_ROWS, (9, long)]))
