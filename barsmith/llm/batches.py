@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from barsmith.sources.scratch import materialize
 from barsmith.sources.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
@@ -46,6 +47,17 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def in_fixed_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` as a plain scan, so that a task that has to be run again sees the same batches.
+
+    Rows that come out of a shuffle do so in any order, so those are written out first.
+    """
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return rows if step.nodeName() == "LogicalRelation" else materialize(rows, "ordered")
+
+
 def deal_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition small rows that stand for much work, which Spark would merge into few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.arrays import list_array
-from barsmith.llm.batches import map_batches, map_groups
+from barsmith.llm.batches import in_fixed_batches, map_batches, map_groups
 from barsmith.llm.components import connected_components
 from barsmith.llm.corpus import identified, texts, without_documents
 from barsmith.llm.shingles import shingle_sets, similar_sets
@@ -102,7 +102,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self.similarity = similarity
-        docs = texts(docs)
+        docs = in_fixed_batches(texts(docs))
         self.profiles = self._profiles(docs)
         hopeful = lookup_join(docs, self._hopeful_ids(docs), ["doc_id"], "left_semi")
         as_sets = partial(_as_sets, width=similarity.width)

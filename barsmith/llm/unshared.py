@@ -53,6 +53,7 @@ def unshared_shingles(docs: DataFrame, width: int, shingles: int, documents: int
 
     A document without a row has none that are known to be unshared. A batch sends a shingle that
     it repeats only once, so a very common one costs its bucket no more than one entry per batch.
+    What is sent thus depends on the batches, and ``docs`` must come ``in_fixed_batches``.
     """
     buckets = shingles // _BUCKET_SHINGLES + 1
     tallies = min(documents * buckets, shingles) // _BUCKET_SHINGLES + 1

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from barsmith.llm import unshared
+from barsmith.llm.batches import in_fixed_batches
 from barsmith.llm.corpus import texts as with_texts
 from barsmith.llm.shingles import shingle_sets
 from tests.llm.support import documents, prose
@@ -41,3 +42,12 @@ def test_relays_keep_the_rows_of_a_batch_few(texts):
     batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
     assert len(unshared._deal(batch, width=5, buckets=10_000, lanes=1)) > 1000
     assert len(unshared._deal(batch, width=5, buckets=10_000, lanes=100)) <= 100
+
+
+def test_only_shuffled_texts_are_written_to_fix_their_batches(spark, out):
+    documents(spark, ["a", "b"]).write.parquet(out)
+    scanned = with_texts(spark.read.parquet(out)).where("doc_id > 0")
+    assert in_fixed_batches(scanned) is scanned
+    fixed = in_fixed_batches(scanned.repartition("doc_id"))
+    assert set(fixed.inputFiles()).isdisjoint(scanned.inputFiles())
+    assert tuples(fixed) == [(1, "b")]
