@@ -62,8 +62,11 @@ def history_best_source(market: Market, requests: DataFrame) -> DataFrame:
     traded = series_bars(market, _ticks_still_needed(market.ticks, lacking), lacking)
     best_units = _first_choice(stored, traded.withColumn("source", F.lit("trades")))
 
-    long_bars = _finished_periods(saved.where(code.isin(_LONG_CODES)), market.sessions)
-    bars = _first_choice(long_bars, _bars_from_units(best_units, wanted, market.sessions))
+    bars = _bars_from_units(best_units, wanted, market.sessions)
+    # Choosing between the two shuffles every bar, so it is done only if there is a choice.
+    if not market.bars.where(code.isin(_LONG_CODES)).isEmpty():
+        long_bars = _finished_periods(saved.where(code.isin(_LONG_CODES)), market.sessions)
+        bars = _first_choice(long_bars, bars)
     return serve_latest(wanted, bars, SERIES_KEY, also=["source"])
 
 
