@@ -2,13 +2,16 @@
 
 The automaton of the normalised benchmark items goes to every executor. Documents stream through it
 word by word, which gives the longest match ending at each word, and nothing is shuffled.
+
+A benchmark too large for one automaton is split. A sieve of all its windows then first sets the
+clean documents aside, so the corpus is read twice, however many parts there are.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -23,6 +26,7 @@ from barsmith.llm.arrays import GOLDEN, SortedKeys, bounds_of, mix
 from barsmith.llm.batches import map_batches
 from barsmith.llm.corpus import text_or_empty
 from barsmith.llm.suffix_automaton import SuffixAutomaton
+from barsmith.llm.window_sieve import WindowSieve
 from barsmith.llm.words import NOT_ALPHANUMERIC, Words
 from barsmith.sources.scratch import materialize
 
@@ -30,6 +34,7 @@ from barsmith.sources.scratch import materialize
 OMISSION = "…"
 
 _SPANS = "array<struct<first_word:long, end_word:long, start:long, end:long>>"
+_CHARS_PER_WORD = 5
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,7 @@ class Limits:
 
     So by default an item of under ten words must occur whole. An automaton takes some 80 bytes
     per character of its items. A benchmark of over ``automaton_chars`` is therefore split, at the
-    price of one pass over the corpus for each part and with the same result.
+    price of one pass over the suspect documents for each part and with the same result.
     """
 
     window: int = 10
@@ -173,11 +178,11 @@ def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
 def _scanned(
     docs: DataFrame, row: Column, benchmark: DataFrame, limits: Limits, cut: bool
 ) -> DataFrame:
-    """The carried ``row``, its ``text`` and its findings, after a pass for each benchmark part."""
+    """The carried ``row``, its ``text`` and its findings in the whole benchmark."""
     item_id = F.col("item_id").cast("string").alias("item_id")
     items = benchmark.select(item_id, text_or_empty().alias("text")).distinct()
     chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    parts = math.ceil(chars / limits.automaton_chars)
+    count = math.ceil(chars / limits.automaton_chars)
     rows = docs.select(
         row.alias("row"),
         text_or_empty().alias("text"),
@@ -186,15 +191,46 @@ def _scanned(
         F.array().cast("array<string>").alias("items"),
         F.array().cast(_SPANS).alias("spans"),
     )
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
-        index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(chosen.toArrow(), limits))
-        is_last = part == parts - 1
+    if count == 1:
+        rows = _through_automata(rows, [items], limits, cut)
+    else:
+        items, part = materialize(items, "items"), F.pmod(F.xxhash64("item_id", "text"), count)
+        parts = [items.where(part == number) for number in range(count)]
+        sieved = _sieved(rows, parts, limits, chars)
+        suspects = materialize(sieved.where("suspect"), "suspects")
+        rows = sieved.where("NOT suspect").union(_through_automata(suspects, parts, limits, cut))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word)
+    return rows.withColumn("n_hit", hit)
+
+
+def _sieved(rows: DataFrame, parts: Sequence[DataFrame], limits: Limits, chars: int) -> DataFrame:
+    """``rows`` with their words counted, and marked ``suspect`` unless they surely have no leak."""
+    sieve = WindowSieve(chars // _CHARS_PER_WORD)
+    for part in parts:
+        words = Words.of(part.toArrow()["text"].combine_chunks(), NOT_ALPHANUMERIC)
+        sieve.add(words, [limits.window_of(count) for count in words.counts.tolist()])
+    mark = partial(_mark_suspects, sieve=rows.sparkSession.sparkContext.broadcast(sieve))
+    unmarked = rows.withColumn("suspect", F.lit(True))
+    return map_batches(unmarked, mark, unmarked.schema)
+
+
+def _through_automata(
+    rows: DataFrame, parts: Sequence[DataFrame], limits: Limits, cut: bool
+) -> DataFrame:
+    """``rows`` after a pass for each part. An automaton is let go before the next one is built."""
+    for part in parts:
+        index = rows.sparkSession.sparkContext.broadcast(_ItemIndex(part.toArrow(), limits))
+        is_last = part is parts[-1]
         rows = map_batches(rows, partial(_scan, index=index, cut=cut and is_last), rows.schema)
         if not is_last:
             rows = materialize(rows, "scanned")
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word)
-    return rows.withColumn("n_hit", hit)
+            index.destroy()
+    return rows
+
+
+def _mark_suspects(rows: pa.RecordBatch, sieve: Broadcast) -> pa.RecordBatch:
+    words = Words.of(rows["text"], NOT_ALPHANUMERIC)
+    return _replaced(rows, {"n_words": words.counts, "suspect": sieve.value.suspects(words)})
 
 
 def _scan(rows: pa.RecordBatch, index: Broadcast, cut: bool) -> pa.RecordBatch:
@@ -211,6 +247,10 @@ def _scan(rows: pa.RecordBatch, index: Broadcast, cut: bool) -> pa.RecordBatch:
     changed["n_words"] = words.counts
     if cut:
         changed["text"] = list(map(_cut, rows["text"].to_pylist(), spans))
+    return _replaced(rows, changed)
+
+
+def _replaced(rows: pa.RecordBatch, changed: dict) -> pa.RecordBatch:
     columns = [changed.get(name, rows[name]) for name in rows.schema.names]
     return pa.record_batch(columns, schema=rows.schema)
 

@@ -2,13 +2,17 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from barsmith.llm import decontamination
 from barsmith.llm.decontamination import Limits, contamination, decontaminate
 from barsmith.llm.suffix_automaton import SuffixAutomaton
+from barsmith.llm.window_sieve import WindowSieve
+from barsmith.llm.words import NOT_ALPHANUMERIC, Words
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, plain_leaks, prose, table
 from tests.support import tuples
 
@@ -19,6 +23,10 @@ def benchmark(spark, items):
     return table(spark, items, item_id="int64", text="string")
 
 
+def words_of(texts):
+    return Words.of(pa.array(texts, pa.string()), NOT_ALPHANUMERIC)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("abc")), st.text("abcd"), st.integers(1, 9))
 def test_the_automaton_tracks_the_longest_match(items, text, limit):
@@ -48,6 +56,34 @@ def test_leaks_are_those_of_a_plain_search(spark, limits):
     ]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab ", max_size=60)), st.lists(st.text("abc ", max_size=60)))
+def test_the_sieve_suspects_the_texts_with_a_leak(items, texts):
+    texts = [*texts, *(f"c {item}" for item in items)]
+    leaking = [plain_leaks(text, list(enumerate(items)))[1] > 0 for text in texts]
+    roomy, overfull = WindowSieve(100_000), WindowSieve(0)
+    for sieve in (roomy, overfull):
+        sieve.add(words_of(items), [min(count, 10) for count in words_of(items).counts.tolist()])
+    assert roomy.suspects(words_of(texts)).tolist() == leaking
+    assert all(overfull.suspects(words_of(texts)) >= leaking)
+
+
+def test_a_split_benchmark_stores_only_the_suspects(spark, monkeypatch):
+    stored, materialize = [], decontamination.materialize
+
+    def counted(rows, label):
+        stored.append((label, (written := materialize(rows, label)).count()))
+        return written
+
+    monkeypatch.setattr(decontamination, "materialize", counted)
+    items = benchmark(spark, [(1, QUESTION), (2, "lone item"), (3, None)])
+    leaky = [(8, f"{QUESTION}, a lone item{' more' * 20}"), (9, QUESTION)]
+    docs = documents(spark, [*ODD_ROWS, *leaky])
+    split = decontaminate(docs, items, Limits(automaton_chars=25))
+    assert stored == [("items", 3), ("suspects", 2), ("scanned", 2), ("scanned", 2)]
+    assert tuples(split) == tuples(decontaminate(docs, items))
+
+
 def test_spans_are_cut_and_covered_documents_dropped(spark):
     padding = " more" * 12
     texts = [f"😀 é: {QUESTION.upper()}?{padding}", f"{QUESTION} and so", QUESTION[:40], None]
