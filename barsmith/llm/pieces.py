@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from barsmith.llm.arrays import bounds_of, list_array, utf8_bytes
+from barsmith.llm.arrays import bounds_of, list_array, ranges, utf8_bytes
 from barsmith.llm.batches import map_batches
 from barsmith.llm.corpus import texts
 from barsmith.llm.viterbi import Segmenter
@@ -23,6 +25,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 _Kind = ModelProto.SentencePiece
+# What a unigram model gives a user-defined piece for each byte after its first, so that it wins.
+_USER_BONUS = 0.1
 
 
 def default_model_path() -> str:
@@ -33,7 +37,11 @@ def default_model_path() -> str:
 
 
 class PieceModel:
-    """A unigram or BPE model, from the bytes of its ``.model`` file."""
+    """A unigram or BPE model, from the bytes of its ``.model`` file.
+
+    User-defined pieces, such as turn marks, stay whole. A unigram model scores them above all
+    others; a BPE model takes them out before the search, leftmost and longest first.
+    """
 
     def __init__(self, content: bytes):
         model = ModelProto.FromString(content)
@@ -41,9 +49,9 @@ class PieceModel:
         if (
             trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
             or trainer.treat_whitespace_as_suffix
-            or any(piece.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for piece in model.pieces)
+            or any(piece.type == _Kind.UNUSED for piece in model.pieces)
         ):
-            raise ValueError("only unigram and BPE models without special pieces are supported")
+            raise ValueError("only unigram and BPE models without unused pieces are supported")
         self._unknown = trainer.unk_id
         self._prefix = " " if normaliser.add_dummy_prefix else ""
         rewrites = normaliser.precompiled_charsmap or normaliser.remove_extra_whitespaces
@@ -51,22 +59,25 @@ class PieceModel:
 
         surfaces = [_surface(piece, trainer.unk_surface) for piece in model.pieces]
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        of_kind: dict[int, dict[bytes, int]] = {_Kind.BYTE: {}}
+        of_kind: dict[int, dict[bytes, int]] = {_Kind.BYTE: {}, _Kind.USER_DEFINED: {}}
         for number, (piece, surface) in enumerate(zip(model.pieces, surfaces, strict=True)):
             of_kind.setdefault(piece.type, {})[surface] = number
         self._byte_ids = np.array([number for _, number in sorted(of_kind[_Kind.BYTE].items())])
 
+        merges = trainer.model_type == TrainerSpec.BPE
+        searched, defined = of_kind[_Kind.NORMAL], of_kind[_Kind.USER_DEFINED]
+        scores = np.array([piece.score for piece in model.pieces], np.float32)
+        scores[list(defined.values())] = [_user_score(surface) for surface in defined]
+        self._reserved = _ReservedPieces(defined) if merges and defined else None
+        searched = self._reserved.without(searched) if self._reserved else searched | defined
+
         # A text can be cut between two bytes unless they are one character or meet in a piece.
         self._cuts = np.ones((256, 256), bool)
         self._cuts[:, 0x80:0xC0] = False
-        for surface in of_kind[_Kind.NORMAL]:
+        for surface in searched:
             self._cuts[list(surface[:-1]), list(surface[1:])] = False
-        self._segmenter = Segmenter(
-            {surface.decode(): number for surface, number in of_kind[_Kind.NORMAL].items()},
-            np.array([piece.score for piece in model.pieces], np.float32),
-            self._unknown,
-            merges=trainer.model_type == TrainerSpec.BPE,
-        )
+        by_text = {surface.decode(): number for surface, number in searched.items()}
+        self._segmenter = Segmenter(by_text, scores, self._unknown, merges)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str | None = None) -> PieceModel:
@@ -82,6 +93,8 @@ class PieceModel:
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[bounds] = True
+        if self._reserved:
+            self._reserved.cut_out(data, bounds, cuts)
         edges = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
@@ -120,6 +133,8 @@ class PieceModel:
         chars_before = bounds_of(leading)
         chars = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32)
         endings = self._segmenter.segment(chars, np.diff(chars_before[bounds]))
+        if self._reserved:
+            self._reserved.keep_whole(words, chars_before[bounds], endings)
         by_byte = endings[chars_before[1:] - 1]
         ids = np.where(leading, by_byte, -1)
         if len(self._byte_ids):
@@ -128,6 +143,35 @@ class PieceModel:
         return list_array(bounds_of(ids >= 0)[bounds], ids[ids >= 0].astype(np.int32))
 
 
+class _ReservedPieces:
+    """Pieces that are neither split nor merged with their neighbours, by surface."""
+
+    def __init__(self, pieces: dict[bytes, int]):
+        longest_first = sorted(pieces, key=len, reverse=True)
+        self._pattern = re.compile(b"|".join(map(re.escape, longest_first)))
+        self._surfaces = pa.array(list(pieces), pa.large_string())
+        self._ids = np.array(list(pieces.values()))
+
+    def without(self, others: dict[bytes, int]) -> dict[bytes, int]:
+        """The ``others`` that hold no reserved piece; the rest can never come about."""
+        return {text: number for text, number in others.items() if not self._pattern.search(text)}
+
+    def cut_out(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> None:
+        """Change ``cuts`` so that each occurrence in the texts is a word of its own."""
+        for first, last in pairwise(bounds.tolist()):
+            for match in self._pattern.finditer(data, first, last):
+                start, end = match.span()
+                cuts[start:end] = False
+                cuts[start] = cuts[end] = True
+
+    def keep_whole(self, words: pa.Array, bounds: np.ndarray, endings: np.ndarray) -> None:
+        """Change ``endings`` so that each word that is a reserved piece has just that id."""
+        places = pc.index_in(words, self._surfaces).fill_null(-1).to_numpy()
+        whole = np.flatnonzero(places >= 0)
+        endings[ranges(bounds[whole], np.diff(bounds)[whole])] = -1
+        endings[bounds[whole + 1] - 1] = self._ids[places[whole]]
+
+
 def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Every row's ``doc_id``, piece ``ids`` and ``n_tokens``, with no start or end piece.
 
@@ -160,6 +204,10 @@ def _surface(piece: _Kind, unknown: str) -> bytes:
     return by_kind.get(piece.type, piece.piece.replace(_SPACE_MARK, " ")).encode()
 
 
+def _user_score(surface: bytes) -> float:
+    return _USER_BONUS * (len(surface.replace(b" ", _SPACE_MARK.encode())) - 1)
+
+
 def _encode(docs: pa.RecordBatch, model: Broadcast, verify: bool) -> pa.RecordBatch:
     ids = model.value.encode(docs["text"])
     columns = {"doc_id": docs["doc_id"], "ids": ids, "n_tokens": ids.value_lengths().cast("int64")}

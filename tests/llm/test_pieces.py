@@ -25,7 +25,7 @@ def library():
     return SentencePieceProcessor(model_file=default_model_path())
 
 
-def made_up_model(kind: int, seed: int) -> bytes:
+def made_up_model(kind: int, seed: int, user_defined: tuple[str, ...] = ()) -> bytes:
     """Random pieces and scores, which for BPE have ties and merges that outrank their parts."""
     random, model = Random(seed), ModelProto()
     model.trainer_spec.model_type = kind
@@ -34,7 +34,10 @@ def made_up_model(kind: int, seed: int) -> bytes:
     longer = ["".join(chars) for size in (2, 3, 4) for chars in product("ab▁", repeat=size)]
     for piece in [*"ab▁", *random.sample(longer, 60)]:
         score = random.randrange(12) if kind == TrainerSpec.BPE else random.randrange(1, 9999) / 64
-        model.pieces.add(piece=piece, score=-score)
+        if piece not in user_defined:
+            model.pieces.add(piece=piece, score=-score)
+    for piece in user_defined:
+        model.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
     return model.SerializeToString()
 
 
@@ -62,6 +65,19 @@ def test_other_models_too(kind, seed):
     assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("kind", [TrainerSpec.UNIGRAM, TrainerSpec.BPE])
+@pytest.mark.parametrize("seed", range(4))
+def test_user_defined_pieces_stay_whole(kind, seed):
+    content = made_up_model(kind, seed, ("<turn>", "<turn>*", "\n", "\n\n", "▁▁▁", "aba", "«é"))
+    random, parts = Random(seed), [*"aaabbb  é«*\n", "<turn>", "<turn"]
+    texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(1000)]
+    model, library = PieceModel(content), SentencePieceProcessor(model_proto=content)
+    encoded = model.encode(pa.array(texts))
+    assert encoded.to_pylist() == library.encode(texts)
+    assert model.decode(encoded).to_pylist() == library.decode(encoded.to_pylist())
+    assert model.encode(pa.array([""])).to_pylist() == [[]]
+
+
 def test_a_word_model_is_refused():
     with pytest.raises(ValueError, match="unigram and BPE"):
         PieceModel(made_up_model(TrainerSpec.WORD, 0))
