@@ -24,6 +24,7 @@ from barsmith.llm.corpus import texts
 from barsmith.llm.pii_examples import ENTITY_KINDS, made_up_examples
 from barsmith.llm.pii_features import ANCHOR, LONGEST_ENTITY, Tokens, anchored_stretches, is_anchored
 from barsmith.llm.pii_patterns import Span, pattern_spans
+from barsmith.llm.sampling import first_rows
 from barsmith.llm.semi_markov import Segments, SemiMarkovCrf
 
 Example = tuple[str, Sequence[Span]]
@@ -94,10 +95,11 @@ def train_tagger(labelled: DataFrame, sample_rows: int = 10_000, steps: int = ST
     word, counts as unlabelled. If any span has no ``ANCHOR`` in or just before it, as a bare name
     has not, the tagger weighs the segments at every word, which takes much longer.
     """
-    rows = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text"))
+    rows = labelled.select("text", "spans").dropna()
+    luck = F.shiftright(F.xxhash64("text"), 1) + (1 << 62)
     examples = [
         (text, [Span(span.kind, span.start, span.end) for span in spans])
-        for text, spans in rows.limit(sample_rows).collect()
+        for text, spans in first_rows(rows, sample_rows, luck)
     ]
     return Tagger(examples, steps)
 

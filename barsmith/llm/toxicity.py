@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.batches import map_batches
 from barsmith.llm.corpus import identified, text_or_empty, texts
+from barsmith.llm.sampling import first_rows
 from barsmith.llm.window_model import WindowModel, Windows
+from barsmith.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +50,8 @@ def train_toxicity(
     model = WindowModel((totals.get(1, 0) + 1) / (totals.get(0, 0) + 2), seed)
 
     docs = texts(identified(docs))
-    sizes = docs.select("doc_id", F.octet_length("text").alias("bytes")).join(marks, "doc_id")
+    lengths = docs.select("doc_id", F.octet_length("text").alias("bytes"))
+    sizes = materialize(lengths.join(marks, "doc_id"), "labelled-sizes")
     chosen = [
         {"doc_id": doc_id, "toxic": toxic}
         for toxic, share in ((0, 2 / 3), (1, 1 / 3))
@@ -88,7 +91,7 @@ def drop_toxic(docs: DataFrame, model: WindowModel, threshold: float = THRESHOLD
 def _sample_ids(sizes: DataFrame, documents: int, budget: int, seed: int) -> list[int]:
     luck = F.pmod(F.xxhash64("doc_id", F.lit(seed)), 1 << 30)
     fitting = sizes.where(F.col("bytes").between(1, budget))
-    first = fitting.orderBy(luck * F.col("bytes"), "doc_id").limit(documents).collect()
+    first = first_rows(fitting, documents, luck * F.col("bytes"), "doc_id")
     spent = accumulate(row.bytes for row in first)
     return [row.doc_id for row, total in zip(first, spent, strict=True) if total <= budget]
 
