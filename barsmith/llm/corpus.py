@@ -54,6 +54,24 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return boxed.join(repeated, key, "left_anti").unionByName(chosen).select("row.*")
 
 
+def textless_row() -> Column:
+    """All columns as one struct for ``with_new_text``; of the text, only whether there is one."""
+    return F.struct("*").withField("text", F.col("text").isNotNull())
+
+
+def with_new_text(rows: DataFrame, changed: Column) -> DataFrame:
+    """The documents made of each ``textless_row``, called ``row``, and the ``text`` beside it.
+
+    A null text stays null. Where a text has ``changed``, a column ``n_chars`` follows it.
+    """
+    fields = rows.schema["row"].dataType
+    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
+    if "n_chars" in fields.names:
+        length = F.length("text").cast(fields["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, length).otherwise(row.n_chars))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs``, with all their columns, but for those whose ``doc_id`` is in ``unwanted``."""
     boxed = docs.select("doc_id", F.struct("*").alias("row"))

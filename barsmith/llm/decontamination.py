@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.arrays import GOLDEN, SortedKeys, bounds_of, mix
 from barsmith.llm.batches import map_batches
-from barsmith.llm.corpus import text_or_empty
+from barsmith.llm.corpus import text_or_empty, textless_row, with_new_text
 from barsmith.llm.suffix_automaton import SuffixAutomaton
 from barsmith.llm.window_sieve import WindowSieve
 from barsmith.llm.words import NOT_ALPHANUMERIC, Words
@@ -85,14 +85,9 @@ def decontaminate(
     A document is dropped if leaks cover more than ``max_coverage`` of its words. A column
     ``n_chars`` is brought up to date. Clean rows, null texts among them, are left as they are.
     """
-    rest = F.struct("*").withField("text", F.col("text").isNotNull())
-    scanned = _scanned(docs, rest, benchmark, limits, cut=True)
-    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("n_hit") > 0, length).otherwise(row.n_chars))
+    scanned = _scanned(docs, textless_row(), benchmark, limits, cut=True)
     kept = scanned.where(F.col("n_hit") <= F.col("n_words") * max_coverage)
-    return kept.select(row.alias("row")).select("row.*")
+    return with_new_text(kept, changed=F.col("n_hit") > 0)
 
 
 class _Span(NamedTuple):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.batches import map_batches
-from barsmith.llm.corpus import texts
+from barsmith.llm.corpus import text_or_empty, textless_row, texts, with_new_text
 from barsmith.llm.pii_examples import ENTITY_KINDS, made_up_examples
 from barsmith.llm.pii_features import ANCHOR, LONGEST_ENTITY, Tokens, anchored_stretches, is_anchored
 from barsmith.llm.pii_patterns import Span, pattern_spans
@@ -116,12 +116,15 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
-    """Every row's ``doc_id`` and its ``text`` with a mark such as ``<EMAIL>`` for each span.
+    """``docs`` with a mark such as ``<EMAIL>`` in place of each span, found without a shuffle.
 
-    Spans that overlap get one mark, that of the first. A null text becomes empty.
+    Spans that overlap get one mark, that of the first. A column ``n_chars`` is brought up to date.
+    Other columns and clean rows, null texts among them, are left as they are.
     """
+    rows = docs.select(textless_row().alias("row"), text_or_empty().alias("text"))
+    schema = rows.withColumn("masked", F.lit(True)).schema
     mask = partial(_mask, tagger=_shared(docs, tagger))
-    return map_batches(texts(docs), mask, "doc_id long, text string")
+    return with_new_text(map_batches(rows, mask, schema), changed=F.col("masked"))
 
 
 def _shared(docs: DataFrame, tagger: Tagger | None) -> Broadcast:
@@ -159,9 +162,10 @@ def _find(docs: pa.RecordBatch, tagger: Broadcast) -> pa.RecordBatch:
     return pa.record_batch([docs["doc_id"], spans], schema=_FINDINGS)
 
 
-def _mask(docs: pa.RecordBatch, tagger: Broadcast) -> pa.RecordBatch:
-    masked = map(_masked, docs["text"].to_pylist(), _all_spans(docs["text"], tagger.value))
-    return pa.record_batch({"doc_id": docs["doc_id"], "text": pa.array(masked, pa.string())})
+def _mask(rows: pa.RecordBatch, tagger: Broadcast) -> pa.RecordBatch:
+    spans = _all_spans(rows["text"], tagger.value)
+    masked = pa.array(map(_masked, rows["text"].to_pylist(), spans), pa.string())
+    return pa.record_batch({"row": rows["row"], "text": masked, "masked": list(map(bool, spans))})
 
 
 def _masked(text: str, spans: list[tuple]) -> str:

@@ -102,7 +102,15 @@ def test_unseen_sentences_are_tagged():
 
 def test_entities_are_masked_and_look_alikes_are_not(spark):
     masked = mask_personal_data(documents(spark, [*MASKED, *CLEAN]))
-    assert tuples(masked) == list(enumerate([*MASKED.values(), *CLEAN]))
+    assert tuples(masked) == tuples(documents(spark, [*MASKED.values(), *CLEAN]))
+
+
+def test_masking_keeps_the_other_columns_and_the_odd_rows(spark):
+    docs = documents(spark, [*ODD_ROWS, (9, "as a@b.example")]).selectExpr("*", "-1 AS n_chars")
+    masked = mask_personal_data(docs)
+    assert masked.dtypes == docs.dtypes and tuples(masked)[:-1] == tuples(docs)[:-1]
+    assert tuples(masked.where("doc_id = 9"), "text", "n_chars") == [("as <EMAIL>", 10)]
+    assert mask_personal_data(documents(spark, [])).collect() == []
 
 
 def test_own_labels_teach_a_new_kind(spark):
