@@ -5,12 +5,18 @@ from __future__ import annotations
 import posixpath
 import uuid
 import zlib
+from collections.abc import Iterable, Iterator
 from typing import Self
 
 from pyarrow.fs import FileSystem
 
 # Tells zlib to use the gzip container and its largest window.
 _GZIP = 31
+# A request to remote storage costs more than skipping this many bytes within one.
+_LONGEST_GAP = 64 << 10
+_LONGEST_RANGE = 4 << 20
+
+Position = tuple[str, int, int]
 
 
 class MemberWriter:
@@ -53,11 +59,22 @@ class MemberReader:
         self._name = self._file = None
 
     def read(self, file: str, offset: int, length: int) -> bytes:
+        return zlib.decompress(self._range(file, offset, length), wbits=_GZIP)
+
+    def read_all(self, positions: Iterable[Position]) -> Iterator[bytes]:
+        """The member at each position. Those that closely follow each other share a range read."""
+        for run in _runs(positions):
+            (file, start, _), (_, last, last_length) = run[0], run[-1]
+            data = memoryview(self._range(file, start, last + last_length - start))
+            for _, offset, length in run:
+                yield zlib.decompress(data[offset - start :][:length], wbits=_GZIP)
+
+    def _range(self, file: str, offset: int, length: int) -> bytes:
         if file != self._name:
             self.__exit__()
             self._file = self._files.open_input_file(posixpath.join(self._folder, file))
             self._name = file
-        return zlib.decompress(self._file.read_at(length, offset), wbits=_GZIP)
+        return self._file.read_at(length, offset)
 
     def __enter__(self) -> Self:
         return self
@@ -68,6 +85,23 @@ class MemberReader:
         self._name = self._file = None
 
 
+def _runs(positions: Iterable[Position]) -> Iterator[list[Position]]:
+    run: list[Position] = []
+    for position in positions:
+        if run and not _continues(run, *position):
+            yield run
+            run = []
+        run.append(position)
+    if run:
+        yield run
+
+
+def _continues(run: list[Position], file: str, offset: int, length: int) -> bool:
+    (run_file, start, _), (_, last, last_length) = run[0], run[-1]
+    is_near = last <= offset <= last + last_length + _LONGEST_GAP
+    return file == run_file and is_near and offset + length - start <= _LONGEST_RANGE
+
+
 def _resolve(uri: str) -> tuple[FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

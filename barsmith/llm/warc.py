@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from urllib.parse import quote
 
@@ -57,6 +57,8 @@ _RECORD = pa.schema(
 _BLANK_LINE = b"\r\n\r\n"
 # One task reads the wanted records of a stretch of a file this long, in order.
 _STRETCH_BYTES = 1 << 20
+# A task keeps its latest responses, so that a payload with countless revisits is not read for each.
+_KEPT_RESPONSES = 16
 
 
 class WarcArchive:
@@ -194,12 +196,14 @@ class _RecordWriter:
 
 def _read_records(batches: Batches, uri: str) -> Batches:
     with MemberReader(uri) as records, MemberReader(uri) as responses:
-        pages = (
-            _page(records.read(**row["record"]), row["of"] and responses.read(**row["of"]))
-            for batch in batches
-            for row in batch.to_pylist()
-        )
-        yield from in_batches(pages, _RECORD)
+        response_at = lru_cache(_KEPT_RESPONSES)(responses.read)
+
+        def pages(batch: pa.RecordBatch) -> Iterator[dict]:
+            positions = (tuple(position.values()) for position in batch["record"].to_pylist())
+            originals = (of and response_at(**of) for of in batch["of"].to_pylist())
+            return map(_page, records.read_all(positions), originals)
+
+        yield from in_batches(chain.from_iterable(map(pages, batches)), _RECORD)
 
 
 def _page(record: bytes, response: bytes | None) -> dict:

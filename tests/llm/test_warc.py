@@ -5,12 +5,13 @@ from __future__ import annotations
 import gzip
 import re
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from barsmith.llm.capture_index import url_key
-from barsmith.llm.gzip_files import MemberWriter
+from barsmith.llm.gzip_files import MemberReader, MemberWriter
 from barsmith.llm.warc import WarcArchive
 from tests.llm.support import LONG_TEXT, ids, table
 from tests.support import settings, tuples
@@ -95,6 +96,27 @@ def test_a_new_write_replaces_the_archive_even_by_nothing(spark, out):
         assert ids(WarcArchive(spark, out).read(prefixes(spark, ""))) == [row[0] for row in rows]
 
 
+def test_neighbouring_members_share_a_range_read(tmp_path, monkeypatch):
+    contents = [b"a", b"", b"c", Random(1).randbytes(100_000), b"e", Random(2).randbytes(5 << 20)]
+    positions = []
+    for part in (contents, contents[:1]):
+        with MemberWriter(tmp_path.as_uri(), ".gz") as file:
+            positions += [(file.name, *file.append(content)) for content in part]
+    ranges, read_range = [], MemberReader._range
+
+    def counted(reader, *position):
+        ranges.append(position)
+        return read_range(reader, *position)
+
+    monkeypatch.setattr(MemberReader, "_range", counted)
+    cases = {(): 0, (0, 0, 2, 3, 4): 1, (0, 4): 2, (2, 1): 2, (4, 5): 2, (0, 6): 2}
+    with MemberReader(tmp_path.as_uri()) as reader:
+        for wanted, reads in cases.items():
+            ranges.clear()
+            found = list(reader.read_all(positions[number] for number in wanted))
+            assert found == [contents[number % 6] for number in wanted] and len(ranges) == reads
+
+
 def test_a_failed_attempt_leaves_no_file(tmp_path):
     with pytest.raises(InterruptedError), MemberWriter(tmp_path.as_uri(), ".gz") as file:
         file.append(b"half")
