@@ -51,13 +51,14 @@ def shard_of(key: Column | str, shards: int) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", ties: Sequence[str] = ()
+    rows: DataFrame, shards: int, key: str = "doc_id", ties: Sequence[str] | None = None
 ) -> DataFrame:
     """``rows`` with their ``shard``, and their ``slot`` in it, counted without gaps from 0.
 
     Slots follow a hash of the key and of the ``ties`` columns, which shuffles each shard the same
-    way in every run. Rows with equal keys, null included, share a shard and get a slot each;
-    name ``ties`` if one key may be very common. Columns called ``shard`` or ``slot`` are replaced.
+    way in every run. Rows with equal keys, null included, share a shard and get a slot each, and
+    the ties spread a very common key over many tasks. They default to all other columns; naming
+    a unique id saves reading those twice. Columns called ``shard`` or ``slot`` are replaced.
 
     No task numbers a whole shard. Each numbers a stretch of the hash range, starting from the
     count of the stretches before it.
@@ -65,19 +66,16 @@ def assign_shards(
     shard = shard_of(key, shards)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretch_bits = (16 * tasks // shards + 1).bit_length()
-    place = F.xxhash64(F.lit("slot"), key, *ties)
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        shard.alias("shard"),
-        F.shiftright(place, 64 - stretch_bits).alias("stretch"),
-    )
+    others = [name for name in rows.columns if name != key] if ties is None else ties
+    order = [_sortable(rows, name) for name in (key, *others)]
+    place = F.xxhash64(F.lit("slot"), *order)
+    boxed = rows.select(F.struct("*").alias("row"), shard.alias("shard"))
+    placed = boxed.withColumn("stretch", F.shiftright(place, 64 - stretch_bits))
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
     sizes = placed.groupBy("shard", "stretch").count()
     firsts = sizes.select("shard", "stretch", (so_far - F.col("count")).alias("first"))
 
-    order = [F.col("row")[name] for name in (key, *ties)]
-    stretch = Window.partitionBy("shard", "stretch")
-    within = F.row_number().over(stretch.orderBy(F.xxhash64(F.lit("slot"), *order), *order))
+    within = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy(place, *order))
     numbered = lookup_join(placed, firsts, ["shard", "stretch"]).withColumn(
         "slot", F.col("first") + within - 1
     )
@@ -85,12 +83,20 @@ def assign_shards(
     return numbered.select(row.alias("row")).select("row.*")
 
 
-def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> DataFrame:
+def write_shards(
+    rows: DataFrame, path: str, shards: int, key: str = "doc_id", ties: Sequence[str] | None = None
+) -> DataFrame:
     """Publish ``rows`` as a table with one folder per shard, each file in slot order."""
-    ordered = assign_shards(rows, shards, key).sortWithinPartitions("shard", "slot")
+    ordered = assign_shards(rows, shards, key, ties).sortWithinPartitions("shard", "slot")
     return publish(ordered, path, partitionBy="shard")
 
 
+def _sortable(rows: DataFrame, name: str) -> Column:
+    """A column of ``rows`` within the struct ``row``; as text if Spark cannot hash or sort it."""
+    field, kind = F.col("row")[name], dict(rows.dtypes).get(name, "")
+    return field.cast("string") if "map<" in kind or "variant" in kind else field
+
+
 def _next_random(high: Column, low: Column) -> tuple[Column, Column]:
     """``state * multiplier + 1`` modulo 2**64, on 32-bit halves because SQL rejects overflow."""
     # With its low half taken as negative, no product of the multiplier exceeds 63 bits.

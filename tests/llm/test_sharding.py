@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barsmith import Table
 from barsmith.llm.sharding import assign_shards, jump_hash, shard_of, write_shards
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, table
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, settings, tuples
 
 
 def plain_jump(key: int, shards: int) -> int:
@@ -51,6 +51,15 @@ def test_slots_are_gapless_whatever_the_partitioning(spark, as_if_large):
     assert "Python" not in physical_plan(first) and "Arrow" not in physical_plan(first)
 
 
+def test_a_very_common_key_is_numbered_by_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("'hot' AS source", "map('id', id) AS `meta.data`")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        placed = assign_shards(rows, 3, key="source")
+        loads = dict(placed.groupBy(F.spark_partition_id()).agg(F.count("slot")).collect())
+    assert_gapless(placed)
+    assert sum(loads.values()) == 4000 and max(loads.values()) < 1200
+
+
 def test_odd_rows_each_get_a_slot(spark):
     docs = documents(spark, [*ODD_ROWS, (None, LONG_TEXT)]).withColumn("shard", F.lit("old"))
     placed = assign_shards(docs, 2, ties=["text"])
