@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.plans.joins import lookup_join
+from barsmith.plans.joins import broadcast_if_small, lookup_join
+from barsmith.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
         return rows
 
     log.warning("%d rows repeat a %s and count once", surplus, key)
-    repeated = sizes.where("rows > 1").select(key)
+    repeated = broadcast_if_small(materialize(sizes.where("rows > 1").select(key), "repeated-ids"))
     boxed = rows.select(key, F.struct("*").alias("row"))
     precedence = F.struct(F.col("row")[content], F.to_json("row"))
     versions = boxed.join(repeated, key, "left_semi").groupBy(key)
