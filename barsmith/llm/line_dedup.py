@@ -1,19 +1,16 @@
 """Deleting blocks of lines that an earlier document already has, by pairwise alignment.
 
-Lines are hashed and counted over the whole corpus. Wherever a document has a stretch of shared
-lines, the rarest of them tells where the stretch came from, so the document is paired with the
-first one that has that line. The two are aligned with patience diff, and their common blocks are
-deleted from the later one.
-
-A stretch of short lines that are all common has no such line, and is traced by the hashes of its
-lines together. So a passage is found however often it, or any line of it, was copied. Its holders
-are each paired with the first, never with each other.
+Lines are hashed and counted over the whole corpus. Two documents overlap if they share a rare line,
+however short, or if one is a copy of the other. They are aligned with patience diff, and all their
+common blocks are deleted from the later one.
+
+Unrelated documents share frequent or trivial lines by chance, so such lines pair documents only as
+a long enough stretch, which is traced by their hashes together. So a passage is found however often
+it was copied. Its holders are each paired with the first, never with each other.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,17 +22,27 @@ from barsmith.plans.joins import lookup_join
 from barsmith.sources.scratch import materialize
 
 MIN_BLOCK_CHARS = 100
+RARE_HOLDERS = 5
 
+# Punctuation around at most one word or number. A script without case may have no spaces either.
+_TRIVIAL = r"^[^\p{L}\p{N}]*+(?:[\p{Lu}\p{Ll}\p{M}]++|\p{N}*+)[^\p{L}\p{N}]*+$"
 _BLOCK_COLUMNS = ("doc_id", "first_line", "last_line", "source_id")
 
 
-def dedup_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
+) -> DataFrame:
     """Every document's ``doc_id``, remaining ``text``, ``n_lines``, ``n_removed`` and ``blocks``.
 
-    A block is ``(first_line, last_line, source_id)``, with lines counted from 0, and has at least
-    ``min_block_chars`` characters. Earlier means a smaller id, and documents are compared as they
-    came in, so the first occurrence of a line always stays. No block that an earlier document has
-    is left whole, even if it was moved or is there twice; blocks of two sources may overlap.
+    A whole copy has its original as source. The sources of any other document are all earlier ones
+    with which it shares a rare line, and the first holder of each of its stretches of
+    ``min_block_chars`` characters. A line is rare if at most ``rare_holders`` documents have it,
+    not counting whole copies, and it is more than a lone word, number or punctuation.
+
+    A document loses every block that a source has, even if it is short, was moved or is there
+    twice. A block is ``(first_line, last_line, source_id)``, with lines counted from 0; blocks of
+    two sources may overlap. Earlier means a smaller id, and documents are compared as they came
+    in, so the first occurrence of a line always stays.
 
     Lines are compared by a 64-bit hash, without the white space around them. Blank lines are
     skipped in the alignment and go with the block that encloses them. A document that loses all
@@ -44,12 +51,13 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> Data
     """
     if min_block_chars < 1:
         raise ValueError(f"min_block_chars must be positive, not {min_block_chars}")
+    if rare_holders < 2:
+        raise ValueError(f"rare_holders must be at least 2, not {rare_holders}")
     docs = texts(identified(docs))
     outlines = materialize(docs.select("doc_id", _outline().alias("lines")), "outlines")
-    pairs = materialize(_overlapping_pairs(outlines, min_block_chars), "overlaps")
-    sides = _sides(pairs, outlines, margin=min_block_chars)
+    pairs = materialize(_overlapping_pairs(outlines, min_block_chars, rare_holders), "overlaps")
     schema = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
-    aligned = map_batches(sides, partial(_align, min_block_chars=min_block_chars), schema)
+    aligned = map_batches(_sides(pairs, outlines), _align, schema)
 
     block = F.struct(*_BLOCK_COLUMNS[1:])
     blocks = aligned.groupBy("doc_id").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
@@ -57,57 +65,70 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> Data
 
 
 def _outline() -> Column:
-    """The ``number``, ``hash`` and length in ``chars`` of each line that is not blank."""
+    """Of each line that is not blank: ``number``, ``hash``, ``chars`` and if it is ``trivial``."""
 
     def describe(line: Column, number: Column) -> Column:
         hashed, chars = F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
-        return F.struct(number.alias("number"), hashed, chars)
+        trivial = line.rlike(_TRIVIAL).alias("trivial")
+        return F.struct(number.alias("number"), hashed, chars, trivial)
 
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")))
     return F.filter(F.transform(lines, describe), lambda line: line.chars > 0)
 
 
-def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """``doc_id, source_id``, and the ``first`` and ``last`` outline places that lead to it."""
-    stretches = materialize(_shared_stretches(outlines, min_block_chars), "stretches")
-    # If an earlier document has such a stretch, the first holder of its rarest line does.
-    has_telling_line = F.expr("first = last OR holders = 2")
-    common = stretches.where(~has_telling_line).drop("source_id")
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
+    """Each ``doc_id`` with every ``source_id`` that it is to be aligned with."""
+    wholes = outlines.where("size(lines) > 0").selectExpr("doc_id", "xxhash64(lines.hash) AS hash")
+    copies = materialize(_with_first_holder(wholes), "copies")
+    originals = lookup_join(outlines, copies.select("doc_id"), ["doc_id"], "left_anti")
+    lines = materialize(_shared_lines(originals), "shared-lines")
+    rare = lines.where((F.col("holders") <= rare_holders) & ~F.col("trivial"))
+    stretches = materialize(_stretches(lines, min_block_chars), "stretches")
+    return copies.union(_with_earlier_holders(rare)).union(_with_first_holder(stretches)).distinct()
+
+
+def _with_first_holder(held: DataFrame) -> DataFrame:
+    """``doc_id, source_id``: the later holders of each ``hash``, however many, with the first."""
     origins = (
-        common.groupBy("hash")
+        held.groupBy("hash")
         .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
         .where("source_id < latest")
         .drop("latest")
     )
+    pairs = lookup_join(held, origins, ["hash"])
+    return pairs.where("source_id < doc_id").select("doc_id", "source_id")
+
+
+def _with_earlier_holders(held: DataFrame) -> DataFrame:
+    """``doc_id, source_id``: every two of the few holders of each ``hash``."""
     return (
-        stretches.where(has_telling_line)
-        .unionByName(lookup_join(common, origins, ["hash"]))
+        held.groupBy("hash")
+        .agg(F.collect_set("doc_id").alias("ids"))
+        .withColumn("doc_id", F.explode("ids"))
+        .select("doc_id", F.explode("ids").alias("source_id"))
         .where("source_id < doc_id")
-        .groupBy("doc_id", "source_id")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
 
 
-def _shared_stretches(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """From every line on, the fewest shared lines that are long enough for a block.
-
-    Each has its ``first`` and ``last`` place in the outline, a ``hash`` of all its lines, and the
-    number of ``holders`` of its rarest line, of which ``source_id`` is the first.
-    """
+def _shared_lines(outlines: DataFrame) -> DataFrame:
+    """The lines that have several ``holders``, each with its place ``pos`` in its outline."""
     shared = (
-        outlines.select("doc_id", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+        outlines.select(F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("hash")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("source_id"))
+        .agg(F.count("*").alias("holders"))
         .where("holders > 1")
     )
     lines = outlines.select("doc_id", F.posexplode("lines")).select("doc_id", "pos", "col.*")
+    return lookup_join(lines.drop("number"), shared, ["hash"])
+
 
+def _stretches(lines: DataFrame, min_block_chars: int) -> DataFrame:
+    """From every shared line on, the ``hash`` of the fewest that have ``min_block_chars``."""
     in_order = Window.partitionBy("doc_id").orderBy("pos")
     run = Window.partitionBy("doc_id", "run").orderBy("offset")
     stretch = run.rangeBetween(0, min_block_chars - 1)
     return (
-        lookup_join(lines, shared, ["hash"])
-        .withColumns(
+        lines.withColumns(
             {
                 "run": F.col("pos") - F.row_number().over(in_order),
                 "offset": F.sum("chars").over(in_order) - F.col("chars"),
@@ -115,39 +136,32 @@ def _shared_stretches(outlines: DataFrame, min_block_chars: int) -> DataFrame:
         )
         .select(
             "doc_id",
-            F.col("pos").alias("first"),
-            F.max("pos").over(stretch).alias("last"),
             F.xxhash64(F.collect_list("hash").over(stretch)).alias("hash"),
             F.sum("chars").over(stretch).alias("chars"),
-            F.min(F.struct("holders", "source_id")).over(stretch).alias("rarest"),
         )
         .where(F.col("chars") >= min_block_chars)
-        .select("doc_id", "first", "last", "hash", "rarest.*")
+        .drop("chars")
     )
 
 
-def _sides(pairs: DataFrame, outlines: DataFrame, margin: int) -> DataFrame:
-    """Each pair with the later document's ``lines`` near the overlap, and the ``known`` hashes.
+def _sides(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each pair with the later document's line ``numbers`` and ``hashes``, and the ``known`` ones.
 
-    Only that excerpt is shuffled per pair. The sources are joined last, so a long one with many
-    partners is not shuffled once for each.
+    The sources are joined last, so a long one with many partners is not shuffled once for each.
     """
-    start = F.greatest(F.col("first") - margin, F.lit(0))
-    excerpt = F.slice("lines", start + 1, F.col("last") + margin - start + 1)
-    later = pairs.join(outlines, "doc_id").select("doc_id", "source_id", excerpt.alias("lines"))
+    own = outlines.selectExpr("doc_id", "lines.number AS numbers", "lines.hash AS hashes")
+    later = pairs.join(own, "doc_id")
     sources = outlines.selectExpr("doc_id AS source_id", "lines.hash AS known")
     used = sources.join(pairs.select("source_id").distinct(), "source_id", "left_semi")
     return lookup_join(later, used, ["source_id"], sized_by=pairs)
 
 
-def _align(pairs: pa.RecordBatch, min_block_chars: int) -> pa.RecordBatch:
-    lines = pairs["lines"]
-    bounds = lines.offsets.to_pylist()
-    fields = [field.to_numpy().tolist() for field in lines.values.flatten()]
+def _align(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    sides = [pairs[name].to_numpy(zero_copy_only=False) for name in ("numbers", "hashes", "known")]
     blocks = []
-    for row, pair in enumerate(pairs.drop_columns("lines").to_pylist()):
-        numbers, hashes, chars = (field[bounds[row] : bounds[row + 1]] for field in fields)
-        for start, end in copied_blocks(hashes, pair["known"], chars, min_block_chars):
+    for row, pair in enumerate(pairs.select(["doc_id", "source_id"]).to_pylist()):
+        numbers, hashes, known = (side[row].tolist() for side in sides)
+        for start, end in copied_blocks(hashes, known, weights=[1] * len(hashes), least=1):
             blocks.append({**pair, "first_line": numbers[start], "last_line": numbers[end - 1]})
     schema = pa.schema((name, pa.int64()) for name in _BLOCK_COLUMNS)
     return pa.RecordBatch.from_pylist(blocks, schema)

@@ -51,12 +51,12 @@ def test_blocks_of_common_lines_go_as_if_all_pairs_were_compared(spark, as_if_la
     random = Random(2)
     menu = [f"item {letter}" for letter in "abcdefghijklmn"]
     outlines = [random.choices(menu, k=random.randrange(1, 30)) for _ in range(200)]
-    seen, expected = set(), []
-    for lines in outlines:
-        blocks = {at: tuple(lines[at : at + 3]) for at in range(len(lines) - 2)}
-        gone = {at + step for at, block in blocks.items() if block in seen for step in range(3)}
-        expected.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
-        seen.update(blocks.values())
+    first_holders, expected = {}, []
+    for doc_id, lines in enumerate(outlines):
+        blocks = [tuple(lines[at : at + 3]) for at in range(len(lines) - 2)] + [(*lines, "whole")]
+        sources = {first_holders.setdefault(block, doc_id) for block in blocks} - {doc_id}
+        gone = {line for source in sources for line in outlines[source]}
+        expected.append("\n".join(line for line in lines if line not in gone))
     docs = documents(spark, ["\n".join(lines) for lines in outlines])
     assert tuples(dedup_lines(docs, 3 * len(menu[0])), "doc_id", "text") == [*enumerate(expected)]
 
@@ -69,7 +69,7 @@ def test_blocks_go_from_the_later_document(spark):
         "second line\nfirst line",
     ]
     found = by_id(dedup_lines(documents(spark, texts), min_block_chars=15))
-    assert [found[n].text for n in range(4)] == [texts[0], "other\nchanged\nend", *texts[2:]]
+    assert [found[n].text for n in range(4)] == [texts[0], "other\nchanged\nend", texts[2], ""]
     assert found[1][2:] == (7, 4, [(1, 3, 0), (5, 5, 0)])
 
 
@@ -84,11 +84,35 @@ def test_planted_passages_stay_only_where_they_first_occur(spark, as_if_large):
         number = random.choice([0, random.randrange(20)])
         before, after = ["Home | About", *lines(2)], lines(2)
         texts.append("\n".join(before + passages[number] + after))
-        expected.append("\n".join(before + after) if number in seen else texts[-1])
+        expected.append("\n".join(before[1:] + after) if number in seen else texts[-1])
         seen.add(number)
     assert tuples(dedup_lines(documents(spark, texts)), "doc_id", "text") == [*enumerate(expected)]
 
 
+def test_a_short_rare_line_pairs_all_its_holders(spark):
+    texts = ["a\nso rare", "b\nso rare\nc\nmenu", "so rare\nd\nmenu", "e\n很少见", "很少见\nf"]
+    found = by_id(dedup_lines(documents(spark, texts)))
+    assert [found[n].text for n in range(5)] == [texts[0], "b\nc\nmenu", "d", texts[3], "f"]
+
+
+def test_short_copies_go_and_do_not_make_their_lines_frequent(spark, as_if_large):
+    texts = ["Hello", "Hello", *["a short note"] * 20, "own\na short note"]
+    expected = ["Hello", "", "a short note", *[""] * 19, "own"]
+    assert tuples(dedup_lines(documents(spark, texts)), "doc_id", "text") == [*enumerate(expected)]
+
+
+def test_a_pair_loses_short_blocks_far_from_what_paired_it(spark):
+    own = ["\n".join(f"line {n} of {name}" for n in range(300)) for name in "ab"]
+    texts = [f"{'long ' * 30}\n{lines}\nEnd" for lines in own]
+    found = by_id(dedup_lines(documents(spark, texts)))
+    assert (found[1].text, found[1].blocks) == (own[1], [(0, 0, 0), (301, 301, 0)])
+
+
+def test_chance_matches_do_not_pair_unrelated_documents(spark):
+    texts = [f"Home | About\npage {n}" for n in range(6)] + [f"{n}\n---\nYes.\n(12)" for n in "ab"]
+    assert tuples(dedup_lines(documents(spark, texts)), "doc_id", "text") == [*enumerate(texts)]
+
+
 def test_odd_rows(spark):
     many_lines = LONG_TEXT.replace("x0 ", "\n")
     docs = documents(spark, [*ODD_ROWS, (8, many_lines), (9, many_lines)])
