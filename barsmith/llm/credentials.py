@@ -2,7 +2,7 @@
 
 A credential has up to three parts: who (an identifier), the proof (a secret) and where (an
 endpoint). Strong patterns are reported wherever they match. Weak ones, such as a user name, a URL
-or a random-looking string, are harmless alone and are reported only near a complementary part.
+or a random-looking string, are harmless alone and count only with a complement in their scope.
 """
 
 from __future__ import annotations
@@ -79,71 +79,74 @@ STRONG_KINDS = tuple(rule.kind for rule in RULES if rule.strong)
 
 # A scope ends at a blank line, a "[section]" line or a "---" line.
 _SCOPE_END = Rule("scope", "scope", False, r"\n[\x20\t\r]*+(?:\[[^\]\n]*+\]|---)?\r?(?=\n)")
+# Overlaps are searched in cells of this many characters. The size has no effect on the result.
+_CELL_CHARS = 256
 
 
-def credential_parts(docs: DataFrame, reach: int = 300) -> DataFrame:
+def credential_parts(docs: DataFrame) -> DataFrame:
     """One row per reported part: ``doc_id, kind, role, start, end, strong, linked``.
 
     Positions count code points, with the end exclusive; the secrets themselves are not returned.
     A secret is ``linked`` with an identifier or endpoint, and they with it, if both lie in one
-    scope at most ``reach`` characters apart. A weak part that overlaps a strong one is the same
-    finding, and is dropped. Null and repeated ids are treated as ``corpus.identified`` says.
+    scope, however far apart. A weak part that overlaps a strong one is the same finding, and is
+    dropped. Null and repeated ids are treated as ``corpus.identified`` says.
     """
-    return _reported_parts(texts(identified(docs)), reach).drop("rank")
+    return _reported_parts(texts(identified(docs))).drop("rank")
 
 
-def scan_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
+def scan_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the array ``spans`` of its ``credential_parts``, by start and rule order.
 
     Every document has a row; clean, empty and null texts have no spans.
     """
     docs = texts(identified(docs))
     span = F.struct("start", "rank", "end", "kind", "role", "strong", "linked")
-    parts = _reported_parts(docs, reach)
+    parts = _reported_parts(docs)
     found = parts.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     spans = F.coalesce(F.transform("spans", lambda one: one.dropFields("rank")), F.array())
     return docs.select("doc_id").join(found, "doc_id", "left").withColumn("spans", spans)
 
 
-def _reported_parts(docs: DataFrame, reach: int) -> DataFrame:
-    if reach < 1:
-        raise ValueError(f"reach must be positive, not {reach}")
+def _reported_parts(docs: DataFrame) -> DataFrame:
     parts = materialize(_scoped_parts(docs), "credential-parts")
     own, other = F.col("own"), F.col("other")
-    overlap = (own.start < other.end) & (other.start < own.end)
+    complementary = (own.role == "secret") != (other.role == "secret")
     # The path of a URL often looks random, which does not make it that URL's secret.
-    in_path = overlap & ((own.kind == "random") | (other.kind == "random"))
-    complements = ((own.role == "secret") != (other.role == "secret")) & ~in_path
-    covered = overlap & other.strong & (own.role != "endpoint")
+    in_path = complementary & ((own.kind == "random") | (other.kind == "random"))
+    covered = other.strong & (own.role != "endpoint")
     judged = (
-        _neighbours(parts, reach)
+        _overlaps(parts)
         .groupBy("doc_id", "own")
-        .agg(F.bool_or(complements).alias("linked"), F.bool_or(covered).alias("covered"))
+        .agg(F.count_if(in_path).alias("in_path"), F.bool_or(covered).alias("covered"))
+        .withColumn("linked", own.complements > F.col("in_path"))
     )
     reported = judged.where(own.strong | (F.col("linked") & ~F.col("covered")))
-    return reported.select("doc_id", "own.*", "linked")
+    return reported.select("doc_id", "own.*", "linked").drop("complements")
 
 
-def _neighbours(parts: DataFrame, reach: int) -> DataFrame:
-    """Each part (``own``) with those of its scope within reach (``other``), itself included.
+def _overlaps(parts: DataFrame) -> DataFrame:
+    """Each part (``own``) once with each of its scope that overlaps it (``other``), itself too.
 
-    The interval join is an equi-join on cells of ``reach`` characters. A cell holds a bounded
-    number of parts, so the work is linear even for a text that is nothing but keys.
+    The interval join is an equi-join on cells of characters. A cell holds a bounded number of
+    parts, so the work is linear even for a text that is nothing but keys.
     """
-    part = F.struct("rank", "kind", "role", "start", "end", "strong")
+    part = F.struct("rank", "kind", "role", "start", "end", "strong", "complements")
 
-    def in_cells(name: str, margin: int) -> DataFrame:
-        first, last = F.col("start") - margin, F.col("end") + margin
-        cells = F.sequence(F.floor(first / reach), F.floor(last / reach))
+    def cell_of(position: Column) -> Column:
+        return F.floor(position / _CELL_CHARS)
+
+    def in_cells(name: str) -> DataFrame:
+        cells = F.sequence(cell_of(F.col("start")), cell_of(F.col("end") - 1))
         return parts.select("doc_id", "scope", F.explode(cells).alias("cell"), part.alias(name))
 
     own, other = F.col("own"), F.col("other")
-    pairs = in_cells("own", reach).join(in_cells("other", 0), ["doc_id", "scope", "cell"])
-    return pairs.where((own.start <= other.end + reach) & (other.start <= own.end + reach))
+    start, end = F.greatest(own.start, other.start), F.least(own.end, other.end)
+    pairs = in_cells("own").join(in_cells("other"), ["doc_id", "scope", "cell"])
+    return pairs.where((start < end) & (F.col("cell") == cell_of(start)))
 
 
 def _scoped_parts(docs: DataFrame) -> DataFrame:
-    """The candidates of all rules, with their positions and the number of their scope.
+    """The candidates of all rules, with positions, scope and the number of ``complements`` in it.
 
     SQL gives no positions for repeated matches, so they are summed from the lengths of the
     matches and of the gaps between them. Only those lengths are shuffled, never the text.
@@ -152,6 +155,8 @@ def _scoped_parts(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "rank").orderBy("number")
     by_position = Window.partitionBy("doc_id").orderBy("start")
     is_scope_end = F.col("kind") == _SCOPE_END.kind
+    in_scope, is_secret = Window.partitionBy("doc_id", "scope"), F.col("role") == "secret"
+    secrets, others = F.count_if(is_secret).over(in_scope), F.count_if(~is_secret).over(in_scope)
     return (
         docs.select("doc_id", F.inline(matches))
         .repartition("doc_id")
@@ -160,6 +165,7 @@ def _scoped_parts(docs: DataFrame) -> DataFrame:
         .withColumn("scope", F.count_if(is_scope_end).over(by_position))
         .where(F.col("valid") & ~is_scope_end)
         .select("doc_id", "scope", "rank", "kind", "role", "start", "end", "strong")
+        .withColumn("complements", F.when(is_secret, others).otherwise(secrets))
     )
 
 

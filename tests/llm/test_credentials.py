@@ -11,6 +11,7 @@ from tests.support import tuples
 
 ACCESS = "AKIA" + "TEST" * 4
 BLOB = "madeUp0Secret/" * 3
+FILLER = "retries=3\n" * 2000
 LINKS = {
     f"a lone {BLOB} string": [],
     "user=bob and https://db.example.org": [],
@@ -27,7 +28,14 @@ LINKS = {
     "login: bob passwd=longenough": [("account", "login: bob"), ("assign", "passwd=longenough")],
     "pg://bob:abc@db.test": [("endpoint", "pg://bob:abc@db.test"), ("userinfo", "bob:abc")],
     f"user=bob{' ' * 300}pwd=abc": [("account", "user=bob"), ("passphrase", "pwd=abc")],
-    f"user=bob{' ' * 301}pwd=abc": [],
+    f"user=bob{' ' * 301}pwd=abc": [("account", "user=bob"), ("passphrase", "pwd=abc")],
+    f"[db]\nuser=bob\n{FILLER}pwd=abc": [("account", "user=bob"), ("passphrase", "pwd=abc")],
+    f"[db]\nuser=bob\n{FILLER}[other]\npwd=abc": [],
+    f"see https://example.org/{BLOB * 30}": [],
+    f"pg://db.test/{BLOB * 30}\n{FILLER}pwd=abc": [
+        ("endpoint", f"pg://db.test/{BLOB * 30}"),
+        ("passphrase", "pwd=abc"),
+    ],
 }
 
 
@@ -57,7 +65,7 @@ def test_strong_spans_are_those_of_the_plain_patterns(spark):
         assert strong == plain_strong_spans(text), text
 
 
-def test_weak_parts_count_only_near_a_complement_in_their_scope(spark):
+def test_weak_parts_count_only_with_a_complement_in_their_scope(spark):
     found = by_id(scan_secrets(documents(spark, list(LINKS))))
     for doc_id, (text, expected) in enumerate(LINKS.items()):
         assert [(s.kind, text[s.start : s.end]) for s in found[doc_id].spans] == expected, text
