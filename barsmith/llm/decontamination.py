@@ -1,7 +1,8 @@
 """Finding and cutting benchmark passages in training text, with a generalised suffix automaton.
 
-The automaton of the normalised benchmark items goes to every executor. Documents stream through it
-word by word, which gives the longest match ending at each word, and nothing is shuffled.
+A task builds the automaton of the normalised benchmark items, and every executor reads it from the
+shared folder. Documents stream through it word by word, which gives the longest match ending at
+each word, and are never shuffled.
 
 A benchmark too large for one automaton is split. A sieve of all its windows then first sets the
 clean documents aside, so the corpus is read twice, however many parts there are.
@@ -10,31 +11,33 @@ clean documents aside, so the corpus is read twice, however many parts there are
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.arrays import GOLDEN, SortedKeys, bounds_of, mix
-from barsmith.llm.batches import map_batches
+from barsmith.llm.batches import Batches, deal_out, map_batches, map_groups
 from barsmith.llm.corpus import text_or_empty, textless_row, with_new_text
+from barsmith.llm.shared_values import SharedValue
 from barsmith.llm.suffix_automaton import SuffixAutomaton
 from barsmith.llm.window_sieve import WindowSieve
 from barsmith.llm.words import NOT_ALPHANUMERIC, Words
-from barsmith.sources.scratch import materialize
+from barsmith.sources.scratch import materialize, scratch_path
 
 # Stands where a span was cut. It counts as a word, so the two sides cannot form a new match.
 OMISSION = "…"
 
 _SPANS = "array<struct<first_word:long, end_word:long, start:long, end:long>>"
 _CHARS_PER_WORD = 5
+_CHUNK_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -186,36 +189,45 @@ def _scanned(
         F.array().cast("array<string>").alias("items"),
         F.array().cast(_SPANS).alias("spans"),
     )
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), count))
     if count == 1:
-        rows = _through_automata(rows, [items], limits, cut)
+        rows = _through_automata(rows, items, count, limits, cut)
     else:
-        items, part = materialize(items, "items"), F.pmod(F.xxhash64("item_id", "text"), count)
-        parts = [items.where(part == number) for number in range(count)]
-        sieved = _sieved(rows, parts, limits, chars)
+        items = materialize(items, "items")
+        sieved = _sieved(rows, items, limits, chars)
         suspects = materialize(sieved.where("suspect"), "suspects")
-        rows = sieved.where("NOT suspect").union(_through_automata(suspects, parts, limits, cut))
+        scanned = _through_automata(suspects, items, count, limits, cut)
+        rows = sieved.where("NOT suspect").union(scanned)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word)
     return rows.withColumn("n_hit", hit)
 
 
-def _sieved(rows: DataFrame, parts: Sequence[DataFrame], limits: Limits, chars: int) -> DataFrame:
+def _sieved(rows: DataFrame, items: DataFrame, limits: Limits, chars: int) -> DataFrame:
     """``rows`` with their words counted, and marked ``suspect`` unless they surely have no leak."""
-    sieve = WindowSieve(chars // _CHARS_PER_WORD)
-    for part in parts:
-        words = Words.of(part.toArrow()["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        sieve.add(words, [limits.window_of(count) for count in words.counts.tolist()])
-    mark = partial(_mark_suspects, sieve=rows.sparkSession.sparkContext.broadcast(sieve))
+    spark, windows = rows.sparkSession, chars // _CHARS_PER_WORD
+    build = partial(_build_sieve, limits=limits, windows=windows)
+    built = map_groups(deal_out(items, "part"), ["part"], build, "size long, place long, bits long")
+    path = scratch_path(spark, "sieve")
+    built.groupBy("size", "place").agg(F.bit_or("bits").alias("bits")).write.parquet(path)
+    sieve = SharedValue(spark, path, partial(_load_sieve, windows=windows))
     unmarked = rows.withColumn("suspect", F.lit(True))
-    return map_batches(unmarked, mark, unmarked.schema)
+    return map_batches(unmarked, partial(_mark_suspects, sieve=sieve), unmarked.schema)
 
 
 def _through_automata(
-    rows: DataFrame, parts: Sequence[DataFrame], limits: Limits, cut: bool
+    rows: DataFrame, items: DataFrame, parts: int, limits: Limits, cut: bool
 ) -> DataFrame:
-    """``rows`` after a pass for each part. An automaton is let go before the next one is built."""
-    for part in parts:
-        index = rows.sparkSession.sparkContext.broadcast(_ItemIndex(part.toArrow(), limits))
-        is_last = part is parts[-1]
+    """``rows`` after a pass for each part. An automaton is let go before the next one is read."""
+    spark = rows.sparkSession
+    # An item without words matches nothing, and gives even an empty part an automaton.
+    blanks = spark.range(parts).selectExpr("string(NULL) AS item_id", "'' AS text", "id AS part")
+    items, build = deal_out(items.unionByName(blanks), "part"), partial(_build_index, limits=limits)
+    built = map_groups(items, ["part"], build, "part long, start long, chunk binary")
+    path = scratch_path(spark, "automata")
+    built.write.partitionBy("part").parquet(path)
+    for part in range(parts):
+        index = SharedValue(spark, f"{path}/part={part}", _load_index)
+        is_last = part == parts - 1
         rows = map_batches(rows, partial(_scan, index=index, cut=cut and is_last), rows.schema)
         if not is_last:
             rows = materialize(rows, "scanned")
@@ -223,12 +235,37 @@ def _through_automata(
     return rows
 
 
-def _mark_suspects(rows: pa.RecordBatch, sieve: Broadcast) -> pa.RecordBatch:
+def _build_sieve(items: pa.Table, limits: Limits, windows: int) -> pa.Table:
+    sieve, words = WindowSieve(windows), Words.of(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
+    sieve.add(words, [limits.window_of(count) for count in words.counts.tolist()])
+    return sieve.entries()
+
+
+def _load_sieve(batches: Batches, windows: int) -> WindowSieve:
+    sieve = WindowSieve(windows)
+    for entries in batches:
+        sieve.merge(entries)
+    return sieve
+
+
+def _build_index(items: pa.Table, limits: Limits) -> pa.Table:
+    part, content = items["part"][0].as_py(), pickle.dumps(_ItemIndex(items, limits))
+    starts = range(0, len(content), _CHUNK_BYTES)
+    chunks = [content[start : start + _CHUNK_BYTES] for start in starts]
+    return pa.table({"part": [part] * len(chunks), "start": list(starts), "chunk": chunks})
+
+
+def _load_index(batches: Batches) -> _ItemIndex:
+    chunks = {row["start"]: row["chunk"] for batch in batches for row in batch.to_pylist()}
+    return pickle.loads(b"".join(chunks.pop(start) for start in sorted(chunks)))
+
+
+def _mark_suspects(rows: pa.RecordBatch, sieve: SharedValue) -> pa.RecordBatch:
     words = Words.of(rows["text"], NOT_ALPHANUMERIC)
     return _replaced(rows, {"n_words": words.counts, "suspect": sieve.value.suspects(words)})
 
 
-def _scan(rows: pa.RecordBatch, index: Broadcast, cut: bool) -> pa.RecordBatch:
+def _scan(rows: pa.RecordBatch, index: SharedValue, cut: bool) -> pa.RecordBatch:
     """Add the leaks of one automaton to the findings so far."""
     words = Words.of(rows["text"], NOT_ALPHANUMERIC)
     changed = rows.select(["longest_match", "items", "spans"]).to_pydict()

@@ -28,7 +28,7 @@ class MemberWriter:
     def __init__(self, folder_uri: str, suffix: str):
         self.name = uuid.uuid4().hex + suffix
         self.size = 0
-        self._files, folder = _resolve(folder_uri)
+        self._files, folder = resolve(folder_uri)
         self._files.create_dir(folder)
         self._draft = posixpath.join(folder, f".{self.name}.draft")
         self._final = posixpath.join(folder, self.name)
@@ -55,7 +55,7 @@ class MemberReader:
     """Reads single members of the files in a folder, keeping the latest file open."""
 
     def __init__(self, folder_uri: str):
-        self._files, self._folder = _resolve(folder_uri)
+        self._files, self._folder = resolve(folder_uri)
         self._name = self._file = None
 
     def read(self, file: str, offset: int, length: int) -> bytes:
@@ -102,6 +102,6 @@ def _continues(run: list[Position], file: str, offset: int, length: int) -> bool
     return file == run_file and is_near and offset + length - start <= _LONGEST_RANGE
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
+def resolve(uri: str) -> tuple[FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

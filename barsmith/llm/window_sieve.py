@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 from barsmith.llm.arrays import GOLDEN, mix
 from barsmith.llm.words import Words
@@ -33,6 +34,20 @@ class WindowSieve:
             for probe in range(_PROBES):
                 np.bitwise_or.at(self._table, *self._address(hashes, probe))
 
+    def entries(self) -> pa.Table:
+        """A row for each window ``size``, and for each ``place`` whose 64 ``bits`` are not 0."""
+        table = self._table.view("<i8")
+        places = np.flatnonzero(table)
+        sizes = pa.table({"size": pa.array(sorted(self._sizes), pa.int64())})
+        bits = pa.table({"place": places, "bits": table[places]})
+        return pa.concat_tables([sizes, bits], promote_options="default")
+
+    def merge(self, entries: pa.RecordBatch) -> None:
+        """Take in ``entries`` of a sieve that was made with the same room."""
+        self._sizes.update(entries["size"].drop_null().to_pylist())
+        places, bits = (entries[name].drop_null().to_numpy() for name in ("place", "bits"))
+        np.bitwise_or.at(self._table.view("<i8"), places, bits)
+
     def suspects(self, words: Words) -> np.ndarray:
         """For each text, whether it may hold a remembered window."""
         found = np.zeros(len(words.counts), bool)

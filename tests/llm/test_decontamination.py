@@ -84,6 +84,21 @@ def test_a_split_benchmark_stores_only_the_suspects(spark, monkeypatch):
     assert tuples(split) == tuples(decontaminate(docs, items))
 
 
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_chars=20_000)], ids=str)
+def test_only_tasks_read_the_benchmark(spark, monkeypatch, limits):
+    long_item = " ".join(prose(Random(1), 6000))
+    items = benchmark(spark, [(1, QUESTION), (2, "lone item"), (3, long_item)])
+    docs = documents(spark, [f"{QUESTION}, a lone item", "clean", long_item])
+    # Tasks run in other processes, which these patches do not reach.
+    for owner, name in ((type(items), "toArrow"), (Words, "of"), (WindowSieve, "__init__")):
+        monkeypatch.setattr(owner, name, lambda *_: pytest.fail("called outside a task"))
+    assert tuples(contamination(docs, items, limits), "doc_id", "n_hit", "items") == [
+        (0, 14, ["1", "2"]),
+        (1, 0, []),
+        (2, 6000, ["3"]),
+    ]
+
+
 def test_spans_are_cut_and_covered_documents_dropped(spark):
     padding = " more" * 12
     texts = [f"😀 é: {QUESTION.upper()}?{padding}", f"{QUESTION} and so", QUESTION[:40], None]
