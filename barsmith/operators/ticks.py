@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from barsmith.functions.numbers import is_finite
 from barsmith.functions.times import moment
 from barsmith.operators.sessions import filter_session
-from barsmith.plans.copies import without_copies
+from barsmith.plans.copies import spread_without_copies, without_copies
 from barsmith.plans.joins import lookup_join
-from barsmith.plans.sizing import heavy_groups
+from barsmith.plans.sizing import gather, heavy_groups
 
 TRADE_COLUMNS = ("ts", "seq", "price", "size")
 
@@ -68,17 +68,21 @@ def aggregate_trades(
     to aggregate. Only a group too large for one task, be it a hot symbol's day or an endlessly
     repeated tick, is de-duplicated across all tasks first.
     """
-    if not has_copies:
-        return prices.groupBy(*keys).agg(*aggregates)
 
-    def counted_once(rows: DataFrame) -> DataFrame:
-        return without_copies(rows, [*keys, "seq"]).groupBy(*keys).agg(*aggregates)
+    def aggregated(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*aggregates)
+
+    if not has_copies:
+        return aggregated(prices)
 
+    identity = [*keys, "seq"]
     heavy = heavy_groups(prices, keys)
+    whole = prices if heavy is None else prices.where(~heavy.condition)
+    ordinary = aggregated(without_copies(gather(whole, keys), identity))
     if heavy is None:
-        return counted_once(prices.repartition(*keys))
-    ordinary = counted_once(prices.where(~heavy.condition).repartition(*keys))
-    return ordinary.unionByName(counted_once(prices.where(heavy.condition)))
+        return ordinary
+    hot = spread_without_copies(prices.where(heavy.condition), identity)
+    return ordinary.unionByName(aggregated(hot))
 
 
 def daily_closes(ticks: DataFrame, sessions: DataFrame) -> DataFrame:

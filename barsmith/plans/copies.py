@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from barsmith.plans.sizing import reduce_groups
+
 
 def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One of each set of rows that are equal in ``identity``, and therefore exact copies.
@@ -15,3 +17,8 @@ def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.dropDuplicates(list(dict.fromkeys([*identity, *texts])))
+
+
+def spread_without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """``without_copies`` for rows that have not been gathered, in tasks of bounded size."""
+    return reduce_groups(rows, identity, lambda part: without_copies(part, identity))

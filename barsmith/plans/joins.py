@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.plans.sizing import fits_broadcast, has_small_input, heavy_groups, spread
+from barsmith.plans.sizing import (
+    fits_broadcast,
+    has_small_input,
+    heavy_groups,
+    spread,
+    tasks_needed,
+)
 from barsmith.sources.scratch import materialize
 
 
@@ -41,12 +47,13 @@ def lookup_join(
     if fits_broadcast(lookup):
         return spread(rows, fan_out).join(F.broadcast(lookup), keys, how)
 
+    tasks = max(tasks_needed(rows), tasks_needed(lookup))
     heavy = heavy_groups(rows if sized_by is None else sized_by, keys, fan_out)
     if heavy is None:
-        return spread(rows, fan_out, keys).join(lookup, keys, how)
+        return spread(rows, fan_out, keys, tasks).join(lookup, keys, how)
     salts = F.when(heavy.condition, heavy.tasks).otherwise(1)
     # The partition number spreads even exact copies, and is the same when a task is retried.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted = spread(rows.withColumn("_salt", salt), fan_out, [*keys, "_salt"])
+    salted = spread(rows.withColumn("_salt", salt), fan_out, [*keys, "_salt"], tasks)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -13,9 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.plans.copies import without_copies
+from barsmith.plans.copies import spread_without_copies, without_copies
 from barsmith.plans.ranking import top_per_group
-from barsmith.plans.sizing import heavy_groups
+from barsmith.plans.sizing import gather, gather_if_large, heavy_groups
 from barsmith.sources.scratch import materialize
 
 _PIECE = "_piece"
@@ -54,13 +54,15 @@ class OrderedGroups:
         heavy = heavy_groups(rows if sized_by is None else sized_by, keys)
         whole = rows if heavy is None else rows.where(~heavy.condition)
         if drop_copies:
-            whole = without_copies(whole.repartition(*keys), keys + order)
+            whole = without_copies(gather(whole, keys), keys + order)
+        else:
+            whole = gather_if_large(whole, keys)
         if heavy is None:
             return cls(keys, order, whole)
 
         pieces = rows.where(heavy.condition)
         if drop_copies:
-            pieces = without_copies(pieces, keys + order)
+            pieces = spread_without_copies(pieces, keys + order)
         pieces = (
             pieces.repartitionByRange(heavy.tasks, *keys, *order)
             .withColumn(_PIECE, F.spark_partition_id())
@@ -134,7 +136,7 @@ class OrderedGroups:
         if self.pieces is None:
             return replace(self, whole=whole)
         sizes = self.pieces.groupBy(*self.keys).agg(F.count("*").alias(name))
-        # One row per heavy group, of which there are fewer than shuffle partitions.
+        # One row per heavy group, of which there are fewer than a shuffle has tasks.
         pieces = self.pieces.join(F.broadcast(sizes), list(self.keys))
         return replace(self, whole=whole, pieces=pieces)
 

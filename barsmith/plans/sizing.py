@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS, SMALL_INPUT_BYTES
+from barsmith.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS, SMALL_INPUT_BYTES, TASK_INPUT_BYTES
 
 # Rows that the census expects to see of the smallest heavy group.
 _SAMPLED_ROWS_PER_GROUP = 100
 _TASK_BYTES = 128 << 20
+# A size may be a wild estimate, so only the session's own setting can call for more tasks.
+_MOST_TASKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -35,13 +37,60 @@ def has_small_input(rows: DataFrame, growth: int = 1) -> bool:
     return _input_bytes(rows) * growth <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
-def spread(rows: DataFrame, growth: int, by: Sequence[str] = ()) -> DataFrame:
-    """Repartition rows that are about to grow ``growth``-fold; Spark sizes tasks by their input."""
-    if growth == 1 or has_small_input(rows, growth):
+def tasks_needed(rows: DataFrame, growth: int = 1) -> int:
+    """The tasks that give each a fixed amount of input; 0 if Spark's own choice will do.
+
+    Spark never uses more than its shuffle partitions, and merges those by their compressed size,
+    so on a large input its tasks outgrow their memory. Tables of unknown size are left to it.
+    """
+    spark = rows.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    largest = max((size for size in _table_bytes(rows) if size < unknown), default=0)
+    tasks = math.ceil(largest * growth / TASK_INPUT_BYTES.get(spark))
+    partitions = _shuffle_partitions(spark)
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return 0
+    return min(tasks, max(partitions, _MOST_TASKS))
+
+
+def gather(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> DataFrame:
+    """Bring each group's rows together, in more tasks the larger the input is."""
+    tasks = tasks_needed(rows, growth)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def gather_if_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``gather`` ahead of a step that would shuffle by itself. No group may be heavy."""
+    tasks = tasks_needed(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def reduce_groups(
+    rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a ``step`` that keeps few rows of each group, in tasks of bounded size.
+
+    Heavy groups are not gathered, so that the step still shrinks them in every map task.
+    """
+    if not tasks_needed(rows):
+        return step(rows)
+    heavy = heavy_groups(rows, keys)
+    if heavy is None:
+        return step(gather(rows, keys))
+    ordinary = step(gather(rows.where(~heavy.condition), keys))
+    return ordinary.unionByName(step(rows.where(heavy.condition)))
+
+
+def spread(rows: DataFrame, growth: int, by: Sequence[str] = (), least: int = 0) -> DataFrame:
+    """Repartition rows that are about to grow ``growth``-fold; Spark sizes tasks by their input.
+
+    ``least`` is a number of tasks that are needed whatever the growth.
+    """
+    if not least and (growth == 1 or has_small_input(rows, growth)):
         return rows
     spark = rows.sparkSession
     tasks = min(_input_bytes(rows) * growth // _TASK_BYTES, _shuffle_partitions(spark))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *by)
+    return rows.repartition(max(tasks, least, spark.sparkContext.defaultParallelism), *by)
 
 
 def heavy_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> HeavyGroups | None:
@@ -49,7 +98,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> Heavy
 
     Group sizes are estimated from a thin sample of the key columns, so ``rows`` should be cheap
     to scan. A heavy group holds more than one task's share of the rows, so the answer names
-    fewer groups than there are shuffle partitions, however large the table is.
+    fewer groups than a shuffle has tasks, however large the table is.
     """
     if has_small_input(rows, growth):
         return None
@@ -58,7 +107,8 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> Heavy
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / least)
     group = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group.alias("group")).count()
-    fair_share = sizes.agg(F.sum("count") / _shuffle_partitions(spark)).scalar()
+    shares = max(_shuffle_partitions(spark), tasks_needed(rows))
+    fair_share = sizes.agg(F.sum("count") / shares).scalar()
     load = F.col("count") / F.greatest(fair_share, F.lit(least * fraction))
     heavy = dict(sizes.select("group", load.alias("load")).where("load > 1").collect())
     if not heavy:
@@ -69,8 +119,12 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> Heavy
 
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the largest table that ``rows`` reads; huge if one is of unknown size."""
+    return max(_table_bytes(rows))
+
+
+def _table_bytes(rows: DataFrame) -> list[int]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+    return [int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size())]
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

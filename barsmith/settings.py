@@ -24,6 +24,8 @@ BROADCAST_BYTES = Knob("spark.barsmith.broadcastBytes", 10 << 20)
 SMALL_INPUT_BYTES = Knob("spark.barsmith.smallInputBytes", 8 << 20)
 # A group is spread over tasks when it exceeds both this and its fair share of a shuffle.
 HEAVY_GROUP_ROWS = Knob("spark.barsmith.heavyGroupRows", 100_000)
+# Stored input per task that hashes or sorts it, which takes some forty times as much memory.
+TASK_INPUT_BYTES = Knob("spark.barsmith.taskInputBytes", 8 << 20)
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
