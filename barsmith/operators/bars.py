@@ -18,7 +18,7 @@ from barsmith.operators.splits import PRICES, adjust_splits
 from barsmith.operators.ticks import TRADE_COLUMNS, aggregate_trades
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ranking import top_per_group
-from barsmith.plans.sizing import has_small_input
+from barsmith.plans.sizing import gather_if_large, has_small_input
 
 OHLCV = (*PRICES, "volume")
 BAR_COLUMNS = ("symbol", "datetime", *OHLCV)
@@ -96,6 +96,8 @@ def regroup(
     bucket = bucket_start(F.col("datetime"), F.col("anchor"), width)
     if not within_sessions:
         bars = bars.withColumn("trade_date", period_start(F.col("trade_date"), code))
+        # The calendar bounds the parts of one period, however heavily it was traded.
+        bars = gather_if_large(bars, [*by, "interval_code", "trade_date"])
     return (
         bars.withColumn("period", F.coalesce(bucket, F.col("trade_date").cast("timestamp_ntz")))
         .groupBy("period", *by, "interval_code", "trade_date")

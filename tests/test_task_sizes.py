@@ -22,6 +22,7 @@ TASK_ROWS = 500
 # A query, the table that it grows with, the keys of one of its shuffles, and that one's tasks.
 SHUFFLES = [
     ("history_as_of", "ticks", "trade_date, symbol", TASKS),
+    ("calendar_bars", "ticks", "symbol, interval_code, trade_date", TASKS),
 ]
 
 
