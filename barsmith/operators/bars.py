@@ -18,11 +18,13 @@ from barsmith.operators.splits import PRICES, adjust_splits
 from barsmith.operators.ticks import TRADE_COLUMNS, aggregate_trades
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ranking import top_per_group
-from barsmith.plans.sizing import gather_if_large, has_small_input
+from barsmith.plans.sizing import gather, gather_if_large, has_small_input
 
 OHLCV = (*PRICES, "volume")
 BAR_COLUMNS = ("symbol", "datetime", *OHLCV)
 COMBINABLE = (*OHLCV, "part_count", "open_ts", "open_seq", "close_ts", "close_seq")
+# About this many coarser intervals have as many bars as their source; only used to size tasks.
+_TARGETS_PER_SOURCE = 4
 
 Intervals = Interval | str | Iterable[Interval | str]
 
@@ -156,7 +158,7 @@ def rollup_bars(
     if within_sessions:
         # A session holds a bounded number of source bars. Bringing them together first shuffles
         # each once, instead of once per target.
-        bars = bars.repartition(*by, "trade_date")
+        bars = gather(bars, [*by, "trade_date"], growth=1 + len(targets) // _TARGETS_PER_SOURCE)
     codes = F.explode(F.lit([target.value for target in targets]))
     return regroup(bars.withColumn("interval_code", codes), by, within_sessions)
 

@@ -23,6 +23,7 @@ TASK_ROWS = 500
 SHUFFLES = [
     ("history_as_of", "ticks", "trade_date, symbol", TASKS),
     ("calendar_bars", "ticks", "symbol, interval_code, trade_date", TASKS),
+    ("intraday_bars", "ticks", "symbol, trade_date", 3 * TASKS),
 ]
 
 
