@@ -24,6 +24,7 @@ SHUFFLES = [
     ("history_as_of", "ticks", "trade_date, symbol", TASKS),
     ("calendar_bars", "ticks", "symbol, interval_code, trade_date", TASKS),
     ("intraday_bars", "ticks", "symbol, trade_date", 3 * TASKS),
+    ("daily_history_load", "ticks", "datetime, symbol, trade_date, anchor", TASKS),
 ]
 
 
