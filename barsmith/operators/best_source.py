@@ -16,6 +16,8 @@ extended hours always come from trades. All prices are in current share units.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +30,13 @@ from barsmith.operators.futures import is_held
 from barsmith.operators.quality import outside_range
 from barsmith.operators.requested_series import series_bars, series_feeds
 from barsmith.operators.requests import SERIES_KEY, servable_requests, serve_latest, wanted_series
-from barsmith.operators.saved import as_parts, latest_versions
+from barsmith.operators.saved import BAR_KEY, as_parts, latest_versions
 from barsmith.operators.sessions import on_bar_grid, with_session
 from barsmith.operators.splits import adjust_splits
 from barsmith.operators.ticks import of_symbols
 from barsmith.plans.joins import broadcast_if_small, lookup_join
 from barsmith.plans.ranking import top_per_group
+from barsmith.plans.sizing import gather_if_large, reduce_groups
 from barsmith.sources.market import Market
 from barsmith.sources.scratch import materialize
 
@@ -56,7 +59,8 @@ def history_best_source(market: Market, requests: DataFrame) -> DataFrame:
     units = wanted_series(wanted.withColumns({"interval_code": _unit(code), "n_bars": most_units}))
 
     saved = _sound_saved_bars(market, wanted.where("NOT extended_session"))
-    stored = materialize(_stored_units(saved.where(~code.isin(_LONG_CODES)), units), "units")
+    short_bars = saved.where(~code.isin(_LONG_CODES))
+    stored = materialize(_stored_units(short_bars, units, sized_by=market.bars), "units")
     feeds = series_feeds(units, market.contracts)
     lacking = materialize(_lacking_feeds(feeds, stored, market.sessions), "feeds")
     traded = series_bars(market, _ticks_still_needed(market.ticks, lacking), lacking)
@@ -67,7 +71,7 @@ def history_best_source(market: Market, requests: DataFrame) -> DataFrame:
     if not market.bars.where(code.isin(_LONG_CODES)).isEmpty():
         long_bars = _finished_periods(saved.where(code.isin(_LONG_CODES)), market.sessions)
         bars = _first_choice(long_bars, bars)
-    return serve_latest(wanted, bars, SERIES_KEY, also=["source"])
+    return serve_latest(wanted, gather_if_large(bars, SERIES_KEY), SERIES_KEY, also=["source"])
 
 
 def _unit(code: Column) -> Column:
@@ -81,7 +85,7 @@ def _bars_from_units(units: DataFrame, wanted: DataFrame, sessions: DataFrame) -
     series = wanted.select(*SERIES_KEY).distinct()
     targets = series.withColumns({"target": code, "interval_code": _unit(code)})
     source = F.expr("if(source = 'saved' AND target <> interval_code, 'rollup', source)")
-    parts = units.join(broadcast_if_small(targets), list(SERIES_KEY)).withColumns(
+    parts = lookup_join(units, targets, SERIES_KEY, sized_by=wanted).withColumns(
         {"source": source, "interval_code": F.col("target")}
     )
     tallies = [F.count_if(F.col("source") == name).alias(f"{name}_units") for name in SOURCES]
@@ -104,7 +108,13 @@ def _first_choice(some: DataFrame, others: DataFrame) -> DataFrame:
     """Of the bars in both tables, the one from the best source for each series and period."""
     both = some.select(*_UNIT_COLUMNS).unionByName(others.select(*_UNIT_COLUMNS))
     preference = F.array_position(F.lit(list(SOURCES)), F.col("source"))
-    return top_per_group(both, ["period", *SERIES_KEY], [preference], 1, "choice").drop("choice")
+    return _best_per_period(both, [preference])
+
+
+def _best_per_period(candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The first by ``order`` of the few candidates for each series and period."""
+    keys = ["period", *SERIES_KEY]
+    return top_per_group(gather_if_large(candidates, keys), keys, order, 1, "choice").drop("choice")
 
 
 def _end(start: Column, code: Column) -> Column:
@@ -114,7 +124,7 @@ def _end(start: Column, code: Column) -> Column:
 
 def _sound_saved_bars(market: Market, wanted: DataFrame) -> DataFrame:
     """The newest saved bars of the wanted symbols that are plausible and on their grid."""
-    newest = latest_versions(of_symbols(market.bars, wanted))
+    newest = reduce_groups(of_symbols(market.bars, wanted), BAR_KEY, latest_versions)
     latest = as_parts(newest.where(is_finite("volume") & (F.col("volume") >= 0)))
     # A value that could not be read during a download was saved as zero.
     sound = latest.where(~outside_range() & F.expr("0 NOT IN (open, high, low, close)"))
@@ -126,7 +136,7 @@ def _sound_saved_bars(market: Market, wanted: DataFrame) -> DataFrame:
     return adjust_splits(placed, market.splits, priced_on="downloaded_at")
 
 
-def _stored_units(saved: DataFrame, units: DataFrame) -> DataFrame:
+def _stored_units(saved: DataFrame, units: DataFrame, sized_by: DataFrame) -> DataFrame:
     """The best that the store can do for each unit; ``covered`` is the microseconds it covers."""
     nesting = [
         f"{source.value}>{target.value}"
@@ -136,16 +146,13 @@ def _stored_units(saved: DataFrame, units: DataFrame) -> DataFrame:
     ]
     start, code = F.col("datetime"), F.col("interval_code")
     end = _end(start, code)
-    parts = (
-        saved.withColumn(
-            "covered", F.when(F.col("downloaded_at") >= end, micros_between(start, end))
-        )
-        .withColumnRenamed("interval_code", "saved_code")
-        .join(broadcast_if_small(units), ["symbol", "extended_session"])
-        .where(F.concat_ws(">", "saved_code", code).isin(nesting))
-    )
+    covered = F.when(F.col("downloaded_at") >= end, micros_between(start, end))
+    offered = saved.withColumn("covered", covered).withColumnRenamed("interval_code", "saved_code")
+    regular = units.where("NOT extended_session").select("symbol", "interval_code")
+    paired = lookup_join(offered, regular, ["symbol"], sized_by=sized_by)
+    parts = paired.where(F.concat_ws(">", "saved_code", code).isin(nesting))
     candidates = regroup(
-        parts,
+        gather_if_large(parts, ["symbol", "trade_date"]),
         ["symbol", "extended_session", "saved_code", "reg_close"],
         within_sessions=True,
         also=[F.sum("covered").alias("covered")],
@@ -153,8 +160,7 @@ def _stored_units(saved: DataFrame, units: DataFrame) -> DataFrame:
     complete = F.col("covered").eqNullSafe(micros_between(start, end))
     source = F.when(~complete, "partial").when(F.col("saved_code") == code, "saved")
     order = [F.desc("covered"), F.col("saved_code") != code, "part_count", "saved_code"]
-    best = top_per_group(candidates, ["period", *SERIES_KEY], order, 1, "choice")
-    return best.withColumn("source", source.otherwise("rollup"))
+    return _best_per_period(candidates, order).withColumn("source", source.otherwise("rollup"))
 
 
 def _lacking_feeds(feeds: DataFrame, stored: DataFrame, sessions: DataFrame) -> DataFrame:

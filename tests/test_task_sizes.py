@@ -25,6 +25,7 @@ SHUFFLES = [
     ("calendar_bars", "ticks", "symbol, interval_code, trade_date", TASKS),
     ("intraday_bars", "ticks", "symbol, trade_date", 3 * TASKS),
     ("daily_history_load", "ticks", "datetime, symbol, trade_date, anchor", TASKS),
+    ("history_best_source", "ticks", "period, symbol, interval_code, extended_session", TASKS),
 ]
 
 
