@@ -26,6 +26,7 @@ SHUFFLES = [
     ("intraday_bars", "ticks", "symbol, trade_date", 3 * TASKS),
     ("daily_history_load", "ticks", "datetime, symbol, trade_date, anchor", TASKS),
     ("history_best_source", "ticks", "period, symbol, interval_code, extended_session", TASKS),
+    ("refresh_daily_bars", "ticks", "symbol, trade_date", TASKS),
 ]
 
 
