@@ -35,6 +35,7 @@ from barsmith.operators.sessions import to_exchange_time
 from barsmith.operators.splits import adjust_splits
 from barsmith.operators.ticks import of_symbols, session_prices
 from barsmith.plans.joins import lookup_join
+from barsmith.plans.sizing import gather_if_large
 from barsmith.sources.market import Market
 
 log = logging.getLogger(__name__)
@@ -111,7 +112,9 @@ def history_batch(market: Market, requests: DataFrame) -> DataFrame:
     """Answer a table of requests from trades. Each distinct series is built once."""
     wanted = servable_requests(requests)
     feeds = series_feeds(wanted_series(wanted), market.contracts)
-    return serve_latest(wanted, series_bars(market, market.ticks, feeds), SERIES_KEY)
+    # A series is built only as far back as it is asked for, so none is heavy.
+    bars = gather_if_large(series_bars(market, market.ticks, feeds), SERIES_KEY)
+    return serve_latest(wanted, bars, SERIES_KEY)
 
 
 def _presented(bars: DataFrame, market: Market, exchange_time: bool) -> DataFrame:

@@ -28,6 +28,7 @@ SHUFFLES = [
     ("history_best_source", "ticks", "period, symbol, interval_code, extended_session", TASKS),
     ("refresh_daily_bars", "ticks", "symbol, trade_date", TASKS),
     ("exchange_time_history", "ticks", "datetime, symbol, trade_date, anchor", TASKS),
+    ("history_batch", "ticks", "symbol, interval_code, extended_session", TASKS),
 ]
 
 
