@@ -29,6 +29,7 @@ SHUFFLES = [
     ("refresh_daily_bars", "ticks", "symbol, trade_date", TASKS),
     ("exchange_time_history", "ticks", "datetime, symbol, trade_date, anchor", TASKS),
     ("history_batch", "ticks", "symbol, interval_code, extended_session", TASKS),
+    ("session_phase_summary", "ticks", "symbol, trade_date, phase", TASKS),
 ]
 
 
