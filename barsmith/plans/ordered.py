@@ -20,6 +20,8 @@ from barsmith.sources.scratch import materialize
 
 _PIECE = "_piece"
 _LENT = "_lent"
+# Whole groups differ in size, so tasks leave room for several large ones to meet.
+_HEADROOM = 2
 
 Aggregate = Callable[[str], Column]
 
@@ -54,7 +56,7 @@ class OrderedGroups:
         heavy = heavy_groups(rows if sized_by is None else sized_by, keys)
         whole = rows if heavy is None else rows.where(~heavy.condition)
         if drop_copies:
-            whole = without_copies(gather(whole, keys), keys + order)
+            whole = without_copies(gather(whole, keys, _HEADROOM), keys + order)
         else:
             whole = gather_if_large(whole, keys)
         if heavy is None:

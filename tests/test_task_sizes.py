@@ -30,6 +30,7 @@ SHUFFLES = [
     ("exchange_time_history", "ticks", "datetime, symbol, trade_date, anchor", TASKS),
     ("history_batch", "ticks", "symbol, interval_code, extended_session", TASKS),
     ("session_phase_summary", "ticks", "symbol, trade_date, phase", TASKS),
+    ("price_spikes", "ticks", "symbol", 2 * TASKS),
 ]
 
 
