@@ -31,6 +31,7 @@ SHUFFLES = [
     ("history_batch", "ticks", "symbol, interval_code, extended_session", TASKS),
     ("session_phase_summary", "ticks", "symbol, trade_date, phase", TASKS),
     ("price_spikes", "ticks", "symbol", 2 * TASKS),
+    ("extended_hours_history", "ticks", "datetime, symbol, trade_date, anchor", TASKS),
 ]
 
 
