@@ -32,6 +32,7 @@ SHUFFLES = [
     ("session_phase_summary", "ticks", "symbol, trade_date, phase", TASKS),
     ("price_spikes", "ticks", "symbol", 2 * TASKS),
     ("extended_hours_history", "ticks", "datetime, symbol, trade_date, anchor", TASKS),
+    ("bar_revisions", "bars", "datetime, symbol, interval_code", 2 * TASKS),
 ]
 
 
