@@ -34,6 +34,7 @@ SHUFFLES = [
     ("extended_hours_history", "ticks", "datetime, symbol, trade_date, anchor", TASKS),
     ("bar_revisions", "bars", "datetime, symbol, interval_code", 2 * TASKS),
     ("validate_bars", "bars", "download_id", 2 * TASKS),
+    ("bad_tick_model", "ticks", "symbol", 2 * TASKS),
 ]
 
 
