@@ -105,7 +105,9 @@ def market_history(
     prices = session_prices(ticks, market.sessions, extended_session)
     wanted = within_reach(prices, interval, n_bars)
     bars = _adjusted_bars(wanted, market.splits, interval, F.col("symbol"))
-    return _presented(last_n_bars(bars, n_bars), market, exchange_time)
+    # Only the days within reach were built, so the bar count bounds every series.
+    latest = last_n_bars(gather_if_large(bars, ["symbol"]), n_bars)
+    return _presented(latest, market, exchange_time)
 
 
 def history_batch(market: Market, requests: DataFrame) -> DataFrame:

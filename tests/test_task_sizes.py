@@ -35,6 +35,7 @@ SHUFFLES = [
     ("bar_revisions", "bars", "datetime, symbol, interval_code", 2 * TASKS),
     ("validate_bars", "bars", "download_id", 2 * TASKS),
     ("bad_tick_model", "ticks", "symbol", 2 * TASKS),
+    ("daily_history_load", "ticks", "symbol", TASKS),
 ]
 
 
