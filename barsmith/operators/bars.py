@@ -131,9 +131,12 @@ def within_reach(trades: DataFrame, interval: Interval, n_bars: int) -> DataFram
     bucket = f"(ts - anchor) DIV interval '{interval.minutes}' minute" if interval.minutes else "0"
     period = period_start(F.col("trade_date"), F.lit(interval.value)).alias("since")
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("since"))
+    periods = trades.groupBy("symbol", period).agg(
+        F.expr(f"bit_count(bit_or(shiftleft(1L, int({bucket} % 64)))) AS bars")
+    )
+    # The calendar bounds a symbol's periods, however heavily it was traded.
     reach = (
-        trades.groupBy("symbol", period)
-        .agg(F.expr(f"bit_count(bit_or(shiftleft(1L, int({bucket} % 64)))) AS bars"))
+        gather_if_large(periods, ["symbol"])
         .withColumn("newer_bars", F.sum("bars").over(newest_first) - F.col("bars"))
         .where(F.col("newer_bars") < n_bars)
         .groupBy("symbol")

@@ -9,6 +9,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith import Interval
+from barsmith.operators import bars
 from barsmith.plans.copies import spread_without_copies
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
@@ -96,3 +98,14 @@ def test_windows_keep_their_tasks_small(spark, small_tasks, drop_copies):
     numbered = groups.with_number("number").rows()
     assert_same_rows(numbered, rows.selectExpr("*", "id % 5 + 1 AS number"))
     assert largest_task(numbered) < 2 * TASK_ROWS
+
+
+def test_the_reach_of_a_history_is_found_in_small_tasks(spark, small_tasks):
+    days = 10
+    trades = spark.range(20_000).selectExpr(
+        f"string(id DIV {days}) AS symbol", f"date'2024-01-01' + int(id % {days}) AS trade_date"
+    )
+    with patch.object(bars, "lookup_join", wraps=lookup_join) as join:
+        wanted = bars.within_reach(trades, Interval.daily, 3)
+    assert largest_task(join.call_args.args[1]) * days < 2 * TASK_ROWS
+    assert_same_rows(wanted, trades.where("trade_date >= date'2024-01-08'"))
