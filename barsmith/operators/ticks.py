@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from barsmith.functions.numbers import is_finite
 from barsmith.functions.times import moment
 from barsmith.operators.sessions import filter_session
-from barsmith.plans.copies import spread_without_copies, without_copies
+from barsmith.plans.copies import sorted_without_copies, spread_without_copies, without_copies
 from barsmith.plans.joins import lookup_join
-from barsmith.plans.sizing import gather, heavy_groups
+from barsmith.plans.sizing import gather, has_small_input, heavy_groups
 
 TRADE_COLUMNS = ("ts", "seq", "price", "size")
 
@@ -78,7 +78,10 @@ def aggregate_trades(
     identity = [*keys, "seq"]
     heavy = heavy_groups(prices, keys)
     whole = prices if heavy is None else prices.where(~heavy.condition)
-    ordinary = aggregated(without_copies(gather(whole, keys), identity))
+    if has_small_input(prices):
+        ordinary = aggregated(without_copies(gather(whole, keys), identity))
+    else:
+        ordinary = aggregated(sorted_without_copies(gather(whole, keys), keys, ["seq"]))
     if heavy is None:
         return ordinary
     hot = spread_without_copies(prices.where(heavy.condition), identity)

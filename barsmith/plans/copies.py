@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from barsmith.plans.sizing import reduce_groups
 
@@ -15,10 +16,26 @@ def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     Since copies are exact, every text column can be part of the key as well. That leaves only
     fixed-width values to aggregate, for which Spark hashes instead of sorting.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.dropDuplicates(list(dict.fromkeys([*identity, *texts])))
+    return rows.dropDuplicates(_with_texts(rows, identity))
+
+
+def sorted_without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``without_copies`` for rows equal in ``keys`` and ``order``. No group may be heavy.
+
+    Copies sort next to each other, and a later window or aggregate over ``keys`` reuses that sort.
+    Hashing would hold all rows of a task twice more, in a partial and a final table.
+    """
+    within = [name for name in _with_texts(rows, order) if name in order or name not in keys]
+    place = F.struct(*within)
+    previous = F.lag(place).over(Window.partitionBy(*keys).orderBy(*within))
+    return rows.withColumn("_copy", place.eqNullSafe(previous)).where("NOT _copy").drop("_copy")
 
 
 def spread_without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """``without_copies`` for rows that have not been gathered, in tasks of bounded size."""
     return reduce_groups(rows, identity, lambda part: without_copies(part, identity))
+
+
+def _with_texts(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return list(dict.fromkeys([*names, *texts]))

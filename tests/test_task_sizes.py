@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from barsmith import Interval
 from barsmith.operators import bars
+from barsmith.operators.ticks import aggregate_trades
 from barsmith.plans.copies import spread_without_copies
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
 from barsmith.plans.sizing import heavy_groups, tasks_needed
 from barsmith.queries import all_queries
-from barsmith.settings import TASK_INPUT_BYTES
+from barsmith.settings import SMALL_INPUT_BYTES, TASK_INPUT_BYTES
 from tests.support import assert_same_rows, physical_plan, settings, tuples
 
 TASKS = 10
@@ -109,3 +110,14 @@ def test_the_reach_of_a_history_is_found_in_small_tasks(spark, small_tasks):
         wanted = bars.within_reach(trades, Interval.daily, 3)
     assert largest_task(join.call_args.args[1]) * days < 2 * TASK_ROWS
     assert_same_rows(wanted, trades.where("trade_date >= date'2024-01-08'"))
+
+
+@pytest.mark.parametrize("total", ["sum(price)", "max(struct(seq, price))"])
+def test_aggregated_trades_are_sorted_once_and_not_hashed(spark, total):
+    trades = spark.range(90).selectExpr("id % 3 AS key", "id % 30 AS seq", "id % 30 / 2 AS price")
+    with settings(spark, {SMALL_INPUT_BYTES.key: -1}):
+        totals = aggregate_trades(trades, ["key"], [F.expr(total)])
+    plan = physical_plan(totals)
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*seq#", plan)
+    assert plan.count("Sort [") == 1
+    assert tuples(totals) == tuples(trades.distinct().groupBy("key").agg(F.expr(total)))
