@@ -39,6 +39,7 @@ SHUFFLES = [
     ("validate_bars", "bars", "download_id", 2 * TASKS),
     ("bad_tick_model", "ticks", "symbol", 2 * TASKS),
     ("daily_history_load", "ticks", "symbol", TASKS),
+    ("extended_hours_history", "ticks", "symbol", TASKS),
 ]
 
 
