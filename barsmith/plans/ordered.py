@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.plans.copies import spread_without_copies, without_copies
+from barsmith.plans.copies import sorted_without_copies, spread_without_copies
 from barsmith.plans.ranking import top_per_group
 from barsmith.plans.sizing import gather, gather_if_large, heavy_groups
 from barsmith.sources.scratch import materialize
@@ -56,7 +56,7 @@ class OrderedGroups:
         heavy = heavy_groups(rows if sized_by is None else sized_by, keys)
         whole = rows if heavy is None else rows.where(~heavy.condition)
         if drop_copies:
-            whole = without_copies(gather(whole, keys, _HEADROOM), keys + order)
+            whole = sorted_without_copies(gather(whole, keys, _HEADROOM), keys, order)
         else:
             whole = gather_if_large(whole, keys)
         if heavy is None:

@@ -122,3 +122,15 @@ def test_aggregated_trades_are_sorted_once_and_not_hashed(spark, total):
     assert not re.search(r"HashAggregate\(keys=\[[^\]]*seq#", plan)
     assert plan.count("Sort [") == 1
     assert tuples(totals) == tuples(trades.distinct().groupBy("key").agg(F.expr(total)))
+
+
+def test_a_window_drops_copies_within_its_own_sort(spark):
+    values = [(key, pos, text) for key in (None, 1) for pos in (None, 0, 1) for text in (None, "a")]
+    rows = spark.createDataFrame(values * 3, "key int, pos int, text string")
+    groups = OrderedGroups.of(rows, ["key"], ["pos"], spark.range(0).toDF("key"), drop_copies=True)
+    numbered = groups.with_number("number").rows()
+    plan = physical_plan(numbered)
+    assert "Aggregate" not in plan
+    assert plan.count("Sort [") == 1
+    assert_same_rows(numbered.drop("number"), rows.distinct())
+    assert tuples(numbered, "key", "number") == [(key, n) for key in (None, 1) for n in range(1, 7)]
