@@ -53,10 +53,11 @@ class OrderedGroups:
         equal in keys and order count once, at no extra shuffle for ordinary groups.
         """
         keys, order = tuple(keys), tuple(order)
-        heavy = heavy_groups(rows if sized_by is None else sized_by, keys)
+        headroom = _HEADROOM if drop_copies else 1
+        heavy = heavy_groups(rows if sized_by is None else sized_by, keys, headroom=headroom)
         whole = rows if heavy is None else rows.where(~heavy.condition)
         if drop_copies:
-            whole = sorted_without_copies(gather(whole, keys, _HEADROOM), keys, order)
+            whole = sorted_without_copies(gather(whole, keys, headroom), keys, order)
         else:
             whole = gather_if_large(whole, keys)
         if heavy is None:

@@ -93,12 +93,15 @@ def spread(rows: DataFrame, growth: int, by: Sequence[str] = (), least: int = 0)
     return rows.repartition(max(tasks, least, spark.sparkContext.defaultParallelism), *by)
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> HeavyGroups | None:
+def heavy_groups(
+    rows: DataFrame, keys: Sequence[str], growth: int = 1, headroom: int = 1
+) -> HeavyGroups | None:
     """The groups that are too large for one task once grown ``growth``-fold, or None.
 
     Group sizes are estimated from a thin sample of the key columns, so ``rows`` should be cheap
     to scan. A heavy group holds more than one task's share of the rows, so the answer names
-    fewer groups than a shuffle has tasks, however large the table is.
+    fewer groups than a shuffle has tasks, however large the table is. A shuffle with ``headroom``
+    times the usual tasks has shares that are smaller by as much.
     """
     if has_small_input(rows, growth):
         return None
@@ -107,7 +110,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> Heavy
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / least)
     group = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group.alias("group")).count()
-    shares = max(_shuffle_partitions(spark), tasks_needed(rows))
+    shares = max(_shuffle_partitions(spark), tasks_needed(rows, headroom))
     fair_share = sizes.agg(F.sum("count") / shares).scalar()
     load = F.col("count") / F.greatest(fair_share, F.lit(least * fraction))
     heavy = dict(sizes.select("group", load.alias("load")).where("load > 1").collect())

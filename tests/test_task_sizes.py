@@ -134,3 +134,12 @@ def test_a_window_drops_copies_within_its_own_sort(spark):
     assert plan.count("Sort [") == 1
     assert_same_rows(numbered.drop("number"), rows.distinct())
     assert tuples(numbered, "key", "number") == [(key, n) for key in (None, 1) for n in range(1, 7)]
+
+
+def test_a_window_cuts_a_group_that_would_use_up_its_tasks_headroom(spark, small_tasks):
+    busy = TASK_ROWS * 4 // 5
+    rows = spark.range(20_000).selectExpr(f"if(id < {busy}, 0, id) AS key", "id")
+    groups = OrderedGroups.of(rows, ["key"], ["id"], drop_copies=True)
+    assert groups.whole.where("key = 0").isEmpty()
+    numbered = groups.with_number("number").rows()
+    assert_same_rows(numbered, rows.selectExpr("*", "id - key + 1 AS number"))
