refresh_daily_bars: scan the feed twice per refresh

Symptom: Each refresh of a large feed scanned it four times, and more often when a day was heavy.
Evidence: On 4.04 million ticks, building and refreshing read 24.7 million rows in six scans; the refresh had one each for the last arrival, the touched days, the search for heavy days and the rebuild.
Fix: Reuse what a scan has found: the one for the touched days also yields the last arrival, and those days' trades are stored once for the heavy-day search and the rebuild.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 517 -> 420 s, shuffle 0.99 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.13 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 1812 -> 1456 s, shuffle 8.78 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 37.23 -> 23.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 575 -> 539 MB; with hot keys, at 1 GB of input CPU 446 -> 409 s, shuffle 0.99 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import as_utc, epoch_day, moment
 from barsmith.operators.bars import trade_aggregates
 from barsmith.operators.estimates import daily_symbol_sketches
 from barsmith.operators.quality import classify_ticks
-from barsmith.operators.ticks import aggregate_trades, prices_on_days, session_prices
+from barsmith.operators.sessions import with_session
+from barsmith.operators.ticks import aggregate_trades, is_usable, prices_on_days, session_prices
+from barsmith.plans.sizing import has_small_input
 from barsmith.sources.market import Market
 from barsmith.sources.scratch import materialize
 from barsmith.sources.tables import Table, publish
 
 _DAY = ["symbol", "trade_date"]
+_LAST_ARRIVAL = "string(max(recv_ts)) AS last_arrival"
 
 
 def load_ticks(market: Market, out: str) -> DataFrame:
@@ -55,18 +58,24 @@ def refresh_daily_bars(
     feed = arrived = market.read("ticks")
 
     start = as_utc(table.progress.get("read_until", dt.datetime.min))
+    limit = dt.datetime.max if until is None else max(start, as_utc(until))
     is_increment = files is not None and read_files.version > 0
     if is_increment:
         landed = [file.path for file in files.subtract(read_files.read()).collect()]
         late = market.read("ticks", landed).where(F.col("recv_ts") < moment(start))
         arrived = feed.where(F.col("recv_ts") >= moment(start)).unionByName(late)
-    end = max(start, _end_of_feed(arrived) if until is None else as_utc(until))
+        due = arrived.where(F.col("recv_ts") < moment(limit))
+        touched, last_arrival = _touched_days(due, market.sessions)
+    elif until is None:
+        (last_arrival,) = arrived.selectExpr(_LAST_ARRIVAL).first()
+    end = max(start, _end_of_feed(last_arrival)) if until is None else limit
     in_time = F.col("recv_ts") < moment(end)
 
-    prices = touched = session_prices(arrived.where(in_time), market.sessions)
     if is_increment:
-        touched = materialize(prices.select(*_DAY).distinct(), "touched")
         prices = prices_on_days(feed.where(in_time), market.sessions, touched)
+        prices = _picked_once(prices.drop("exchange", "anchor"))
+    else:
+        prices = touched = session_prices(arrived.where(in_time), market.sessions)
     arrivals = F.min("recv_ts").alias("first_recv_ts"), F.max("recv_ts").alias("last_recv_ts")
     bars = aggregate_trades(prices.drop("exchange"), _DAY, [*trade_aggregates(), *arrivals])
     changed = ~F.struct(*bars.columns).eqNullSafe(F.col("stored"))
@@ -87,7 +96,29 @@ def store_symbol_sketches(market: Market, out: str) -> DataFrame:
     return publish(daily_symbol_sketches(market.ticks, market.sessions), f"{out}/sketches")
 
 
-def _end_of_feed(ticks: DataFrame) -> dt.datetime:
+def _touched_days(ticks: DataFrame, sessions: DataFrame) -> tuple[DataFrame, str | None]:
+    """In one pass, the days whose bars ``ticks`` belong to, and the last arrival of any tick."""
+    seen = Observation()
+    days = (
+        with_session(ticks, sessions, how="left")
+        .groupBy("symbol", F.when(is_usable(), F.col("trade_date")).alias("trade_date"))
+        .agg(F.max("recv_ts").alias("recv_ts"))
+        .observe(seen, F.expr(_LAST_ARRIVAL))
+        .where("trade_date IS NOT NULL")
+    )
+    touched = materialize(days.select(*_DAY), "touched")
+    return touched, seen.get["last_arrival"]
+
+
+def _picked_once(prices: DataFrame) -> DataFrame:
+    """Store trades picked from a large feed, so that the passes for heavy days do not rescan it."""
+    if has_small_input(prices):
+        return prices
+    # Repeated ticks take almost no room once stored, so size checks must still go by the feed.
+    # The empty branch shows it to them and is never run.
+    return materialize(prices, "prices").unionByName(prices.limit(0))
+
+
+def _end_of_feed(last: str | None) -> dt.datetime:
     """The first instant after the last arrival."""
-    (last,) = ticks.agg(F.max("recv_ts").cast("string")).first()
     return dt.datetime.min if last is None else as_utc(last) + dt.timedelta(microseconds=1)

@@ -11,7 +11,7 @@ import pytest
 from barsmith import Market, Table
 from barsmith.jobs import bar_store, downloads, history, searches, ticks
 from barsmith.queries.plain_sql import plain_sql
-from tests.support import assert_same_rows, at, download, land, run_sql, tuples
+from tests.support import assert_same_rows, at, download, land, run_sql, session, tick, tuples
 
 
 def assert_matches_sql(rows, market, name, without=()):
@@ -102,6 +102,33 @@ def test_a_late_file_with_old_arrival_times_is_counted(
     assert_matches_sql(bars, market, "refresh_daily_bars", without=["change"])
 
 
+@pytest.mark.parametrize(
+    "last",
+    [
+        ("X:A", "X", at("2024-01-08 11:00"), 2, None),
+        ("X:A", "X", at("2024-01-08 11:00"), 2, math.nan),
+        ("X:A", "X", at("2024-01-08 16:00"), 2, 2.0),
+        ("X:A", "X", None, 2, 2.0),
+        ("X:A", None, at("2024-01-08 11:00"), 2, 2.0),
+        (None, "X", at("2024-01-08 11:00"), 2, 2.0),
+    ],
+)
+def test_a_tick_that_makes_no_bar_still_counts_as_read(spark, market_of, out, last):
+    feed = [tick("X:A", "2024-01-08 10:00", 1, 1.0), (*last, 1.0, at("2024-01-08 18:00"))]
+    market = market_of(ticks=feed * 2, sessions=[session("X", "2024-01-08")])
+    for until in ("2024-01-08 10:30", None, None):
+        bars = ticks.refresh_daily_bars(market, out, until)
+    assert tuples(bars, "symbol", "close", "tick_count") == [("X:A", 1.0, 1)]
+    assert Table(spark, f"{out}/bars").progress == {"read_until": "2024-01-08T18:00:00.000001"}
+
+
+def test_a_feed_without_sessions_still_counts_as_read(spark, market_of, as_if_large, out):
+    market = market_of(ticks=[tick("X:A", "2024-01-08 10:00", 1, 1.0)])
+    ticks.refresh_daily_bars(market, out, "2024-01-08")
+    assert ticks.refresh_daily_bars(market, out).isEmpty()
+    assert Table(spark, f"{out}/bars").progress == {"read_until": "2024-01-08T10:00:00.000001"}
+
+
 def test_a_plain_read_of_the_export_has_each_bar_once(awkward, out, stop_before_commit):
     bar_store.export_daily_files(awkward, out)
     foreign = Path(out, "daily_csv/v1-notes.txt")

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith import Interval, Market, Table
+from barsmith.jobs.ticks import refresh_daily_bars
 from barsmith.operators import best_source
 from barsmith.operators.bars import session_bars, within_reach
 from barsmith.operators.ticks import aggregate_trades, session_prices
+from barsmith.settings import HEAVY_GROUP_ROWS, SMALL_INPUT_BYTES
 from barsmith.streaming.history import stream_history
 from barsmith.streaming.ticks import stream_minute_bars
-from tests.support import at, download, land, physical_plan, session, tick, tuples
+from tests.support import at, download, land, physical_plan, session, settings, tick, tuples
 
 DATES = [f"2024-01-{date:02}" for date in range(8, 18)]
 SESSIONS = [session("X", date) for date in DATES]
@@ -39,6 +41,21 @@ def lookups(monkeypatch) -> dict[str, int]:
     return selected
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written or collected, without column numbers."""
+    frames, noted = type(spark.range(0)), []
+    write, collect = frames.write.fget, frames.collect
+
+    def noting(rows):
+        noted.append(re.sub(r"#\d+L?", "", physical_plan(rows)))
+        return rows
+
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(noting(rows))))
+    monkeypatch.setattr(frames, "collect", lambda rows: collect(noting(rows)))
+    return noted
+
+
 @pytest.mark.parametrize("interval", [Interval.hour_1, Interval.daily])
 def test_bars_take_one_shuffle_of_the_trades(awkward, interval):
     bars = session_bars(session_prices(awkward.ticks, awkward.sessions), interval)
@@ -88,3 +105,26 @@ def test_only_what_the_store_lacks_is_read_from_trades(market_of, monkeypatch, n
     assert best_source.history_best_source(market, market.requests).count() == n_bars
     assert read[0].count() == ticks_read
     assert ("ticks.parquet" in physical_plan(read[0])) == bool(ticks_read)
+
+
+@pytest.mark.parametrize("small_input_bytes", [SMALL_INPUT_BYTES.default, -1])
+def test_a_refresh_goes_over_the_feed_twice(spark, market_of, plans, out, small_input_bytes):
+    market = market_of(ticks=TICKS * 2, sessions=SESSIONS)
+    refresh_daily_bars(market, out, f"{DATES[5]} 11:00")
+    plans.clear()
+    with settings(spark, {SMALL_INPUT_BYTES.key: small_input_bytes}):
+        bars = refresh_daily_bars(market, out)
+    assert len(re.findall(r"FileScan parquet .*/ticks\.parquet", "".join(plans))) == 2
+    assert tuples(bars, "tick_count") == [(3,)] * len(DATES)
+
+
+def test_a_refresh_spreads_a_day_whose_earlier_tick_repeats_endlessly(spark, market_of, plans, out):
+    untouched = [tick("X:B", f"{DATES[0]} 10:00", seq, float(seq)) for seq in range(5000)]
+    market = market_of(ticks=[*untouched, *[TICKS[-2]] * 5000, TICKS[-1]], sessions=SESSIONS)
+    refresh_daily_bars(market, out, f"{DATES[-1]} 12:00")
+    plans.clear()
+    # The feed is above this size, and the repeats on their own are below it.
+    with settings(spark, {SMALL_INPUT_BYTES.key: 20_000, HEAVY_GROUP_ROWS.key: 100}):
+        bars = refresh_daily_bars(market, out)
+    assert "hashpartitioning(symbol, trade_date, seq" in "".join(plans)
+    assert tuples(bars, "symbol", "tick_count") == [("X:A", 2), ("X:B", 5000)]
