@@ -15,7 +15,7 @@ from barsmith.operators.sessions import with_session
 from barsmith.operators.ticks import aggregate_trades, is_usable, prices_on_days, session_prices
 from barsmith.plans.sizing import has_small_input
 from barsmith.sources.market import Market
-from barsmith.sources.scratch import materialize
+from barsmith.sources.scratch import materialize, materialize_at_source_size
 from barsmith.sources.tables import Table, publish
 
 _DAY = ["symbol", "trade_date"]
@@ -112,11 +112,7 @@ def _touched_days(ticks: DataFrame, sessions: DataFrame) -> tuple[DataFrame, str
 
 def _picked_once(prices: DataFrame) -> DataFrame:
     """Store trades picked from a large feed, so that the passes for heavy days do not rescan it."""
-    if has_small_input(prices):
-        return prices
-    # Repeated ticks take almost no room once stored, so size checks must still go by the feed.
-    # The empty branch shows it to them and is never run.
-    return materialize(prices, "prices").unionByName(prices.limit(0))
+    return prices if has_small_input(prices) else materialize_at_source_size(prices, "prices")
 
 
 def _end_of_feed(last: str | None) -> dt.datetime:

detect_restatements: shuffle the saved closes once

Symptom: Comparing downloads shuffled over six times the stored size of the bars.
Evidence: On 1.5 million bars, 153 of 162 shuffled MB were four shuffles of all closes: one to pick each download's close, one to find the previous close, and both again to look for heavy downloads.
Fix: One shuffle by series and month now serves both steps; medians are taken per download, so heavy ones can be found from the stored bars, and nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 350 -> 248 s, shuffle 2.12 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.16 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 254 -> 84 MB; at 6 GB of input CPU 1219 -> 889 s, shuffle 12.93 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 373 -> 365 s, shuffle 2.20 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.40 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 257 -> 84 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,10 +16,14 @@ from barsmith.operators.splits import PRICES, split_factor, split_history
 from barsmith.plans.joins import lookup_join
 from barsmith.plans.ordered import OrderedGroups
 from barsmith.plans.ranking import top_per_group
+from barsmith.plans.sizing import gather_if_large, heavy_groups
+from barsmith.sources.scratch import materialize_at_source_size
 
 SAVED_SERIES = ("symbol", "interval_code")
 BAR_KEY = (*SAVED_SERIES, "datetime")
 VERSION_ORDER = ("downloaded_at", "download_id", "pos")
+_DOWNLOAD_ORDER = VERSION_ORDER[:2]
+_DOWNLOAD = (*SAVED_SERIES, *_DOWNLOAD_ORDER)
 # The key with the time in front, where it settles most comparisons of a sort.
 _BAR_GROUP = ("datetime", *SAVED_SERIES)
 
@@ -98,40 +104,78 @@ def detect_restatements(bars: DataFrame, splits: DataFrame, tolerance: float = 0
     finite and positive, and ``restated`` says whether it is further from 1 than ``tolerance``.
     ``listed_ratio`` is the ratio that the splits between the two dates would explain.
     """
-    order = VERSION_ORDER[:2]
-    download = [*SAVED_SERIES, *order]
-    step = [*download, "previous_at", "previous_id"]
-
-    def predecessor(window: WindowSpec) -> dict[str, Column]:
-        return {new: F.lag(old).over(window) for new, old in zip(step[-2:], order, strict=True)}
-
-    def comparison(window: WindowSpec) -> dict[str, Column]:
-        return {**predecessor(window), "ratio": F.lag("close").over(window) / F.col("close")}
-
-    downloads = OrderedGroups.of(bars.select(*download).distinct(), SAVED_SERIES, order, bars)
-    closes = (
-        bars.groupBy(*_BAR_GROUP, *order)
-        .agg(F.max_by("close", "pos").alias("close"))
-        .where(is_finite("close") & (F.col("close") > 0))
+    downloads = OrderedGroups.of(
+        bars.select(*_DOWNLOAD).distinct(), SAVED_SERIES, _DOWNLOAD_ORDER, sized_by=bars
     )
-    ratios = OrderedGroups.of(closes, _BAR_GROUP, order, bars).with_nearby(comparison, before=1)
+
+    def predecessor(order: WindowSpec) -> dict[str, Column]:
+        return {"just_before": F.lag(F.struct(*_DOWNLOAD_ORDER)).over(order)}
+
+    def next_greater(order: WindowSpec) -> dict[str, Column]:
+        return {"next_ratio": F.lead("ratio").over(order)}
+
+    # A bar's previous version may be from a download further back than the one just before. So
+    # each download gets a row that names that one, and that sorts first for lack of a ratio.
+    headers = downloads.with_nearby(predecessor, before=1).rows().dropna()
+    ratios = _close_ratios(bars).unionByName(headers, allowMissingColumns=True)
+    by_ratio = "ratio", "datetime"
+    if heavy_groups(bars, _DOWNLOAD) is None:
+        ordered = OrderedGroups(_DOWNLOAD, by_ratio, gather_if_large(ratios, _DOWNLOAD))
+    else:
+        # Cutting a download into pieces takes several passes; only one may shuffle the bars.
+        stored = materialize_at_source_size(ratios, "ratios")
+        ordered = OrderedGroups.of(stored, _DOWNLOAD, by_ratio)
+    median = "if(shared_bars % 2 = 1, ratio, (ratio + next_ratio) / 2)"
     medians = (
-        OrderedGroups.of(ratios.rows().where("ratio IS NOT NULL"), step, ["ratio", "datetime"])
-        .with_size("shared_bars")
+        ordered.with_running(just_before=(F.max, F.col("just_before")))
+        .where("previous_at = just_before.downloaded_at AND previous_id = just_before.download_id")
         .with_number("place")
+        .with_nearby(next_greater, after=1)
+        .with_size("shared_bars")
         .rows()
-        .where("2 * place BETWEEN shared_bars AND shared_bars + 2")
-        .groupBy(*step, "shared_bars")
-        .agg(F.avg("ratio").alias("observed_ratio"))
-        # A bar's previous version may be from a download further back than the one just before.
-        .join(downloads.with_nearby(predecessor, before=1).rows(), step, "left_semi")
+        .where("place = (shared_bars + 1) DIV 2")
+        .withColumn("observed_ratio", F.expr(median))
     )
     listed = split_factor(F.col("previous_at").cast("date"), F.col("downloaded_at").cast("date"))
     return lookup_join(medians, split_history(splits), ["symbol"], "left", sized_by=bars).select(
-        *download,
+        *_DOWNLOAD,
         "previous_at",
         "shared_bars",
         "observed_ratio",
         (~F.col("observed_ratio").between(1 - tolerance, 1 + tolerance)).alias("restated"),
         listed.alias("listed_ratio"),
     )
+
+
+def _close_ratios(bars: DataFrame) -> DataFrame:
+    """Per bar and download, the ``ratio`` of the bar's previous usable close to this one.
+
+    ``previous_at`` and ``previous_id`` name the download that the previous close is from.
+    """
+    download = F.struct(*_DOWNLOAD_ORDER)
+
+    def replaced(order: WindowSpec) -> dict[str, Column]:
+        return {"replaced": download.eqNullSafe(F.lead(download).over(order))}
+
+    def comparison(order: WindowSpec) -> dict[str, Column]:
+        return {
+            "previous_at": F.lag("downloaded_at").over(order),
+            "previous_id": F.lag("download_id").over(order),
+            "ratio": F.lag("close").over(order) / F.col("close"),
+        }
+
+    # A month of a series is shuffled as one group, since neighbouring bars compress far better.
+    month = F.trunc(F.col("datetime").cast("date"), "month").alias("month")
+    closes = bars.where("pos IS NOT NULL").select(*_DOWNLOAD, month, "datetime", "close", "pos")
+    keys, by_version = ["month", *SAVED_SERIES], ["datetime", *VERSION_ORDER]
+    months = OrderedGroups.of(closes, keys, by_version, drop_copies=True)
+    # The windows look at one bar at a time, and reuse the months' shuffle and sort.
+    return (
+        replace(months, keys=(*keys, "datetime"), order=VERSION_ORDER)
+        .with_nearby(replaced, after=1)
+        .where(~F.col("replaced") & is_finite("close") & (F.col("close") > 0))
+        .with_nearby(comparison, before=1)
+        .rows()
+        .where("ratio IS NOT NULL")
+        .select(*_DOWNLOAD, "previous_at", "previous_id", "ratio", "datetime")
+    )

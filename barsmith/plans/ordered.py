@@ -135,7 +135,9 @@ class OrderedGroups:
 
     def with_size(self, name: str) -> OrderedGroups:
         """Add the number of rows in each group."""
-        whole = self.whole.withColumn(name, F.count("*").over(Window.partitionBy(*self.keys)))
+        # Ordered like the other windows, so that it shares their sort and their buffer.
+        group = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        whole = self.whole.withColumn(name, F.count("*").over(group))
         if self.pieces is None:
             return replace(self, whole=whole)
         sizes = self.pieces.groupBy(*self.keys).agg(F.count("*").alias(name))

@@ -56,6 +56,15 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_at_source_size(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize``, but size checks still go by the tables that ``rows`` read.
+
+    Repeated values take almost no room once stored, so the copy's size would hide heavy groups.
+    """
+    # The empty branch shows those tables to the size checks, and is never run.
+    return materialize(rows, label).unionByName(rows.limit(0))
+
+
 def run_folder(spark: SparkSession) -> str:
     """The folder of this application, which is removed when it ends."""
     application = spark.sparkContext.applicationId

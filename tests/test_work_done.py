@@ -12,6 +12,7 @@ from barsmith import Interval, Market, Table
 from barsmith.jobs.ticks import refresh_daily_bars
 from barsmith.operators import best_source
 from barsmith.operators.bars import session_bars, within_reach
+from barsmith.operators.saved import detect_restatements
 from barsmith.operators.ticks import aggregate_trades, session_prices
 from barsmith.settings import HEAVY_GROUP_ROWS, SMALL_INPUT_BYTES
 from barsmith.streaming.history import stream_history
@@ -128,3 +129,16 @@ def test_a_refresh_spreads_a_day_whose_earlier_tick_repeats_endlessly(spark, mar
         bars = refresh_daily_bars(market, out)
     assert "hashpartitioning(symbol, trade_date, seq" in "".join(plans)
     assert tuples(bars, "symbol", "tick_count") == [("X:A", 2), ("X:B", 5000)]
+
+
+@pytest.mark.parametrize("heavy_rows", [HEAVY_GROUP_ROWS.default, 100], ids=["even", "hot"])
+def test_restatements_take_one_shuffle_of_the_closes(spark, market_of, plans, heavy_rows):
+    times = [at("2020-01-01") + dt.timedelta(number) for number in range(400)]
+    earlier = download("X:A", "1D", [(time, 1.0 + number) for number, time in enumerate(times)])
+    later = download("X:A", "1D", [(time, 1.0) for time in times], number=2)
+    market = market_of(bars=earlier + later)
+    with settings(spark, {SMALL_INPUT_BYTES.key: -1, HEAVY_GROUP_ROWS.key: heavy_rows}):
+        found = detect_restatements(market.bars, market.splits)
+    assert tuples(found, "shared_bars", "observed_ratio") == [(400, 200.5)]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*close", "".join(plans))) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\((month|datetime)", "".join(plans))) == 1
