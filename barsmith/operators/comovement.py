@@ -76,16 +76,7 @@ def correlated_pairs(
     size, in the order of their time spans, and one task compares two tiles by matrix products. A
     year of returns goes only to the tiles that overlap it, and only qualifying pairs become rows.
     """
-    # Returns travel in runs of one symbol and year, which keeps the shuffled rows few and bounded.
-    point = F.struct(epoch_micros(F.col("datetime")).alias("time"), "value")
-    runs = materialize(
-        _pairable_returns(bars, splits)
-        .groupBy("symbol", "exchange", F.year("datetime"))
-        .agg(F.collect_list(point).alias("points"))
-        .selectExpr("exchange", "symbol", "points.time AS times", "points.value AS values")
-        .withColumns({"first": F.array_min("times"), "last": F.array_max("times")}),
-        "returns",
-    )
+    runs = materialize(_pairable_returns(bars, splits).aggregated(_yearly_runs), "returns")
     tiles = materialize(_tiles(runs, min_pairs, tile_symbols), "tiles")
     spans = (
         tiles.groupBy("exchange", "tile")
@@ -109,6 +100,17 @@ def correlated_pairs(
     )
 
 
+def _yearly_runs(series: DataFrame) -> DataFrame:
+    """Log returns in runs of one symbol and year, which keeps the shuffled rows few and bounded."""
+    point = F.struct(epoch_micros(F.col("datetime")).alias("time"), F.ln("growth").alias("value"))
+    return (
+        series.groupBy("symbol", "exchange", F.year("datetime"))
+        .agg(F.collect_list(point).alias("points"))
+        .selectExpr("exchange", "symbol", "points.time AS times", "points.value AS values")
+        .withColumns({"first": F.array_min("times"), "last": F.array_max("times")})
+    )
+
+
 def _tiles(runs: DataFrame, min_pairs: int, tile_symbols: int) -> DataFrame:
     """The ``tile`` and time span of each series with enough returns to be in a pair."""
     least = max(TILE_RETURNS // tile_symbols, 1)
@@ -125,9 +127,9 @@ def _tiles(runs: DataFrame, min_pairs: int, tile_symbols: int) -> DataFrame:
     )
 
 
-def _pairable_returns(bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """Daily log returns as ``value``, less those of a hot symbol that can pair with no other."""
-    series = adjusted_series(bars, splits).with_nearby(growth, before=1)
+def _pairable_returns(bars: DataFrame, splits: DataFrame) -> OrderedGroups:
+    """Daily returns as ``growth``, less those of a hot symbol that can pair with no other."""
+    series = adjusted_series(bars, splits, by_symbol=True).with_nearby(growth, before=1)
     if series.pieces is not None:
         shared_times = (
             at_interval(bars, Interval.daily)
@@ -137,5 +139,4 @@ def _pairable_returns(bars: DataFrame, splits: DataFrame) -> DataFrame:
         )
         pairable = lookup_join(series.pieces, shared_times, ["datetime", "exchange"], "left_semi")
         series = replace(series, pieces=pairable)
-    returns = series.rows().where("growth IS NOT NULL")
-    return returns.selectExpr("exchange", "symbol", "datetime", "ln(growth) AS value")
+    return series.where("growth IS NOT NULL")

@@ -28,10 +28,14 @@ _DOWNLOAD = (*SAVED_SERIES, *_DOWNLOAD_ORDER)
 _BAR_GROUP = ("datetime", *SAVED_SERIES)
 
 
-def latest_versions(bars: DataFrame) -> DataFrame:
-    """The newest version of every bar, as stored. Values of different versions are never mixed."""
+def latest_versions(bars: DataFrame, by_symbol: bool = False) -> DataFrame:
+    """The newest version of every bar, as stored. Values of different versions are never mixed.
+
+    ``by_symbol`` sorts by symbol and time, so that a later window in that order reuses the sort.
+    """
+    key = ("symbol", "datetime", "interval_code") if by_symbol else _BAR_GROUP
     newest_first = [F.desc(name) for name in VERSION_ORDER]
-    return top_per_group(bars, _BAR_GROUP, newest_first, 1, "age").drop("age")
+    return top_per_group(bars, key, newest_first, 1, "age").drop("age")
 
 
 def at_interval(bars: DataFrame, interval: Interval | str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,21 +23,28 @@ _SMOOTHING_BLOCK = 256
 _LOG_OF_LEAST_DOUBLE = math.log(math.ulp(0.0))
 
 
-def positive_closes(bars: DataFrame) -> DataFrame:
+def positive_closes(bars: DataFrame, by_symbol: bool = False) -> DataFrame:
     """The newest version of each daily bar, if its close is finite and above zero."""
-    daily = latest_versions(at_interval(bars, Interval.daily))
+    daily = latest_versions(at_interval(bars, Interval.daily), by_symbol)
     return daily.where(is_finite("close") & (F.col("close") > 0))
 
 
-def adjusted_closes(bars: DataFrame, splits: DataFrame) -> DataFrame:
+def adjusted_closes(bars: DataFrame, splits: DataFrame, by_symbol: bool = False) -> DataFrame:
     """``positive_closes`` in current share units."""
-    adjusted = adjust_splits(positive_closes(bars), splits, priced_on="downloaded_at")
+    adjusted = adjust_splits(positive_closes(bars, by_symbol), splits, priced_on="downloaded_at")
     return adjusted.select("symbol", "exchange", "datetime", "close")
 
 
-def adjusted_series(bars: DataFrame, splits: DataFrame) -> OrderedGroups:
-    """``adjusted_closes`` as one series per symbol."""
+def adjusted_series(bars: DataFrame, splits: DataFrame, by_symbol: bool = False) -> OrderedGroups:
+    """``adjusted_closes`` as one series per symbol.
+
+    ``by_symbol`` picks the newest versions in the task that holds the series. That saves a shuffle
+    and a sort, but this task then holds the splits beside whatever later steps need.
+    """
     daily = at_interval(bars, Interval.daily)
+    if by_symbol:
+        closes = partial(adjusted_closes, splits=splits, by_symbol=True)
+        return OrderedGroups.of(daily, ["symbol"], ["datetime"], thin=closes)
     return OrderedGroups.of(adjusted_closes(bars, splits), ["symbol"], ["datetime"], daily)
 
 

@@ -22,8 +22,11 @@ _PIECE = "_piece"
 _LENT = "_lent"
 # Whole groups differ in size, so tasks leave room for several large ones to meet.
 _HEADROOM = 2
+# Rows that are yet to be thinned are more, and wider, than those that the windows see.
+_THINNING_HEADROOM = 2 * _HEADROOM
 
 Aggregate = Callable[[str], Column]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -46,26 +49,35 @@ class OrderedGroups:
         order: Sequence[str],
         sized_by: DataFrame | None = None,
         drop_copies: bool = False,
+        thin: Step | None = None,
     ) -> OrderedGroups:
         """Find the heavy groups of ``rows`` and cut them into pieces.
 
         ``sized_by`` is a cheaper table with the same heavy groups. With ``drop_copies``, rows
-        equal in keys and order count once, at no extra shuffle for ordinary groups.
+        equal in keys and order count once, at no extra shuffle for ordinary groups. ``thin`` is a
+        step that keeps some rows of each group. It shares the shuffle of ordinary groups as well,
+        and shrinks heavy ones before they are cut.
         """
         keys, order = tuple(keys), tuple(order)
-        headroom = _HEADROOM if drop_copies else 1
+        headroom = _THINNING_HEADROOM if thin else _HEADROOM if drop_copies else 1
         heavy = heavy_groups(rows if sized_by is None else sized_by, keys, headroom=headroom)
         whole = rows if heavy is None else rows.where(~heavy.condition)
         if drop_copies:
             whole = sorted_without_copies(gather(whole, keys, headroom), keys, order)
+        elif thin:
+            whole = gather(whole, keys, headroom)
         else:
             whole = gather_if_large(whole, keys)
+        if thin:
+            whole = thin(whole)
         if heavy is None:
             return cls(keys, order, whole)
 
         pieces = rows.where(heavy.condition)
         if drop_copies:
             pieces = spread_without_copies(pieces, keys + order)
+        if thin:
+            pieces = thin(pieces)
         pieces = (
             pieces.repartitionByRange(heavy.tasks, *keys, *order)
             .withColumn(_PIECE, F.spark_partition_id())
@@ -80,6 +92,11 @@ class OrderedGroups:
             return self.whole
         return self.whole.unionByName(self.pieces.drop(_PIECE))
 
+    def aggregated(self, step: Step) -> DataFrame:
+        """Apply a ``step`` that aggregates within groups, without shuffling ordinary ones again."""
+        pieces = None if self.pieces is None else step(self.pieces)
+        return replace(self, whole=step(self.whole), pieces=pieces).rows()
+
     def where(self, condition: Column | str) -> OrderedGroups:
         """Keep the rows that meet ``condition``."""
         pieces = None if self.pieces is None else self.pieces.where(condition)

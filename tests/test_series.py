@@ -10,7 +10,7 @@ import pytest
 from barsmith.operators.comovement import correlated_pairs, index_beta
 from barsmith.operators.series import smoothed_close
 from barsmith.operators.sessions import to_exchange_time
-from tests.support import at, download, frame, session, tuples
+from tests.support import AS_IF_LARGE, at, day, download, frame, session, settings, tuples
 
 
 def days(count: int) -> list[dt.datetime]:
@@ -61,6 +61,28 @@ def test_correlated_pairs_match_brute_force(market_of, tile_symbols):
     ) == expected
 
 
+@pytest.mark.parametrize("plan", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_correlated_pairs_of_odd_rows(spark, market_of, plan):
+    closes = [(time, 10.0 + time.day % 3) for time in days(25)]
+    # After a split, a newer download repeats the last ten bars, one of them without a close.
+    halved = [(time, close / 2) for time, close in closes[15:-1]] + [(closes[-1][0], None)]
+    bars = [
+        *download("X:A", "1D", closes),
+        *download("X:B", "1D", closes, "2024-01-01", number=2),
+        *download("X:B", "1D", halved, "2024-03-01", number=3),
+        *download("X:UNTIMED", "1D", [(None, 1.0), *closes], number=4),
+        *((None, *row[1:]) for row in download("X:", "1D", closes, number=5)),
+        *((row[0], None, *row[2:]) for row in download("X:NOWHERE", "1D", closes, number=6)),
+    ]
+    market = market_of(bars=bars * 2, splits=[("X:B", day("2024-02-01"), 2.0)] * 2)
+    with settings(spark, plan):
+        assert tuples(correlated_pairs(market.bars, market.splits)) == [
+            ("X:A", "X:B", 23, pytest.approx(1.0)),
+            ("X:A", "X:UNTIMED", 24, pytest.approx(1.0)),
+            ("X:B", "X:UNTIMED", 23, pytest.approx(1.0)),
+        ]
+
+
 def test_a_constant_side_has_no_correlation(market_of):
     times = days(25)
     moving = download("X:MOVING", "1D", [(time, 10.0 + time.day % 3) for time in times])

@@ -12,6 +12,7 @@ from barsmith import Interval, Market, Table
 from barsmith.jobs.ticks import refresh_daily_bars
 from barsmith.operators import best_source
 from barsmith.operators.bars import session_bars, within_reach
+from barsmith.operators.comovement import correlated_pairs
 from barsmith.operators.saved import detect_restatements
 from barsmith.operators.ticks import aggregate_trades, session_prices
 from barsmith.settings import HEAVY_GROUP_ROWS, SMALL_INPUT_BYTES
@@ -142,3 +143,17 @@ def test_restatements_take_one_shuffle_of_the_closes(spark, market_of, plans, he
     assert tuples(found, "shared_bars", "observed_ratio") == [(400, 200.5)]
     assert len(re.findall(r"FileScan parquet \[[^\]]*close", "".join(plans))) == 1
     assert len(re.findall(r"Exchange hashpartitioning\((month|datetime)", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize("copies", [1, 100], ids=["even", "hot"])
+def test_ordinary_symbols_take_one_shuffle_from_bars_to_returns(spark, market_of, plans, copies):
+    closes = [(at(date), 1.0 + number % 3) for number, date in enumerate(DATES)]
+    bars = download("X:A", "1D", closes) * copies + download("X:B", "1D", closes, number=2)
+    market = market_of(bars=bars)
+    with settings(spark, {SMALL_INPUT_BYTES.key: -1, HEAVY_GROUP_ROWS.key: 100}):
+        pairs = correlated_pairs(market.bars, market.splits, min_pairs=5)
+    (returns,) = (plan for plan in plans if "collect_list(struct(time" in plan)
+    assert ("Union" in returns) == (copies > 1)
+    down_to_the_bars = returns.partition("FileScan")[0]
+    assert down_to_the_bars.count("Exchange") == down_to_the_bars.count("Sort [") == 1
+    assert tuples(pairs) == [("X:A", "X:B", 9, pytest.approx(1.0))]
